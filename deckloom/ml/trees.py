@@ -1,0 +1,111 @@
+"""Tree ensembles, grown by Spark ML from histograms that the executors sum up."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deckloom.functions.draws import SEED
+from deckloom.operators.reuse import materialize
+from deckloom.session import in_parallel
+from deckloom.sources.folders import child_names
+
+FOREST_TREES = 400
+BOOSTING_STEPS = 100
+
+
+@dataclass(frozen=True)
+class Forest:
+    model: RandomForestClassificationModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, classes: int, trees: int = FOREST_TREES, seed: int = SEED) -> Forest:
+        """Grow Gini trees on bootstrap draws, as deep as Spark allows, trying a square root of the features."""
+        estimator = RandomForestClassifier(
+            numTrees=trees,
+            maxDepth=30,
+            maxBins=64,
+            featureSubsetStrategy="sqrt",
+            seed=seed,
+            # Remembering each row's nodes and splitting many nodes per pass matter most for deep trees.
+            cacheNodeIds=True,
+            maxMemoryInMB=512,
+            predictionCol="",
+            rawPredictionCol="",
+            probabilityCol="_shares",
+        )
+        return cls(estimator.fit(materialize(rows.select(_as_vector(), class_label(F.col("target"), classes)))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forest:
+        return cls(RandomForestClassificationModel.read().session(spark).load(folder))
+
+    def save(self, folder: str) -> None:
+        self.model.save(folder)
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add `scores`: the mean class shares in the leaves that a row falls into."""
+        scored = self.model.transform(rows.withColumn("features", _as_vector()))
+        return scored.withColumn("scores", vector_to_array("_shares"))
+
+    def importances(self) -> np.ndarray:
+        """Each feature's mean share of a tree's decrease in impurity."""
+        return self.model.featureImportances.toArray()
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """One boosted ensemble per class against the rest, since Spark's boosting is binary."""
+
+    models: list[GBTClassificationModel]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> BoostedTrees:
+        estimator = GBTClassifier(
+            maxIter=steps, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=seed
+        )
+        return cls(fit_one_vs_rest(estimator, rows, classes))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
+        reader = GBTClassificationModel.read().session(spark)
+        return cls([reader.load(f"{folder}/{name}") for name in sorted(child_names(spark, folder), key=int)])
+
+    def save(self, folder: str) -> None:
+        in_parallel(partial(model.save, f"{folder}/{index}") for index, model in enumerate(self.models))
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add `scores`: each class's margin against the rest."""
+        scored, margins = rows.withColumn("features", _as_vector()), []
+        for index, model in enumerate(self.models):
+            outputs = {model.rawPredictionCol: f"_margin_{index}", model.probabilityCol: "", model.predictionCol: ""}
+            scored = model.transform(scored, outputs)
+            margins.append(vector_to_array(f"_margin_{index}")[1])
+        return scored.withColumn("scores", F.array(*margins))
+
+
+def fit_one_vs_rest(estimator, rows: DataFrame, classes: int) -> list:
+    """Fit a binary Spark ML estimator for each class of `target` against the others, all at the same time."""
+    rows = materialize(rows.select(_as_vector(), "target"))
+    tasks = (rows.select("features", class_label(F.col("target") == index, 2)) for index in range(classes))
+    return in_parallel(partial(estimator.copy().fit, task) for task in tasks)
+
+
+def class_label(target: Column, classes: int) -> Column:
+    """A `label` that declares its number of classes, which spares Spark ML a pass to count them."""
+    return target.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+
+
+def _as_vector() -> Column:
+    return array_to_vector("features").alias("features")
