@@ -24,7 +24,9 @@ from deckloom.ml.encoding import FEATURES, Encoding
 
 STARTS = 10
 MAX_PASSES = 300
-SEEDING_ROWS = 8_192
+SEEDING_ROWS = 4_096
+
+_SEEDING_TRIALS = 4
 # A run rests once a step gains less than this share of its inertia. The best run of each k goes on to the finer one.
 _COARSE_TOLERANCE, _FINE_TOLERANCE = 5e-4, 2e-5
 
@@ -70,10 +72,10 @@ def fit(vectors: Blocks, ks: Sequence[int], starts: int = STARTS, seed: int = SE
     mean = total / decks
     drawn = np.concatenate(vectors.sum(partial(_seeding_draw, mean, decks, squared_norms - total @ mean)))
     drawn = drawn[drawn[:, 0].argsort()]
-    # Seeds are chosen one by one, so the first k of a start's seeds serve every k.
-    seeds = [_seed(drawn[:, 2:], drawn[:, 1], max(ks), np.random.default_rng([seed, n])) for n in range(starts)]
+    drawn = {"decks": drawn[:, 1].copy(), "features": drawn[:, 2:].copy()}
+    seeds = [_seeds(drawn, max(ks), np.random.default_rng([seed, start])) for start in range(starts)]
 
-    runs = {(k, start): Clustering(seeds[start][:k], seeds[start][:k]) for k in ks for start in range(starts)}
+    runs = {(k, start): Clustering(seeds[start][k - 1], seeds[start][k - 1]) for k in ks for start in range(starts)}
     for _ in range(MAX_PASSES):
         leaders = {_best(runs, k) for k in ks}
         moving = [key for key, run in runs.items() if run.gain > (_FINE_TOLERANCE if key in leaders else _COARSE_TOLERANCE)]
@@ -98,15 +100,21 @@ def _step(run: Clustering, sizes: np.ndarray, sums: np.ndarray, squared_norms: f
     return Clustering(run.means, means, inertia, gain=1 - inertia / run.inertia if run.inertia else 0.0)
 
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, trials: int = 4) -> np.ndarray:
-    """Greedy k-means++: of a few points drawn by squared distance, keep the one that lowers the inertia most."""
-    seeds, squares, chances = [], np.full(len(points), np.inf), weights
-    while len(seeds) < k and chances.any():
-        tried = points[random.choice(len(points), trials if seeds else 1, p=chances / chances.sum())]
-        seeds.append(tried[(np.minimum(squared_distances(tried, points), squares) @ weights).argmin()])
-        squares = np.minimum(squares, np.square(points - seeds[-1]).sum(axis=1))
-        chances = weights * squares
-    return np.array(seeds)
+def _seeds(drawn: Block, most: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Seeds for every k up to `most`, each set grown from the one before by greedy k-means++.
+
+    Of a few points drawn by squared distance, the one that lowers the inertia most is added. A Lloyd step after
+    each addition lets a far outlier outweigh the spread within the clusters so far.
+    """
+    points, weights = drawn["features"], drawn["decks"]
+    grown = [np.average(points, axis=0, weights=weights, keepdims=True)]
+    while len(grown) < min(most, len(points) - 1):
+        squares = squared_distances(grown[-1], points).min(axis=0)
+        tried = points[random.choice(len(points), _SEEDING_TRIALS, p=weights * squares / (weights @ squares))]
+        seeds = np.vstack([grown[-1], tried[(np.minimum(squared_distances(tried, points), squares) @ weights).argmin()]])
+        ((sizes, sums),) = _cluster_sums([seeds], drawn)
+        grown.append(sums / sizes[:, None] if sizes.all() else random.choice(points, len(seeds), replace=False))
+    return grown + [points] * (most - len(grown))
 
 
 def _moments(block: Block) -> tuple[float, np.ndarray, float]:

@@ -45,7 +45,9 @@ class Forest:
             rawPredictionCol="",
             probabilityCol="_shares",
         )
-        return cls(estimator.fit(materialize(rows.select(_as_vector(), class_label(F.col("target"), classes)))))
+        # A two-class forest holds on to the session and then cannot be sent to tasks. A spare class gets share 0.
+        label = class_label(F.col("target"), max(classes, 3))
+        return cls(estimator.fit(materialize(rows.select(_as_vector(), label))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
