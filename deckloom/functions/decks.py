@@ -42,6 +42,17 @@ def lines_within_budget(lines: str, budget: str) -> Column:
     )
 
 
+def merge_cards(cards: str) -> Column:
+    """Sum the copies of equal cards in the named column, a sorted array of (board, card_id, copies)."""
+    starts = f"""filter(sequence(0, size({cards})),
+                        i -> (get({cards}, i).card_id = get({cards}, i - 1).card_id
+                              AND get({cards}, i).board = get({cards}, i - 1).board) IS NOT TRUE)"""
+    merged = f"""named_struct('board', {cards}[start].board, 'card_id', {cards}[start].card_id, 'copies',
+                              aggregate(slice({cards}, start + 1, next - start), 0L, (n, card) -> n + card.copies))"""
+    runs = f"zip_with(slice(starts, 1, size(starts) - 1), slice(starts, 2, size(starts)), (start, next) -> {merged})"
+    return F.expr(f"transform(array({starts}), starts -> {runs})[0]")
+
+
 def hash_term(name: Column | str, count: Column | str) -> Column:
     return F.concat_ws(":", name, count)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ WHITE_SPACE = (
 )
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array<string>. Unlike `lit`, it has that type even when empty, and takes one call to the JVM."""
+    return F.parse_json(F.lit(json.dumps(list(texts)))).cast("array<string>")
+
+
 def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 

@@ -66,10 +66,13 @@ def as_blocks(rows: DataFrame) -> Iterator[Blocks]:
         blocks.unpersist()
 
 
-def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",)) -> DataFrame:
-    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's."""
+def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",), all_cores: bool = False) -> DataFrame:
+    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's.
+
+    Few rows get few shards, unless the work per row is so heavy that it is worth `all_cores`.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // MAX_SHARD_ROWS))
+    shards = max(1, cores if all_cores else min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // MAX_SHARD_ROWS))
     order = shuffle_key(SEED, "shard", *key)
     return rows.repartition(shards, order).sortWithinPartitions(order)
 
@@ -96,10 +99,20 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared Euclidean distances between two sets of rows, by one matrix product."""
-    squares = left @ (-2 * right.T)
-    squares += np.einsum("ij,ij->i", left, left)[:, None]
-    squares += np.einsum("ij,ij->i", right, right)
-    return np.maximum(squares, 0, out=squares)
+    left_norms, right_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (left, right))
+    left = np.column_stack([left, left_norms, np.ones(len(left))])
+    squares = left @ np.column_stack([-2 * right, np.ones(len(right)), right_norms]).T
+    return np.abs(squares, out=squares)
+
+
+def nearest_rows(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each vector."""
+    return np.concatenate([squared_distances(vectors[rows], centers).argmin(axis=1) for rows in row_slices(len(vectors))])
+
+
+def row_slices(count: int, rows: int = 512) -> list[slice]:
+    """Cut a number of rows into pieces, so that a product with each piece stays small."""
+    return [slice(start, start + rows) for start in range(0, count, rows)]
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:

@@ -57,7 +57,8 @@ class Classifier:
         if len(classes) < 2:
             return cls(encoding, classes or [CLASSES[0]], Logistic(np.zeros((1, width + 1))))
         target = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("target")
-        return cls(encoding, classes, model.fit(encoding.training_rows(decks, target), width, len(classes), **options))
+        rows = encoding.training_rows(decks, target, all_cores=model is Forest)
+        return cls(encoding, classes, model.fit(rows, width, len(classes), **options))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:

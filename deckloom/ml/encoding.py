@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckloom.functions.text import text_array
 from deckloom.ml.arrays import shard, small_table
 from deckloom.operators.stats import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from deckloom.session import in_parallel
 from deckloom.sources.folders import read_text, write_text
 
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-# Every category is a position of every vector, so a column with more of them is a mistake in the data.
+# Every category is a position of every vector, so more than this many are a mistake in the data.
 MAX_CATEGORIES = 4_096
 # A deviation this small beside the mean is rounding error in a constant column.
 _CONSTANT = 1e-12
@@ -36,28 +37,22 @@ class Encoding:
 
     @classmethod
     def fit(cls, decks: DataFrame, *, polynomial: bool = False, standardize: bool = True) -> Encoding:
-        """Learn categories, means and population deviations in one aggregation.
+        """Learn the categories, means and population deviations of materialized decks.
 
         `polynomial` adds all squares and pairwise products of the numeric features.
         """
         terms = [[name] for name in NUMERIC_FEATURES]
         if polynomial:
             terms += map(list, combinations_with_replacement(NUMERIC_FEATURES, 2))
-        moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.expr(_products(terms))))
-        seen = (F.slice(F.collect_set(name), 1, MAX_CATEGORIES + 1).alias(name) for name in CATEGORICAL_FEATURES)
-        # The constant key yields no row for no decks, where a global summary would raise.
-        summaries = decks.groupBy(F.lit("all")).agg(moments.alias("moments"), *seen).collect()
-
-        categories = {name: sorted(summaries[0][name]) if summaries else [] for name in CATEGORICAL_FEATURES}
-        for name, values in categories.items():
-            if len(values) > MAX_CATEGORIES:
-                raise ValueError(f"{name} has more than {MAX_CATEGORIES} categories")
-        count, means, variances = summaries[0].moments if summaries else (0, [], [])
-        if not (standardize and count):
-            return cls(count, categories, terms, [0.0] * len(terms), [1.0] * len(terms))
-        deviations = [math.sqrt(variance * (count - 1) / count) for variance in variances]
-        scales = [spread if spread > _CONSTANT * abs(mean) else 1.0 for mean, spread in zip(means, deviations)]
-        return cls(count, categories, terms, [float(mean) for mean in means], scales)
+        # One row per term keeps the aggregate narrow enough for code generation; a column per term would not.
+        values = decks.selectExpr(f"posexplode(array({', '.join(map(' * '.join, terms))})) AS (term, value)")
+        moments = values.groupBy("term").agg(*map(F.expr, ("count(*)", "avg(value)", "stddev_pop(value)")))
+        moments, categories = in_parallel([moments.collect, partial(_categories, decks)])
+
+        means, scales = [0.0] * len(terms), [1.0] * len(terms)
+        for term, _, mean, deviation in moments if standardize else ():
+            means[term], scales[term] = mean, deviation if deviation > _CONSTANT * abs(mean) else 1.0
+        return cls(moments[0][1] if moments else 0, categories, terms, means, scales)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
@@ -83,29 +78,45 @@ class Encoding:
     def vector(self) -> Column:
         """The array<double> `features` of a deck. A category that the fit has not seen gives only zeros."""
         indicators = (_indicators(column, values) for column, values in self.categories.items() if values)
-        numbers = f"transform({_products(self.terms)}, (x, i) -> (x - {doubles(self.means)}[i]) / {doubles(self.scales)}[i])"
-        return F.concat(*indicators, F.expr(numbers)).alias("features")
+        return F.concat(*indicators, self._numbers()).alias("features")
+
+    def packed(self) -> Column:
+        """The vector with each group of indicators as one position number: a fraction of the size to shuffle."""
+        positions = (_position(column, values).cast("double") for column, values in self.categories.items())
+        return F.concat(F.array(*positions), self._numbers()).alias("packed")
+
+    def unpack(self, packed: np.ndarray) -> np.ndarray:
+        """The vectors of a matrix of `packed` decks."""
+        groups = [packed[:, [i]] == np.arange(1, len(values) + 1) for i, values in enumerate(self.categories.values())]
+        return np.hstack([*groups, packed[:, len(groups) :]])
 
     def unseen_values(self) -> Column:
         """How many of a deck's categories the fit has not seen."""
         return sum((~F.col(column).isin(values)).cast("int") for column, values in self.categories.items())
 
-    def training_rows(self, decks: DataFrame, *columns: Column | str) -> DataFrame:
+    def training_rows(self, decks: DataFrame, *columns: Column | str, all_cores: bool = False) -> DataFrame:
         """`features` and the given columns of the fitted decks. They are sharded first, while still narrow."""
-        return shard(decks, self.decks).select(self.vector(), *columns)
+        return shard(decks, self.decks, all_cores=all_cores).select(self.vector(), *columns)
+
+    def _numbers(self) -> Column:
+        scaled = (f"({' * '.join(t)} - {m!r}D) * {1 / s!r}D" for t, m, s in zip(self.terms, self.means, self.scales))
+        return F.expr(f"array({', '.join(scaled)})")
 
 
-def doubles(values: Sequence[float]) -> str:
-    """SQL for a constant array<double>, which is built in one call however long it is."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+def _categories(decks: DataFrame) -> dict[str, list[str]]:
+    pairs = decks.selectExpr(f"posexplode(array({', '.join(CATEGORICAL_FEATURES)}))").distinct()
+    seen = sorted(pairs.take(MAX_CATEGORIES + 1))
+    if len(seen) > MAX_CATEGORIES:
+        raise ValueError(f"the decks have more than {MAX_CATEGORIES} categories")
+    return {name: [value for i, value in seen if i == index] for index, name in enumerate(CATEGORICAL_FEATURES)}
 
 
-def _products(terms: Sequence[Sequence[str]]) -> str:
-    return f"array({', '.join(' * '.join(factors) for factors in terms)})"
+def _position(column: str, values: list[str]) -> Column:
+    """The place of a deck's value among the values, from 1; 0 if it is not among them."""
+    return F.array_position(text_array(values), F.col(column)).cast("int")
 
 
 def _indicators(column: str, values: list[str]) -> Column:
     """Cut the indicators out of a constant with a single 1, rather than comparing the value once per position."""
-    padding = [0.0] * len(values)
-    position = F.array_position(F.lit(values), F.col(column)).cast("int")
-    return F.slice(F.expr(doubles([*padding, 1.0, *padding])), len(values) + 2 - position, len(values))
+    zeros = f"array_repeat(0D, {len(values)})"
+    return F.slice(F.expr(f"{zeros} || array(1D) || {zeros}"), len(values) + 2 - _position(column, values), len(values))

@@ -13,13 +13,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED, uniform
-from deckloom.ml.arrays import Block, Blocks, as_blocks, map_vectors, shard, squared_distances
+from deckloom.ml.arrays import Block, Blocks, as_blocks, map_vectors, nearest_rows, row_slices, shard, squared_distances
 from deckloom.ml.encoding import FEATURES, Encoding
 
 STARTS = 10
@@ -41,7 +42,7 @@ class Clustering:
     gain: float = math.inf
 
     def clusters_of(self, features: np.ndarray) -> np.ndarray:
-        return _nearest(features, self.centers)
+        return nearest_rows(features, self.centers)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `cluster` and `sq_distance`, the squared distance to the cluster's mean, to rows with `features`."""
@@ -130,16 +131,17 @@ def _seeding_draw(mean: np.ndarray, decks: float, scatter: float, block: Block)
 
 
 def _cluster_sums(all_centers: list[np.ndarray], block: Block) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """For each set of centres, the number of decks nearest to each centre and the sum of their vectors."""
-    features, sums = block["features"], []
-    for centers in all_centers:
-        members = np.zeros((len(centers), len(features)))
-        members[_nearest(features, centers), np.arange(len(features))] = block["decks"]
-        sums.append((members.sum(axis=1), members @ features))
-    return tuple(sums)
-
-
-def _nearest(features: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    closeness = features @ centers.T
-    closeness -= np.square(centers).sum(axis=1) / 2
-    return closeness.argmax(axis=1)
+    """For each set of centres, the number of decks nearest to each centre and the sum of their vectors.
+
+    The sets are stacked, since two large matrix products are far faster than two small ones per set.
+    """
+    stacked, borders = np.vstack(all_centers), list(accumulate(map(len, all_centers), initial=0))
+    totals = np.zeros((len(stacked), 1 + stacked.shape[1]))
+    for rows in row_slices(len(block["decks"])):
+        features, decks = block["features"][rows], block["decks"][rows, None]
+        squares = squared_distances(features, stacked)
+        nearest = np.column_stack([first + squares[:, first:end].argmin(axis=1) for first, end in pairwise(borders)])
+        members = np.zeros(squares.shape)
+        np.put_along_axis(members, nearest, 1.0, axis=1)
+        totals += members.T @ np.hstack([decks, decks * features])
+    return tuple((totals[first:end, 0], totals[first:end, 1:]) for first, end in pairwise(borders))

@@ -12,7 +12,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckloom.ml.encoding import Encoding, doubles
+from deckloom.ml.arrays import map_vectors
+from deckloom.ml.encoding import Encoding
 from deckloom.operators.reuse import cached
 from deckloom.session import in_parallel
 
@@ -49,13 +50,9 @@ class Components:
 
     def scores(self, components: int = 2) -> list[Column]:
         """`pc1`, `pc2` and so on: the projections of the centred column `features`."""
-        return [
-            F.expr(
-                f"""aggregate(zip_with(features, {doubles(loading)}, (x, weight) -> x * weight),
-                              {float(-self.mean @ loading)!r}D, (total, x) -> total + x) AS pc{number}"""
-            )
-            for number, loading in enumerate(self.loadings[:components], 1)
-        ]
+        mean, loadings = self.mean, self.loadings[:components]
+        projected = map_vectors(lambda features: (features - mean) @ loadings.T, "features")
+        return [projected[index].alias(f"pc{index + 1}") for index in range(components)]
 
     def explained_variance(self) -> list[tuple[int, float | None, float | None]]:
         """(component, its share of the variance, the percentage up to it) for every component."""

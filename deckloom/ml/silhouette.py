@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 
-from deckloom.ml.arrays import Block, Blocks, squared_distances
+from deckloom.ml.arrays import Block, Blocks, row_slices, squared_distances
 
 PROBES = 5_000
 
-_ROWS_PER_PRODUCT = 256
 # A squared distance below this is the matrix product's rounding error between equal vectors.
 _ZERO = 1e-11
 
@@ -92,9 +92,8 @@ def _distance_sums(probes: np.ndarray, groupings: Sequence[Grouping], block: Blo
     """The decks of every group in a block, and each probe's summed distance to them."""
     members = np.hstack([grouping.members(block) for grouping in groupings])
     sums = np.zeros((len(probes), members.shape[1]))
-    for start in range(0, len(members), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        squares = squared_distances(probes, block["features"][rows])
+    for probed, rows in product(row_slices(len(probes)), row_slices(len(members))):
+        squares = squared_distances(probes[probed], block["features"][rows])
         squares[squares < _ZERO] = 0
-        sums += np.sqrt(squares, out=squares) @ members[rows]
+        sums[probed] += np.sqrt(squares, out=squares) @ members[rows]
     return members.sum(axis=0), sums

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -70,7 +71,7 @@ class Forest:
 class BoostedTrees:
     """One boosted ensemble per class against the rest, since Spark's boosting is binary."""
 
-    models: list[GBTClassificationModel]
+    models: Sequence[GBTClassificationModel]
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> BoostedTrees:
@@ -97,7 +98,7 @@ class BoostedTrees:
         return scored.withColumn("scores", F.array(*margins))
 
 
-def fit_one_vs_rest(estimator, rows: DataFrame, classes: int) -> list:
+def fit_one_vs_rest(estimator, rows: DataFrame, classes: int) -> tuple:
     """Fit a binary Spark ML estimator for each class of `target` against the others, all at the same time."""
     rows = materialize(rows.select(_as_vector(), "target"))
     tasks = (rows.select("features", class_label(F.col("target") == index, 2)) for index in range(classes))

@@ -7,18 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckloom.functions.decks import content_hash, deck_id, hash_term
+from deckloom.functions.decks import content_hash, deck_id, hash_term, merge_cards
 from deckloom.functions.text import name_key, trim
 from deckloom.operators import names
-from deckloom.operators.listed import with_leader
+from deckloom.operators.listed import name_list, with_leader
 from deckloom.operators.reuse import as_lookup, materialize
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """What a load looks names up in: `names.name_index`, `listed.companion_index` and the name lists."""
+    """What a load looks names up in: the catalogue, a `listed.companion_index` and the name lists."""
 
-    index: DataFrame
+    resolver: names.Resolver
     companions: DataFrame
     name_lists: DataFrame
 
@@ -94,37 +94,35 @@ def normalized_lines(decks: DataFrame) -> DataFrame:
 
 
 def load(decks: DataFrame, dictionaries: Dictionaries) -> DeckLoad:
-    """Resolve decks, one per url, to cards.
+    """Resolve materialized decks, one per url, to cards.
 
     Each distinct name is resolved once. The decks are then shuffled whole, by url, so that exploding and
     regrouping their lines needs no further shuffle. A group is never larger than the document it came from.
     """
-    decks = materialize(with_companion(decks, dictionaries.companions))
-    companion_names = decks.where("companion IS NOT NULL").selectExpr("companion AS name")
-    typed = names.line_names(decks).union(companion_names).distinct()
-    resolved = names.resolve(typed, dictionaries.index, dictionaries.name_lists)
-
-    lines = normalized_lines(decks.repartition("url")).join(resolved.select("name", "card_id"), "name", "left")
-    by_card = lines.groupBy("url", "board", "card_id").agg(
-        F.expr("sum(copies) AS copies"),
-        F.collect_list(hash_term(F.lower("name"), "copies")).alias("terms"),
-        F.expr("min(struct(position, board, name)) AS first_line"),
+    typed = names.line_names(decks.where("size(decklist) > 0"))
+    companion_names = name_list(dictionaries.name_lists, "companions").select("name")
+    resolved = dictionaries.resolver.resolve(typed.union(companion_names), dictionaries.name_lists)
+    card_ids = resolved.select("name", "card_id")
+
+    decks = with_companion(decks, dictionaries.companions)
+    main_term = F.when(F.expr("board = 'main'"), hash_term(F.lower("name"), "copies"))
+    by_deck = (
+        normalized_lines(decks.repartition("url"))
+        .join(card_ids, "name", "left")
+        .groupBy("url")
+        .agg(
+            F.expr("collect_list(struct(board, card_id, copies)) AS cards"),
+            content_hash(F.collect_list(main_term)).alias("deck_hash"),
+            F.expr("sum(IF(board = 'main', copies, 0)) AS main_copies"),
+            F.expr("sum(IF(board = 'side', copies, 0)) AS side_copies"),
+            F.expr("count_if(card_id IS NULL) AS unresolved_names"),
+            F.expr("min(struct(position, board, name)) FILTER (WHERE card_id IS NULL) AS first_unresolved"),
+        )
+        .withColumn("cards", F.sort_array("cards"))
+        .withColumns({"cards": merge_cards("cards"), "deck_id": deck_id("url")})
     )
-    by_deck = by_card.groupBy("url").agg(
-        F.expr("collect_list(struct(board, card_id, copies)) AS cards"),
-        content_hash(F.expr("flatten(collect_list(terms) FILTER (WHERE board = 'main'))")).alias("deck_hash"),
-        F.expr("count_if(board = 'main') AS main_cards"),
-        F.expr("sum(IF(board = 'main', copies, 0)) AS main_copies"),
-        F.expr("sum(IF(board = 'side', copies, 0)) AS side_copies"),
-        F.expr("sum(IF(card_id IS NULL, size(terms), 0)) AS unresolved_names"),
-        F.expr("min(first_line) FILTER (WHERE card_id IS NULL) AS first_unresolved"),
-    )
-    headers = (
-        decks.drop("decklist", "sideboard")
-        .join(resolved.selectExpr("name AS companion", "card_id AS companion_id"), "companion", "left")
-        .withColumns({"deck_id": deck_id("url"), "source": F.expr("coalesce(source, 'unknown')")})
-    )
-    return DeckLoad(materialize(by_deck.join(headers, "url")), resolved)
+    headers = decks.drop("decklist", "sideboard").join(card_ids.toDF("companion", "companion_id"), "companion", "left")
+    return DeckLoad(materialize(by_deck.join(headers.fillna({"source": "unknown"}), "url")), resolved)
 
 
 def content_hashes(main_lines: DataFrame, cards: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def parse(rows: DataFrame) -> DataFrame:
     """Add `state` ('ok', 'failed' or 'malformed') and the typed fields of the JSON text in `doc`.
 
     The fields are null unless the state is 'ok'. `formats` is always a list. `phrase` is the site's name for the
-    deck's idea as one trimmed text, and `phrase_was_string` tells whether the site gave it as one.
+    deck's idea as one trimmed text, and `raw_phrase` the untouched text if the site gave it as a string.
     """
     envelope = F.from_json(F.expr("""concat('{"decks":[', doc, '],"complete":true}')"""), _ENVELOPE, _STRICT_JSON)
     read = rows.select("*", once(envelope).alias("_json")).selectExpr("*", "get(_json.decks, 0) AS _deck")
@@ -56,7 +56,7 @@ def parse(rows: DataFrame) -> DataFrame:
         **{key: F.expr(f"_deck.{key}::string") for key in _TEXT_KEYS if key != "url"},
         "formats": F.expr(_as_list("_deck.format")),
         "phrase": F.when(phrase != "", phrase),
-        "phrase_was_string": F.expr("schema_of_variant(_deck.weak_archetype) <=> 'STRING'"),
+        "raw_phrase": F.expr("IF(schema_of_variant(_deck.weak_archetype) = 'STRING', _deck.weak_archetype::string, NULL)"),
         **{key: F.expr(_as_lines(f"_deck.{key}")) for key in _BOARD_KEYS},
     }
     is_ok = F.expr("state = 'ok'")
@@ -95,7 +95,7 @@ def phrase_counts(decks: DataFrame) -> DataFrame:
     counts = materialize(
         decks.where("phrase IS NOT NULL")
         .groupBy("phrase")
-        .agg(F.count("*").alias("decks"), F.count_if("phrase_was_string").alias("given_as_string"))
+        .agg(F.count("*").alias("decks"), F.count("raw_phrase").alias("given_as_string"))
     )
     at_least_as_frequent = F.sum("count").over(Window.orderBy(F.desc("decks")))
     rank = (at_least_as_frequent - F.col("count") + 1).alias("phrase_rank")

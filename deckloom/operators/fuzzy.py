@@ -10,6 +10,7 @@ the survivors reach Python for the exact score.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from fractions import Fraction
 
@@ -17,52 +18,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckloom.operators.partitions import pin_partitions
 from deckloom.operators.reuse import as_lookup, once
 
 CUTOFF = 0.9
 
 
-def similar_pairs(texts: DataFrame, keys: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """Every distinct (text, key, similarity) at or above the cutoff. Each input has one string column."""
-    least = Fraction(str(cutoff))
-    if not Fraction(2, 3) < least < 1:
-        raise ValueError("the cutoff must lie strictly between 2/3 and 1")
-    spoiled_per_character = 2 * (1 - least) / least
-    pieces = as_lookup(_pieces(keys.toDF("key").where("key != ''").distinct(), spoiled_per_character))
-    grams = _grams(texts.toDF("text").where("text != ''").distinct(), math.ceil(1 / spoiled_per_character))
-
-    unmatched = _times("(text_size + key_size)", 1 - least)
-    growth = "(text_size - key_size)"
-    nearby = f"abs({growth}) <= {unmatched} AND abs(2 * (text_start - key_start) - {growth}) <= {unmatched}"
-    candidates = (
-        grams.join(pieces, "piece")
-        .where(f"{nearby} AND levenshtein(text, key, {unmatched}) >= 0")
-        .select("text", "key")
-        .distinct()
-    )
-    score = F.arrow_udf(_similarities, "double")("key", "text")
-    return candidates.select("text", "key", once(score).alias("similarity")).where(F.col("similarity") >= cutoff)
-
-
-def _pieces(keys: DataFrame, spoiled_per_character: Fraction) -> DataFrame:
-    sized = keys.selectExpr("key", "length(key) AS key_size", f"{_times('key_size', spoiled_per_character)} + 1 AS n")
-    return sized.selectExpr("*", "explode(sequence(0, n - 1)) AS i").selectExpr(
-        "key",
-        "key_size",
-        "int(i * bigint(key_size) DIV n) AS key_start",
-        "substring(key, key_start + 1, int((i + 1) * bigint(key_size) DIV n) - key_start) AS piece",
-    )
-
-
-def _grams(texts: DataFrame, longest: int) -> DataFrame:
-    # Few bytes make much work here, so the partitions are fixed instead of being merged by size.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.repartition(partitions, "text")
-        .selectExpr("text", "length(text) AS text_size", "explode(sequence(0, length(text) - 1)) AS text_start")
-        .selectExpr("*", f"explode(sequence(1, least({longest}, text_size - text_start))) AS size")
-        .selectExpr("text", "text_size", "text_start", "substring(text, text_start + 1, size) AS piece")
-    )
+@dataclass(frozen=True)
+class FuzzyIndex:
+    """The pieces of a set of keys, as a lookup that any number of searches can share."""
+
+    pieces: DataFrame
+    cutoff: Fraction
+
+    @classmethod
+    def of(cls, keys: DataFrame, cutoff: float = CUTOFF) -> FuzzyIndex:
+        """Index a single string column for searches at the given similarity or above."""
+        least = Fraction(str(cutoff))
+        if not Fraction(2, 3) < least < 1:
+            raise ValueError("the cutoff must lie strictly between 2/3 and 1")
+        count = f"{_times('length(key)', _spoiled_per_character(least))} + 1"
+        numbered = keys.toDF("key").where("key != ''").distinct().selectExpr("key", f"explode(sequence(1L, {count})) AS i")
+        pieces = numbered.selectExpr(
+            "key",
+            "length(key) AS key_size",
+            f"int((i - 1) * key_size DIV ({count})) AS key_start",
+            f"substring(key, key_start + 1, int(i * key_size DIV ({count})) - key_start) AS piece",
+        )
+        return cls(as_lookup(pieces), least)
+
+    def search(self, texts: DataFrame) -> DataFrame:
+        """Every distinct (text, key, similarity) at or above the cutoff, for a single column of nearly distinct texts."""
+        longest_piece = math.ceil(1 / _spoiled_per_character(self.cutoff))
+        grams = (
+            pin_partitions(texts.toDF("text").where("text != ''"), "text")
+            .distinct()
+            .selectExpr("text", "length(text) AS text_size", "explode(sequence(0, length(text) - 1)) AS text_start")
+            .selectExpr("*", f"explode(sequence(1, least({longest_piece}, text_size - text_start))) AS size")
+            .selectExpr("text", "text_size", "text_start", "substring(text, text_start + 1, size) AS piece")
+        )
+        unmatched, growth = _times("(text_size + key_size)", 1 - self.cutoff), "(text_size - key_size)"
+        nearby = f"abs({growth}) <= {unmatched} AND abs(2 * (text_start - key_start) - {growth}) <= {unmatched}"
+        candidates = (
+            grams.join(self.pieces, "piece")
+            .where(f"{nearby} AND levenshtein(text, key, {unmatched}) >= 0")
+            .select("text", "key")
+            .distinct()
+        )
+        score = once(F.arrow_udf(_similarities, "double")("key", "text"))
+        return candidates.select("text", "key", score.alias("similarity")).where(f"similarity >= {float(self.cutoff)}D")
+
+
+def _spoiled_per_character(cutoff: Fraction) -> Fraction:
+    """The most unmatched characters that a similar pair can have, per character of its key."""
+    return 2 * (1 - cutoff) / cutoff
 
 
 def _times(length: str, factor: Fraction) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckloom.operators.reuse import as_lookup
+
 # The archetype classes in the order of their label index. Where tags conflict, the later class wins.
 CLASSES = ("Aggro", "Midrange", "Control")
 TAG_SOURCES = ("raw", "manual", "model")
@@ -25,7 +27,8 @@ def class_name(index: Column) -> Column:
 
 def choose_labels(tags: DataFrame, archetypes: DataFrame, deck: str = "deck_id") -> DataFrame:
     """One (deck, label, source) per deck with a trusted tag of a class that is not obsolete."""
-    current = archetypes.where("NOT is_obsolete").selectExpr("name AS archetype_name")
+    # Names are unique, so this has at most one row per class.
+    current = F.broadcast(archetypes.where(f"NOT is_obsolete AND name IN {CLASSES}").selectExpr("name AS archetype_name"))
     usable = tags.where(f"{deck} IS NOT NULL AND source IN {LABEL_SOURCES} AND archetype_name IN {CLASSES}")
     # Trust and class share one integer, whose maximum Spark finds by hashing instead of sorting.
     sources = F.lit(list(LABEL_SOURCES))
@@ -46,7 +49,7 @@ def model_guesses(tags: DataFrame) -> DataFrame:
 
 def replace_model_tags(tags: DataFrame, model_tags: DataFrame) -> DataFrame:
     """The tag table with the model tags of the decks in `model_tags` replaced; all other tags stay."""
-    kept = tags.join(model_tags, ["deck_id", "source"], "left_anti")
+    kept = tags.join(as_lookup(model_tags.select("deck_id", "source")), ["deck_id", "source"], "left_anti")
     return kept.select(*tags.columns).union(model_tags.select(*tags.columns))
 
 
@@ -60,12 +63,13 @@ def class_counts(labelled: DataFrame) -> DataFrame:
 def with_is_mapped(rows: DataFrame, tag_mappings: DataFrame) -> DataFrame:
     """Add whether a curator has dealt with the row's `phrase`, even if only by giving it an empty list."""
     dealt_with = tag_mappings.selectExpr("phrase", "mapping_tag IS NOT NULL OR manual_tag IS NOT NULL AS is_mapped")
-    return rows.join(dealt_with, "phrase", "left").fillna({"is_mapped": False})
+    return rows.join(as_lookup(dealt_with), "phrase", "left").fillna({"is_mapped": False})
 
 
 def tags_of(decks: DataFrame, tag_mappings: DataFrame, deck: str = "deck_id") -> DataFrame:
     """One (deck, archetype_name, source) per tag that a deck's `phrase` maps to."""
-    return decks.select(deck, "phrase").join(phrase_tags(tag_mappings), "phrase").select(deck, "archetype_name", "source")
+    tags = as_lookup(phrase_tags(tag_mappings))
+    return decks.select(deck, "phrase").join(tags, "phrase").select(deck, "archetype_name", "source")
 
 
 def phrase_tags(tag_mappings: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckloom.functions.text import drop_slashes, name_key, split_joined_faces, trim
-from deckloom.operators.fuzzy import similar_pairs
+from deckloom.operators.fuzzy import FuzzyIndex
 from deckloom.operators.keyed import last_per_key
 from deckloom.operators.listed import name_list
 from deckloom.operators.reuse import as_lookup, materialize
@@ -32,51 +34,60 @@ def name_index(printed_cards: DataFrame, faces: DataFrame) -> DataFrame:
 
 
 def line_names(decks: DataFrame) -> DataFrame:
-    """The distinct trimmed names on both boards of the decks."""
-    mentions = decks.selectExpr("explode(concat(decklist.name, sideboard.name)) AS name")
-    return mentions.select(trim("name").alias("name")).distinct()
-
-
-def unknown_keys(names: DataFrame, index: DataFrame) -> DataFrame:
-    """The keys, as `typed_name`, of those names that the index does not have as they are."""
-    keys = names.select(name_key("name").alias("name_key"))
-    return keys.join(index, "name_key", "left_anti").toDF("typed_name")
-
-
-def similar_entries(typed_names: DataFrame, index: DataFrame) -> DataFrame:
-    """Every index entry that is similar to a typed name, with `typed_name` and `similarity`."""
-    pairs = similar_pairs(typed_names, index.select("name_key")).toDF("typed_name", "name_key", "similarity")
-    return pairs.join(index, "name_key")
-
-
-def closest_entries(typed_names: DataFrame, index: DataFrame) -> DataFrame:
-    """The most similar card name for each typed name, or the most similar face name if no card name is close."""
-    return last_per_key(similar_entries(typed_names, index), ["typed_name"], ["kind = 'card'", "similarity", "name_key"])
-
-
-def resolve(names: DataFrame, index: DataFrame, name_lists: DataFrame) -> DataFrame:
-    """One (name, method, kind, name_key, card_id, face_index, similarity) for each of the distinct names.
-
-    A name is rewritten in three ways, and the first rewriting that the index knows wins, as a card name before a
-    face name. Only the names left over are matched by similarity. `method` is 'none' if that fails too.
-    """
-    aliases = name_list(name_lists, "aliases").selectExpr("name AS typed_name", "replacement")
-    rewritings = {"split": split_joined_faces("name"), "alias": "replacement", "slash": drop_slashes("name")}
-    attempts = (
-        names.withColumn("typed_name", name_key("name"))
-        .join(aliases, "typed_name", "left")
-        .select("name", "typed_name", F.posexplode(F.array(*map(name_key, rewritings.values()))).alias("i", "name_key"))
-        .join(index.where("name_key != ''"), "name_key", "left")
-    )
-    entry = "kind, name_key, card_id, face_index"
-    hit = f"struct(array{tuple(rewritings)}[i] AS method, {entry}, double(NULL) AS similarity)"
-    first_hit = F.expr(f"min_by({hit}, struct(i, kind)) FILTER (WHERE kind IS NOT NULL) AS exact")
-    tried = materialize(attempts.groupBy("name", "typed_name").agg(first_hit))
-
-    closest = closest_entries(tried.where("exact IS NULL").select("typed_name"), index)
-    fuzzy = closest.selectExpr("typed_name", f"struct('fuzzy' AS method, {entry}, similarity) AS fuzzy")
-    found = tried.join(fuzzy, "typed_name", "left").selectExpr("name", "coalesce(exact, fuzzy) AS hit")
-    return as_lookup(found.select("name", "hit.*").fillna({"method": "none"}))
+    """The trimmed `name` of every line on either board of the decks."""
+    return decks.selectExpr("explode(concat(decklist.name, sideboard.name)) AS name").select(trim("name").alias("name"))
+
+
+@dataclass(frozen=True)
+class Resolver:
+    """A `name_index` prepared for lookups by key and by similarity."""
+
+    index: DataFrame
+    fuzzy: FuzzyIndex
+
+    @classmethod
+    def of(cls, index: DataFrame) -> Resolver:
+        index = as_lookup(index)
+        return cls(index, FuzzyIndex.of(index.select("name_key")))
+
+    def unknown_keys(self, names: DataFrame) -> DataFrame:
+        """The keys, as `typed_name`, of those names that the index does not have as they are."""
+        keys = names.distinct().select(name_key("name").alias("name_key"))
+        return keys.join(self.index, "name_key", "left_anti").toDF("typed_name")
+
+    def similar_entries(self, typed_names: DataFrame) -> DataFrame:
+        """Every index entry that is similar to a typed name, with `typed_name` and `similarity`."""
+        return self.fuzzy.search(typed_names).toDF("typed_name", "name_key", "similarity").join(self.index, "name_key")
+
+    def closest_entries(self, typed_names: DataFrame) -> DataFrame:
+        """The most similar card name for each typed name, or the most similar face name if no card name is close."""
+        return last_per_key(self.similar_entries(typed_names), ["typed_name"], ["kind = 'card'", "similarity", "name_key"])
+
+    def resolve(self, names: DataFrame, name_lists: DataFrame) -> DataFrame:
+        """A lookup with one (name, method, kind, name_key, card_id, face_index, similarity) per distinct name.
+
+        A name is rewritten in three ways, and the first rewriting that the index knows wins, as a card name before
+        a face name. Only the names left over are matched by similarity. `method` is 'none' if that fails too.
+        """
+        aliases = name_list(name_lists, "aliases").selectExpr("name AS typed_name", "replacement")
+        rewritings = {"split": split_joined_faces("name"), "alias": "replacement", "slash": drop_slashes("name")}
+        keys = F.posexplode(F.array(*map(name_key, rewritings.values()))).alias("attempt", "name_key")
+        attempts = (
+            names.distinct()
+            .withColumn("typed_name", name_key("name"))
+            .join(aliases, "typed_name", "left")
+            .select("name", "typed_name", keys)
+            .join(self.index.where("name_key != ''"), "name_key", "left")
+        )
+        entry = "kind, name_key, card_id, face_index"
+        hit = f"struct(array{tuple(rewritings)}[attempt] AS method, {entry}, double(NULL) AS similarity)"
+        first_hit = F.expr(f"min_by({hit}, struct(attempt, kind)) FILTER (WHERE kind IS NOT NULL) AS exact")
+        tried = materialize(attempts.groupBy("name", "typed_name").agg(first_hit))
+
+        closest = self.closest_entries(tried.where("exact IS NULL").select("typed_name"))
+        fuzzy = closest.selectExpr("typed_name", f"struct('fuzzy' AS method, {entry}, similarity) AS fuzzy")
+        found = tried.join(fuzzy, "typed_name", "left").selectExpr("name", "coalesce(exact, fuzzy) AS hit")
+        return as_lookup(found.select("name", "hit.*").fillna({"method": "none"}))
 
 
 def audit_logs(resolved: DataFrame) -> dict[str, DataFrame]:

@@ -174,7 +174,7 @@ def error_pages(records: DataFrame) -> DataFrame:
 
 def _select(pages: DataFrame, **selectors: Selector) -> DataFrame:
     """The page columns, `is_fetched`, and per selector an array of its elements' trimmed texts."""
-    texts = element_texts(F.expr("IF(http_status = 200, html, NULL)"), **selectors)
+    texts = once(element_texts(F.expr("IF(http_status = 200, html, NULL)"), **selectors))
     found = spread(pages).select(*_PAGE_COLUMNS, F.expr("http_status <=> 200 AS is_fetched"), texts.alias("texts"))
     return found.withColumns({name: F.transform(f"texts.{name}", trim) for name in selectors}).drop("texts")
 

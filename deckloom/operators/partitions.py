@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +23,33 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def pin_partitions(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by key into partitions that are not merged afterwards, for steps where few bytes make much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def with_row_index(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Number all rows from 0 by a total order.
+    """Number all rows from 0 by a total order."""
+    return line_up(rows, name, None, *order)[0]
+
+
+def line_up(rows: DataFrame, name: str, group: str | None, *order: Column | str) -> tuple[DataFrame, list[int]]:
+    """Number all rows from 0 by a group with few values and then a total order; also returns the groups' sizes.
 
     `row_number` would sort them in a single task. Here they are sorted in ranges, each task counts its own, and
-    only one count per partition is collected to offset them. The checkpoint pins the ranges, which Spark
-    samples anew whenever it plans a sort.
+    only the counts are collected to offset them. The checkpoint pins the ranges, which Spark samples anew
+    whenever it plans a sort.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    groups = [group] if group else []
+    ordered = materialize(rows.orderBy(*groups, *order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"int(shiftright({name}, {_ROW_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    runs = ordered.groupBy(F.expr(f"{partition} AS part"), F.expr(f"{group or 'NULL'} AS value")).agg(
+        F.expr(f"min({name}) AS first_row"), F.expr("count(*) AS size")
+    )
+    partition_sizes, group_sizes = Counter(), Counter()
+    for run in sorted(runs.collect(), key=lambda run: run.first_row):
+        partition_sizes[run.part] += run.size
+        group_sizes[run.value] += run.size
+    offsets = accumulate((partition_sizes[part] for part in range(max(partition_sizes, default=0))), initial=0)
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
-    return ordered.withColumn(name, F.expr(f"{offset} + {name} % {2**_ROW_BITS}L"))
+    return ordered.withColumn(name, F.expr(f"{offset} + {name} % {2**_ROW_BITS}L")), list(group_sizes.values())

@@ -21,7 +21,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute aggregates over them in the same pass."""
     observation = Observation()
     rows = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

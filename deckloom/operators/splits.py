@@ -7,13 +7,11 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED, shuffle_key
-from deckloom.operators.partitions import with_row_index
+from deckloom.operators.partitions import line_up
 
 FOLDS = 5
-MAX_CLASSES = 1_000
 
 
 def train_test(decks: DataFrame, stratify_by: str | None = None, seed: int = SEED) -> DataFrame:
@@ -41,14 +39,8 @@ def assign_splits(
     up by class and then by a hash of their key, so every split is a range of places in that line. Folds are dealt
     straight through the classes, which balances them within each class and overall.
     """
-    strata = [stratify_by] if stratify_by else []
-    lined_up = with_row_index(rows, "_place", *strata, shuffle_key(seed, "split", key), key)
-    per_class = lined_up.groupBy(*strata).agg(F.min("_place").alias("start"), F.count("*").alias("size"))
-    classes = sorted(per_class.where("size > 0").select("start", "size").take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"cannot stratify by {stratify_by}: it has more than {MAX_CLASSES} values")
-
-    left, drawn = [size for _, size in classes], {}
+    lined_up, left = line_up(rows, "_place", stratify_by, shuffle_key(seed, "split", key), key)
+    drawn = {}
     for name, share in holdouts.items():
         drawn[name] = apportion(math.ceil(share * sum(left)), left)
         left = [size - taken for size, taken in zip(left, drawn[name])]

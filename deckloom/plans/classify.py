@@ -26,6 +26,7 @@ from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
 
 TOP_FEATURES = 20
+SELECTED_MODEL = "models/archetype_classifier"
 
 
 def archetype_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def archetype_model_selection(
     tested, _ = in_parallel(
         [
             partial(store.replace, "model_selection/test_predictions", tested),
-            partial(store.publish, "models/archetype_classifier", partial(winner.save, spark)),
+            partial(store.publish, SELECTED_MODEL, partial(winner.save, spark)),
         ]
     )
     counts = metrics.confusion_counts(tested)
@@ -121,6 +122,13 @@ def archetype_tag_unlabeled(
     return guesses
 
 
+def archetype_predict(spark: SparkSession, input_dir: str, output_dir: str, *, model: str = SELECTED_MODEL) -> DataFrame:
+    """Classify all decks with a model that an earlier job saved in the output folder, without training."""
+    store = Store(spark, output_dir)
+    predictions = Classifier.load(spark, store.folder(model)).predict(datasets.deck_features(spark, input_dir), "deck_id")
+    return store.replace("deck_predictions", predictions)
+
+
 def evaluation_tables(decks: DataFrame, test_counts: np.ndarray) -> dict[str, DataFrame]:
     """The tables that accompany a classifier's test scores."""
     return {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +61,8 @@ def crawl_round(
 ) -> DataFrame:
     """Turn the fetched pages of open links into results and mark those links processed; returns each link's outcome.
 
-    Results are committed to `crawl_results` in instalments of about `links_per_save` links per site, so a stopped
-    run resumes with the links that it had not saved. A failed fetch is a result without a document. A page that
+    Results are committed to `crawl_results` in instalments of about `links_per_save` links, so a stopped run
+    resumes with the links that it had not saved. A failed fetch is a result without a document. A page that
     cannot be read is logged, and its link stays open for a later fetch.
     """
     store = Store(spark, output_dir)
@@ -164,11 +164,10 @@ def _save_results(store: Store, open_pages: DataFrame, open_links: int, links_pe
     queued.write.partitionBy("site", "instalment").parquet(folder)
     queued = store.spark.read.schema(queued.schema).parquet(folder)
 
-    errors = None
+    errors = []
     for instalment in range(instalments):
-        for read_site in pages.READERS.values():
-            results = materialize(pages.as_results(read_site(queued.where(F.col("instalment") == instalment))))
-            saved = results.where("state != 'error'")
-            store.append("crawl_results", saved.selectExpr("url", "state AS outcome", "main_copies", "side_copies", "doc"))
-            errors = pages.error_pages(results) if errors is None else errors.union(pages.error_pages(results))
-    return errors
+        results = materialize(pages.as_results(pages.read_decks(queued.where(f"instalment = {instalment}"))))
+        saved = results.where("state != 'error'")
+        store.append("crawl_results", saved.selectExpr("url", "state AS outcome", "main_copies", "side_copies", "doc"))
+        errors.append(pages.error_pages(results))
+    return reduce(DataFrame.union, errors)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckloom.operators import catalog, documents, labels, listed, names, stats
-from deckloom.operators.decks import Dictionaries
-from deckloom.operators.reuse import as_lookup
+from deckloom.operators import catalog, cleaning, decks, documents, labels, listed, names, stats
+from deckloom.operators.reuse import materialize
 from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
 
@@ -32,20 +32,29 @@ def card_name_index(spark: SparkSession, input_dir: str) -> DataFrame:
     return names.name_index(catalog.printed_cards(entries), catalog.face_names(entries))
 
 
-def name_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    return as_lookup(card_name_index(spark, input_dir))
+def name_resolver(spark: SparkSession, input_dir: str) -> names.Resolver:
+    return names.Resolver.of(card_name_index(spark, input_dir))
 
 
-def dictionaries(spark: SparkSession, input_dir: str) -> Dictionaries:
+def dictionaries(spark: SparkSession, input_dir: str) -> decks.Dictionaries:
     name_lists = read_input(spark, input_dir, "name_lists")
-    lookups = in_parallel([partial(name_lookup, spark, input_dir), partial(listed.companion_index, name_lists)])
-    return Dictionaries(*lookups, name_lists)
+    lookups = in_parallel([partial(name_resolver, spark, input_dir), partial(listed.companion_index, name_lists)])
+    return decks.Dictionaries(*lookups, name_lists)
 
 
 def parsed_decks(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.parsed_decks(read_input(spark, input_dir, "scraped_decks"))
 
 
+def kept_decks(spark: SparkSession, input_dir: str) -> DataFrame:
+    return cleaning.kept(parsed_decks(spark, input_dir), read_input(spark, input_dir, "name_lists"))
+
+
+def deck_load(spark: SparkSession, input_dir: str, source: Callable[[SparkSession, str], DataFrame]) -> decks.DeckLoad:
+    """Load the decks that `source` gives. They are computed while the dictionaries are being built."""
+    return decks.load(*in_parallel([lambda: materialize(source(spark, input_dir)), partial(dictionaries, spark, input_dir)]))
+
+
 def main_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_input(spark, input_dir, "stored_deck_cards").where("board = 'main'")
 

@@ -44,8 +44,7 @@ def decks_clean(spark: SparkSession, input_dir: str, output_dir: str | None = No
 def deck_formats_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record which cleaned deck, by url, is played in which format, and list the formats in use."""
     store = Store(spark, output_dir)
-    kept = cleaning.kept(*_decks_and_lists(spark, input_dir))
-    played = store.replace("deck_formats", cleaning.deck_formats(kept))
+    played = store.replace("deck_formats", cleaning.deck_formats(datasets.kept_decks(spark, input_dir)))
     store.replace("formats", played.select("format_name").distinct())
     return played.select("url", "format_name", "is_ranked")
 
@@ -84,8 +83,9 @@ def decks_load(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """
     store, load = Store(spark, output_dir), _load(spark, input_dir)
     in_parallel([partial(store.replace_all, load.tables()), partial(store.log_all, load.logs())])
-    return load.decks.select(
-        "url", "deck_id", "deck_hash", "source", "companion", "companion_id", "main_cards", "main_copies", "side_copies"
+    main_cards = "bigint(size(array_remove(cards.board, 'side'))) AS main_cards"
+    return load.decks.selectExpr(
+        "url", "deck_id", "deck_hash", "source", "companion", "companion_id", main_cards, "main_copies", "side_copies"
     )
 
 
@@ -115,4 +115,4 @@ def _decks_and_lists(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Da
 
 
 def _load(spark: SparkSession, input_dir: str) -> decks.DeckLoad:
-    return decks.load(datasets.parsed_decks(spark, input_dir), datasets.dictionaries(spark, input_dir))
+    return datasets.deck_load(spark, input_dir, datasets.parsed_decks)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deckloom.operators import names
-from deckloom.plans.datasets import name_lookup, parsed_decks
+from deckloom.operators.reuse import materialize
+from deckloom.plans.datasets import name_resolver, parsed_decks
+from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
 
@@ -17,15 +19,16 @@ def card_names_resolve(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Remapped names, face matches and fuzzy matches are logged for a curator to look over.
     """
-    typed = names.line_names(parsed_decks(spark, input_dir))
-    resolved = names.resolve(typed, name_lookup(spark, input_dir), read_input(spark, input_dir, "name_lists"))
+    resolver, typed = _resolver_and_names(spark, input_dir)
+    resolved = resolver.resolve(typed, read_input(spark, input_dir, "name_lists"))
     Store(spark, output_dir).log_all(names.audit_logs(resolved))
     return resolved.select("name", "method", "kind", "name_key", "card_id")
 
 
 def card_names_fuzzy_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match each misspelt card name to the most similar catalogue name, preferring card names to face names."""
-    return names.closest_entries(*_misspellings(spark, input_dir)).select(*_MATCH_COLUMNS)
+    resolver, typed = _resolver_and_names(spark, input_dir)
+    return resolver.closest_entries(resolver.unknown_keys(typed)).select(*_MATCH_COLUMNS)
 
 
 def card_name_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,9 +36,14 @@ def card_name_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A few missed candidates would be acceptable here, but the exact join is cheap enough to miss none.
     """
-    return names.similar_entries(*_misspellings(spark, input_dir)).select(*_MATCH_COLUMNS)
+    resolver, typed = _resolver_and_names(spark, input_dir)
+    return resolver.similar_entries(resolver.unknown_keys(typed)).select(*_MATCH_COLUMNS)
 
 
-def _misspellings(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    index = name_lookup(spark, input_dir)
-    return names.unknown_keys(names.line_names(parsed_decks(spark, input_dir)), index), index
+def _resolver_and_names(spark: SparkSession, input_dir: str) -> tuple[names.Resolver, DataFrame]:
+    return in_parallel(
+        [
+            lambda: name_resolver(spark, input_dir),
+            lambda: materialize(names.line_names(parsed_decks(spark, input_dir)).distinct()),
+        ]
+    )

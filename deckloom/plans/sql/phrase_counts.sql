@@ -1,6 +1,4 @@
-SELECT phrase, count(*) AS decks,
-       count(*) FILTER (json_type(try_cast(doc AS JSON), 'weak_archetype') = 'VARCHAR') AS given_as_string,
-       rank() OVER (ORDER BY decks DESC) AS phrase_rank
-FROM current_documents JOIN (SELECT DISTINCT fetch_id, doc FROM scraped_decks) USING (fetch_id)
+SELECT phrase, count(*) AS decks, count(raw_phrase) AS given_as_string, rank() OVER (ORDER BY decks DESC) AS phrase_rank
+FROM deck_phrases
 WHERE phrase IS NOT NULL
 GROUP BY phrase

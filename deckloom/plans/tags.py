@@ -29,6 +29,12 @@ def archetype_phrase_counts(spark: SparkSession, input_dir: str, output_dir: str
     return counts
 
 
+def deck_phrases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each deck's archetype phrase beside the untouched string that the site gave, to trace odd phrases."""
+    phrases = datasets.parsed_decks(spark, input_dir).select("url", "phrase", "raw_phrase")
+    return phrases.where("phrase IS NOT NULL OR raw_phrase IS NOT NULL")
+
+
 def deck_archetypes_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the tag table by the tags that the phrases in the stored decks' documents map to."""
     store = Store(spark, output_dir)

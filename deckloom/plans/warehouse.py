@@ -69,9 +69,7 @@ def load_cards(store: Store, input_dir: str) -> None:
 
 def load_decks(store: Store, input_dir: str) -> None:
     """Load the kept decks. Their formats and phrases are staged, so that later steps need not parse again."""
-    dictionaries = datasets.dictionaries(store.spark, input_dir)
-    kept = cleaning.kept(datasets.parsed_decks(store.spark, input_dir), dictionaries.name_lists)
-    load = decks.load(kept, dictionaries)
+    load = datasets.deck_load(store.spark, input_dir, datasets.kept_decks)
     in_parallel(
         [
             partial(_replace, store, load.tables()),

@@ -23,7 +23,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-MAX_PARALLEL_ACTIONS = 8
+MAX_PARALLEL_ACTIONS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,7 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def in_parallel(actions: Iterable[Callable[[], Any]]) -> tuple[Any, ...]:
     """Run independent Spark actions at once, so that none leaves executors idle; results keep their order.
 
     The actions inherit the caller's job group and scheduler pool, and the first failure is raised.
@@ -40,4 +40,4 @@ def in_parallel(actions: Iterable[Callable[[], Any]]) -> list[Any]:
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)

@@ -27,6 +27,11 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     system, path = _locate(spark, folder)

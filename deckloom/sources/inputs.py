@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deckloom.sources.folders import exists
+from deckloom.sources.store import Store
+
 FACE_FIELDS = {
     "name": "string",
     "mana_cost": "string",
@@ -39,8 +44,36 @@ SCHEMAS = {
     "tag_mappings": "phrase string, mapping_tag array<string>, manual_tag array<string>",
     "archetypes": "name string, is_main boolean, is_special boolean, is_obsolete boolean",
 }
+# How the tables of a rebuilt warehouse stand in for the stored tables: the columns taken from each.
+_FROM_WAREHOUSE = {
+    "stored_decks": {
+        "decks": (
+            "deck_id",
+            "source",
+            "source_url",
+            "companion AS companion_name",
+            "int(NULL) AS wins",
+            "int(NULL) AS losses",
+        ),
+    },
+    "stored_deck_cards": {
+        table: ("deck_id", f"'{board}' AS board", "card_id", "copies", "CAST(NULL AS timestamp_ntz) AS loaded_at")
+        for table, board in (("deck_cards_maindeck", "main"), ("deck_cards_sideboard", "side"))
+    },
+    "stored_deck_tags": {"deck_archetypes": ("deck_id", "archetype_name", "source")},
+}
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read `<input_dir>/<table>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{input_dir}/{table}.parquet")
+    """Read `<input_dir>/<table>.parquet`, a file or a folder, or else the table that an earlier job wrote there.
+
+    So jobs can be chained through one folder: imports feed a warehouse rebuild, and that feeds the models.
+    """
+    plain = f"{input_dir}/{table}.parquet"
+    if exists(spark, plain):
+        return spark.read.schema(SCHEMAS[table]).parquet(plain)
+    store = Store(spark, input_dir)
+    parts = _FROM_WAREHOUSE.get(table)
+    if parts and all(map(store.has, parts)):
+        return reduce(DataFrame.union, (store.read(name).selectExpr(*columns) for name, columns in parts.items()))
+    return store.read(table)

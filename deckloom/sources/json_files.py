@@ -21,22 +21,33 @@ _TAG_LISTS = "struct<mapping_tag array<string>, manual_tag array<string>>"
 
 
 def read_deck_maps(spark: SparkSession, path: str) -> DataFrame:
-    """(url, doc, file) from files that each map urls to a deck document, or to null for a failed fetch."""
-    return _read(spark, path, "map<string, string>").selectExpr("explode(content) AS (url, doc)", "file")
+    """Fetches, as in `scraped_decks`, from files that each map urls to a deck document or to null for a failure.
+
+    A file's modification time stands for the time of its fetches.
+    """
+    entries = _read(spark, path, "map<string, string>").selectExpr("explode(content) AS (url, doc)", "file")
+    return entries.selectExpr(
+        "xxhash64(url, file.file_path, file.file_modification_time) AS fetch_id",
+        "url",
+        "convert_timezone('UTC', CAST(file.file_modification_time AS timestamp_ntz)) AS fetched_at",
+        "doc",
+    )
 
 
 def read_card_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Card dump entries from files that each hold an array of cards. The set's code may be keyed 'set'."""
-    entries = spark.read.schema(f"{SCHEMAS['card_dump']}, set string").json(path, multiLine=True, mode="FAILFAST")
-    return entries.withColumn("set_code", F.coalesce("set_code", "set")).drop("set")
+    """Card dump entries, with their `origin`, from files that each hold an array of cards.
+
+    The set's code may be keyed 'set'. Without a `dump_date`, the file's modification date counts.
+    """
+    entries = _read_arrays(spark, path, f"{SCHEMAS['card_dump']}, set string")
+    stand_ins = {"set_code": F.coalesce("set_code", "set"), "dump_date": F.expr("coalesce(dump_date, date(origin.modified))")}
+    return entries.withColumns(stand_ins).drop("set")
 
 
-def read_link_lists(spark: SparkSession, path: str, site: str | None = None) -> DataFrame:
-    """Link rows from arrays of entries: the files of one `site`, or else folders named `site=<site>`."""
-    schema = _LINK_ENTRY if site else f"{_LINK_ENTRY}, site string"
-    entries = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    of_site = entries.withColumn("site", F.lit(site)) if site else entries
-    return of_site.selectExpr("link_no", "site", "link", "archetype", "format AS format_name", "status")
+def read_link_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Link rows, with their `origin`, from folders named `site=<site>` whose files each hold an array of entries."""
+    entries = _read_arrays(spark, path, f"{_LINK_ENTRY}, site string")
+    return entries.selectExpr("link_no", "site", "link", "archetype", "format AS format_name", "status", "origin")
 
 
 def read_tag_mappings(spark: SparkSession, path: str) -> DataFrame:
@@ -48,16 +59,10 @@ def read_tag_mappings(spark: SparkSession, path: str) -> DataFrame:
 def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
     """(list_name, pos, term) from files named `<list_name>.json` that each hold an array of terms."""
     return _read(spark, path, "array<string>").selectExpr(
-        "regexp_extract(file, '([^/]*?)([.]json)?$') AS list_name", "posexplode(content) AS (pos, term)"
+        "regexp_replace(file.file_name, '[.]json$', '') AS list_name", "posexplode(content) AS (pos, term)"
     )
 
 
-def list_images(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, size_bytes) of an image folder, without reading the images."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS size_bytes")
-
-
 def write_link_lists(links: DataFrame, path: str) -> None:
     """Write link rows as the per-site folders that `read_link_lists` reads."""
     write_arrays(links.withColumnRenamed("format_name", "format"), path, folder_by=["site"])
@@ -80,7 +85,13 @@ def write_objects(members: DataFrame, path: str, items_per_file: int = ITEMS_PER
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     content = F.from_json("value", schema, {"mode": "FAILFAST"})
-    return spark.read.text(path, wholetext=True).select(content.alias("content"), F.expr("_metadata.file_path AS file"))
+    return spark.read.text(path, wholetext=True).select(content.alias("content"), F.expr("_metadata AS file"))
+
+
+def _read_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One row per array element, with an `origin` that sorts by file and then by place in the file."""
+    origin = "struct(_metadata.file_modification_time AS modified, _metadata.file_path, monotonically_increasing_id())"
+    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST").selectExpr("*", f"{origin} AS origin")
 
 
 def _write(items: DataFrame, path: str, brackets: str, items_per_file: int) -> None:

@@ -31,12 +31,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class _Manifest:
-    folders: list[str]
+    """`version` counts commits. A change keeps the one it started from, so a rival's commit makes its own fail."""
+
+    version: int = 0
     schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    batch_id: int = -1
-    version: int = 0
+    batch_id: int | None = None
 
 
 class Store:
@@ -47,7 +49,7 @@ class Store:
         self.root = str(root) if root else new_run_folder(spark)
 
     def has(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self._current(name).version > 0
 
     def read(self, name: str) -> DataFrame:
         """The table as last committed. Later commits do not change the returned DataFrame."""
@@ -55,58 +57,50 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        manifest = self._write_table(name, rows)
-        self._commit(name, manifest, self._current(name))
-        return self._rows(name, manifest)
+        return self._rows(name, self._commit(name, self._write_table(name, rows)))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace tables that belong together. None is committed until all are written."""
         manifests = in_parallel(partial(self._write_table, name, rows) for name, rows in tables.items())
         for name, manifest in zip(tables, manifests):
-            self._commit(name, manifest, self._current(name))
+            self._commit(name, manifest)
 
     def create(self, name: str, schema: StructType) -> None:
         """Declare an empty table unless it exists."""
         if not self.has(name):
-            self._commit(name, _Manifest([], schema.jsonValue()), None)
+            self._commit(name, _Manifest(schema=schema.jsonValue()))
 
     def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its `batch_id`, so that a replayed batch is not added twice."""
-        current = self._current(name)
-        manifest = self._current(name) or _Manifest([], rows.schema.jsonValue())
+        manifest = self._to_extend(name, rows)
         if batch_id is not None:
-            if batch_id <= manifest.batch_id:
+            if batch_id == manifest.batch_id:
                 return
             manifest.batch_id = batch_id
         if manifest.upserts:
-            manifest = self._compacted(name, manifest)
+            self._compact(name, manifest)
         manifest.folders.append(self._write(name, rows.write.parquet))
-        self._commit(name, manifest, current)
+        self._commit(name, manifest)
 
     def insert_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table lacks; rows that it has keep their values."""
         self.append(name, rows.join(self.read(name), list(key), "left_anti") if self.has(name) else rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
-        """Replace all rows of each key in `rows`, and delete those of the other keys in `removed`."""
-        current = self._current(name)
-        if current is None:
-            self._commit(name, self._write_table(name, rows), None)
-            return
-        manifest = self._require(name)
+        """Replace all rows of each key in `rows`, and delete those of the other keys in `removed`. No key is null."""
+        manifest = self._to_extend(name, rows)
         if manifest.upserts and manifest.key != list(key):
-            manifest = self._compacted(name, manifest)
-        if removed is not None:
+            self._compact(name, manifest)
+        if manifest.folders and removed is not None:
             rows = rows.unionByName(removed.select(*key, F.lit(True).alias("_removed")), allowMissingColumns=True)
         manifest.key = list(key)
-        manifest.upserts.append(self._write(name, rows.write.parquet))
-        self._commit(name, manifest, current)
+        (manifest.upserts if manifest.folders else manifest.folders).append(self._write(name, rows.write.parquet))
+        self._commit(name, manifest)
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Commit whatever `write` puts into the folder it is given, and return that folder."""
-        folder = self._write(name, write)
-        self._commit(name, _Manifest([folder]), self._current(name))
-        return f"{self.root}/{name}/{folder}"
+        manifest = _Manifest(version=self._current(name).version, folders=[self._write(name, write)])
+        return f"{self.root}/{name}/{self._commit(name, manifest).folders[0]}"
 
     def log(self, name: str, rows: DataFrame) -> str:
         """Publish rows as tab-separated text under `logs/`."""
@@ -161,26 +155,35 @@ class Store:
         return folder
 
     def _write_table(self, name: str, rows: DataFrame) -> _Manifest:
-        return _Manifest([self._write(name, rows.write.parquet)], rows.schema.jsonValue())
+        return _Manifest(self._current(name).version, rows.schema.jsonValue(), [self._write(name, rows.write.parquet)])
 
-    def _compacted(self, name: str, manifest: _Manifest) -> _Manifest:
-        compact = self._write_table(name, self._rows(name, manifest))
-        compact.batch_id = manifest.batch_id
-        return compact
+    def _to_extend(self, name: str, rows: DataFrame) -> _Manifest:
+        """The table's manifest, once it is clear that the rows have its columns."""
+        manifest = self._current(name)
+        manifest.schema = manifest.schema or rows.schema.jsonValue()
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(manifest.schema)}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"{name} has the columns {columns}, but the new rows have {dict(rows.dtypes)}")
+        return manifest
 
-    def _commit(self, name: str, manifest: _Manifest, previous: _Manifest | None) -> None:
+    def _compact(self, name: str, manifest: _Manifest) -> None:
+        manifest.folders, manifest.upserts = [self._write(name, self._rows(name, manifest).write.parquet)], []
+
+    def _commit(self, name: str, manifest: _Manifest) -> _Manifest:
         if len(manifest.folders) + len(manifest.upserts) >= MAX_FOLDERS:
-            manifest = self._compacted(name, manifest)
-        manifest.version = previous.version + 1 if previous else 1
-        write_text(self.spark, f"{self.root}/{name}/_commits/{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+            self._compact(name, manifest)
+        manifest.version += 1
+        file = f"{self.root}/{name}/_commits/{manifest.version:010d}.json"
+        write_text(self.spark, file, json.dumps(asdict(manifest)))
+        return manifest
 
-    def _current(self, name: str) -> _Manifest | None:
+    def _current(self, name: str) -> _Manifest:
         folder = f"{self.root}/{name}/_commits"
         commits = child_names(self.spark, folder)
-        return _Manifest(**json.loads(read_text(self.spark, f"{folder}/{commits[-1]}"))) if commits else None
+        return _Manifest(**json.loads(read_text(self.spark, f"{folder}/{commits[-1]}"))) if commits else _Manifest()
 
     def _require(self, name: str) -> _Manifest:
         manifest = self._current(name)
-        if manifest is None:
-            raise FileNotFoundError(f"{self.root} holds no committed {name}")
+        if not manifest.version:
+            raise FileNotFoundError(f"{self.root} holds no {name}")
         return manifest

@@ -3,7 +3,7 @@ from difflib import SequenceMatcher
 
 import pytest
 
-from deckloom.operators.fuzzy import similar_pairs
+from deckloom.operators.fuzzy import FuzzyIndex
 from deckloom.plans import names
 from tests import brute_force
 from tests.helpers import assert_same_rows, final_plan, published_lines
@@ -63,14 +63,13 @@ def test_similarity_join_is_lossless_on_repetitive_texts(spark, cutoff):
         for text, key, matcher in scored
         if matcher.quick_ratio() >= cutoff and matcher.ratio() >= cutoff
     ]
-    frames = (spark.createDataFrame([(value,) for value in values], "value string") for values in (texts, keys))
-    pairs = similar_pairs(*frames, cutoff)
+    texts, keys = (spark.createDataFrame([(value,) for value in values], "value string") for values in (texts, keys))
+    pairs = FuzzyIndex.of(keys, cutoff).search(texts)
     assert len(expected) > 100
     assert_same_rows(pairs, expected)
     assert "NestedLoop" not in final_plan(pairs) and "Cartesian" not in final_plan(pairs)
 
 
 def test_cutoff_too_low_to_block_on_is_refused(spark):
-    texts = spark.createDataFrame([("a",)], "value string")
     with pytest.raises(ValueError, match="cutoff"):
-        similar_pairs(texts, texts, 0.5)
+        FuzzyIndex.of(spark.createDataFrame([("a",)], "value string"), 0.5)

@@ -57,7 +57,7 @@ def test_links_are_harvested_and_written_per_site(spark, input_dir, store):
     expected = [{**link, **placeholders} for link in brute_force.harvested_links(input_dir)]
     assert_same_rows(crawl.deck_links_harvest(spark, input_dir, store.root), expected)
     written = json_files.read_link_lists(spark, store.folder("harvested_links"))
-    assert_same_rows(written.drop("link_no"), pick(expected, "site", "link", *placeholders))
+    assert_same_rows(written.drop("link_no", "origin"), pick(expected, "site", "link", *placeholders))
 
 
 @pytest.mark.parametrize(

@@ -30,6 +30,7 @@ JOBS = {
     "property_audit": decks.deck_property_audit,
     "normalized_lists": decks.deck_lists_normalize,
     "deduplicated_decks": decks.decks_deduplicate,
+    "deck_phrases": tags.deck_phrases,
     "phrase_counts": tags.archetype_phrase_counts,
     "mapped_tags": tags.deck_archetypes_load,
     "unmatched_phrases": tags.archetypes_unmatched,
