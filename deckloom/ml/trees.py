@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -23,70 +24,88 @@ from deckloom.session import in_parallel
 from deckloom.sources.folders import child_names
 
 FOREST_TREES = 400
+GROVE_TREES = 50
 BOOSTING_STEPS = 100
 
 
 @dataclass(frozen=True)
-class Forest:
-    model: RandomForestClassificationModel
+class Ensemble:
+    """Several Spark ML models of one type, saved side by side."""
 
-    @classmethod
-    def fit(cls, rows: DataFrame, width: int, classes: int, trees: int = FOREST_TREES, seed: int = SEED) -> Forest:
-        """Grow Gini trees on bootstrap draws, as deep as Spark allows, trying a square root of the features."""
-        estimator = RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=30,
-            maxBins=64,
-            featureSubsetStrategy="sqrt",
-            seed=seed,
-            # Remembering each row's nodes and splitting many nodes per pass matter most for deep trees.
-            cacheNodeIds=True,
-            maxMemoryInMB=512,
-            predictionCol="",
-            rawPredictionCol="",
-            probabilityCol="_shares",
-        )
-        # A two-class forest holds on to the session and then cannot be sent to tasks. A spare class gets share 0.
-        label = class_label(F.col("target"), max(classes, 3))
-        return cls(estimator.fit(materialize(rows.select(_as_vector(), label))))
+    model_type: ClassVar[type]
+    models: Sequence
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Forest:
-        return cls(RandomForestClassificationModel.read().session(spark).load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        names = sorted(child_names(spark, folder), key=int)
+        return cls(in_parallel(partial(cls.model_type.load, f"{folder}/{name}") for name in names))
 
     def save(self, folder: str) -> None:
-        self.model.save(folder)
+        in_parallel(partial(model.save, f"{folder}/{index}") for index, model in enumerate(self.models))
+
+
+class Forest(Ensemble):
+    """A random forest, held as groves of trees that each see all decks.
+
+    Spark ML plans and serializes a model's nodes in one thread, which dominates for deep trees. Groves are grown
+    and applied at the same time instead, which is several times faster and gives the same kind of forest.
+    """
+
+    model_type = RandomForestClassificationModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int, classes: int, trees: int = FOREST_TREES, seed: int = SEED) -> Self:
+        """Grow Gini trees on bootstrap draws, as deep as Spark allows, trying a square root of the features."""
+        # A two-class forest holds on to the session and then cannot be sent to tasks. A spare class gets share 0.
+        rows = materialize(rows.select(_as_vector(), _class_label(F.col("target"), max(classes, 3))))
+        groves = (
+            RandomForestClassifier(
+                numTrees=min(GROVE_TREES, trees - grown),
+                seed=seed + grown * 2**32,
+                maxDepth=30,
+                maxBins=64,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+                predictionCol="",
+                rawPredictionCol="",
+            )
+            for grown in range(0, trees, GROVE_TREES)
+        )
+        return cls(in_parallel(partial(grove.fit, rows) for grove in groves))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add `scores`: the mean class shares in the leaves that a row falls into."""
-        scored = self.model.transform(rows.withColumn("features", _as_vector()))
-        return scored.withColumn("scores", vector_to_array("_shares"))
+        rows = materialize(rows.withColumns({"features": _as_vector(), "_row": F.monotonically_increasing_id()}))
+        shares = vector_to_array("probability")
+        classes = range(self.models[0].numClasses)
+
+        def votes(grove: RandomForestClassificationModel, weight: float) -> DataFrame:
+            # Decimals add up the same in any order, so equal decks get exactly equal scores.
+            weighted = ((shares[index] * weight).cast("decimal(18, 17)").alias(f"share_{index}") for index in classes)
+            return materialize(grove.transform(rows).select("_row", *weighted))
+
+        all_votes = in_parallel(partial(votes, *grove) for grove in zip(self.models, self._weights()))
+        scores = F.array(*(F.sum(f"share_{index}").cast("double") for index in classes)).alias("scores")
+        return rows.join(reduce(DataFrame.union, all_votes).groupBy("_row").agg(scores), "_row")
 
     def importances(self) -> np.ndarray:
         """Each feature's mean share of a tree's decrease in impurity."""
-        return self.model.featureImportances.toArray()
+        return self._weights() @ np.array([grove.featureImportances.toArray() for grove in self.models])
 
+    def _weights(self) -> list[float]:
+        trees = [grove.getNumTrees for grove in self.models]
+        return [count / sum(trees) for count in trees]
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """One boosted ensemble per class against the rest, since Spark's boosting is binary."""
 
-    models: Sequence[GBTClassificationModel]
+class BoostedTrees(Ensemble):
+    """Gradient-boosted trees under log loss: one model per class against the rest, since Spark's are binary."""
 
-    @classmethod
-    def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> BoostedTrees:
-        estimator = GBTClassifier(
-            maxIter=steps, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=seed
-        )
-        return cls(fit_one_vs_rest(estimator, rows, classes))
+    model_type = GBTClassificationModel
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        reader = GBTClassificationModel.read().session(spark)
-        return cls([reader.load(f"{folder}/{name}") for name in sorted(child_names(spark, folder), key=int)])
-
-    def save(self, folder: str) -> None:
-        in_parallel(partial(model.save, f"{folder}/{index}") for index, model in enumerate(self.models))
+    def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> Self:
+        estimator = GBTClassifier(maxIter=steps, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255)
+        return cls(fit_one_vs_rest(estimator.setSeed(seed), rows, classes))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add `scores`: each class's margin against the rest."""
@@ -101,11 +120,11 @@ class BoostedTrees:
 def fit_one_vs_rest(estimator, rows: DataFrame, classes: int) -> tuple:
     """Fit a binary Spark ML estimator for each class of `target` against the others, all at the same time."""
     rows = materialize(rows.select(_as_vector(), "target"))
-    tasks = (rows.select("features", class_label(F.col("target") == index, 2)) for index in range(classes))
+    tasks = (rows.select("features", _class_label(F.col("target") == index, 2)) for index in range(classes))
     return in_parallel(partial(estimator.copy().fit, task) for task in tasks)
 
 
-def class_label(target: Column, classes: int) -> Column:
+def _class_label(target: Column, classes: int) -> Column:
     """A `label` that declares its number of classes, which spares Spark ML a pass to count them."""
     return target.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
