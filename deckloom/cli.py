@@ -40,7 +40,12 @@ _JOB_MODULES = (
     *(imports, crawl, catalog, names, decks, tags, stats, quality, warehouse),
     *(features, classify, neural, winrate, explore, crawl_streams, deck_streams),
 )
-_DATASET_JOBS = (datasets.card_traits, datasets.card_name_index, datasets.deck_label_choice, datasets.deck_feature_frame)
+_DATASET_JOBS = (
+    datasets.card_traits,
+    datasets.card_name_index,
+    datasets.deck_label_choice,
+    datasets.deck_feature_frame,
+)
 
 
 def jobs() -> dict[str, Job]:

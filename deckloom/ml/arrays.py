@@ -66,13 +66,18 @@ def as_blocks(rows: DataFrame) -> Iterator[Blocks]:
         blocks.unpersist()
 
 
-def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",), all_cores: bool = False) -> DataFrame:
-    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's.
+def take(block: Block, rows: np.ndarray | slice) -> Block:
+    return {name: column[rows] for name, column in block.items()}
 
-    Few rows get few shards, unless the work per row is so heavy that it is worth `all_cores`.
-    """
+
+def concatenate(blocks: Sequence[Block]) -> Block:
+    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]} if blocks else {}
+
+
+def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",)) -> DataFrame:
+    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, cores if all_cores else min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // MAX_SHARD_ROWS))
+    shards = max(1, min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // MAX_SHARD_ROWS))
     order = shuffle_key(SEED, "shard", *key)
     return rows.repartition(shards, order).sortWithinPartitions(order)
 
@@ -107,7 +112,8 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest_rows(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of the centre nearest to each vector."""
-    return np.concatenate([squared_distances(vectors[rows], centers).argmin(axis=1) for rows in row_slices(len(vectors))])
+    pieces = (vectors[rows] for rows in row_slices(len(vectors)))
+    return np.concatenate([squared_distances(piece, centers).argmin(axis=1) for piece in pieces])
 
 
 def row_slices(count: int, rows: int = 512) -> list[slice]:
@@ -121,10 +127,10 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few result rows, such as a model's scores. Built from Arrow, it needs no Spark job."""
+    """A DataFrame of a few result rows, such as a model's scores. It is written as a single file."""
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def _total(values: Iterable[Any]) -> Any:

@@ -56,7 +56,7 @@ class Classifier:
         if len(classes) < 2:
             return cls(encoding, classes or [CLASSES[0]], Logistic(np.zeros((1, width + 1))))
         target = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("target")
-        rows = encoding.training_rows(decks, target, all_cores=model is Forest)
+        rows = encoding.training_rows(decks, target)
         return cls(encoding, classes, model.fit(rows, width, len(classes), **options))
 
     @classmethod
@@ -78,6 +78,11 @@ class Classifier:
         self.encoding.save(spark, folder)
         write_text(spark, f"{folder}/classifier.json", json.dumps(saved))
 
+    @property
+    def is_trained(self) -> bool:
+        """False if there was no labelled deck to learn from, which makes predictions meaningless."""
+        return self.encoding.decks > 0
+
     def predict(self, decks: DataFrame, *columns: str) -> DataFrame:
         """The given columns of the decks, `predicted`, and `PROBABILITY_COLUMNS` if the model yields probabilities."""
         encoded = decks.select(F.struct(*columns).alias("deck"), self.encoding.vector())
@@ -87,7 +92,7 @@ class Classifier:
             scored = encoded.withColumn("scores", map_vectors(self.model.scores, "features"))
         names = ", ".join(map(repr, self.classes))
         outputs = [f"element_at(array({names}), int(array_position(scores, array_max(scores)))) AS predicted"]
-        if not isinstance(self.model, (BoostedTrees, KernelSvm)):
+        if not isinstance(self.model, KernelSvm):
             for name, column in zip(CLASSES, PROBABILITY_COLUMNS):
                 outputs.append(f"{f'scores[{self.classes.index(name)}]' if name in self.classes else '0D'} AS {column}")
         return scored.selectExpr("deck.*", *outputs)

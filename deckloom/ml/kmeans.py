@@ -9,19 +9,17 @@ KDD 2018); all steps and all inertias use every deck.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deckloom.functions.draws import SEED, uniform
-from deckloom.ml.arrays import Block, Blocks, as_blocks, map_vectors, nearest_rows, row_slices, shard, squared_distances
-from deckloom.ml.encoding import FEATURES, Encoding
+from deckloom.functions.draws import SEED
+from deckloom.ml.arrays import Block, Blocks, map_vectors, nearest_rows, row_slices, squared_distances
+from deckloom.ml.vectors import draw_from
 
 STARTS = 10
 MAX_PASSES = 300
@@ -29,7 +27,8 @@ SEEDING_ROWS = 4_096
 
 _SEEDING_TRIALS = 4
 # A run rests once a step gains less than this share of its inertia. The best run of each k goes on to the finer one.
-_COARSE_TOLERANCE, _FINE_TOLERANCE = 5e-4, 2e-5
+_COARSE_TOLERANCE = 5e-4
+_FINE_TOLERANCE = 2e-5
 
 
 @dataclass(frozen=True)
@@ -55,15 +54,6 @@ class Clustering:
         return located.selectExpr("* EXCEPT (_place)", "int(_place[0]) AS cluster", "_place[1] AS sq_distance")
 
 
-@contextmanager
-def distinct_vectors(decks: DataFrame, encoding: Encoding, *columns: str, seed: int = SEED) -> Iterator[Blocks]:
-    """Blocks with one row per distinct `features` and `columns`, its number of `decks`, and a uniform `draw`."""
-    key = (*FEATURES, *columns)
-    counted = shard(decks.groupBy(*key).agg(F.expr("double(count(*)) AS decks")), encoding.decks, key)
-    with as_blocks(counted.select(encoding.vector(), "decks", uniform(seed, "vector", *key).alias("draw"), *columns)) as blocks:
-        yield blocks
-
-
 def fit(vectors: Blocks, ks: Sequence[int], starts: int = STARTS, seed: int = SEED) -> dict[int, Clustering]:
     """The clustering of least inertia for each k, from `distinct_vectors`. Fewer than k vectors stay apart."""
     moments = vectors.sum(_moments)
@@ -71,31 +61,30 @@ def fit(vectors: Blocks, ks: Sequence[int], starts: int = STARTS, seed: int = SE
         return dict.fromkeys(ks, Clustering(np.empty((0, 0)), np.empty((0, 0)), 0.0))
     decks, total, squared_norms = moments
     mean = total / decks
-    drawn = np.concatenate(vectors.sum(partial(_seeding_draw, mean, decks, squared_norms - total @ mean)))
-    drawn = drawn[drawn[:, 0].argsort()]
-    drawn = {"decks": drawn[:, 1].copy(), "features": drawn[:, 2:].copy()}
+    drawn = draw_from(vectors, partial(_seeding_chance, mean, decks, squared_norms - total @ mean))
     seeds = [_seeds(drawn, max(ks), np.random.default_rng([seed, start])) for start in range(starts)]
 
     runs = {(k, start): Clustering(seeds[start][k - 1], seeds[start][k - 1]) for k in ks for start in range(starts)}
     for _ in range(MAX_PASSES):
-        leaders = {_best(runs, k) for k in ks}
-        moving = [key for key, run in runs.items() if run.gain > (_FINE_TOLERANCE if key in leaders else _COARSE_TOLERANCE)]
+        tolerances = dict.fromkeys(runs, _COARSE_TOLERANCE) | {_best(runs, k): _FINE_TOLERANCE for k in ks}
+        moving = [key for key, run in runs.items() if run.gain > tolerances[key]]
         if not moving:
             break
-        for key, (sizes, sums) in zip(moving, vectors.sum(partial(_cluster_sums, [runs[key].means for key in moving]))):
+        results = vectors.sum(partial(_cluster_sums, [runs[key].means for key in moving]))
+        for key, (sizes, sums) in zip(moving, results):
             runs[key] = _step(runs[key], sizes, sums, squared_norms)
     return {k: runs[_best(runs, k)] for k in ks}
 
 
 def _best(runs: dict[tuple[int, int], Clustering], k: int) -> tuple[int, int]:
-    """The earliest start with the least inertia. Rounding keeps the order of a sum from picking the winner."""
+    """The earliest (k, start) with the least inertia. Rounding keeps the order of a sum from picking the winner."""
     return min((key for key in runs if key[0] == k), key=lambda key: np.float32(runs[key].inertia))
 
 
 def _step(run: Clustering, sizes: np.ndarray, sums: np.ndarray, squared_norms: float) -> Clustering:
     """The clustering around a run's means. A step that would empty a cluster ends the run instead."""
     if not sizes.all():
-        return Clustering(run.centers, run.means, run.inertia, gain=0.0)
+        return replace(run, gain=0.0)
     means = sums / sizes[:, None]
     inertia = max(float(squared_norms - (sums * means).sum()), 0.0)
     return Clustering(run.means, means, inertia, gain=1 - inertia / run.inertia if run.inertia else 0.0)
@@ -111,8 +100,9 @@ def _seeds(drawn: Block, most: int, random: np.random.Generator) -> list[np.ndar
     grown = [np.average(points, axis=0, weights=weights, keepdims=True)]
     while len(grown) < min(most, len(points) - 1):
         squares = squared_distances(grown[-1], points).min(axis=0)
-        tried = points[random.choice(len(points), _SEEDING_TRIALS, p=weights * squares / (weights @ squares))]
-        seeds = np.vstack([grown[-1], tried[(np.minimum(squared_distances(tried, points), squares) @ weights).argmin()]])
+        tried = random.choice(points, _SEEDING_TRIALS, p=weights * squares / (weights @ squares))
+        inertias = np.minimum(squared_distances(tried, points), squares) @ weights
+        seeds = np.vstack([grown[-1], tried[inertias.argmin()]])
         ((sizes, sums),) = _cluster_sums([seeds], drawn)
         grown.append(sums / sizes[:, None] if sizes.all() else random.choice(points, len(seeds), replace=False))
     return grown + [points] * (most - len(grown))
@@ -123,11 +113,10 @@ def _moments(block: Block) -> tuple[float, np.ndarray, float]:
     return decks.sum(), decks @ features, decks @ np.square(features).sum(axis=1)
 
 
-def _seeding_draw(mean: np.ndarray, decks: float, scatter: float, block: Block) -> list[np.ndarray]:
-    """Rows of (draw, weight, vector), drawn half by their decks and half by their share of the scatter."""
-    outlying = np.square(block["features"] - mean).sum(axis=1) / scatter if scatter > 0 else 0.0
-    chances = np.minimum(SEEDING_ROWS * block["decks"] * (1 / decks + outlying) / 2, 1.0)
-    return [np.column_stack([block["draw"], block["decks"] / chances, block["features"]])[block["draw"] < chances]]
+def _seeding_chance(mean: np.ndarray, decks: float, scatter: float, block: Block) -> np.ndarray | float:
+    """Half of the `SEEDING_ROWS` go to all decks alike, and half by each deck's share of the scatter."""
+    share_of_scatter = np.square(block["features"] - mean).sum(axis=1) / scatter if scatter > 0 else 0.0
+    return SEEDING_ROWS * (1 / decks + share_of_scatter) / 2
 
 
 def _cluster_sums(all_centers: list[np.ndarray], block: Block) -> tuple[tuple[np.ndarray, np.ndarray], ...]:

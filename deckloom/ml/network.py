@@ -19,12 +19,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from deckloom.functions.draws import SEED
-from deckloom.ml.arrays import Block, as_blocks, log_softmax
+from deckloom.ml.arrays import Block, as_blocks, concatenate, log_softmax, row_slices, take
 from deckloom.ml.metrics import macro_scores
 
 # The shards divide a batch among them, but none steps on fewer decks than this.
 MIN_SHARD_BATCH = 16
-_MOMENTUM, _SQUARE_MOMENTUM, _EPSILON = 0.9, 0.999, 1e-8
+
+_MOMENTUM = 0.9
+_SQUARE_MOMENTUM = 0.999
+_EPSILON = 1e-8
 
 logger = logging.getLogger(__name__)
 
@@ -68,24 +71,25 @@ class Network:
         """The class probabilities."""
         return np.exp(log_softmax(self._activations(features)[-1]))
 
-    def evaluate(self, features: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-        """The summed cross-entropy and the confusion counts of some decks."""
-        log_chances, classes = log_softmax(self._activations(features)[-1]), self.sizes[-1]
+    def evaluate(self, decks: Block) -> tuple[float, np.ndarray]:
+        """The summed cross-entropy and the confusion counts of decks with `features` and `target`."""
+        log_chances = log_softmax(self._activations(decks["features"])[-1])
+        targets, classes = decks["target"], self.sizes[-1]
         counts = np.bincount(targets * classes + log_chances.argmax(axis=1), minlength=classes**2)
         return -log_chances[np.arange(len(targets)), targets].sum(), counts.reshape(classes, classes)
 
-    def gradient(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy, laid out like `parameters`."""
-        *inputs, outputs = self._activations(features)
+    def gradient(self, decks: Block) -> np.ndarray:
+        """The gradient of the decks' mean cross-entropy, laid out like `parameters`."""
+        *inputs, outputs = self._activations(decks["features"])
         error = np.exp(log_softmax(outputs))
-        error[np.arange(len(targets)), targets] -= 1
-        error /= len(targets)
+        error[np.arange(len(error)), decks["target"]] -= 1
+        error /= len(error)
         pieces = []
-        for layer, layer_inputs in zip(self._layers()[::-1], inputs[::-1]):
-            pieces += [error.sum(axis=0), (layer_inputs.T @ error).ravel()]
-            if layer_inputs is not features:
-                error = (error @ layer[:-1].T) * (layer_inputs > 0)
-        return np.concatenate(pieces[::-1])
+        for depth, layer in reversed(list(enumerate(self._layers()))):
+            pieces[:0] = [(inputs[depth].T @ error).ravel(), error.sum(axis=0)]
+            if depth > 0:
+                error = (error @ layer[:-1].T) * (inputs[depth] > 0)
+        return np.concatenate(pieces)
 
     def _layers(self) -> list[np.ndarray]:
         """Views of each layer's weights, with its biases as the last row."""
@@ -125,8 +129,9 @@ class Training:
     def is_finished(self) -> bool:
         return len(self.curve) >= min(self.recipe.max_epochs, self.best_epoch + 1 + self.recipe.patience)
 
-    def record(self, network: Network, on_train: dict[str, float], on_val: dict[str, float]) -> None:
-        epoch = Epoch(len(self.curve), on_train["loss"], on_train["accuracy"], *map(on_val.get, ("loss", "accuracy", "f1")))
+    def record(self, network: Network, train: dict[str, float], val: dict[str, float]) -> None:
+        """Log an epoch's scores. It becomes the best one only with a strictly higher validation macro-F1."""
+        epoch = Epoch(len(self.curve), train["loss"], train["accuracy"], val["loss"], val["accuracy"], val["f1"])
         logger.info("%s %s: %s", self.recipe.shape, self.recipe.optimizer, epoch)
         if not self.curve or epoch.val_f1 > self.curve[self.best_epoch].val_f1:
             self.best, self.best_epoch = network, epoch.epoch
@@ -134,85 +139,80 @@ class Training:
 
 
 class _Descent(NamedTuple):
-    """Where an optimizer stands: parameters, their two running moments, and the steps taken."""
+    """Where an optimizer stands: parameters, decayed sums of gradients and of their squares, and steps taken."""
 
     parameters: np.ndarray
     velocity: np.ndarray
     squares: np.ndarray
     steps: float
 
+    @classmethod
+    def at(cls, network: Network) -> _Descent:
+        return cls(network.parameters, np.zeros_like(network.parameters), np.zeros_like(network.parameters), 0)
 
-def train(rows: DataFrame, width: int, classes: int, recipes: Sequence[Recipe]) -> list[Training]:
-    """Train one network per recipe on rows of `features`, `target` and `is_train`; the other rows validate.
+    def after(self, gradient: np.ndarray, recipe: Recipe) -> _Descent:
+        gradient = gradient + recipe.weight_decay * self.parameters
+        velocity, steps = _MOMENTUM * self.velocity + gradient, self.steps + 1
+        if recipe.optimizer == "sgd":
+            return _Descent(self.parameters - recipe.learning_rate * velocity, velocity, self.squares, steps)
+        squares = _SQUARE_MOMENTUM * self.squares + gradient * gradient
+        rate = recipe.learning_rate * _sum_to_mean(_MOMENTUM, steps)
+        scale = np.sqrt(squares * _sum_to_mean(_SQUARE_MOMENTUM, steps)) + _EPSILON
+        return _Descent(self.parameters - rate * velocity / scale, velocity, squares, steps)
 
-    An epoch improves if its validation macro-F1 is strictly the best so far.
-    """
+
+def train(rows: DataFrame, width: int, classes: int, recipes: Sequence[Recipe]) -> list[Training]:
+    """Train one network per recipe on rows of `features`, `target` and `is_train`; the other rows validate."""
     trainings = [Training(recipe, Network.initial((width, *recipe.hidden, classes), recipe.seed)) for recipe in recipes]
-    running = [(run, _Descent(run.best.parameters, *np.zeros((2, run.best.parameters.size), "f4"), 0)) for run in trainings]
+    running = [(training, _Descent.at(training.best)) for training in trainings]
     with as_blocks(rows) as blocks:
         epoch = 0
         while running:
-            work = [(run.recipe, run.best.sizes, descent) for run, descent in running]
-            totals = blocks.sum_shards(partial(_shard_epoch, work, epoch, blocks.shards))
-            if totals is None:
-                break
-            decks, results = totals
-            advanced = []
-            for (run, descent), (on_train, on_val, weighted) in zip(running, results):
+            work = [(training.recipe, training.best.sizes, descent) for training, descent in running]
+            decks, results = blocks.sum_shards(partial(_shard_epoch, work, epoch, blocks.shards)) or (0, ())
+            still_running = []
+            for (training, descent), (on_train, on_val, weighted_sums) in zip(running, results):
                 if epoch > 0:
-                    run.record(Network(run.best.sizes, descent.parameters), summarize(*on_train), summarize(*on_val))
-                if not run.is_finished:
-                    advanced.append((run, _Descent(*(value / decks for value in weighted)) if decks else descent))
-            running, epoch = advanced, epoch + 1
+                    scored = Network(training.best.sizes, descent.parameters)
+                    training.record(scored, summarize(*on_train), summarize(*on_val))
+                if not training.is_finished:
+                    average = _Descent(*(value / decks for value in weighted_sums)) if decks else descent
+                    still_running.append((training, average))
+            running, epoch = still_running, epoch + 1
     return trainings
 
 
 def evaluate(rows: DataFrame, networks: Sequence[Network]) -> Sequence[tuple[float, np.ndarray]]:
-    """Each network's summed cross-entropy and confusion counts on rows of `features` and `target`, in one pass."""
+    """Each network's summed cross-entropy and confusion counts, in one pass; nothing without rows."""
     with as_blocks(rows) as blocks:
-        return blocks.sum(lambda block: tuple(net.evaluate(block["features"], block["target"]) for net in networks)) or ()
+        return blocks.sum(lambda block: tuple(network.evaluate(block) for network in networks)) or ()
 
 
 def summarize(summed_loss: float, counts: np.ndarray) -> dict[str, float]:
     return {"loss": float(summed_loss / max(counts.sum(), 1)), **macro_scores(counts)}
 
 
-def _shard_epoch(work: list[tuple[Recipe, np.ndarray, _Descent]], epoch: int, shards: int, shard: Iterator[Block]):
+def _shard_epoch(
+    work: Sequence[tuple[Recipe, np.ndarray, _Descent]], epoch: int, shards: int, blocks: Iterator[Block]
+) -> tuple[int, tuple] | None:
     """Score each network on a shard, then train it there. The trained state is weighted by the shard's decks."""
-    blocks = list(shard)
-    if not blocks:
+    shard = concatenate(list(blocks))
+    if not shard:
         return None
-    features, targets, is_train = (np.concatenate([b[name] for b in blocks]) for name in ("features", "target", "is_train"))
-    training, validation = (features[is_train], targets[is_train]), (features[~is_train], targets[~is_train])
-    decks, results = int(is_train.sum()), []
+    training, validation = take(shard, shard["is_train"]), take(shard, ~shard["is_train"])
+    decks, results = len(training["target"]), []
     for recipe, sizes, descent in work:
         network = Network(sizes, descent.parameters)
-        order = np.random.default_rng([recipe.seed, epoch]).permutation(decks)
+        shuffled = take(training, np.random.default_rng([recipe.seed, epoch]).permutation(decks))
+        shuffled["features"] = shuffled["features"].astype(np.float32)
         batch_size = max(recipe.batch_size // shards, min(recipe.batch_size, MIN_SHARD_BATCH))
-        trained = _descend(recipe, sizes, descent, training[0][order].astype(np.float32), training[1][order], batch_size)
-        weighted = tuple(value * decks for value in trained)
-        results.append((network.evaluate(*training), network.evaluate(*validation), weighted))
+        for batch in row_slices(decks, batch_size):
+            descent = descent.after(Network(sizes, descent.parameters).gradient(take(shuffled, batch)), recipe)
+        weighted = tuple(value * decks for value in descent)
+        results.append((network.evaluate(training), network.evaluate(validation), weighted))
     return decks, tuple(results)
 
 
-def _descend(
-    recipe: Recipe, sizes: np.ndarray, start: _Descent, features: np.ndarray, targets: np.ndarray, batch_size: int
-) -> _Descent:
-    parameters, velocity, squares = (array.copy() for array in start[:3])
-    network, steps = Network(sizes, parameters), start.steps
-    for first in range(0, len(targets), batch_size):
-        gradient = network.gradient(features[first : first + batch_size], targets[first : first + batch_size])
-        gradient += recipe.weight_decay * parameters
-        steps += 1
-        velocity *= _MOMENTUM
-        velocity += gradient
-        if recipe.optimizer == "sgd":
-            parameters -= recipe.learning_rate * velocity
-            continue
-        squares *= _SQUARE_MOMENTUM
-        squares += gradient * gradient
-        # Both moments are kept as decayed sums; these are the weights that make them unbiased means.
-        per_step = (1 - _MOMENTUM) / (1 - _MOMENTUM**steps)
-        per_square = (1 - _SQUARE_MOMENTUM) / (1 - _SQUARE_MOMENTUM**steps)
-        parameters -= recipe.learning_rate * per_step * velocity / (np.sqrt(per_square * squares) + _EPSILON)
-    return _Descent(parameters, velocity, squares, steps)
+def _sum_to_mean(decay: float, steps: float) -> float:
+    """The factor that turns a decayed sum over some steps into an unbiased mean."""
+    return (1 - decay) / (1 - decay**steps)

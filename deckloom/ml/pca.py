@@ -46,7 +46,8 @@ class Components:
         loadings = model.pc.toArray().T
         largest = np.abs(loadings).round(TIE_DECIMALS).argmax(axis=1)
         signs = np.sign(loadings[np.arange(width), largest])
-        return cls(mean.toArray(), loadings * signs[:, None], model.explainedVariance.toArray() if lowest != highest else None)
+        ratios = None if lowest == highest else model.explainedVariance.toArray()
+        return cls(mean.toArray(), loadings * signs[:, None], ratios)
 
     def scores(self, components: int = 2) -> list[Column]:
         """`pc1`, `pc2` and so on: the projections of the centred column `features`."""

@@ -16,6 +16,7 @@ from itertools import product
 import numpy as np
 
 from deckloom.ml.arrays import Block, Blocks, row_slices, squared_distances
+from deckloom.ml.vectors import draw_from
 
 PROBES = 5_000
 
@@ -38,9 +39,9 @@ def overall(vectors: Blocks, decks: int, groupings: Sequence[Grouping], probes:
     """The mean silhouette under each grouping of `distinct_vectors`; None for one group or only lone decks."""
     if not decks:
         return [None] * len(groupings)
-    probed = _draw_probes(vectors, lambda block: probes / decks)
+    probed = draw_from(vectors, lambda block: probes / decks)
     return [
-        float(np.average(values, weights=probed["stands_for"])) if 1 < np.count_nonzero(sizes) < decks else None
+        float(np.average(values, weights=probed["decks"])) if 1 < np.count_nonzero(sizes) < decks else None
         for sizes, values in _silhouettes(vectors, probed, groupings)
     ]
 
@@ -51,27 +52,15 @@ def per_group(vectors: Blocks, grouping: Grouping, probes: int = PROBES) -> dict
     occupied = [] if sizes is None else np.flatnonzero(sizes).tolist()
     if len(occupied) < 2:
         return {group: (int(sizes[group]), None) for group in occupied}
-    probed = _draw_probes(vectors, lambda block: probes / sizes[grouping.of_block(block)])
+    probed = draw_from(vectors, lambda block: probes / sizes[grouping.of_block(block)])
     ((_, values),) = _silhouettes(vectors, probed, [grouping])
     own = grouping.of_block(probed)
     return {
-        group: (int(sizes[group]), float(np.average(values, weights=probed["stands_for"] * (own == group))))
+        group: (int(sizes[group]), float(np.average(values, weights=probed["decks"] * (own == group))))
         for group in occupied
     }
 
 
-def _draw_probes(vectors: Blocks, chance_per_deck: Callable[[Block], np.ndarray | float]) -> Block:
-    """A block of probes, each with the number of decks that it `stands_for`."""
-
-    def draw(block: Block) -> list[Block]:
-        chances = np.minimum(block["decks"] * chance_per_deck(block), 1.0)
-        weighted = {**block, "stands_for": block["decks"] / chances}
-        return [{name: column[block["draw"] < chances] for name, column in weighted.items()}]
-
-    parts = vectors.sum(draw)
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-
-
 def _silhouettes(vectors: Blocks, probed: Block, groupings: Sequence[Grouping]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each grouping, its groups' sizes and every probe's silhouette."""
     all_sizes, all_sums = vectors.sum(partial(_distance_sums, probed["features"], groupings))

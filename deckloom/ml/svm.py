@@ -8,16 +8,18 @@ machine on those coordinates is then trained on all decks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED, shuffle_key
 from deckloom.ml.arrays import map_vectors, squared_distances
-from deckloom.ml.trees import fit_one_vs_rest
-from deckloom.operators.reuse import materialize_with
+from deckloom.operators.reuse import materialize, materialize_with
+from deckloom.session import in_parallel
 
 LANDMARKS = 512
 COST = 3.0
@@ -53,8 +55,13 @@ class KernelSvm:
         whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
 
         coordinates = map_vectors(lambda features: _kernel(features, points, gamma) @ whitening, "features")
-        estimator = LinearSVC(regParam=1 / (cost * totals["decks"]), standardization=False, maxIter=100)
-        machines = fit_one_vs_rest(estimator, rows.withColumn("features", coordinates), classes)
+        mapped = materialize(rows.select(array_to_vector(coordinates).alias("features"), "target"))
+
+        def fit_class(index: int) -> LinearSVCModel:
+            machine = LinearSVC(regParam=1 / (cost * totals["decks"]), standardization=False)
+            return machine.fit(mapped.selectExpr("features", f"double(target = {index}) AS label"))
+
+        machines = in_parallel(partial(fit_class, index) for index in range(classes))
         weights = whitening @ np.column_stack([machine.coefficients.toArray() for machine in machines])
         return cls(points, gamma, weights, np.array([machine.intercept for machine in machines]))
 

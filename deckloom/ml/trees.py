@@ -26,6 +26,8 @@ from deckloom.sources.folders import child_names
 FOREST_TREES = 400
 GROVE_TREES = 50
 BOOSTING_STEPS = 100
+# A forest is held in one JVM. With more decks than this, leaves take several each, so that its size stays bounded.
+MAX_LEAVES = 250_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,7 @@ class Forest(Ensemble):
                 seed=seed + grown * 2**32,
                 maxDepth=30,
                 maxBins=64,
+                minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 predictionCol="",
@@ -98,30 +101,34 @@ class Forest(Ensemble):
 
 
 class BoostedTrees(Ensemble):
-    """Gradient-boosted trees under log loss: one model per class against the rest, since Spark's are binary."""
+    """Gradient-boosted trees under log loss.
+
+    Spark's are binary, so each model tells one class from all later ones, among the decks of those classes. The
+    models' losses add up to the multiclass log loss, and it takes one model less than one class against the rest.
+    """
 
     model_type = GBTClassificationModel
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> Self:
-        estimator = GBTClassifier(maxIter=steps, stepSize=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255)
-        return cls(fit_one_vs_rest(estimator.setSeed(seed), rows, classes))
+        rows = materialize(rows.select(_as_vector(), "target"))
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add `scores`: each class's margin against the rest."""
-        scored, margins = rows.withColumn("features", _as_vector()), []
-        for index, model in enumerate(self.models):
-            outputs = {model.rawPredictionCol: f"_margin_{index}", model.probabilityCol: "", model.predictionCol: ""}
-            scored = model.transform(scored, outputs)
-            margins.append(vector_to_array(f"_margin_{index}")[1])
-        return scored.withColumn("scores", F.array(*margins))
+        def fit_class(index: int) -> GBTClassificationModel:
+            decks = rows.where(f"target >= {index}").select("features", _class_label(F.col("target") == index, 2))
+            settings = {"stepSize": 0.1, "maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 255}
+            return GBTClassifier(maxIter=steps, seed=seed, **settings).fit(decks)
 
+        return cls(in_parallel(partial(fit_class, index) for index in range(classes - 1)))
 
-def fit_one_vs_rest(estimator, rows: DataFrame, classes: int) -> tuple:
-    """Fit a binary Spark ML estimator for each class of `target` against the others, all at the same time."""
-    rows = materialize(rows.select(_as_vector(), "target"))
-    tasks = (rows.select("features", _class_label(F.col("target") == index, 2)) for index in range(classes))
-    return in_parallel(partial(estimator.copy().fit, task) for task in tasks)
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add `scores`: the class probabilities."""
+        scored, chances, remaining = rows.withColumn("features", _as_vector()), [], F.lit(1.0)
+        for index, model in enumerate(self.models):
+            outputs = {model.probabilityCol: f"_odds_{index}", model.rawPredictionCol: "", model.predictionCol: ""}
+            scored, either = model.transform(scored, outputs), vector_to_array(f"_odds_{index}")
+            chances.append(remaining * either[1])
+            remaining = remaining * either[0]
+        return scored.withColumn("scores", F.array(*chances, remaining))
 
 
 def _class_label(target: Column, classes: int) -> Column:

@@ -53,10 +53,10 @@ def parse(rows: DataFrame) -> DataFrame:
     )
     phrase = trim(F.expr(f"array_join({_as_list('_deck.weak_archetype')}, ' ')"))
     fields = {
-        **{key: F.expr(f"_deck.{key}::string") for key in _TEXT_KEYS if key != "url"},
+        **{key: F.expr(_as_text(f"_deck.{key}")) for key in _TEXT_KEYS if key != "url"},
         "formats": F.expr(_as_list("_deck.format")),
         "phrase": F.when(phrase != "", phrase),
-        "raw_phrase": F.expr("IF(schema_of_variant(_deck.weak_archetype) = 'STRING', _deck.weak_archetype::string, NULL)"),
+        "raw_phrase": F.expr(_as_text("_deck.weak_archetype")),
         **{key: F.expr(_as_lines(f"_deck.{key}")) for key in _BOARD_KEYS},
     }
     is_ok = F.expr("state = 'ok'")
@@ -116,6 +116,10 @@ def _are_lines(value: str) -> str:
     return f"({value} IS NULL OR forall({value}, line -> {is_line}))"
 
 
+def _as_text(value: str) -> str:
+    return f"IF(schema_of_variant({value}) = 'STRING', {value}::string, NULL)"
+
+
 def _as_list(value: str) -> str:
     listed = f"coalesce(try_cast({value} AS array<string>), array())"
     return f"IF(schema_of_variant({value}) <=> 'STRING', array({value}::string), {listed})"

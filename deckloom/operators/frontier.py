@@ -78,7 +78,8 @@ def quotas(links: DataFrame, slots: int = FETCH_SLOTS, site_slots: int = SITE_SL
         f"least(pending * {slots} DIV {totals['backlog']}, {site_slots}) AS whole",
         f"pending * {slots} % {totals['backlog']} AS remainder",
     )
-    claims = shares.where(f"whole < {site_slots}").selectExpr("*", f"explode(sequence(1, {site_slots} - whole)) AS turn")
+    with_room = shares.where(f"whole < {site_slots}")
+    claims = with_room.selectExpr("*", f"explode(sequence(1, {site_slots} - whole)) AS turn")
     order = ("turn", F.desc("remainder"), "site")
     first_claims = claims.orderBy(*order).limit(slots).withColumn("place", F.row_number().over(Window.orderBy(*order)))
     spare = shares.selectExpr(f"{slots} - sum(whole)").scalar()

@@ -38,8 +38,8 @@ class FuzzyIndex:
         if not Fraction(2, 3) < least < 1:
             raise ValueError("the cutoff must lie strictly between 2/3 and 1")
         count = f"{_times('length(key)', _spoiled_per_character(least))} + 1"
-        numbered = keys.toDF("key").where("key != ''").distinct().selectExpr("key", f"explode(sequence(1L, {count})) AS i")
-        pieces = numbered.selectExpr(
+        keys = keys.toDF("key").where("key != ''").distinct()
+        pieces = keys.selectExpr("key", f"explode(sequence(1L, {count})) AS i").selectExpr(
             "key",
             "length(key) AS key_size",
             f"int((i - 1) * key_size DIV ({count})) AS key_start",
@@ -48,7 +48,7 @@ class FuzzyIndex:
         return cls(as_lookup(pieces), least)
 
     def search(self, texts: DataFrame) -> DataFrame:
-        """Every distinct (text, key, similarity) at or above the cutoff, for a single column of nearly distinct texts."""
+        """Every (text, key, similarity) at or above the cutoff, once, for one column of nearly distinct texts."""
         longest_piece = math.ceil(1 / _spoiled_per_character(self.cutoff))
         grams = (
             pin_partitions(texts.toDF("text").where("text != ''"), "text")

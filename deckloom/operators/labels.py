@@ -27,13 +27,13 @@ def class_name(index: Column) -> Column:
 
 def choose_labels(tags: DataFrame, archetypes: DataFrame, deck: str = "deck_id") -> DataFrame:
     """One (deck, label, source) per deck with a trusted tag of a class that is not obsolete."""
-    # Names are unique, so this has at most one row per class.
-    current = F.broadcast(archetypes.where(f"NOT is_obsolete AND name IN {CLASSES}").selectExpr("name AS archetype_name"))
+    # Names are unique, so the broadcast has at most one row per class.
+    current = archetypes.where(f"NOT is_obsolete AND name IN {CLASSES}").selectExpr("name AS archetype_name")
     usable = tags.where(f"{deck} IS NOT NULL AND source IN {LABEL_SOURCES} AND archetype_name IN {CLASSES}")
     # Trust and class share one integer, whose maximum Spark finds by hashing instead of sorting.
     sources = F.lit(list(LABEL_SOURCES))
     rank = (F.array_position(sources, F.col("source")) - 1) * len(CLASSES) + class_index("archetype_name")
-    best = usable.join(current, "archetype_name", "left_semi").groupBy(deck).agg(F.max(rank).alias("rank"))
+    best = usable.join(F.broadcast(current), "archetype_name").groupBy(deck).agg(F.max(rank).alias("rank"))
     return best.select(
         deck,
         class_name(F.expr(f"rank % {len(CLASSES)}")).alias("label"),

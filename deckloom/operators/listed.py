@@ -51,7 +51,8 @@ def with_leader(decks: DataFrame, index: DataFrame, column: str) -> DataFrame:
     for board in ("decklist", "sideboard"):
         probe = decks.withColumn("fragment", F.lower(first_name(board)))
         decks = probe.join(index.withColumnRenamed("best", f"_by_{board}"), "fragment", "left").drop("fragment")
-    return decks.selectExpr("* EXCEPT (_by_decklist, _by_sideboard)", f"least(_by_decklist, _by_sideboard).name AS {column}")
+    preferred = F.expr("least(_by_decklist, _by_sideboard).name")
+    return decks.withColumn(column, preferred).drop("_by_decklist", "_by_sideboard")
 
 
 def _fragment_index(names: DataFrame, *preference: str) -> DataFrame:

@@ -61,7 +61,8 @@ class Resolver:
 
     def closest_entries(self, typed_names: DataFrame) -> DataFrame:
         """The most similar card name for each typed name, or the most similar face name if no card name is close."""
-        return last_per_key(self.similar_entries(typed_names), ["typed_name"], ["kind = 'card'", "similarity", "name_key"])
+        preference = ["kind = 'card'", "similarity", "name_key"]
+        return last_per_key(self.similar_entries(typed_names), ["typed_name"], preference)
 
     def resolve(self, names: DataFrame, name_lists: DataFrame) -> DataFrame:
         """A lookup with one (name, method, kind, name_key, card_id, face_index, similarity) per distinct name.

@@ -5,6 +5,8 @@ Pages are read where they lie and repeated rows are dropped afterwards, so HTML
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +81,14 @@ def read_tournament_decks(site_pages: DataFrame) -> DataFrame:
         lines=Selector("div", ("deck_line", "hover_tr")),
     )
     first_words = F.transform("headings", lambda text: F.coalesce(F.get(words(text), 0), F.lit("")))
-    read = found.withColumns(
+    sizes = F.transform(_before(first_words, lambda word: word.contains("SIDEBOARD")), integer)
+    read = found.withColumn("sizes", sizes).withColumns(
         {
             "lines": F.transform("lines", lambda text: _line(rest(text), head(text))),
-            "sizes": F.transform(_before(first_words, lambda word: word.contains("SIDEBOARD")), integer),
+            "budget": total(F.array_compact("sizes")),
+            "commanders": F.expr("int(exists(sizes, size -> size IS NULL))"),
         }
-    ).withColumns({"commanders": F.expr("int(exists(sizes, n -> n IS NULL))"), "budget": total(F.array_compact("sizes"))})
+    )
     title = F.expr("get(titles, 1)")
     placement = r"\A#([0-9]+(?:-[0-9]+)?)(?U)\s*"
     return _records(
@@ -199,7 +203,7 @@ def _first(texts: str, default: str) -> Column:
     return F.expr(f"coalesce(get({texts}, 0), '{default}')")
 
 
-def _before(items: Column, is_end) -> Column:
+def _before(items: Column, is_end: Callable[[Column], Column]) -> Column:
     """The items ahead of the first one that satisfies `is_end`; all of them if none does."""
     end = F.array_position(F.array_append(F.transform(items, is_end), True), True)
     return F.slice(items, 1, (end - 1).cast("int"))

@@ -46,7 +46,7 @@ def archetype_random_forest(spark: SparkSession, input_dir: str, *, trees: int =
 
 def archetype_boosted_trees(spark: SparkSession, input_dir: str, *, steps: int = BOOSTING_STEPS) -> DataFrame:
     """Classify decks with gradient-boosted trees."""
-    return _predict_all(spark, input_dir, "HistGB", steps=steps)
+    return _predict_all(spark, input_dir, "HistGB", steps=steps).drop(*PROBABILITY_COLUMNS)
 
 
 def archetype_rbf_svm(spark: SparkSession, input_dir: str, *, landmarks: int = svm.LANDMARKS) -> DataFrame:
@@ -73,8 +73,8 @@ def archetype_model_selection(
         ]
     )
     counts = metrics.confusion_counts(tested)
-    tables = evaluation_tables(decks, counts)
-    tables["top_features"] = small_table(spark, winner.top_features(TOP_FEATURES), "place int, feature string, weight double")
+    top_features = small_table(spark, winner.top_features(TOP_FEATURES), "place int, feature string, weight double")
+    tables = {**evaluation_tables(decks, counts), "top_features": top_features}
     store.replace_all({f"model_selection/{name}": rows for name, rows in tables.items()})
     return small_table(
         spark,
@@ -109,7 +109,7 @@ def archetype_tag_unlabeled(
     store, frame = Store(spark, output_dir), materialize(datasets.deck_feature_frame(spark, input_dir))
     trained = Classifier.fit("RandomForest", frame.where("label IS NOT NULL"), trees=trees)
     saved = Classifier.load(spark, store.publish("models/archetype_forest", partial(trained.save, spark)))
-    unlabelled = frame.where(F.col("label").isNull() & F.lit(saved.encoding.decks > 0))
+    unlabelled = frame.where(F.col("label").isNull() & F.lit(saved.is_trained))
     guesses = materialize(
         saved.predict(unlabelled, "deck_id").selectExpr(
             "deck_id",
@@ -118,15 +118,18 @@ def archetype_tag_unlabeled(
             f"greatest({', '.join(PROBABILITY_COLUMNS)}) AS confidence",
         )
     )
-    store.replace("stored_deck_tags", labels.replace_model_tags(read_input(spark, input_dir, "stored_deck_tags"), guesses))
+    tags = read_input(spark, input_dir, "stored_deck_tags")
+    store.replace("stored_deck_tags", labels.replace_model_tags(tags, guesses))
     return guesses
 
 
-def archetype_predict(spark: SparkSession, input_dir: str, output_dir: str, *, model: str = SELECTED_MODEL) -> DataFrame:
+def archetype_predict(
+    spark: SparkSession, input_dir: str, output_dir: str, *, model: str = SELECTED_MODEL
+) -> DataFrame:
     """Classify all decks with a model that an earlier job saved in the output folder, without training."""
     store = Store(spark, output_dir)
-    predictions = Classifier.load(spark, store.folder(model)).predict(datasets.deck_features(spark, input_dir), "deck_id")
-    return store.replace("deck_predictions", predictions)
+    saved = Classifier.load(spark, store.folder(model))
+    return store.replace("deck_predictions", saved.predict(datasets.deck_features(spark, input_dir), "deck_id"))
 
 
 def evaluation_tables(decks: DataFrame, test_counts: np.ndarray) -> dict[str, DataFrame]:

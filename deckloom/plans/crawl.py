@@ -75,7 +75,8 @@ def crawl_round(
     unsaved = frontier.reconcile(links, store.read("crawl_results")).where(f"new_status = '{frontier.OPEN}'")
     open_urls = as_lookup(unsaved.selectExpr("link AS url").distinct())
     open_pages = pages.deck_pages(read_input(spark, input_dir, "site_pages")).join(open_urls, "url", "left_semi")
-    errors = _save_results(store, last_per_key(open_pages, ["url"], pages.PAGE_ORDER), open_urls.count(), links_per_save)
+    instalments = max(1, math.ceil(open_urls.count() / links_per_save))
+    errors = _save_results(store, last_per_key(open_pages, ["url"], pages.PAGE_ORDER), instalments)
 
     results = store.read("crawl_results")
     in_parallel(
@@ -153,12 +154,11 @@ def _export_site(spark: SparkSession, input_dir: str, output_dir: str | None, si
     return records
 
 
-def _save_results(store: Store, open_pages: DataFrame, open_links: int, links_per_save: int) -> DataFrame:
+def _save_results(store: Store, open_pages: DataFrame, instalments: int) -> DataFrame:
     """Read one page per url and append the results in instalments. Returns the pages that could not be read.
 
     The pages are first laid out by instalment, so that each instalment scans only its own.
     """
-    instalments = max(1, math.ceil(open_links / links_per_save))
     queued = open_pages.withColumn("instalment", F.expr(f"pmod(hash(url), {instalments})"))
     folder = new_run_folder(store.spark)
     queued.write.partitionBy("site", "instalment").parquet(folder)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +49,9 @@ def kept_decks(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.kept(parsed_decks(spark, input_dir), read_input(spark, input_dir, "name_lists"))
 
 
-def deck_load(spark: SparkSession, input_dir: str, source: Callable[[SparkSession, str], DataFrame]) -> decks.DeckLoad:
-    """Load the decks that `source` gives. They are computed while the dictionaries are being built."""
-    return decks.load(*in_parallel([lambda: materialize(source(spark, input_dir)), partial(dictionaries, spark, input_dir)]))
+def deck_load(spark: SparkSession, input_dir: str, parsed: DataFrame) -> decks.DeckLoad:
+    """Load parsed decks against the input's catalogue. They are computed while its dictionaries are being built."""
+    return decks.load(*in_parallel([partial(materialize, parsed), partial(dictionaries, spark, input_dir)]))
 
 
 def main_lines(spark: SparkSession, input_dir: str) -> DataFrame:

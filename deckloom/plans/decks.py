@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckloom.operators import catalog, cleaning, decks, documents, listed
 from deckloom.operators.reuse import materialize
@@ -35,10 +36,9 @@ def decks_clean(spark: SparkSession, input_dir: str, output_dir: str | None = No
             partial(store.publish, "empty_deck_urls", judged.where("outcome = 'empty'").select("url").write.json),
         ]
     )
-    details = {"formats": "formats", "phrase": "phrase", "main_lines": "size(decklist)", "side_lines": "size(sideboard)"}
-    return judged.selectExpr(
-        "url", "outcome", *(f"IF(outcome = 'kept', {value}, NULL) AS {name}" for name, value in details.items())
-    )
+    details = "struct(formats, phrase, size(decklist) AS main_lines, size(sideboard) AS side_lines)"
+    summary = judged.withColumn("details", F.expr(f"IF(outcome = 'kept', {details}, NULL)"))
+    return summary.select("url", "outcome", "details.*")
 
 
 def deck_formats_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,4 +115,4 @@ def _decks_and_lists(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Da
 
 
 def _load(spark: SparkSession, input_dir: str) -> decks.DeckLoad:
-    return datasets.deck_load(spark, input_dir, datasets.parsed_decks)
+    return datasets.deck_load(spark, input_dir, datasets.parsed_decks(spark, input_dir))

@@ -49,7 +49,9 @@ def split_plain(spark: SparkSession, input_dir: str, *, seed: int = SEED) -> Dat
     return splits.train_test(datasets.stored_deck_ids(spark, input_dir), seed=seed)
 
 
-def _encode(spark: SparkSession, input_dir: str, output_dir: str | None, names_table: str, polynomial: bool) -> DataFrame:
+def _encode(
+    spark: SparkSession, input_dir: str, output_dir: str | None, names_table: str, polynomial: bool
+) -> DataFrame:
     decks = materialize(datasets.deck_features(spark, input_dir))
     encoding = Encoding.fit(decks, polynomial=polynomial)
     Store(spark, output_dir).replace(names_table, encoding.names_table(spark))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,7 @@ def deck_stats_top_cost(spark: SparkSession, input_dir: str, *, top: int = 5) ->
 
 def scraped_decks_to_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw deck documents to labelled feature rows: clean, resolve names, compute statistics, map tags."""
-    load, by_url = _load_with_stats(spark, input_dir, datasets.kept_decks)
+    load, by_url = _load_with_stats(spark, input_dir, datasets.kept_decks(spark, input_dir))
     tags = labels.tags_of(load.decks, read_input(spark, input_dir, "tag_mappings"), "url")
     chosen = labels.choose_labels(tags, read_input(spark, input_dir, "archetypes"), "url")
     return Store(spark, output_dir).replace("labelled_features", by_url.join(chosen.drop("source"), "url", "left"))
@@ -78,7 +77,7 @@ def pages_to_deck_stats(spark: SparkSession, input_dir: str, output_dir: str | N
     records = materialize(pages.read_decks(read_input(spark, input_dir, "site_pages")))
     newest = last_per_key(records.where("state = 'ok'"), ["url"], pages.PAGE_ORDER)
     kept = cleaning.kept(newest.drop("state"), read_input(spark, input_dir, "name_lists"))
-    load, by_url = _load_with_stats(spark, input_dir, lambda *_: kept)
+    load, by_url = _load_with_stats(spark, input_dir, kept)
     logs = {"error_pages": pages.error_pages(records), "skipped_decks": load.skipped.select("url", "name")}
     table, _ = in_parallel(
         [partial(store.replace, "archived_decks", load.decks.join(by_url, "url")), partial(store.log_all, logs)]
@@ -86,10 +85,8 @@ def pages_to_deck_stats(spark: SparkSession, input_dir: str, output_dir: str | N
     return table.select("url", "page_id", "site", "deck_hash", "main_copies", *HEADLINE_STATS)
 
 
-def _load_with_stats(
-    spark: SparkSession, input_dir: str, source: Callable[[SparkSession, str], DataFrame]
-) -> tuple[decks.DeckLoad, DataFrame]:
+def _load_with_stats(spark: SparkSession, input_dir: str, kept: DataFrame) -> tuple[decks.DeckLoad, DataFrame]:
     load, weights = in_parallel(
-        [partial(datasets.deck_load, spark, input_dir, source), partial(datasets.card_weights, spark, input_dir)]
+        [partial(datasets.deck_load, spark, input_dir, kept), partial(datasets.card_weights, spark, input_dir)]
     )
     return load, stats.deck_stats(load.board("main", "url"), weights, "url")

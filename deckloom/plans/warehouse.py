@@ -50,8 +50,8 @@ def warehouse_rebuild(spark: SparkSession, input_dir: str, output_dir: str | Non
         in_parallel(partial(run_once, step) for step in stage)
     store.report("rebuild", {"finished": rebuild})
 
-    counts = (store.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count") for table in schema.TABLES)
-    return reduce(DataFrame.union, counts)
+    counts = (store.read(table).select(F.lit(table), F.count("*")) for table in schema.TABLES)
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def load_vocabularies(store: Store, input_dir: str) -> None:
@@ -64,12 +64,13 @@ def load_cards(store: Store, input_dir: str) -> None:
     faces = catalog.attach_images(catalog.faces(entries), read_input(store.spark, input_dir, "image_files"))
     keyed = {"cards": catalog.cards(entries), "card_faces": faces, "card_printings": catalog.printings(entries)}
     details = (catalog_jobs.card_load_rejects, catalog_jobs.card_types_load, catalog_jobs.card_keywords_load)
-    in_parallel([partial(_replace, store, keyed), *(partial(job, store.spark, input_dir, store.root) for job in details)])
+    detail_loads = (partial(job, store.spark, input_dir, store.root) for job in details)
+    in_parallel([partial(_replace, store, keyed), *detail_loads])
 
 
 def load_decks(store: Store, input_dir: str) -> None:
     """Load the kept decks. Their formats and phrases are staged, so that later steps need not parse again."""
-    load = datasets.deck_load(store.spark, input_dir, datasets.kept_decks)
+    load = datasets.deck_load(store.spark, input_dir, datasets.kept_decks(store.spark, input_dir))
     in_parallel(
         [
             partial(_replace, store, load.tables()),

@@ -37,7 +37,8 @@ def in_parallel(actions: Iterable[Callable[[], Any]]) -> tuple[Any, ...]:
 
     The actions inherit the caller's job group and scheduler pool, and the first failure is raised.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # A decorator shares one copy of the caller's properties among its targets, so each action gets its own.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)

@@ -40,8 +40,8 @@ def read_card_dump(spark: SparkSession, path: str) -> DataFrame:
     The set's code may be keyed 'set'. Without a `dump_date`, the file's modification date counts.
     """
     entries = _read_arrays(spark, path, f"{SCHEMAS['card_dump']}, set string")
-    stand_ins = {"set_code": F.coalesce("set_code", "set"), "dump_date": F.expr("coalesce(dump_date, date(origin.modified))")}
-    return entries.withColumns(stand_ins).drop("set")
+    dump_date = F.expr("coalesce(dump_date, date(origin.modified))")
+    return entries.withColumns({"set_code": F.coalesce("set_code", "set"), "dump_date": dump_date}).drop("set")
 
 
 def read_link_lists(spark: SparkSession, path: str) -> DataFrame:

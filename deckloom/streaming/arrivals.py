@@ -21,23 +21,26 @@ from deckloom.sources.store import Store
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder that Parquet files keep arriving in.
+    """Where and how Parquet files arrive: in `folder`, or by default in the input table's own folder.
 
     With an `interval` such as '5 minutes' a job polls it forever. Without one, it works through the files that it
     has not seen yet, `files_per_batch` at a time, and returns.
     """
 
-    folder: str
+    folder: str | None = None
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         """The stream of rows, with the declared schema of the named input table."""
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(self.folder)
+        folder = self.folder or f"{input_dir}/{table}.parquet"
+        return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)
 
     def drain(self, stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call `apply(batch, batch_id)` on every batch of updated rows. Progress is kept in the store under `name`.
+        """Call `apply(batch, batch_id)` on every batch of updated rows. Progress is kept in the store.
+
+        `name` is the main table that `apply` writes. If no file has ever arrived, an empty batch creates it.
 
         A batch is materialized, because each action on it would run its stateful operators again. It is handed over
         in the store's session, since that of a stateful stream has adaptive execution switched off.
@@ -58,6 +61,9 @@ class Arrivals:
             apply(store.spark.createDataFrame([], stream.schema), -1)
 
 
+NEW_INPUT_FILES = Arrivals()
+
+
 def with_newest_versions(fetches: DataFrame) -> DataFrame:
     """Mix into a stream of fetches, for each url in a batch, a row that names its `newest` fetch so far.
 

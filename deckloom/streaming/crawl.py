@@ -11,11 +11,11 @@ from deckloom.operators import documents, labels, pages
 from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
-from deckloom.streaming.arrivals import Arrivals
+from deckloom.streaming.arrivals import NEW_INPUT_FILES, Arrivals
 
 
 def stream_crawl_results(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrivals: Arrivals
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrivals: Arrivals = NEW_INPUT_FILES
 ) -> DataFrame:
     """Turn arriving deck pages into crawl results, keeping the newest result and the number of attempts per url.
 
@@ -23,7 +23,8 @@ def stream_crawl_results(
     is added to `error_pages` and gives no result.
     """
     store = Store(spark, output_dir)
-    results = pages.as_results(pages.read_decks(arrivals.read(spark, "site_pages"))).dropDuplicates(["page_id"])
+    records = pages.read_decks(arrivals.read(spark, input_dir, "site_pages"))
+    results = pages.as_results(records).dropDuplicates(["page_id"])
     result = ", ".join([*pages.PAGE_ORDER, "state", "name", "main_copies", "side_copies", "doc"])
     # An unreadable page is counted under its url and also passes through under a key of its own, to be logged.
     keyed = results.selectExpr("*", "explode(IF(state = 'error', array(NULL, page_id), array(NULL))) AS error_page")
@@ -35,7 +36,10 @@ def stream_crawl_results(
         changed = batch.where("newest IS NOT NULL").select("url", "newest.*", "attempts")
         errors = batch.where("error_page IS NOT NULL").selectExpr("error_page AS page_id", "url")
         in_parallel(
-            [partial(store.upsert, "page_results", changed, ["url"]), partial(store.append, "error_pages", errors, batch_id)]
+            [
+                partial(store.upsert, "page_results", changed, ["url"]),
+                partial(store.append, "error_pages", errors, batch_id),
+            ]
         )
 
     arrivals.drain(per_url, store, "page_results", apply)
@@ -43,19 +47,20 @@ def stream_crawl_results(
 
 
 def stream_phrase_counts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrivals: Arrivals
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, arrivals: Arrivals = NEW_INPUT_FILES
 ) -> DataFrame:
     """Keep live counts of archetype phrases as documents arrive, showing the curator which still lack a mapping.
 
     Each url counts for the phrase of its newest document, so a newer one withdraws the earlier phrase.
     """
     store, mappings = Store(spark, output_dir), read_input(spark, input_dir, "tag_mappings")
-    parsed = documents.parse(arrivals.read(spark, "scraped_decks"))
+    parsed = documents.parse(arrivals.read(spark, input_dir, "scraped_decks"))
     per_url = parsed.groupBy("url").agg(F.max_by("phrase", F.struct(*documents.FETCH_ORDER)).alias("phrase"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.upsert("url_phrases", batch, ["url"])
-        counts = store.read("url_phrases").where("phrase IS NOT NULL").groupBy("phrase").agg(F.count("*").alias("decks"))
+        phrased = store.read("url_phrases").where("phrase IS NOT NULL")
+        counts = phrased.groupBy("phrase").agg(F.count("*").alias("decks"))
         store.replace("phrase_counts", labels.with_is_mapped(counts, mappings))
 
     arrivals.drain(per_url, store, "phrase_counts", apply)

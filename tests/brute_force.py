@@ -49,7 +49,7 @@ class Page(HTMLParser):
 
 
 def distinct_pages(input_dir, kind):
-    return [page for page in {p["page_id"]: p for p in input_rows(input_dir, "site_pages")}.values() if page["kind"] == kind]
+    return {page["page_id"]: page for page in input_rows(input_dir, "site_pages") if page["kind"] == kind}.values()
 
 
 def harvested_links(input_dir):
@@ -61,7 +61,8 @@ def harvested_links(input_dir):
             links = ["https://a.example/" + anchor["href"] for anchor in anchors if "href" in anchor]
         elif page["site"] == "source b":
             links = [(cell["anchors"] or [{}])[0].get("href", "No Link") for cell in html.select("td", "deck-name")]
-        rows += [{"page_id": page["page_id"], "pos": i, "site": page["site"], "link": link} for i, link in enumerate(links)]
+        for pos, link in enumerate(links):
+            rows.append({"page_id": page["page_id"], "pos": pos, "site": page["site"], "link": link})
     return rows
 
 
@@ -112,7 +113,8 @@ def builder_deck(html):
     lines = [{"name": name.strip(), "count": int(n)} for n, name in pieces if re.fullmatch("[0-9]{1,9}", n)]
     main, side = boards(lines, sum(integer(size.strip()) for _, size in headings))
     name = (html.texts("h1", "deck-name") + ["Unknown Deck"])[0]
-    return {"name": name, "formats": [*filter(None, html.texts("div", "legal-format"))], "decklist": main, "sideboard": side}
+    formats = [text for text in html.texts("div", "legal-format") if text]
+    return {"name": name, "formats": formats, "decklist": main, "sideboard": side}
 
 
 def page_records(input_dir):
@@ -158,7 +160,8 @@ def closest_entry(input_dir, typed):
 
 @cache
 def listed(input_dir, list_name):
-    return {row["name"]: row["replacement"] for row in input_rows(input_dir, "name_lists") if row["list_name"] == list_name}
+    rows = input_rows(input_dir, "name_lists")
+    return {row["name"]: row["replacement"] for row in rows if row["list_name"] == list_name}
 
 
 @cache

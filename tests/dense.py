@@ -8,6 +8,7 @@ import pandas as pd
 from tests.helpers import stated
 
 CLASSES = np.array(["Aggro", "Midrange", "Control"])
+CATEGORIES = ("dominant_type", "main_tribe")
 PROBABILITIES = ["p_aggro", "p_midrange", "p_control"]
 
 
@@ -34,7 +35,7 @@ def encode(decks, fitted=None, polynomial=False):
         left, right = np.triu_indices(values.shape[1])
         return np.hstack([values, values[:, left] * values[:, right]]) if polynomial else values
 
-    indicators = [decks[name] == value for name in ("dominant_type", "main_tribe") for value in sorted(set(fitted[name]))]
+    indicators = [decks[name] == value for name in CATEGORIES for value in sorted(set(fitted[name]))]
     deviation = np.where(np.ptp(terms(fitted), axis=0) > 0, terms(fitted).std(axis=0), 1)
     return np.column_stack([*indicators, (terms(decks) - terms(fitted).mean(axis=0)) / deviation])
 
@@ -73,9 +74,8 @@ def nearest(all_distances, k):
 
 def macro_f1(labels, predicted):
     labels, predicted = np.asarray(labels), np.asarray(predicted)
-    return np.mean(
-        [2 * np.sum((labels == c) & (predicted == c)) / np.sum([labels == c, predicted == c]) for c in {*labels, *predicted}]
-    )
+    by_class = [(labels == name, predicted == name) for name in {*labels, *predicted}]
+    return np.mean([2 * (true & guessed).sum() / (true.sum() + guessed.sum()) for true, guessed in by_class])
 
 
 def silhouettes(vectors, groups):

@@ -19,7 +19,8 @@ from deckloom.sources.inputs import SCHEMAS
 def arrow_table(table, rows):
     """Rows, as dicts or as tuples of leading columns, in an input table's schema."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_inputs(folder, **tables):
@@ -38,7 +39,7 @@ def duck(input_dir, sql, **replaced):
     """Run SQL in DuckDB over an input folder, with some of its tables replaced by Arrow tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.register(table, replaced[table] if table in replaced else pq.read_table(f"{input_dir}/{table}.parquet"))
+            connection.register(table, replaced.get(table, pq.read_table(f"{input_dir}/{table}.parquet")))
         result = connection.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]

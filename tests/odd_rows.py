@@ -249,7 +249,7 @@ TABLES = {
         (9, "b", "failed", None, 1, 2),
     ],
     "stored_deck_cards": [
-        *((deck, "main", card_id, n, day(300 if i % 3 else 274)) for i, (deck, card_id, n) in enumerate(STORED_LINES[8:])),
+        *((deck, "main", card_id, n, day(300 if deck % 3 else 274)) for deck, card_id, n in STORED_LINES[8:]),
         *((deck, "main", card_id, n, day(5)) for deck, card_id, n in STORED_LINES[:8]),
         (4, "main", "goblin", 0, day(5)),
         (1, "side", "unknown", 1, day(300)),

@@ -15,8 +15,9 @@ def held_out_f1(result):
     return dense.macro_f1(test.label, test.predicted)
 
 
-@pytest.mark.parametrize(("job", "polynomial"), [(classify.archetype_logistic, False), (classify.archetype_logistic_poly, True)])
-def test_logistic_models_reach_the_optimum(spark, sample_dir, job, polynomial):
+@pytest.mark.parametrize("polynomial", [False, True])
+def test_logistic_models_reach_the_optimum(spark, sample_dir, polynomial):
+    job = classify.archetype_logistic_poly if polynomial else classify.archetype_logistic
     result = dense.by_deck(job(spark, sample_dir))
     decks = dense.feature_frame(sample_dir).dropna()
     assert result.label.equals(decks.label)
@@ -38,7 +39,11 @@ def test_logistic_top_features_are_the_heaviest_weights(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("job", "floor"),
-    [(classify.archetype_random_forest, 0.72), (classify.archetype_boosted_trees, 0.7), (classify.archetype_rbf_svm, 0.7)],
+    [
+        (classify.archetype_random_forest, 0.72),
+        (classify.archetype_boosted_trees, 0.7),
+        (classify.archetype_rbf_svm, 0.7),
+    ],
 )
 def test_nonlinear_models_generalize(spark, sample_dir, job, floor):
     result, decks = dense.by_deck(job(spark, sample_dir)), dense.feature_frame(sample_dir).dropna()
@@ -60,7 +65,8 @@ def tiny_split(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    ("kind", "options"), [("LogReg+Poly", {}), ("RandomForest", {"trees": 5}), ("HistGB", {"steps": 2}), ("SVC-RBF", {})]
+    ("kind", "options"),
+    [("LogReg+Poly", {}), ("RandomForest", {"trees": 55}), ("HistGB", {"steps": 2}), ("SVC-RBF", {})],
 )
 def test_saved_classifier_of_two_classes_predicts_the_same(spark, tiny_split, tmp_path, kind, options):
     fitted = Classifier.fit(kind, tiny_split.where("label != 'Aggro'"), **options)
@@ -83,7 +89,8 @@ def test_unlabelled_decks_get_new_model_tags_and_other_tags_stay(spark, odd_dir,
     unlabelled = set(decks.index[decks.label.isna()])
     assert sorted(row["deck_id"] for row in guesses) == sorted(unlabelled)
     assert all(1 / 3 <= row["confidence"] <= 1 for row in guesses)
-    others = [t for t in input_rows(odd_dir, "stored_deck_tags") if t["source"] != "model" or t["deck_id"] not in unlabelled]
+    tags = input_rows(odd_dir, "stored_deck_tags")
+    others = [tag for tag in tags if tag["source"] != "model" or tag["deck_id"] not in unlabelled]
     assert_same_rows(store.read("stored_deck_tags"), others + pick(guesses, "deck_id", "archetype_name", "source"))
 
 

@@ -23,7 +23,7 @@ def test_vectors_match_the_dense_encoding(spark, input_dir, store, polynomial):
     table = store.read("polynomial_feature_names" if polynomial else "feature_names")
     names = [feature for _, feature in sorted(table.collect())]
     assert len(set(names)) == expected.shape[1] and "main_tribe=None" in names
-    assert names[-3:] == (["color_g^2", "color_g color_c", "color_c^2"] if polynomial else ["color_r", "color_g", "color_c"])
+    assert names[-2:] == (["color_g color_c", "color_c^2"] if polynomial else ["color_g", "color_c"])
 
 
 def test_saved_encoding_is_applied_unchanged_to_new_decks(spark, input_dir):

@@ -22,8 +22,9 @@ def write_files(folder, files):
 
 
 def test_newest_file_decides_a_url(spark, tmp_path):
-    deck = {"name": 'Naïve "🔥"', "format": "Modern", "weak_archetype": ["Red", ""], "decklist": odd_rows.lines((4, "A"))}
-    folder = write_files(tmp_path, {"old.json": {"u": None, "gone": deck}, "new.json": {"u": deck, "gone": None}, "e": ""})
+    deck = json.loads(odd_rows.doc([(4, "A")], name='Naïve "🔥"', format="Modern", weak_archetype=["Red", ""]))
+    files = {"old.json": {"u": None, "gone": deck}, "new.json": {"u": deck, "gone": None}, "empty.json": ""}
+    folder = write_files(tmp_path, files)
     os.utime(tmp_path / "old.json", (0, 0))
     assert sorted(imports.import_deck_maps(spark, folder).collect()) == [
         ("gone", False, None, None, None, None, None),
@@ -32,7 +33,7 @@ def test_newest_file_decides_a_url(spark, tmp_path):
 
 
 def test_unnumbered_card_entries_are_numbered_in_reading_order(spark, tmp_path, store):
-    cards = [{"id": "z", "name": "Z", "set": "abc", "card_faces": []}, {"id": "a", "name": "A", "cmc": 2, "unknown": {}}]
+    cards = [{"id": "z", "name": "Z", "set": "abc", "card_faces": []}, {"id": "a", "name": "A", "cmc": 2, "extra": {}}]
     result = imports.import_card_dump(spark, write_files(tmp_path / "dump", {"cards.json": cards}), store.root)
     assert sorted(result.collect()) == [
         (0, "z", "Z", "", 0.0, "en", False, False, [], []),
@@ -56,7 +57,8 @@ def test_cut_off_file_fails_the_import(spark, tmp_path, job):
 
 
 def test_writers_bound_their_files(spark, tmp_path):
-    members = spark.createDataFrame([(f'key "{n}"', None if n % 2 else "[1]") for n in range(7)], "key string, json string")
+    rows = [(f'key "{number}"', None if number % 2 else "[1]") for number in range(7)]
+    members = spark.createDataFrame(rows, "key string, json string")
     json_files.write_objects(members.coalesce(1), str(tmp_path / "maps"), items_per_file=3)
     files = [json.loads(file.read_text()) for file in (tmp_path / "maps").glob("part-*")]
     assert sorted(map(len, files)) == [1, 3, 3]

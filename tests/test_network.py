@@ -11,15 +11,15 @@ from tests.helpers import rows_of
 
 def test_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    features, targets = random.normal(size=(9, 4)), random.integers(3, size=9)
+    decks = {"features": random.normal(size=(9, 4)), "target": random.integers(3, size=9)}
     start = Network.initial((4, 5, 6, 3), seed=1)
     parameters = start.parameters.astype(float)
 
     def loss(shift):
-        return Network(start.sizes, parameters + shift).evaluate(features, targets)[0] / len(targets)
+        return Network(start.sizes, parameters + shift).evaluate(decks)[0] / 9
 
     numeric = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    np.testing.assert_allclose(Network(start.sizes, parameters).gradient(features, targets), numeric, atol=1e-7)
+    np.testing.assert_allclose(Network(start.sizes, parameters).gradient(decks), numeric, atol=1e-7)
 
 
 def test_training_stops_after_epochs_without_strict_improvement():

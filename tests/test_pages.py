@@ -13,6 +13,8 @@ from deckloom.sources.store import Store
 from tests import brute_force
 from tests.helpers import assert_same_rows, input_rows, pick, published_json, published_lines, rows_of
 
+TOURNAMENT_COLUMNS = ("event", "name", "placement", "format_name", "weak_archetype")
+# Made-up pieces of markup, to be strung together into pages that are mostly broken.
 FRAGMENTS = [
     '<div class="x y">',
     "<DIV CLASS=x>",
@@ -63,7 +65,7 @@ def test_links_are_harvested_and_written_per_site(spark, input_dir, store):
 @pytest.mark.parametrize(
     ("job", "site", "source", "columns"),
     [
-        (crawl.deck_pages_parse_source_a, "a", "Source A", ("event", "name", "placement", "format_name", "weak_archetype")),
+        (crawl.deck_pages_parse_source_a, "a", "Source A", TOURNAMENT_COLUMNS),
         (crawl.deck_pages_parse_source_b, "b", "source b", ("name", "formats")),
     ],
 )
@@ -98,8 +100,9 @@ def test_crawl_saves_results_and_marks_links(spark, input_dir, store):
     expected = expected_outcomes(input_dir)
     assert_same_rows(crawl.crawl_round(spark, input_dir, store.root), expected)
     statuses = {row["link"]: row["status"] for row in expected}
-    links = [{**row, "status": statuses.get(row["link"], "not processed")} for row in input_rows(input_dir, "deck_links")]
-    assert_same_rows(store.read("deck_links"), links)
+    links = input_rows(input_dir, "deck_links")
+    marked = [{**row, "status": statuses.get(row["link"], "not processed")} for row in links]
+    assert_same_rows(store.read("deck_links"), marked)
 
 
 def test_stopped_crawl_resumes_without_redoing_saved_links(spark, odd_dir, store, monkeypatch):

@@ -29,7 +29,13 @@ def test_each_page_is_scanned_once_whatever_is_filtered_afterwards(spark, tiny_d
 
 @pytest.mark.parametrize(
     "job",
-    [crawl.crawl_progress, decks.deck_commanders, names.card_names_fuzzy_match, features.split_plain, explore.deck_neighbors],
+    [
+        crawl.crawl_progress,
+        decks.deck_commanders,
+        names.card_names_fuzzy_match,
+        features.split_plain,
+        explore.deck_neighbors,
+    ],
 )
 def test_no_all_pairs_join_and_no_window_in_one_task(spark, tiny_dir, job):
     plan = final_plan(job(spark, tiny_dir))

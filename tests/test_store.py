@@ -1,9 +1,12 @@
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from deckloom.operators.reuse import BROADCAST_LIMIT_SETTING, as_lookup
+from deckloom.session import in_parallel
 from deckloom.sources import store as store_module
 from deckloom.sources.folders import shared_folder
 from deckloom.sources.store import Store
@@ -88,3 +91,15 @@ def test_lookup_is_marked_for_broadcast_only_below_its_measured_limit(spark, row
     finally:
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
     assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
+def test_parallel_actions_inherit_the_callers_properties_but_do_not_share_them(spark):
+    context, together = spark.sparkContext, Barrier(2)
+
+    def action(name):
+        context.setLocalProperty("owner", f"{context.getLocalProperty('owner')}/{name}")
+        together.wait(timeout=60)
+        return context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "job")
+    assert in_parallel(partial(action, name) for name in "ab") == ("job/a", "job/b")

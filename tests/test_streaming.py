@@ -53,11 +53,12 @@ def test_ingest(run_with_restart, source_dir, store):
     result = run_with_restart(decks.stream_deck_ingest, "scraped_decks")
     assert_same_rows(result, pick(expected, "url", "fetch_id", "deck_hash", "main_copies", *HEADLINE_STATS))
     for board, table in (("main", "deck_cards_maindeck"), ("side", "deck_cards_sideboard")):
-        written = store.read(table).join(store.read("decks"), "deck_id", "left")
+        written = store.read(table).join(store.read("decks"), "deck_id", "left").withColumnRenamed("source_url", "url")
         cards = [row for row in brute_force.card_rows(expected) if row["board"] == board]
-        assert_same_rows(written.selectExpr("source_url AS url", "card_id", "copies"), pick(cards, "url", "card_id", "copies"))
+        assert_same_rows(written.select("url", "card_id", "copies"), pick(cards, "url", "card_id", "copies"))
     quarantined = Counter(row["fetch_id"] for row in rows_of(store.read("malformed_documents")))
-    assert all(quarantined[d["fetch_id"]] == 1 for d in stated(source_dir, "current_documents") if d["state"] == "malformed")
+    for document in stated(source_dir, "current_documents"):
+        assert quarantined[document["fetch_id"]] == (document["state"] == "malformed")
 
 
 def test_newer_document_removes_a_deck_and_an_older_one_does_not_bring_it_back(spark, odd_dir, store, tmp_path):
@@ -66,8 +67,8 @@ def test_newer_document_removes_a_deck_and_an_older_one_does_not_bring_it_back(s
     folder.mkdir()
     for number, (fetch, decks_left) in enumerate([(older, 1), (newer, 0), (older, 0)]):
         pq.write_table(arrow_table("scraped_decks", [fetch]), folder / f"{number}.parquet")
-        assert decks.stream_deck_ingest(spark, odd_dir, store.root, arrivals=Arrivals(str(folder))).count() == decks_left
-        assert store.read("deck_cards_sideboard").count() == decks_left
+        result = decks.stream_deck_ingest(spark, odd_dir, store.root, arrivals=Arrivals(str(folder)))
+        assert result.count() == store.read("deck_cards_sideboard").count() == decks_left
 
 
 def test_deck_statistics(run_with_restart, source_dir):
@@ -111,5 +112,6 @@ def test_phrase_counts(run_with_restart, source_dir):
     assert_same_rows(run_with_restart(crawl.stream_phrase_counts, "scraped_decks"), expected)
 
 
-def test_stream_without_files_gives_an_empty_table(spark, odd_dir, tmp_path):
-    assert crawl.stream_phrase_counts(spark, odd_dir, arrivals=Arrivals(str(tmp_path))).collect() == []
+def test_stream_without_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "site_pages.parquet").mkdir()
+    assert crawl.stream_crawl_results(spark, str(tmp_path)).collect() == []
