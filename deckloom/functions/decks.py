@@ -43,7 +43,10 @@ def lines_within_budget(lines: str, budget: str) -> Column:
 
 
 def merge_cards(cards: str) -> Column:
-    """Sum the copies of equal cards in the named column, a sorted array of (board, card_id, copies)."""
+    """Sum the copies of equal cards in the named column, a sorted array of (board, card_id, copies).
+
+    Each run of equal cards is summed once, so the work is linear. `starts` ends with the array's size.
+    """
     starts = f"""filter(sequence(0, size({cards})),
                         i -> (get({cards}, i).card_id = get({cards}, i - 1).card_id
                               AND get({cards}, i).board = get({cards}, i - 1).board) IS NOT TRUE)"""

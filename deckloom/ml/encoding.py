@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,13 +46,17 @@ class Encoding:
             terms += map(list, combinations_with_replacement(NUMERIC_FEATURES, 2))
         # One row per term keeps the aggregate narrow enough for code generation; a column per term would not.
         values = decks.selectExpr(f"posexplode(array({', '.join(map(' * '.join, terms))})) AS (term, value)")
-        moments = values.groupBy("term").agg(*map(F.expr, ("count(*)", "avg(value)", "stddev_pop(value)")))
-        moments, categories = in_parallel([moments.collect, partial(_categories, decks)])
+        per_term = values.groupBy("term").agg(
+            F.expr("count(*) AS decks"), F.expr("avg(value) AS mean"), F.expr("stddev_pop(value) AS deviation")
+        )
+        moments, categories = in_parallel([per_term.collect, partial(_categories, decks)])
 
         means, scales = [0.0] * len(terms), [1.0] * len(terms)
-        for term, _, mean, deviation in moments if standardize else ():
-            means[term], scales[term] = mean, deviation if deviation > _CONSTANT * abs(mean) else 1.0
-        return cls(moments[0][1] if moments else 0, categories, terms, means, scales)
+        if standardize:
+            for row in moments:
+                means[row.term] = row.mean
+                scales[row.term] = row.deviation if row.deviation > _CONSTANT * abs(row.mean) else 1.0
+        return cls(moments[0].decks if moments else 0, categories, terms, means, scales)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
@@ -78,18 +82,27 @@ class Encoding:
     def vector(self) -> Column:
         """The array<double> `features` of a deck. A category that the fit has not seen gives only zeros."""
         indicators = (_indicators(column, values) for column, values in self.categories.items() if values)
-        return F.concat(*indicators, self._numbers()).alias("features")
+        return F.concat(*indicators, F.expr(f"array({', '.join(self._numbers())})")).alias("features")
 
     def packed(self) -> Column:
         """The vector with each group of indicators as one position number: a fraction of the size to shuffle."""
         positions = (_position(column, values).cast("double") for column, values in self.categories.items())
-        return F.concat(F.array(*positions), self._numbers()).alias("packed")
+        return F.concat(F.array(*positions), F.expr(f"array({', '.join(self._numbers())})")).alias("packed")
 
     def unpack(self, packed: np.ndarray) -> np.ndarray:
         """The vectors of a matrix of `packed` decks."""
         groups = [packed[:, [i]] == np.arange(1, len(values) + 1) for i, values in enumerate(self.categories.values())]
         return np.hstack([*groups, packed[:, len(groups) :]])
 
+    def dot(self, weights: np.ndarray) -> Column:
+        """The dot product of a deck's vector with the weights, without building the vector."""
+        literals = (f"{weight!r}D" for weight in weights.tolist())
+        chosen = [
+            F.expr(f"array({', '.join(['0D', *islice(literals, len(values))])})")[_position(column, values)]
+            for column, values in self.categories.items()
+        ]
+        return sum(chosen, F.expr(" + ".join(map(" * ".join, zip(self._numbers(), literals)))))
+
     def unseen_values(self) -> Column:
         """How many of a deck's categories the fit has not seen."""
         return sum((~F.col(column).isin(values)).cast("int") for column, values in self.categories.items())
@@ -98,9 +111,12 @@ class Encoding:
         """`features` and the given columns of the fitted decks. They are sharded first, while still narrow."""
         return shard(decks, self.decks).select(self.vector(), *columns)
 
-    def _numbers(self) -> Column:
-        scaled = (f"({' * '.join(t)} - {m!r}D) * {1 / s!r}D" for t, m, s in zip(self.terms, self.means, self.scales))
-        return F.expr(f"array({', '.join(scaled)})")
+    def _numbers(self) -> list[str]:
+        """SQL for each standardized term."""
+        return [
+            f"({' * '.join(factors)} - {mean!r}D) * {1 / scale!r}D"
+            for factors, mean, scale in zip(self.terms, self.means, self.scales)
+        ]
 
 
 def _categories(decks: DataFrame) -> dict[str, list[str]]:

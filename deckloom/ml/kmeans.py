@@ -15,7 +15,7 @@ from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from deckloom.functions.draws import SEED
 from deckloom.ml.arrays import Block, Blocks, map_vectors, nearest_rows, row_slices, squared_distances
@@ -43,14 +43,14 @@ class Clustering:
     def clusters_of(self, features: np.ndarray) -> np.ndarray:
         return nearest_rows(features, self.centers)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `cluster` and `sq_distance`, the squared distance to the cluster's mean, to rows with `features`."""
+    def assign(self, rows: DataFrame, vector: Column) -> DataFrame:
+        """Add `cluster` and `sq_distance`, the squared distance of a row's vector to its cluster's mean."""
 
         def locate(features: np.ndarray) -> np.ndarray:
             cluster = self.clusters_of(features)
             return np.column_stack([cluster, np.square(features - self.means[cluster]).sum(axis=1)])
 
-        located = rows.withColumn("_place", map_vectors(locate, "features"))
+        located = rows.withColumn("_place", map_vectors(locate, vector))
         return located.selectExpr("* EXCEPT (_place)", "int(_place[0]) AS cluster", "_place[1] AS sq_distance")
 
 

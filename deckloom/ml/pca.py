@@ -12,7 +12,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckloom.ml.arrays import map_vectors
 from deckloom.ml.encoding import Encoding
 from deckloom.operators.reuse import cached
 from deckloom.session import in_parallel
@@ -49,11 +48,12 @@ class Components:
         ratios = None if lowest == highest else model.explainedVariance.toArray()
         return cls(mean.toArray(), loadings * signs[:, None], ratios)
 
-    def scores(self, components: int = 2) -> list[Column]:
-        """`pc1`, `pc2` and so on: the projections of the centred column `features`."""
-        mean, loadings = self.mean, self.loadings[:components]
-        projected = map_vectors(lambda features: (features - mean) @ loadings.T, "features")
-        return [projected[index].alias(f"pc{index + 1}") for index in range(components)]
+    def scores(self, encoding: Encoding, components: int = 2) -> list[Column]:
+        """`pc1`, `pc2` and so on: the projections of a deck's centred vector."""
+        return [
+            (encoding.dot(loading) - float(self.mean @ loading)).alias(f"pc{number}")
+            for number, loading in enumerate(self.loadings[:components], 1)
+        ]
 
     def explained_variance(self) -> list[tuple[int, float | None, float | None]]:
         """(component, its share of the variance, the percentage up to it) for every component."""

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckloom.functions.text import text_array
 from deckloom.operators.partitions import with_row_index
 from deckloom.operators.reuse import as_lookup, materialize_with
 
@@ -95,7 +96,7 @@ def fetch_queue(links: DataFrame, slots: int = FETCH_SLOTS, site_slots: int = SI
     """
     served = sorted(quotas(links, slots, site_slots).where("quota > 0").collect())
     pending = links.where(f"NOT {IS_DONE}").select("link_no", "site", "link")
-    lane = F.array_position(F.lit([row.site for row in served]).cast("array<string>"), F.col("site"))
+    lane = F.array_position(text_array(row.site for row in served), F.col("site"))
     numbered = with_row_index(pending.withColumn("lane", lane), "n", F.expr("lane = 0"), "site", "link_no")
 
     starts = list(accumulate((row.pending for row in served), initial=0))

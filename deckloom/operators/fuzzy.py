@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 
 from deckloom.operators.partitions import pin_partitions
 from deckloom.operators.reuse import as_lookup, once
+from deckloom.session import in_parallel
 
 CUTOFF = 0.9
 
 
 @dataclass(frozen=True)
 class FuzzyIndex:
-    """The pieces of a set of keys, as a lookup that any number of searches can share."""
+    """The pieces of a set of keys, as a lookup that searches can share, and the longest text that could match."""
 
     pieces: DataFrame
     cutoff: Fraction
+    longest_text: int
 
     @classmethod
     def of(cls, keys: DataFrame, cutoff: float = CUTOFF) -> FuzzyIndex:
@@ -38,20 +41,22 @@ class FuzzyIndex:
         if not Fraction(2, 3) < least < 1:
             raise ValueError("the cutoff must lie strictly between 2/3 and 1")
         count = f"{_times('length(key)', _spoiled_per_character(least))} + 1"
-        keys = keys.toDF("key").where("key != ''").distinct()
-        pieces = keys.selectExpr("key", f"explode(sequence(1L, {count})) AS i").selectExpr(
+        keys = keys.toDF("key").where("key != ''")
+        numbered = keys.distinct().selectExpr("key", f"explode(sequence(1L, {count})) AS i")
+        pieces = numbered.selectExpr(
             "key",
             "length(key) AS key_size",
             f"int((i - 1) * key_size DIV ({count})) AS key_start",
             f"substring(key, key_start + 1, int(i * key_size DIV ({count})) - key_start) AS piece",
         )
-        return cls(as_lookup(pieces), least)
+        pieces, (longest_key,) = in_parallel([partial(as_lookup, pieces), keys.selectExpr("max(length(key))").first])
+        return cls(pieces, least, math.floor((longest_key or 0) * (2 - least) / least))
 
     def search(self, texts: DataFrame) -> DataFrame:
         """Every (text, key, similarity) at or above the cutoff, once, for one column of nearly distinct texts."""
         longest_piece = math.ceil(1 / _spoiled_per_character(self.cutoff))
         grams = (
-            pin_partitions(texts.toDF("text").where("text != ''"), "text")
+            pin_partitions(texts.toDF("text").where(f"length(text) BETWEEN 1 AND {self.longest_text}"), "text")
             .distinct()
             .selectExpr("text", "length(text) AS text_size", "explode(sequence(0, length(text) - 1)) AS text_start")
             .selectExpr("*", f"explode(sequence(1, least({longest_piece}, text_size - text_start))) AS size")

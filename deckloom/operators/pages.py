@@ -184,7 +184,7 @@ def _select(pages: DataFrame, **selectors: Selector) -> DataFrame:
 
 
 def _records(pages: DataFrame, is_error: Column, **fields: Column) -> DataFrame:
-    """Judge pages with `lines`, `budget` and `commanders`, and divide the lines of the sound ones into boards."""
+    """Find the state of pages with `lines`, `budget` and `commanders`, and divide the sound ones into boards."""
     state = F.when(F.expr("NOT is_fetched"), "failed").when(is_error, "error").otherwise("ok")
     judged = pages.select("*", F.expr("slice(lines, commanders + 1, size(lines)) AS body"), once(state).alias("state"))
     fields["decklist"] = F.expr("slice(body, 1, main_lines)")

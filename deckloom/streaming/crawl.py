@@ -33,8 +33,8 @@ def stream_crawl_results(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where("newest IS NOT NULL").select("url", "newest.*", "attempts")
-        errors = batch.where("error_page IS NOT NULL").selectExpr("error_page AS page_id", "url")
+        changed = batch.where("newest IS NOT NULL").select("url", "newest.*", "attempts").hint("rebalance")
+        errors = batch.where("error_page IS NOT NULL").selectExpr("error_page AS page_id", "url").hint("rebalance")
         in_parallel(
             [
                 partial(store.upsert, "page_results", changed, ["url"]),
@@ -58,7 +58,7 @@ def stream_phrase_counts(
     per_url = parsed.groupBy("url").agg(F.max_by("phrase", F.struct(*documents.FETCH_ORDER)).alias("phrase"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert("url_phrases", batch, ["url"])
+        store.upsert("url_phrases", batch.hint("rebalance"), ["url"])
         phrased = store.read("url_phrases").where("phrase IS NOT NULL")
         counts = phrased.groupBy("phrase").agg(F.count("*").alias("decks"))
         store.replace("phrase_counts", labels.with_is_mapped(counts, mappings))

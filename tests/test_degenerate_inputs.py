@@ -43,6 +43,16 @@ def test_empty_warehouse_has_sixteen_empty_tables(spark, empty_dir):
     assert [row.row_count for row in warehouse.warehouse_rebuild(spark, empty_dir).collect()] == [0] * 16
 
 
+def test_one_labelled_deck_leaves_nothing_to_train_networks_on(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        archetypes=odd_rows.TABLES["archetypes"],
+        stored_deck_cards=[(1, "main", "unknown", 1, day(0))],
+        stored_deck_tags=[(1, "Aggro", "raw")],
+    )
+    assert neural.neural_net_sweep(spark, folder).collect() == []
+
+
 def test_single_site_gets_no_more_than_its_ceiling(spark, alike_dir):
     assert crawl.crawl_site_quotas(spark, alike_dir).collect() == [("only site", 1, 10)]
 
