@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckloom.operators.reuse import materialize
@@ -23,9 +23,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin_partitions(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by key into partitions that are not merged afterwards, for steps where few bytes make much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def with_row_index(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
