@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -18,17 +18,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/)?([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>
-           | [!?a-z][^>]*>? )""",
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (/)?([a-z][^\s/>]*+)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>
+           | [!?/a-z][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Elements whose content holds no markup, with the end tag that closes each. That of the first two is not text.
+_CODE = ("script", "style")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in (*_CODE, "title", "textarea")}
+# Only inside these does a closing slash end an element.
+_FOREIGN = ("svg", "math")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)")
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
-# A new cell or anchor ends an open one, unless a table has been opened inside that one.
-_SELF_ENDING = ("td", "a")
+_CELLS = ("td", "th")
+_ROWS = ("tr", "tbody", "thead", "tfoot")
+# The open elements that a start tag ends, unless a table has been opened inside them.
+_ENDED_BY = {"a": ("a",)} | dict.fromkeys((*_CELLS, *_ROWS, "caption", "colgroup", "col"), _CELLS)
 
 
 @dataclass(frozen=True)
@@ -48,10 +54,7 @@ class _Element:
     end: int
 
     def get(self, wanted: str) -> str | None:
-        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes):
-            if name.lower() == wanted:
-                return _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
-        return None
+        return attribute_values(self.attributes).get(wanted)
 
     def matches(self, selector: Selector) -> bool:
         if self.tag != selector.tag:
@@ -106,35 +109,72 @@ def anchors_in_page(page: str, selector: Selector) -> list[list[tuple[int, str |
     return found
 
 
+def split_markup(page: str) -> Iterator[tuple[str, str, bool, str]]:
+    """Each piece of undecoded text with the tag after it, as (text, lower-cased tag, is an end tag, attributes).
+
+    The tag is empty for comments and declarations, and after the last piece. Scripts and styles have no text.
+    """
+    text_start = resume = foreign_depth = 0
+    while found := _MARKUP.search(page, resume):
+        slash, tag, attributes = found.groups("")
+        tag = tag.lower()
+        yield page[text_start : found.start()], tag, bool(slash), attributes
+        text_start = resume = found.end()
+        if not slash and (foreign_depth or tag in _FOREIGN) and attributes.endswith("/"):
+            yield "", tag, True, ""
+        elif tag in _FOREIGN:
+            foreign_depth = max(foreign_depth + (-1 if slash else 1), 0)
+        elif not slash and tag in _RAW_TEXT_END:
+            end = _RAW_TEXT_END[tag].search(page, resume)
+            resume = end.start() if end else len(page)
+            if tag in _CODE:
+                text_start = resume
+    yield page[text_start:], "", False, ""
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """A tag's decoded attribute values by lower-cased name. The first of a repeated name counts."""
+    return {
+        name.lower(): _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
+        for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes))
+    }
+
+
 def _scan(page: str, tags: Collection[str]) -> tuple[list[str], list[_Element]]:
     """The page's pieces of text, and its elements of the given tags with the range of pieces that each spans.
 
-    An end tag also ends whatever was left open inside its element; one without a start tag is ignored.
+    An end tag also ends whatever was left open inside its element. One without a start tag is ignored, except
+    that of a row, whose start tag may be omitted.
     """
-    parts = _MARKUP.split(page)
-    pieces = parts[::5]
-    elements, stack, depth = [], [], Counter()
-    for position, (is_end, tag, attributes) in enumerate(zip(parts[2::5], parts[3::5], parts[4::5]), 1):
-        if tag is None:
+    pieces, elements, stack, depth = [], [], [], Counter()
+
+    def close(tag: str | None) -> None:
+        while tag:
+            closed = stack.pop()
+            closed.end = len(pieces)
+            depth[closed.tag] -= 1
+            if closed.tag == tag:
+                return
+
+    for text, tag, is_end, attributes in split_markup(page):
+        pieces.append(text)
+        if not tag:
             continue
-        tag = tag.lower()
-        if depth[tag] and (is_end or (tag in _SELF_ENDING and _open_in_same_table(stack, tag))):
-            while True:
-                closed = stack.pop()
-                closed.end = position
-                depth[closed.tag] -= 1
-                if closed.tag == tag:
-                    break
+        if tag in _ENDED_BY and (not is_end or tag == "tr") and any(map(depth.get, _ENDED_BY[tag])):
+            close(_open_in_same_table(stack, _ENDED_BY[tag]))
         if not is_end:
-            stack.append(_Element(tag, attributes, position, len(pieces)))
+            stack.append(_Element(tag, attributes, len(pieces), len(page)))
             depth[tag] += 1
             if tag in tags:
                 elements.append(stack[-1])
+        elif depth[tag]:
+            close(_open_in_same_table(stack, (tag,)) if tag in _ROWS else tag)
     return pieces, elements
 
 
-def _open_in_same_table(stack: list[_Element], tag: str) -> bool:
-    return next(element.tag for element in reversed(stack) if element.tag in (tag, "table")) == tag
+def _open_in_same_table(stack: list[_Element], tags: tuple[str, ...]) -> str | None:
+    nearest = next(element.tag for element in reversed(stack) if element.tag in tags or element.tag == "table")
+    return nearest if nearest in tags else None
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
