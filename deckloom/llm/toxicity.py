@@ -223,9 +223,18 @@ def _fit_link(
 
 
 def _descend(columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings: ChainSettings) -> np.ndarray:
-    """Coordinate descent by damped Newton steps with soft thresholding. A column is its rows and their values."""
+    """Coordinate descent by damped Newton steps with soft thresholding. A column is its rows and their values.
+
+    Among correlated columns a sweep only creeps along a valley, so its move is doubled for as long as that helps.
+    """
     weights, odds, ridge = np.zeros(len(columns)), np.zeros(len(labels)), settings.penalty * _RIDGE_SHARE
+
+    def loss(weights: np.ndarray, odds: np.ndarray) -> float:
+        penalties = settings.penalty * np.abs(weights) + ridge * weights**2 / 2
+        return np.logaddexp(0, np.where(labels == 1, -odds, odds)).sum() + penalties.sum()
+
     for _ in range(settings.sweeps):
+        old_weights, old_odds = weights.copy(), odds.copy()
         for at, (rows, values) in enumerate(columns):
             chances = _sigmoid(odds[rows])
             curvature = values**2 @ (chances * (1 - chances))
@@ -234,6 +243,8 @@ def _descend(columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, s
             step = min(max(target - weights[at], -1), 1)
             weights[at] += step
             odds[rows] += step * values
+        while loss(2 * weights - old_weights, 2 * odds - old_odds) < loss(weights, odds):
+            weights, odds = 2 * weights - old_weights, 2 * odds - old_odds
     return weights
 
 
