@@ -36,12 +36,15 @@ _DOT = r"(?: ?[\[({<](?:(?i:dot)|\.)[\])}>] ?| (?i:dot) |\.)"
 
 @dataclass(frozen=True)
 class _Generator:
-    """A pattern, a cheap pattern without which it cannot match, and the SQL test that makes a match certain."""
+    """A pattern, and a cheap pattern without which it cannot match.
+
+    A standard format also has a `test` in SQL: matches that pass it are certain, and the others are dropped.
+    """
 
     kind: str
     pattern: str
     needs: str
-    certain: str = "false"
+    test: str | None = None
 
 
 # Look-behinds and possessive repeats keep the patterns linear and off the stack on very long runs of one character.
@@ -58,8 +61,9 @@ _GENERATORS = (
     # Addresses with accents, or spelt out to hide them from harvesters.
     _Generator(
         "email",
-        rf"(?<![\pL\pN._%+-])[\pL\pN._%+-]{{1,64}}+{_AT}[\pL\pN-]{{1,63}}+(?:{_DOT}[\pL\pN-]{{1,63}}+){{1,6}}+",
-        r"[@＠\])}>]|\.[\pL\pN-]| (?i:dot) ",
+        rf"(?<![\pL\pN._%+-])[\pL\pN._%+-]{{1,64}}+{_AT}[\pL\pN-]{{1,63}}+(?:{_DOT}[\pL\pN-]{{1,63}}+){{1,6}}+"
+        r"(?<=\pL\pL)",
+        r"[@＠\])}>]|\.\pL| (?i:dot) ",
     ),
     # Defanged IPv4 addresses, and IPv6.
     _Generator("ip", rf"(?<![0-9])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?![0-9])", "[0-9]"),
@@ -93,9 +97,9 @@ _CUES = {
 _OTHER_CUES = "order|invoice|isbn|serial|tracking|version|build|id|ref|sku|total|part|date|available|online|hosted"
 _UNITS = "eur|usd|km|kg|bytes|units|people|views"
 
-_CUE_CASES = " ".join(rf"WHEN {at} THEN before RLIKE r'(?iu)\b({_CUES[kind]})\b'" for at, kind in enumerate(KINDS))
+_CUE_CASES = " ".join(rf"WHEN {at} THEN m.before RLIKE r'(?iu)\b({_CUES[kind]})\b'" for at, kind in enumerate(KINDS))
 _FEATURES = {
-    "kind": "kind",
+    "kind": "m.kind",
     "length": "length(value)",
     "digits": "length(digits)",
     "groups": r"regexp_count(value, r'[\pL\pN]+')",
@@ -112,12 +116,12 @@ _FEATURES = {
     "in_card_groups": r"value RLIKE r'^[0-9]{4}(\W[0-9]{4,6}){2,3}$'",
     "in_thousands": r"value RLIKE r'^[0-9]{1,3}(\W[0-9]{3}){1,5}$'",
     "like_a_date": r"value RLIKE r'^((19|20)[0-9]{2}\W[0-9]{2}\W|[0-9]{2}\W[0-9]{2}\W(19|20)[0-9]{2})'",
-    "continues_left": r"before RLIKE r'([\pL\pN]|[0-9]\)?[ .:/-])$'",
-    "continues_right": r"after RLIKE r'^([\pL\pN]|[.:/-][0-9])'",
-    "cue_before": f"CASE kind {_CUE_CASES} END",
-    "other_cue_before": rf"before RLIKE r'(?i)\b({_OTHER_CUES})\b'",
+    "continues_left": r"m.before RLIKE r'([\pL\pN]|[0-9]\)?[ .:/-])\z'",
+    "continues_right": r"m.after RLIKE r'^([\pL\pN]|[.:/-][0-9])'",
+    "cue_before": f"CASE m.kind {_CUE_CASES} END",
+    "other_cue_before": rf"m.before RLIKE r'(?i)\b({_OTHER_CUES})\b'",
     "other_cue_inside": rf"value RLIKE r'(?i)^({_OTHER_CUES})\b'",
-    "unit_after": rf"after RLIKE r'(?i)^ ?({_UNITS})\b'",
+    "unit_after": rf"m.after RLIKE r'(?i)^ ?({_UNITS})\b'",
 }
 
 
@@ -133,7 +137,7 @@ class PiiDetector:
 
         Certain spans are the leftmost, non-overlapping matches of a standard format that pass its test: any plain
         email address, IPv4 with parts up to 255, 13 to 19 digits that pass Luhn, and a plus sign with 9 to 15 digits.
-        They always stay. Another selected span stays unless one of its kind contains it.
+        They always stay. Another selected span stays unless a selected one contains it.
 
         A null or empty text has no spans. Rows are handled on their own, so repeats and other nulls have no effect.
         """
@@ -166,34 +170,35 @@ class PiiDetector:
     def _with_spans(self, docs: DataFrame) -> DataFrame:
         thresholds = ", ".join(f"double('{self.thresholds[kind]}')" for kind in KINDS)
         is_selected = f"NOT s.doubtful OR s.probability >= array({thresholds})[s.kind]"
-        # In this order, a span comes after all spans of its kind that contain it, and after an equal, certain one.
+        # In this order, a span comes after all spans that contain it, and after an equal, certain one.
         scored = f"""transform({_candidates()}, c -> named_struct(
-            'kind', c.kind, 'start', c.start, 'shortness', -c.end, 'doubtful', NOT c.certain, 'end', c.end,
-            'probability', {let(self.probability, features="c.features")}))"""
+            'start', c.start, 'shortness', -c.end, 'doubtful', NOT c.certain, 'kind', c.kind, 'end', c.end,
+            'probability', if(c.certain, 1D, {let(self.probability, features="c.features")})))"""
         kept = let(
-            "filter(selected, (s, at) -> NOT s.doubtful OR ends[at] > coalesce(get(reach, at - 1), 0))",
+            "filter(selected, (s, at) -> NOT s.doubtful OR s.end > coalesce(get(reach, at - 1), 0))",
             selected=f"sort_array(filter({scored}, s -> {is_selected}))",
-            ends="transform(selected, s -> shiftleft(bigint(s.kind), 32) + s.end)",
-            reach=_running("ends", "greatest({}, {})"),
+            reach=_running("selected.end", "greatest({}, {})"),
         )
-        spans = f"""transform({kept}, s -> named_struct('kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'end', s.end,
-            'certain', NOT s.doubtful, 'probability', s.probability))"""
+        spans = f"""sort_array(transform({kept}, s -> named_struct('order', s.kind, 'span', named_struct(
+            'kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'end', s.end, 'certain', NOT s.doubtful,
+            'probability', s.probability)))).span"""
         rows = docs.select(whole_row(), "text").fillna("", "text")
         return rows.select("row", once(F.expr(spans)).alias("spans"))
 
 
 def fit_pii_detector(
-    examples: DataFrame, precision: float = 0.99, trees: int = 16, depth: int = 5, seed: int = SEED
+    examples: DataFrame, miss_cost: float = 2.0, trees: int = 16, depth: int = 5, seed: int = SEED
 ) -> PiiDetector:
     """Train on `text` and its true `spans`, an array of (kind, start, end); a candidate is right if it is among them.
 
-    Each kind's threshold is the lowest probability of at least a half at which held-out candidates reach the
-    wanted `precision`. A kind that never reaches it, like any kind without examples, keeps only certain spans.
+    Each kind's threshold is that with the least cost on held-out candidates, where a missed span costs `miss_cost`
+    needless redactions; among equals, that nearest to a half. A kind without examples keeps only certain spans.
     """
     truth = f"s.kind = {_KIND_NAMES}[c.kind] AND s.start = c.start AND s.end = c.end"
     candidates = materialize(
         examples.select("text", "spans", (uniform(seed, "calibration", "text") < CALIBRATION_SHARE).alias("held"))
         .selectExpr("spans", "held", f"explode({_candidates()}) AS c")
+        .where("NOT c.certain")
         .selectExpr("held", "c.*", f"int(coalesce(exists(spans, s -> {truth}), false)) AS label")
     )
     training = candidates.where("NOT held").select(array_to_vector("features").alias("features"), "label")
@@ -203,34 +208,37 @@ def fit_pii_detector(
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=seed).fit(training)
     probability = boosted_probability_sql(model, [f"features[{at}]" for at in range(len(_FEATURES))])
     tallies = (
-        candidates.where("held AND NOT certain")
+        candidates.where("held")
         .groupBy("kind", F.expr(f"floor(100 * {probability}) AS percent"))
         .agg(F.sum("label"), F.count("*"))
         .collect()
     )
     for number, kind in enumerate(KINDS):
-        for percent in range(100, 49, -1):
-            above = [(right, count) for own, level, right, count in tallies if own == number and level >= percent]
-            if above and sum(right for right, _ in above) >= precision * sum(count for _, count in above):
-                thresholds[kind] = percent / 100
+        own = [(percent, right, count - right) for tallied, percent, right, count in tallies if tallied == number]
+        if any(right for _, right, _ in own):
+            costs = [sum(wrong if at >= cut else miss_cost * right for at, right, wrong in own) for cut in range(101)]
+            thresholds[kind] = min(range(101), key=lambda cut: (costs[cut], abs(cut - 50))) / 100
     return PiiDetector(probability, thresholds)
 
 
 def _candidates() -> str:
-    """SQL for all generators' matches in `text`, as (kind number, start, end, certain, features)."""
+    """SQL for all generators' matches in `text`, as (kind number, start, end, certain, features if not certain)."""
+
+    def described(matches: list[str], certain: str, features: str) -> str:
+        candidate = let(
+            f"""named_struct('kind', m.kind, 'start', m.end - length(value), 'end', m.end,
+                'certain', {certain}, 'features', CAST(array({features}) AS array<double>))""",
+            value="m.value",
+            digits="regexp_replace(value, '[^0-9]+', '')",
+        )
+        return f"transform(concat({', '.join(matches)}), m -> {candidate})"
+
+    standard = {at: generator for at, generator in enumerate(_GENERATORS) if generator.test}
+    tests = " ".join(f"WHEN {at} THEN {generator.test}" for at, generator in standard.items())
+    tested = described([_matches(*numbered) for numbered in standard.items()], f"CASE m.generator {tests} END", "")
+    loose = [_matches(at, generator) for at, generator in enumerate(_GENERATORS) if at not in standard]
     features = ", ".join(f"double({value})" for value in _FEATURES.values())
-    tests = " ".join(f"WHEN {at} THEN {generator.certain}" for at, generator in enumerate(_GENERATORS))
-    described = let(
-        f"""named_struct('kind', kind, 'start', m.end - length(value), 'end', m.end,
-            'certain', CASE m.generator {tests} END, 'features', array({features}))""",
-        kind="m.kind",
-        value="m.value",
-        before="m.before",
-        after="m.after",
-        digits="regexp_replace(value, '[^0-9]+', '')",
-    )
-    matches = ", ".join(_matches(at, generator) for at, generator in enumerate(_GENERATORS))
-    return f"transform(concat({matches}), m -> {described})"
+    return f"concat(filter({tested}, c -> c.certain), {described(loose, 'false', features)})"
 
 
 def _matches(number: int, generator: _Generator) -> str:
