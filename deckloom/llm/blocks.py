@@ -36,13 +36,10 @@ _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-SCHEMA = (
-    "text string, words long, link_density double, heading long, prose boolean, sentence boolean, "
-    "furniture boolean, placement long"
-)
-# Where a block lies: outside the part marked as the article, outside the element with the most text on a page
-# without such a mark, on a page with no structure at all, inside that element, and inside the article.
-BESIDE_ARTICLE, BESIDE_DENSEST, ON_FLAT_PAGE, IN_DENSEST, IN_ARTICLE = range(5)
+SCHEMA = "text string, words long, link_density double, heading long, prose boolean, sentence boolean, placement long"
+# Where a block lies: in furniture, outside the part marked as the article, outside the element with the most text on
+# a page without such a mark, on a page with no structure at all, inside that element, and inside the article.
+IN_FURNITURE, BESIDE_ARTICLE, BESIDE_DENSEST, ON_FLAT_PAGE, IN_DENSEST, IN_ARTICLE = range(6)
 
 
 class Block(NamedTuple):
@@ -52,7 +49,6 @@ class Block(NamedTuple):
     heading: int
     prose: bool
     sentence: bool
-    furniture: bool
     placement: int
 
 
@@ -80,6 +76,9 @@ def text_blocks(html: str) -> list[Block]:
     rank, densest = _settle_ranks(content, elements), _mark_densest(content, elements)
 
     def placement(element: _Element) -> int:
+        if element.furniture:
+            # An article's title often stands in a header of its own.
+            return IN_ARTICLE if element.tag == "h1" and element.rank == rank > 0 else IN_FURNITURE
         if rank:
             return IN_ARTICLE if element.rank == rank else BESIDE_ARTICLE
         if densest.tag in ("", "html", "body"):
@@ -94,7 +93,6 @@ def text_blocks(html: str) -> list[Block]:
             _HEADINGS.get(element.tag, 0),
             element.tag in _PROSE,
             words[-1].rstrip("\"'”»)").endswith(tuple(".!?…。")),
-            element.furniture,
             placement(element),
         )
         for words, linked, element in texts

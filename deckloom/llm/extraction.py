@@ -24,7 +24,7 @@ from deckloom.llm.corpus import let, restore_row, whole_row
 from deckloom.llm.trees import tree_sql
 from deckloom.operators.reuse import materialize
 
-_OWN = ("words", "link_density", "heading", "prose", "sentence", "furniture", "placement")
+_OWN = ("words", "link_density", "heading", "prose", "sentence", "placement")
 _OF_NEIGHBOURS = ("words", "link_density", "placement")
 # The features of `blocks[at]`. At the ends of a page, the missing neighbour counts as zeros.
 FEATURES = {name: f"double(blocks[at].{name})" for name in _OWN} | {

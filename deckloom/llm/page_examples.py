@@ -60,6 +60,7 @@ class _PageWriter:
             f"<p>{self.words(_MAIN, 5, 30, 0)} {self.link(_MAIN, 1, 6)} {self.words(_MAIN, 1, 20)}</p>": 3,
             f"<ul>{''.join(f'<li>{self.words(_MAIN, 1, 14, 0.3)}' for _ in range(3))}</ul>{self.paragraph(12)}": 1,
             f"<div>{self.words(_MAIN, 25 if self.style == 'flat' else 1, 60)}</div>": 2,
+            f"{self.paragraph(30)}<div>{self.words(_MAIN, 1, 14, 0.4)}</div>{self.paragraph(30)}": 2,
             f"<p>{self.words(_OTHER, 1, 2, 0)} {self.link(_OTHER, 5, 10)}</p>{self.paragraph(12)}": 1,
             self.advert() + self.paragraph(12): 1,
         }
