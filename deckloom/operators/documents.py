@@ -21,8 +21,9 @@ _DOCUMENT = ", ".join(
     [f"{key} variant" for key in (*_TEXT_KEYS, *_LIST_KEYS)]
     + [f"{key} array<struct<name variant, count int>>" for key in _BOARD_KEYS]
 )
-# The parser stops after the first JSON value. Inside an envelope, anything behind the document is an error too.
-_ENVELOPE = f"decks array<struct<{_DOCUMENT}>>, complete boolean, error string"
+# The parser stops after the first JSON value, so a document is read as the middle element of an array. Its neighbours
+# carry its own hash, which it cannot supply itself, so a text that closes or reopens the array is found out.
+_ENVELOPE = f"decks array<struct<{_DOCUMENT}, seal string>>, error string"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,8 +38,13 @@ def parse(rows: DataFrame) -> DataFrame:
     The fields are null unless the state is 'ok'. `formats` is always a list. `phrase` is the site's name for the
     deck's idea as one trimmed text, and `raw_phrase` the untouched text if the site gave it as a string.
     """
-    envelope = F.from_json(F.expr("""concat('{"decks":[', doc, '],"complete":true}')"""), _ENVELOPE, _STRICT_JSON)
-    read = rows.select("*", once(envelope).alias("_json")).selectExpr("*", "get(_json.decks, 0) AS _deck")
+    sealed = F.expr("""concat('{"decks":[{"seal":"', _seal, '"},', doc, ',{"seal":"', _seal, '"}]}')""")
+    read = (
+        rows.withColumn("_seal", F.md5("doc"))
+        .select("*", once(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)).alias("_json"))
+        .selectExpr("*", "get(_json.decks, 1) AS _deck")
+    )
+    is_intact = "_json.error IS NULL AND _json.decks.seal = array(_seal, _deck.seal, _seal)"
     sound = " AND ".join(
         [_is_text(f"_deck.{key}") for key in _TEXT_KEYS]
         + [f"({_is_text(f'_deck.{key}')} OR {_is_text_list(f'_deck.{key}')})" for key in _LIST_KEYS]
@@ -46,7 +52,7 @@ def parse(rows: DataFrame) -> DataFrame:
     )
     state = F.expr(
         f"""CASE WHEN doc IS NULL THEN 'failed'
-                 WHEN (_json.complete AND _json.error IS NULL AND size(_json.decks) = 1) IS NOT TRUE THEN 'malformed'
+                 WHEN ({is_intact}) IS NOT TRUE THEN 'malformed'
                  WHEN _deck IS NULL THEN 'failed'
                  WHEN {sound} THEN 'ok'
                  ELSE 'malformed' END"""
