@@ -11,7 +11,8 @@ from deckloom.functions.decks import content_hash, deck_id, hash_term, merge_car
 from deckloom.functions.text import name_key, trim
 from deckloom.operators import names
 from deckloom.operators.listed import name_list, with_leader
-from deckloom.operators.reuse import as_lookup, materialize
+from deckloom.operators.reuse import as_lookup, materialize, materialize_measured
+from deckloom.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class DeckLoad:
         return {"deck_cards_maindeck": self.board("main"), "deck_cards_sideboard": self.board("side")}
 
     def tables(self) -> dict[str, DataFrame]:
-        """The store's deck tables. Boards come first, so that no deck is committed ahead of its cards."""
+        """The store's deck tables, which must be written together."""
         return {
             **self.board_tables(),
             "decks": self.decks.selectExpr(
@@ -98,17 +99,21 @@ def load(decks: DataFrame, dictionaries: Dictionaries) -> DeckLoad:
 
     Each distinct name is resolved once. The decks are then shuffled whole, by url, so that exploding and
     regrouping their lines needs no further shuffle. A group is never larger than the document it came from.
+    Once misspellings make the names too many to broadcast, basic lands and missing companions are salted.
     """
     typed = names.line_names(decks.where("size(decklist) > 0"))
     companion_names = name_list(dictionaries.name_lists, "companions").select("name")
     resolved = dictionaries.resolver.resolve(typed.union(companion_names), dictionaries.name_lists)
-    card_ids = resolved.select("name", "card_id")
+    resolved, is_small = materialize_measured(resolved)
+
+    def with_card_id(rows: DataFrame, name: str, card_id: str) -> DataFrame:
+        ids = resolved.select("name", "card_id").toDF(name, card_id)
+        return rows.join(F.broadcast(ids), name, "left") if is_small else salted_join(rows, ids, name, F.col("url"))
 
     decks = with_companion(decks, dictionaries.companions)
     main_term = F.when(F.expr("board = 'main'"), hash_term(F.lower("name"), "copies"))
     by_deck = (
-        normalized_lines(decks.repartition("url"))
-        .join(card_ids, "name", "left")
+        with_card_id(normalized_lines(decks.repartition("url")), "name", "card_id")
         .groupBy("url")
         .agg(
             F.expr("collect_list(struct(board, card_id, copies)) AS cards"),
@@ -121,7 +126,7 @@ def load(decks: DataFrame, dictionaries: Dictionaries) -> DeckLoad:
         .withColumn("cards", F.sort_array("cards"))
         .withColumns({"cards": merge_cards("cards"), "deck_id": deck_id("url")})
     )
-    headers = decks.drop("decklist", "sideboard").join(card_ids.toDF("companion", "companion_id"), "companion", "left")
+    headers = with_card_id(decks.drop("decklist", "sideboard"), "companion", "companion_id")
     return DeckLoad(materialize(by_deck.join(headers.fillna({"source": "unknown"}), "url")), resolved)
 
 

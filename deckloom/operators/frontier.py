@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckloom.functions.text import text_array
-from deckloom.operators.partitions import with_row_index
-from deckloom.operators.reuse import as_lookup, materialize_with
+from deckloom.operators.partitions import shuffle_partitions, with_row_index
+from deckloom.operators.reuse import materialize_with
+from deckloom.operators.skew import SLICES_PER_PARTITION
 
 DONE = "processed"
 OPEN = "not processed"
@@ -22,9 +23,15 @@ IS_DONE = f"(status <=> '{DONE}')"
 
 
 def reconcile(links: DataFrame, results: DataFrame) -> DataFrame:
-    """Add `action` and `new_status` to link rows, by whether `results` has their link as a url."""
-    saved = as_lookup(results.selectExpr("url AS link", "true AS saved").distinct())
-    return links.join(saved, "link", "left").selectExpr(
+    """Add `action` and `new_status` to link rows, by whether `results` has their link as a url.
+
+    Entries without a real link are many, so they are dealt over all partitions by their number.
+    """
+    slices = f"IF(link != '{NO_LINK}', 1, {SLICES_PER_PARTITION * shuffle_partitions(links.sparkSession)})"
+    saved = results.selectExpr("url AS link").distinct()
+    saved = saved.selectExpr("link", f"explode(sequence(0, {slices} - 1)) AS slice", "true AS saved")
+    dealt = links.withColumn("slice", F.expr(f"pmod(hash(link_no), {slices})"))
+    return dealt.join(saved, ["link", "slice"], "left").selectExpr(
         *links.columns,
         f"""CASE WHEN saved THEN IF({IS_DONE}, 'done', 'mark_processed')
                  ELSE IF({IS_DONE}, 'requeue', 'pending') END AS action""",

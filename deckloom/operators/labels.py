@@ -49,7 +49,7 @@ def model_guesses(tags: DataFrame) -> DataFrame:
 
 def replace_model_tags(tags: DataFrame, model_tags: DataFrame) -> DataFrame:
     """The tag table with the model tags of the decks in `model_tags` replaced; all other tags stay."""
-    kept = tags.join(as_lookup(model_tags.select("deck_id", "source")), ["deck_id", "source"], "left_anti")
+    kept = tags.join(model_tags.select("deck_id", "source"), ["deck_id", "source"], "left_anti")
     return kept.select(*tags.columns).union(model_tags.select(*tags.columns))
 
 

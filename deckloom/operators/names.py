@@ -65,7 +65,7 @@ class Resolver:
         return last_per_key(self.similar_entries(typed_names), ["typed_name"], preference)
 
     def resolve(self, names: DataFrame, name_lists: DataFrame) -> DataFrame:
-        """A lookup with one (name, method, kind, name_key, card_id, face_index, similarity) per distinct name.
+        """One (name, method, kind, name_key, card_id, face_index, similarity) per distinct name.
 
         A name is rewritten in three ways, and the first rewriting that the index knows wins, as a card name before
         a face name. Only the names left over are matched by similarity. `method` is 'none' if that fails too.
@@ -88,7 +88,7 @@ class Resolver:
         closest = self.closest_entries(tried.where("exact IS NULL").select("typed_name"))
         fuzzy = closest.selectExpr("typed_name", f"struct('fuzzy' AS method, {entry}, similarity) AS fuzzy")
         found = tried.join(fuzzy, "typed_name", "left").selectExpr("name", "coalesce(exact, fuzzy) AS hit")
-        return as_lookup(found.select("name", "hit.*").fillna({"method": "none"}))
+        return found.select("name", "hit.*").fillna({"method": "none"})
 
 
 def audit_logs(resolved: DataFrame) -> dict[str, DataFrame]:

@@ -35,9 +35,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     A broadcast join never shuffles the large side, so a card that every deck plays cannot overload a task.
     Beyond the limit the rows stay unmarked and take a shuffle join, whose hot partitions Spark splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    rows, is_small = materialize_measured(rows)
+    return F.broadcast(rows) if is_small else rows
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the rows, and tell whether they are small enough to be sent to every task."""
     rows, measured = materialize_with(rows, size=F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
-    return F.broadcast(rows) if measured["size"] <= limit else rows
+    return rows, measured["size"] <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 @contextmanager

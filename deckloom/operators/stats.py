@@ -69,8 +69,8 @@ def deck_stats(lines: DataFrame, weights: DataFrame, deck: str = "deck_id", trib
 
 
 def touched_decks(new_lines: DataFrame) -> DataFrame:
-    """The ids of the decks whose statistics the new lines change, as a lookup."""
-    return as_lookup(new_lines.select("deck_id").distinct())
+    """The ids of the decks whose statistics the new lines change."""
+    return new_lines.select("deck_id").distinct()
 
 
 def stamped(stats: DataFrame) -> DataFrame:

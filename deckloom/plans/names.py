@@ -20,7 +20,7 @@ def card_names_resolve(spark: SparkSession, input_dir: str, output_dir: str | No
     Remapped names, face matches and fuzzy matches are logged for a curator to look over.
     """
     resolver, typed = _resolver_and_names(spark, input_dir)
-    resolved = resolver.resolve(typed, read_input(spark, input_dir, "name_lists"))
+    resolved = materialize(resolver.resolve(typed, read_input(spark, input_dir, "name_lists")))
     Store(spark, output_dir).log_all(names.audit_logs(resolved))
     return resolved.select("name", "method", "kind", "name_key", "card_id")
 

@@ -74,7 +74,7 @@ def log_unmatched(store: Store, phrased: DataFrame) -> None:
 
 def _stored_phrases(spark: SparkSession, input_dir: str) -> DataFrame:
     """(deck_id, phrase, is_mapped) of the stored decks whose current document has a phrase."""
-    phrases = as_lookup(datasets.parsed_decks(spark, input_dir).where("phrase IS NOT NULL").select("url", "phrase"))
+    phrases = datasets.parsed_decks(spark, input_dir).where("phrase IS NOT NULL").select("url", "phrase")
     stored = read_input(spark, input_dir, "stored_decks").selectExpr("deck_id", "source_url AS url")
     return labels.with_is_mapped(stored.join(phrases, "url").drop("url"), read_input(spark, input_dir, "tag_mappings"))
 

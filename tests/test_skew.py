@@ -3,7 +3,12 @@
 The decks and pages are made up for the tests.
 """
 
+import pytest
+from pyspark.sql import functions as F
+
+from deckloom.operators.frontier import reconcile
 from deckloom.operators.keyed import last_per_key
+from deckloom.operators.skew import salted_join
 from deckloom.operators.stats import deck_stats
 from deckloom.plans import crawl, datasets, decks
 from tests import odd_rows
@@ -56,3 +61,33 @@ def test_hot_url_is_reduced_before_the_shuffle(spark):
     newest = last_per_key(fetches, ["url"], ["id"])
     assert min(newest.collect()) == (-1, LINES - 3)
     assert 0 < rows_shuffled(newest) < 150
+
+
+@pytest.fixture
+def plain_shuffles(spark, no_broadcasts):
+    """Leave it to the code, not to adaptive execution, to split hot keys."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def assert_balanced(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.xxhash64(*rows.columns))).collect()]
+    assert sum(sizes) == LINES and len(sizes) == 8 and max(sizes) < 1.5 * LINES / 8
+
+
+@pytest.mark.parametrize("hot", ["'Peak'", "NULL"])
+def test_hot_name_or_missing_companion_is_spread_over_partitions(spark, plain_shuffles, hot):
+    lines = spark.range(LINES).selectExpr("id", f"IF(id % 3 = 0, {hot}, concat('card ', id % 5000)) AS name")
+    lookup = lines.select("name").distinct().where("name IS NULL OR name != 'card 7'")
+    joined = salted_join(lines, lookup.withColumn("card_id", F.expr("coalesce(upper(name), '')")), "name", F.col("id"))
+    assert joined.where("NOT card_id <=> nullif(upper(name), 'CARD 7')").isEmpty()
+    assert_balanced(joined)
+
+
+@pytest.mark.parametrize(("hot", "saved"), [("'No Link'", LINES // 3 + 1), ("NULL", 1)])
+def test_entries_without_a_link_are_spread_over_partitions(spark, plain_shuffles, hot, saved):
+    links = spark.range(LINES).selectExpr("id AS link_no", f"IF(id % 3 = 0, {hot}, string(id)) AS link", "'' AS status")
+    reconciled = reconcile(links, spark.createDataFrame([("No Link",), ("1",), ("1",), (None,)], "url string"))
+    assert reconciled.where("action = 'mark_processed'").count() == saved
+    assert_balanced(reconciled)
