@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckloom.operators import documents, frontier, pages
 from deckloom.operators.keyed import last_per_key
-from deckloom.operators.reuse import as_lookup, materialize, materialize_with
+from deckloom.operators.reuse import materialize, materialize_with
 from deckloom.session import in_parallel
 from deckloom.sources import json_files
 from deckloom.sources.folders import new_run_folder
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
 
-LINKS_PER_SAVE = 50_000_000
+INSTALMENTS = 3
+# Wanted pages are first told from the others by which of this many slots their id falls into. So the broadcast is
+# bounded, and a page that only shares a slot costs nothing but its parsing.
+_PAGE_SLOTS = 2**21
 
 
 def deck_links_harvest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,13 +60,13 @@ def deck_pages_parse_source_b(spark: SparkSession, input_dir: str, output_dir: s
 
 
 def crawl_round(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, links_per_save: int = LINKS_PER_SAVE
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, instalments: int = INSTALMENTS
 ) -> DataFrame:
     """Turn the fetched pages of open links into results and mark those links processed; returns each link's outcome.
 
-    Results are committed to `crawl_results` in instalments of about `links_per_save` links, so a stopped run
-    resumes with the links that it had not saved. A failed fetch is a result without a document. A page that
-    cannot be read is logged, and its link stays open for a later fetch.
+    Results are saved to `crawl_results` in `instalments` of equal size, so a stopped run resumes with the links
+    that it had not saved. A failed fetch is a result without a document. A page that cannot be read is logged, and
+    its link stays open for a later fetch.
     """
     store = Store(spark, output_dir)
     links = read_input(spark, input_dir, "deck_links")
@@ -72,11 +75,13 @@ def crawl_round(
     )
     store.insert_missing("crawl_results", earlier, ["url"])
 
-    unsaved = frontier.reconcile(links, store.read("crawl_results")).where(f"new_status = '{frontier.OPEN}'")
-    open_urls = as_lookup(unsaved.selectExpr("link AS url").distinct())
-    open_pages = pages.deck_pages(read_input(spark, input_dir, "site_pages")).join(open_urls, "url", "left_semi")
-    instalments = max(1, math.ceil(open_urls.count() / links_per_save))
-    errors = _save_results(store, last_per_key(open_pages, ["url"], pages.PAGE_ORDER), instalments)
+    deck_pages = pages.deck_pages(read_input(spark, input_dir, "site_pages"))
+    wanted = (
+        last_per_key(deck_pages.select("url", *pages.PAGE_ORDER), ["url"], pages.PAGE_ORDER)
+        .join(links.selectExpr("link AS url").distinct(), "url")
+        .join(store.read("crawl_results"), "url", "left_anti")
+    )
+    errors = _save_results(store, deck_pages, wanted.select("page_id"), instalments)
 
     results = store.read("crawl_results")
     in_parallel(
@@ -154,20 +159,26 @@ def _export_site(spark: SparkSession, input_dir: str, output_dir: str | None, si
     return records
 
 
-def _save_results(store: Store, open_pages: DataFrame, instalments: int) -> DataFrame:
-    """Read one page per url and append the results in instalments. Returns the pages that could not be read.
+def _save_results(store: Store, deck_pages: DataFrame, wanted: DataFrame, instalments: int) -> DataFrame:
+    """Read the pages with the wanted ids and append their results. Returns the pages that could not be read.
 
-    The pages are first laid out by instalment, so that each instalment scans only its own.
+    An instalment is a range of page ids, which lets its scan skip most files. Pages are parsed where they lie, and
+    only their records are joined.
     """
-    queued = open_pages.withColumn("instalment", F.expr(f"pmod(hash(url), {instalments})"))
-    folder = new_run_folder(store.spark)
-    queued.write.partitionBy("site", "instalment").parquet(folder)
-    queued = store.spark.read.schema(queued.schema).parquet(folder)
-
-    errors = []
-    for instalment in range(instalments):
-        results = materialize(pages.as_results(pages.read_decks(queued.where(f"instalment = {instalment}"))))
+    shares = [part / instalments for part in range(1, instalments)]
+    wanted, found = materialize_with(wanted, cuts=F.percentile_approx("page_id", [0.0, *shares]))
+    slot = F.pmod(F.hash("page_id"), _PAGE_SLOTS).alias("slot")
+
+    def save(first: int, end: int | None) -> DataFrame:
+        in_range = f"page_id >= {first}" + (f" AND page_id < {end}" if end is not None else "")
+        ids = wanted.where(in_range)
+        likely = deck_pages.where(in_range).select("*", slot)
+        likely = likely.join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+        results = pages.as_results(pages.read_decks(likely)).dropDuplicates(["page_id"])
+        results = materialize(results.join(ids, "page_id", "left_semi"))
         saved = results.where("state != 'error'")
         store.append("crawl_results", saved.selectExpr("url", "state AS outcome", "main_copies", "side_copies", "doc"))
-        errors.append(pages.error_pages(results))
-    return reduce(DataFrame.union, errors)
+        return pages.error_pages(results)
+
+    ranges = pairwise([*sorted(set(found["cuts"] or [0])), None])
+    return reduce(DataFrame.union, in_parallel(partial(save, *bounds) for bounds in ranges))

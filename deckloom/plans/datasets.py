@@ -10,6 +10,11 @@ from deckloom.operators import catalog, cleaning, decks, documents, labels, list
 from deckloom.operators.reuse import materialize
 from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
+from deckloom.sources.store import Store
+
+# The statistics of the stored decks. Those of a rebuilt warehouse, whose decks have other ids, are `deck_stats`.
+STORED_STATS = "stored/deck_stats"
+STATS_DIR_SETTING = "spark.deckloom.statsDir"
 
 
 def card_entries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,14 +85,29 @@ def labelled_deck_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def deck_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    return stats.as_features(stored_deck_stats(spark, input_dir))
+    """Every deck's features, computed from its lines.
+
+    If `spark.deckloom.statsDir` names the output folder of a statistics job or a warehouse rebuild, they are read
+    from the table there instead, and no deck line is scanned. That table is taken as it is, however old.
+    """
+    if not (stats_dir := spark.conf.get(STATS_DIR_SETTING, None)):
+        return stats.as_features(stored_deck_stats(spark, input_dir))
+    store = Store(spark, stats_dir)
+    return written_features(store.read(STORED_STATS if store.has(STORED_STATS) else "deck_stats"))
+
+
+def written_features(stats_table: DataFrame) -> DataFrame:
+    return stats.as_features(stats_table.select("deck_id", *stats.STAT_COLUMNS))
 
 
 def deck_feature_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assemble the table that all models read: each deck's features with gaps filled, and its label if it has one."""
-    chosen = deck_label_choice(spark, input_dir).select("deck_id", "label")
-    frame = deck_features(spark, input_dir).join(chosen, "deck_id", "left")
-    return frame.withColumn("label_index", labels.class_index("label"))
+    return with_labels(deck_features(spark, input_dir), input_dir)
+
+
+def with_labels(features: DataFrame, input_dir: str) -> DataFrame:
+    chosen = deck_label_choice(features.sparkSession, input_dir).select("deck_id", "label")
+    return features.join(chosen, "deck_id", "left").withColumn("label_index", labels.class_index("label"))
 
 
 def labelled_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from deckloom.operators import cleaning, decks, labels, pages, stats
 from deckloom.operators.keyed import last_per_key
 from deckloom.operators.reuse import materialize
 from deckloom.plans import datasets
+from deckloom.plans.datasets import STORED_STATS
 from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
@@ -21,18 +22,18 @@ HEADLINE_STATS = ("avg_cmc", "dominant_type", "main_tribe")
 def deck_stats_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute the feature table: average cost, cost curve, colours, dominant type and main tribe of every deck.
 
-    The rows are upserted into `deck_stats`; its size and its costliest decks are reported as a sanity check.
+    The rows are upserted into `stored/deck_stats`; its size and its costliest decks are reported as a sanity check.
     """
     store = Store(spark, output_dir)
-    store.upsert("deck_stats", stats.stamped(datasets.stored_deck_stats(spark, input_dir)), ["deck_id"])
-    table = store.read("deck_stats")
+    store.upsert(STORED_STATS, stats.stamped(datasets.stored_deck_stats(spark, input_dir)), ["deck_id"])
+    table = store.read(STORED_STATS)
     rows, costliest = in_parallel([table.count, stats.highest_cost(table).collect])
     store.report("deck_stats", {"rows": rows, "highest_avg_cmc": [deck.asDict() for deck in costliest]})
     return table.drop("generated_at")
 
 
 def deck_stats_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: str) -> DataFrame:
-    """Recompute `deck_stats` for only the decks that received main-deck lines at or after the time `since`.
+    """Recompute `stored/deck_stats` for only the decks that received main-deck lines at or after the time `since`.
 
     A store without the table first gets that of the earlier lines. Returns every deck with what the refresh did to
     it ('inserted', 'updated' or 'kept') and its average cost before.
@@ -40,15 +41,15 @@ def deck_stats_refresh(spark: SparkSession, input_dir: str, output_dir: str | No
     store = Store(spark, output_dir)
     lines, weights = datasets.main_lines(spark, input_dir), datasets.card_weights(spark, input_dir)
     is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
-    if not store.has("deck_stats"):
-        store.replace("deck_stats", stats.stamped(stats.deck_stats(lines.where(~is_new), weights)))
-    previous = store.read("deck_stats").selectExpr("deck_id", "avg_cmc AS previous_avg_cmc")
-    touched = stats.touched_decks(lines.where(is_new))
+    if not store.has(STORED_STATS):
+        store.replace(STORED_STATS, stats.stamped(stats.deck_stats(lines.where(~is_new), weights)))
+    previous = store.read(STORED_STATS).selectExpr("deck_id", "avg_cmc AS previous_avg_cmc")
+    touched = materialize(stats.touched_decks(lines.where(is_new)))
     refreshed = stats.deck_stats(lines.join(touched, "deck_id", "left_semi"), weights)
-    store.upsert("deck_stats", stats.stamped(refreshed), ["deck_id"])
+    store.upsert(STORED_STATS, stats.stamped(refreshed), ["deck_id"])
     action = "CASE WHEN touched IS NULL THEN 'kept' WHEN previous_avg_cmc IS NULL THEN 'inserted' ELSE 'updated' END"
     return (
-        store.read("deck_stats")
+        store.read(STORED_STATS)
         .join(touched.withColumn("touched", F.lit(True)), "deck_id", "left")
         .join(previous, "deck_id", "left")
         .selectExpr("deck_id", f"{action} AS action", "previous_avg_cmc", *stats.STAT_COLUMNS)

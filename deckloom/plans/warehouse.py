@@ -15,9 +15,10 @@ from deckloom.plans import catalog as catalog_jobs
 from deckloom.plans import datasets, schema
 from deckloom.plans.tags import log_unmatched
 from deckloom.session import in_parallel
-from deckloom.sources.inputs import read_input
+from deckloom.sources.inputs import input_fingerprint, read_input
 from deckloom.sources.store import Store
 
+INPUTS = ("term_lists", "card_dump", "image_files", "scraped_decks", "name_lists", "tag_mappings", "archetypes")
 # Curators map phrases to tags before they list those tags, so this link is reported but may be broken.
 TOLERATED_RULES = ("deck_archetypes.archetype_name in archetypes",)
 
@@ -27,28 +28,32 @@ logger = logging.getLogger(__name__)
 def warehouse_rebuild(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the sixteen warehouse tables, run every load and validate the result; returns each table's row count.
 
-    Every finished step leaves a mark in the store, so a restart after a stop goes on with the unfinished ones.
-    Once validation has passed, the next call is a new rebuild. Steps that do not depend on each other overlap.
+    Every finished step leaves a mark in the store, so a restart after a stop goes on with the unfinished ones, as
+    long as the input files are the same. After validation, passed or failed, the next call is a new rebuild. Steps
+    that do not depend on each other overlap.
     """
     store = Store(spark, output_dir)
     rebuild = store.read_report("rebuild")["finished"] + 1 if store.has("reports/rebuild") else 1
+    this_run = {"finished": rebuild, "inputs": input_fingerprint(spark, input_dir, INPUTS)}
 
     def run_once(step: Callable[[Store, str], None]) -> None:
         mark = f"rebuild_steps/{step.__name__}"
-        if store.has(f"reports/{mark}") and store.read_report(mark)["finished"] == rebuild:
+        if store.has(f"reports/{mark}") and store.read_report(mark) == this_run:
             logger.info("%s was finished before the stop", step.__name__)
             return
         step(store, input_dir)
-        store.report(mark, {"finished": rebuild})
+        store.report(mark, this_run)
 
-    in_parallel(partial(store.create, table, schema.struct_type(table)) for table in schema.TABLES)
+    store.create({table: schema.struct_type(table) for table in schema.TABLES})
     for stage in (
         (load_decks, load_cards, load_vocabularies),
         (load_deck_stats, load_deck_tags, load_deck_formats, load_deduplicated_decks),
-        (validate,),
     ):
         in_parallel(partial(run_once, step) for step in stage)
-    store.report("rebuild", {"finished": rebuild})
+    fatal = validate(store)
+    store.report("rebuild", this_run)
+    if fatal:
+        raise ValueError(f"the warehouse breaks these rules: {', '.join(fatal)}")
 
     counts = (store.read(table).select(F.lit(table), F.count("*")) for table in schema.TABLES)
     return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
@@ -102,14 +107,13 @@ def load_deduplicated_decks(store: Store, input_dir: str) -> None:
     _replace(store, {"decks_deduplicated": decks.deduplicate(store.read("decks"))})
 
 
-def validate(store: Store, input_dir: str) -> None:
-    """Write every violation of the declared rules to `warehouse_violations`, and fail on any but the tolerated."""
+def validate(store: Store) -> list[str]:
+    """Write every violation of the declared rules to `warehouse_violations`; returns the rules not tolerated."""
     tables = {table: store.read(table) for table in schema.TABLES}
     found = store.replace("warehouse_violations", violations(tables, list(schema.rules())))
     broken = dict(found.groupBy("rule").agg(F.sum("n_rows")).collect())
     store.report("warehouse_violations", broken)
-    if fatal := sorted(set(broken) - set(TOLERATED_RULES)):
-        raise ValueError(f"the warehouse breaks these rules: {', '.join(fatal)}")
+    return sorted(set(broken) - set(TOLERATED_RULES))
 
 
 def _replace(store: Store, tables: Mapping[str, DataFrame]) -> None:

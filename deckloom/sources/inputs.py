@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,13 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     if parts and all(map(store.has, parts)):
         return reduce(DataFrame.union, (store.read(name).selectExpr(*columns) for name, columns in parts.items()))
     return store.read(table)
+
+
+def input_fingerprint(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> int | None:
+    """A number that changes with the names, sizes and times of the tables' files. Their content is not read."""
+    locations = []
+    for table in tables:
+        plain = f"{input_dir}/{table}.parquet"
+        locations += [plain] if exists(spark, plain) else Store(spark, input_dir).folders(table)
+    files = spark.read.format("binaryFile").load(locations, recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

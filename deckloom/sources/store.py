@@ -1,9 +1,9 @@
-"""The output folder of a job: Parquet tables, logs and models that change all at once or not at all.
+"""The output folder of a job: plain Parquet tables, logs and models, and one pointer to their current folders.
 
-Every write goes to a new folder `<root>/<name>/<id>` and is then committed by a small numbered manifest in
-`<root>/<name>/_commits`, which lists the folders that make up the output. A run that stops before the commit
-leaves the earlier version intact, and a job may read the table that it is about to replace. An upsert writes
-only the changed rows; readers lay them over the older ones. Nothing is deleted: see `Store.superseded`.
+Every write goes to a new folder `<root>/<name>/<id>`. It takes effect when a new pointer file appears in
+`<root>/_current`, so tables that are written together change together, a stopped run changes nothing, and a job may
+read the table that it is about to replace. Any Parquet reader gets a table's rows from `Store.folders`. Nothing is
+deleted: see `Store.superseded`.
 """
 
 from __future__ import annotations
@@ -11,96 +11,115 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
-from typing import Any
+from dataclasses import dataclass
+from functools import partial
+from threading import RLock
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckloom.session import in_parallel
-from deckloom.sources.folders import child_names, new_run_folder, read_text, write_text
-
-# A table that has grown to this many folders is rewritten as one.
-MAX_FOLDERS = 32
+from deckloom.sources.folders import child_names, exists, new_run_folder, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
+_PARTITION = "partition_no"
+# A job writes several outputs side by side, and they take turns at the pointer.
+_SWITCHING = RLock()
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows that replace all rows of their keys, and further keys whose rows are `removed`. No key is null."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    removed: DataFrame | None = None
+
 
-@dataclass
-class _Manifest:
-    """`version` counts commits. A change keeps the one it started from, so a rival's commit makes its own fail."""
+class _Output(NamedTuple):
+    """An output's folders and, for a table, its schema and how its rows are dealt into folders by key, if they are."""
 
-    version: int = 0
+    folders: list[str]
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    batch_id: int | None = None
+    key: Sequence[str] = ()
+    partitions: int = 1
+
+    def partition_of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), self.partitions).alias(_PARTITION)
+
+    def folders_with(self, keys: DataFrame) -> list[str]:
+        if self.partitions == 1:
+            return self.folders
+        endings = tuple(f"={number}" for (number,) in keys.select(self.partition_of_row()).distinct().collect())
+        return [folder for folder in self.folders if folder.endswith(endings)]
 
 
 class Store:
-    """Named outputs under one root folder, for one writer per name at a time."""
+    """Named outputs under one root folder, for one writing process at a time."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else new_run_folder(spark)
 
     def has(self, name: str) -> bool:
-        return self._current(name).version > 0
+        return name in self._outputs()
 
     def read(self, name: str) -> DataFrame:
-        """The table as last committed. Later commits do not change the returned DataFrame."""
-        return self._rows(name, self._require(name))
+        """The current table. Later writes do not change the returned DataFrame."""
+        return self._scan(self._require(name))
+
+    def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows with the given values of the key that a table is upserted by, read from their partitions only."""
+        table = self._require(name)
+        return self._scan(table._replace(folders=table.folders_with(keys))).join(keys, keys.columns, "left_semi")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
-        return self._rows(name, self._commit(name, self._write_table(name, rows)))
+        self.replace_all({name: rows})
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace tables that belong together. None is committed until all are written."""
-        manifests = in_parallel(partial(self._write_table, name, rows) for name, rows in tables.items())
-        for name, manifest in zip(tables, manifests):
-            self._commit(name, manifest)
-
-    def create(self, name: str, schema: StructType) -> None:
-        """Declare an empty table unless it exists."""
-        if not self.has(name):
-            self._commit(name, _Manifest(schema=schema.jsonValue()))
-
-    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream passes its `batch_id`, so that a replayed batch is not added twice."""
-        manifest = self._to_extend(name, rows)
-        if batch_id is not None:
-            if batch_id == manifest.batch_id:
-                return
-            manifest.batch_id = batch_id
-        if manifest.upserts:
-            self._compact(name, manifest)
-        manifest.folders.append(self._write(name, rows.write.parquet))
-        self._commit(name, manifest)
+        """Replace tables that belong together, all at the same instant."""
+        self._switch(dict(zip(tables, in_parallel(partial(self._write_table, *table) for table in tables.items()))))
+
+    def create(self, schemas: Mapping[str, StructType]) -> None:
+        """Declare those of the tables that do not exist yet, as empty ones."""
+        known = self._outputs()
+        self._switch({name: _Output([], schema.jsonValue()) for name, schema in schemas.items() if name not in known})
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, as one more folder of the table."""
+        self._extensible(name, rows)
+        added = self._write_table(name, rows)
+        with _SWITCHING:
+            self._switch({name: added._replace(folders=self._extensible(name, rows).folders + added.folders)})
 
     def insert_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table lacks; rows that it has keep their values."""
         self.append(name, rows.join(self.read(name), list(key), "left_anti") if self.has(name) else rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
-        """Replace all rows of each key in `rows`, and delete those of the other keys in `removed`. No key is null."""
-        manifest = self._to_extend(name, rows)
-        if manifest.upserts and manifest.key != list(key):
-            self._compact(name, manifest)
-        if manifest.folders and removed is not None:
-            rows = rows.unionByName(removed.select(*key, F.lit(True).alias("_removed")), allowMissingColumns=True)
-        manifest.key = list(key)
-        (manifest.upserts if manifest.folders else manifest.folders).append(self._write(name, rows.write.parquet))
-        self._commit(name, manifest)
+        """Rewrite a table with a `Change` applied."""
+        self.upsert_all({name: Change(rows, key, removed)})
+
+    def upsert_all(self, changes: Mapping[str, Change], partitions: int = 1) -> None:
+        """Change tables that belong together, all at the same instant.
+
+        With several `partitions`, rows are dealt into folders by the hash of their key, and only the folders that
+        hold a changed key are read and written again.
+        """
+        written = in_parallel(partial(self._write_changed, *change, partitions) for change in changes.items())
+        self._switch(dict(zip(changes, written)))
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Commit whatever `write` puts into the folder it is given, and return that folder."""
-        manifest = _Manifest(version=self._current(name).version, folders=[self._write(name, write)])
-        return f"{self.root}/{name}/{self._commit(name, manifest).folders[0]}"
+        """Point to whatever `write` puts into the folder it is given, and return that folder."""
+        self._switch({name: _Output([self._write(name, write)])})
+        return self.folder(name)
 
     def log(self, name: str, rows: DataFrame) -> str:
         """Publish rows as tab-separated text under `logs/`."""
@@ -119,71 +138,76 @@ class Store:
     def read_report(self, name: str) -> Any:
         return json.loads(read_text(self.spark, f"{self.folder(f'reports/{name}')}/report.json"))
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold an output now."""
+        return [f"{self.root}/{folder}" for folder in self._require(name).folders]
+
     def folder(self, name: str) -> str:
-        """Where the current version of a published output lies."""
-        return f"{self.root}/{name}/{self._require(name).folders[-1]}"
+        """The only folder of a published output or of a table written whole."""
+        (folder,) = self.folders(name)
+        return folder
 
     def superseded(self, name: str) -> list[str]:
         """Folders of earlier versions and stopped runs, which may be cleared once no job uses them."""
-        manifest = self._require(name)
-        unused = set(child_names(self.spark, f"{self.root}/{name}")) - {*manifest.folders, *manifest.upserts}
-        return [f"{self.root}/{name}/{folder}" for folder in sorted(unused)]
-
-    def _rows(self, name: str, manifest: _Manifest) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        rows = self._scan(name, manifest.folders, schema)
-        if not manifest.upserts:
-            return rows
-        flagged = StructType(list(schema)).add("_removed", "boolean")
-        changes = reduce(
-            DataFrame.union,
-            (
-                self._scan(name, [folder], flagged).withColumn("_order", F.lit(order))
-                for order, folder in enumerate(manifest.upserts)
-            ),
-        )
-        newest = changes.groupBy(*manifest.key).agg(F.max("_order").alias("_order"))
-        live = changes.where("_removed IS NULL").join(newest, [*manifest.key, "_order"], "left_semi")
-        return rows.join(newest, manifest.key, "left_anti").select(*schema.names).union(live.select(*schema.names))
-
-    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.folders(name)}
+        written = (f"{self.root}/{name}/{folder}" for folder in child_names(self.spark, f"{self.root}/{name}"))
+        return [folder for folder in written if folder not in used]
+
+    def _scan(self, table: _Output) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table.schema))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in table.folders))
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
-        folder = uuid.uuid4().hex
-        write(f"{self.root}/{name}/{folder}")
+        folder = f"{name}/{uuid.uuid4().hex}"
+        write(f"{self.root}/{folder}")
         return folder
 
-    def _write_table(self, name: str, rows: DataFrame) -> _Manifest:
-        return _Manifest(self._current(name).version, rows.schema.jsonValue(), [self._write(name, rows.write.parquet)])
-
-    def _to_extend(self, name: str, rows: DataFrame) -> _Manifest:
-        """The table's manifest, once it is clear that the rows have its columns."""
-        manifest = self._current(name)
-        manifest.schema = manifest.schema or rows.schema.jsonValue()
-        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(manifest.schema)}
+    def _write_table(self, name: str, rows: DataFrame) -> _Output:
+        return _Output([self._write(name, rows.write.parquet)], rows.schema.jsonValue())
+
+    def _write_changed(self, name: str, change: Change, partitions: int) -> _Output:
+        old, key, rows = self._extensible(name, change.rows), list(change.key), change.rows
+        keys = rows.select(*key) if change.removed is None else rows.select(*key).union(change.removed.select(*key))
+        touched = old.folders_with(keys) if (old.key, old.partitions) == (key, partitions) else old.folders
+        if touched:
+            rows = rows.unionByName(self._scan(old._replace(folders=touched)).join(keys, key, "left_anti"))
+        if partitions == 1:
+            return self._write_table(name, rows)
+        new = _Output([folder for folder in old.folders if folder not in touched], old.schema, key, partitions)
+        dealt = rows.select("*", new.partition_of_row()).hint("rebalance", _PARTITION)
+        folder = self._write(name, dealt.write.partitionBy(_PARTITION).parquet)
+        new.folders.extend(f"{folder}/{partition}" for partition in child_names(self.spark, f"{self.root}/{folder}"))
+        return new
+
+    def _extensible(self, name: str, rows: DataFrame) -> _Output:
+        """The table, which may be new, once it is clear that the rows have its columns."""
+        table = self._outputs().get(name, _Output([], rows.schema.jsonValue()))
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
         if dict(rows.dtypes) != columns:
             raise ValueError(f"{name} has the columns {columns}, but the new rows have {dict(rows.dtypes)}")
-        return manifest
-
-    def _compact(self, name: str, manifest: _Manifest) -> None:
-        manifest.folders, manifest.upserts = [self._write(name, self._rows(name, manifest).write.parquet)], []
-
-    def _commit(self, name: str, manifest: _Manifest) -> _Manifest:
-        if len(manifest.folders) + len(manifest.upserts) >= MAX_FOLDERS:
-            self._compact(name, manifest)
-        manifest.version += 1
-        file = f"{self.root}/{name}/_commits/{manifest.version:010d}.json"
-        write_text(self.spark, file, json.dumps(asdict(manifest)))
-        return manifest
-
-    def _current(self, name: str) -> _Manifest:
-        folder = f"{self.root}/{name}/_commits"
-        commits = child_names(self.spark, folder)
-        return _Manifest(**json.loads(read_text(self.spark, f"{folder}/{commits[-1]}"))) if commits else _Manifest()
-
-    def _require(self, name: str) -> _Manifest:
-        manifest = self._current(name)
-        if not manifest.version:
+        return table
+
+    def _require(self, name: str) -> _Output:
+        if (output := self._outputs().get(name)) is None:
             raise FileNotFoundError(f"{self.root} holds no {name}")
-        return manifest
+        return output
+
+    def _outputs(self) -> dict[str, _Output]:
+        count = self._pointer_count()
+        pointer = json.loads(read_text(self.spark, self._pointer(count - 1))) if count else {}
+        return {name: _Output(**output) for name, output in pointer.items()}
+
+    def _switch(self, written: Mapping[str, _Output]) -> None:
+        with _SWITCHING:
+            pointer = {name: output._asdict() for name, output in (self._outputs() | written).items()}
+            write_text(self.spark, self._pointer(self._pointer_count()), json.dumps(pointer))
+
+    def _pointer(self, number: int) -> str:
+        return f"{self.root}/_current/{number:010d}.json"
+
+    def _pointer_count(self) -> int:
+        """Pointers are numbered without gaps, so bisection finds the last one without listing them all."""
+        limit = 1
+        while exists(self.spark, self._pointer(limit)):
+            limit *= 8
+        return bisect_left(range(limit), True, key=lambda number: not exists(self.spark, self._pointer(number)))

@@ -24,12 +24,14 @@ class Arrivals:
     """Where and how Parquet files arrive: in `folder`, or by default in the input table's own folder.
 
     With an `interval` such as '5 minutes' a job polls it forever. Without one, it works through the files that it
-    has not seen yet, `files_per_batch` at a time, and returns.
+    has not seen yet, `files_per_batch` at a time, and returns. The job's tables are kept in `table_partitions` folders
+    by the hash of their key, of which a batch rewrites only those that it touches; large tables want many.
     """
 
     folder: str | None = None
     files_per_batch: int | None = None
     interval: str | None = None
+    table_partitions: int = 8
 
     def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         """The stream of rows, with the declared schema of the named input table."""

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckloom.operators import documents, labels, pages
-from deckloom.session import in_parallel
+from deckloom.operators.reuse import materialize
 from deckloom.sources.inputs import read_input
-from deckloom.sources.store import Store
+from deckloom.sources.store import Change, Store
 from deckloom.streaming.arrivals import NEW_INPUT_FILES, Arrivals
 
 
@@ -20,30 +18,28 @@ def stream_crawl_results(
     """Turn arriving deck pages into crawl results, keeping the newest result and the number of attempts per url.
 
     A newer failed fetch replaces a deck by an empty result. A page that cannot be read counts as an attempt,
-    is added to `error_pages` and gives no result.
+    is added to `error_pages` and gives no result. The stream's state holds only page ids, and a url's row notes the
+    last batch that it includes, so a replayed batch adds nothing.
     """
     store = Store(spark, output_dir)
     records = pages.read_decks(arrivals.read(spark, input_dir, "site_pages"))
-    results = pages.as_results(records).dropDuplicates(["page_id"])
-    result = ", ".join([*pages.PAGE_ORDER, "state", "name", "main_copies", "side_copies", "doc"])
-    # An unreadable page is counted under its url and also passes through under a key of its own, to be logged.
-    keyed = results.selectExpr("*", "explode(IF(state = 'error', array(NULL, page_id), array(NULL))) AS error_page")
-    per_url = keyed.groupBy("url", "error_page").agg(
-        F.expr(f"max(IF(state != 'error', struct({result}), NULL)) AS newest"), F.expr("count(*) AS attempts")
-    )
+    result = [*pages.PAGE_ORDER, "state", "name", "main_copies", "side_copies", "doc"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where("newest IS NOT NULL").select("url", "newest.*", "attempts").hint("rebalance")
-        errors = batch.where("error_page IS NOT NULL").selectExpr("error_page AS page_id", "url").hint("rebalance")
-        in_parallel(
-            [
-                partial(store.upsert, "page_results", changed, ["url"]),
-                partial(store.append, "error_pages", errors, batch_id),
-            ]
+        tries = batch.selectExpr("url", *result, "1L AS attempts", "bigint(NULL) AS batch_id")
+        if store.has("page_results"):
+            tries = tries.unionByName(store.rows_of("page_results", batch.select("url").distinct()))
+        per_url = tries.groupBy("url").agg(
+            F.expr(f"max(struct(state != 'error' AS is_readable, struct({', '.join(result)}) AS result)) AS newest"),
+            F.expr(f"coalesce(sum(attempts) FILTER (WHERE batch_id = {batch_id}), sum(attempts)) AS attempts"),
         )
+        changed = materialize(per_url.selectExpr("url", "newest.result.*", "attempts", f"{batch_id}L AS batch_id"))
+        errors = batch.where("state = 'error'").select("page_id", "url")
+        changes = {"page_results": Change(changed, ["url"]), "error_pages": Change(errors, ["page_id"])}
+        store.upsert_all(changes, arrivals.table_partitions)
 
-    arrivals.drain(per_url, store, "page_results", apply)
-    return store.read("page_results").drop("fetched_at", "doc")
+    arrivals.drain(pages.as_results(records).dropDuplicates(["page_id"]), store, "page_results", apply)
+    return store.read("page_results").where("state != 'error'").drop("fetched_at", "doc", "batch_id")
 
 
 def stream_phrase_counts(
@@ -51,17 +47,25 @@ def stream_phrase_counts(
 ) -> DataFrame:
     """Keep live counts of archetype phrases as documents arrive, showing the curator which still lack a mapping.
 
-    Each url counts for the phrase of its newest document, so a newer one withdraws the earlier phrase.
+    Each url counts for the phrase of its newest document, so a newer one withdraws the earlier phrase. A batch
+    only adds its +1 and -1 to the counts. They change together with the urls' phrases, so a replay cancels out.
     """
     store, mappings = Store(spark, output_dir), read_input(spark, input_dir, "tag_mappings")
     parsed = documents.parse(arrivals.read(spark, input_dir, "scraped_decks"))
     per_url = parsed.groupBy("url").agg(F.max_by("phrase", F.struct(*documents.FETCH_ORDER)).alias("phrase"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert("url_phrases", batch.hint("rebalance"), ["url"])
-        phrased = store.read("url_phrases").where("phrase IS NOT NULL")
-        counts = phrased.groupBy("phrase").agg(F.count("*").alias("decks"))
-        store.replace("phrase_counts", labels.with_is_mapped(counts, mappings))
+        counts = batch.selectExpr("phrase", "1L AS decks")
+        if store.has("url_phrases"):
+            counts = counts.union(store.rows_of("url_phrases", batch.select("url")).selectExpr("phrase", "-1L"))
+            counts = added_up(counts)
+            counts = counts.union(store.rows_of("phrase_counts", counts.select("phrase")).select("phrase", "decks"))
+        counts = added_up(counts)
+        changed = Change(labels.with_is_mapped(counts.where("decks > 0"), mappings), ["phrase"], removed=counts)
+        store.upsert_all({"url_phrases": Change(batch, ["url"]), "phrase_counts": changed}, arrivals.table_partitions)
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return materialize(counts.dropna().groupBy("phrase").agg(F.sum("decks").alias("decks")))
 
     arrivals.drain(per_url, store, "phrase_counts", apply)
     return store.read("phrase_counts")

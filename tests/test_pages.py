@@ -116,7 +116,7 @@ def test_stopped_crawl_resumes_without_redoing_saved_links(spark, odd_dir, store
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Store, "append", stop_at_the_third_save)
-        crawl.crawl_round(spark, odd_dir, store.root, links_per_save=10)
+        crawl.crawl_round(spark, odd_dir, store.root)
     expected = expected_outcomes(odd_dir)
     done = [row["link"] for row in expected if row["status"] == "processed"]
     saved_early = store.read("crawl_results").where("outcome != 'earlier'").count()

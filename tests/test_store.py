@@ -1,5 +1,4 @@
 from functools import partial
-from pathlib import Path
 from threading import Barrier
 
 import pytest
@@ -8,8 +7,8 @@ from pyspark.sql import functions as F
 from deckloom.operators.reuse import BROADCAST_LIMIT_SETTING, as_lookup
 from deckloom.session import in_parallel
 from deckloom.sources import store as store_module
-from deckloom.sources.folders import shared_folder
-from deckloom.sources.store import Store
+from deckloom.sources.folders import shared_folder, write_text
+from deckloom.sources.store import Change, Store
 from tests.helpers import published_lines
 
 
@@ -37,12 +36,30 @@ def test_insert_missing_keeps_known_rows_even_after_an_upsert(store, frame):
     assert content(store) == [(1, "c"), (2, "again")]
 
 
-def test_replayed_batch_is_appended_once_across_compactions(store, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    for batch_id in (0, 1, 1, 2):
-        store.append("t", frame((batch_id, "x")), batch_id)
-    assert content(store) == [(0, "x"), (1, "x"), (2, "x")]
-    assert {Path(file).parent.name for file in store.read("t").inputFiles()} == {Path(store.folder("t")).name}
+def test_partitioned_upsert_touches_only_its_partitions_and_stays_plain_parquet(spark, store, frame):
+    store.upsert_all({"t": Change(frame(*((key, "old") for key in range(200))), ["id"])}, partitions=8)
+    before = set(store.folders("t"))
+    assert len(store.rows_of("t", frame((7, "")).select("id")).inputFiles()) == 1
+    store.upsert_all({"t": Change(frame((7, "new")), ["id"], removed=frame((7, "")))}, partitions=8)
+    assert len(before) == 8 and len(before - set(store.folders("t"))) == 1
+    expected = [(key, "new" if key == 7 else "old") for key in range(200)]
+    assert sorted(spark.read.parquet(*store.folders("t")).collect()) == expected
+    store.upsert_all({"t": Change(frame(), ["id"], removed=frame((0, "")))}, partitions=3)
+    assert sorted(content(store)) == expected[1:] and len(store.folders("t")) == 3
+
+
+@pytest.mark.parametrize(("is_switched", "value"), [(False, "old"), (True, "new")])
+def test_stop_at_the_switch_leaves_all_old_or_all_new_tables(store, frame, monkeypatch, is_switched, value):
+    def stop(*arguments):
+        if is_switched:
+            write_text(*arguments)
+        raise KeyboardInterrupt
+
+    store.replace_all(dict.fromkeys("tuv", frame((1, "old"))))
+    monkeypatch.setattr(store_module, "write_text", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace_all(dict.fromkeys("tuv", frame((1, "new"))))
+    assert [store.read(name).first().value for name in "tuv"] == [value] * 3
 
 
 def test_failed_write_leaves_every_table_intact(store, frame):
@@ -62,13 +79,13 @@ def test_table_can_be_replaced_from_itself_and_earlier_readers_go_on(store, fram
     assert store.superseded("t") == [first_folder]
 
 
-def test_second_of_two_rival_writers_fails(store):
-    with pytest.raises(FileExistsError):
-        store.publish("model", lambda _: store.publish("model", lambda _: None))
+def test_simultaneous_appends_all_arrive(store, frame):
+    in_parallel(partial(store.append, "t", frame((key, "x"))) for key in range(10))
+    assert content(store) == [(key, "x") for key in range(10)]
 
 
 def test_rows_with_other_columns_are_refused(spark, store, frame):
-    store.create("t", frame().schema)
+    store.create({"t": frame().schema})
     assert content(store) == []
     with pytest.raises(ValueError, match="columns"):
         store.append("t", spark.range(1))
