@@ -74,10 +74,13 @@ def concatenate(blocks: Sequence[Block]) -> Block:
     return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]} if blocks else {}
 
 
-def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",)) -> DataFrame:
-    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // MAX_SHARD_ROWS))
+def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",), size: int | None = None) -> DataFrame:
+    """Deal rows with a unique key into evenly mixed shards, in an order that does not depend on the input's.
+
+    A fit whose result depends on the shards gives their `size`. For any other, they are made to fill all cores.
+    """
+    cores = 1 if size else rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // (size or MAX_SHARD_ROWS)))
     order = shuffle_key(SEED, "shard", *key)
     return rows.repartition(shards, order).sortWithinPartitions(order)
 

@@ -17,11 +17,16 @@ from deckloom.ml.network import Network
 from deckloom.ml.svm import KernelSvm
 from deckloom.ml.trees import BoostedTrees, Ensemble, Forest
 from deckloom.operators.labels import CLASSES
+from deckloom.operators.splits import stratified_draw
 from deckloom.session import in_parallel
 from deckloom.sources.folders import read_text, write_text
 
 PROBABILITY_COLUMNS = tuple(f"p_{name.lower()}" for name in CLASSES)
 
+# Spark ML seeds its draws per partition, and allocates its histograms anew in each. So its partitions are of a fixed
+# and generous size.
+SPARK_ML_SHARD_DECKS = 50_000
+
 # Each kind of classifier: its model, and the options of its encoding.
 KINDS = {
     "LogReg": (Logistic, {}),
@@ -41,23 +46,28 @@ class Classifier:
     encoding: Encoding
     classes: list[str]
     model: Logistic | Forest | BoostedTrees | KernelSvm | Network
+    kind: str = "Network"
 
     @classmethod
-    def fit(cls, kind: str, decks: DataFrame, **options: Any) -> Classifier:
+    def fit(cls, kind: str, decks: DataFrame, max_training_decks: int | None = None, **options: Any) -> Classifier:
         """Fit encoding and model on materialized, labelled decks. `options` go to the model's `fit`.
 
-        Fewer than two classes leave nothing to learn, and give a model that is always certain.
+        All decks are used unless `max_training_decks` bounds them to a stratified draw. A forest grows with its
+        training decks, so that is the way to keep one within memory. Fewer than two classes leave nothing to learn,
+        and give a model that is always certain.
         """
+        if max_training_decks:
+            decks = stratified_draw(decks, "label", max_training_decks)
         model, encoding_options = KINDS[kind]
         encoding, seen = in_parallel(
             [lambda: Encoding.fit(decks, **encoding_options), decks.select("label").distinct().collect]
         )
         classes, width = [name for name in CLASSES if (name,) in seen], len(encoding.names)
         if len(classes) < 2:
-            return cls(encoding, classes or [CLASSES[0]], Logistic(np.zeros((1, width + 1))))
+            return cls(encoding, classes or [CLASSES[0]], Logistic(np.zeros((1, width + 1))), kind)
         target = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("target")
-        rows = encoding.training_rows(decks, target)
-        return cls(encoding, classes, model.fit(rows, width, len(classes), **options))
+        rows = encoding.training_rows(decks, target, shard_decks=None if model is Logistic else SPARK_ML_SHARD_DECKS)
+        return cls(encoding, classes, model.fit(rows, width, len(classes), **options), kind)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
@@ -67,10 +77,10 @@ class Classifier:
             fitted = model.load(spark, f"{folder}/trees")
         else:
             fitted = model(**{name: np.array(values) for name, values in saved["arrays"].items()})
-        return cls(Encoding.load(spark, folder), saved["classes"], fitted)
+        return cls(Encoding.load(spark, folder), saved["classes"], fitted, saved["kind"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saved = {"model": type(self.model).__name__, "classes": self.classes}
+        saved = {"model": type(self.model).__name__, "classes": self.classes, "kind": self.kind}
         if isinstance(self.model, Ensemble):
             self.model.save(f"{folder}/trees")
         else:

@@ -19,8 +19,6 @@ from deckloom.session import in_parallel
 from deckloom.sources.folders import read_text, write_text
 
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-# Every category is a position of every vector, so more than this many are a mistake in the data.
-MAX_CATEGORIES = 4_096
 # A deviation this small beside the mean is rounding error in a constant column.
 _CONSTANT = 1e-12
 
@@ -107,9 +105,9 @@ class Encoding:
         """How many of a deck's categories the fit has not seen."""
         return sum((~F.col(column).isin(values)).cast("int") for column, values in self.categories.items())
 
-    def training_rows(self, decks: DataFrame, *columns: Column | str) -> DataFrame:
+    def training_rows(self, decks: DataFrame, *columns: Column | str, shard_decks: int | None = None) -> DataFrame:
         """`features` and the given columns of the fitted decks. They are sharded first, while still narrow."""
-        return shard(decks, self.decks).select(self.vector(), *columns)
+        return shard(decks, self.decks, size=shard_decks).select(self.vector(), *columns)
 
     def _numbers(self) -> list[str]:
         """SQL for each standardized term."""
@@ -120,10 +118,8 @@ class Encoding:
 
 
 def _categories(decks: DataFrame) -> dict[str, list[str]]:
-    pairs = decks.selectExpr(f"posexplode(array({', '.join(CATEGORICAL_FEATURES)}))").distinct()
-    seen = sorted(pairs.take(MAX_CATEGORIES + 1))
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"the decks have more than {MAX_CATEGORIES} categories")
+    """Categories are words from the cards' type lines, so the catalogue bounds them, however many decks there are."""
+    seen = sorted(decks.selectExpr(f"posexplode(array({', '.join(CATEGORICAL_FEATURES)}))").distinct().collect())
     return {name: [value for i, value in seen if i == index] for index, name in enumerate(CATEGORICAL_FEATURES)}
 
 

@@ -1,34 +1,37 @@
 """K-means with several starts, for one or many k, in shared passes over the data.
 
 Spark ML fits one start at a time, so ten starts for fourteen values of k would read the data thousands of times.
-Here each pass moves every unfinished run by one Lloyd step. Starts are seeded by greedy k-means++ on a bounded
-draw that favours outlying decks (Bachem, Lucic and Krause, "Scalable k-means clustering via lightweight coresets",
-KDD 2018); all steps and all inertias use every deck.
+Here each pass moves every unfinished run by one Lloyd step. Each start has its own seeds, from candidates that
+k-means|| draws from all decks (Bahmani, Moseley, Vattani, Kumar and Vassilvitskii, "Scalable k-means++", 2012).
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from deckloom.functions.draws import SEED
 from deckloom.ml.arrays import Block, Blocks, map_vectors, nearest_rows, row_slices, squared_distances
-from deckloom.ml.vectors import draw_from
 
 STARTS = 10
 MAX_PASSES = 300
-SEEDING_ROWS = 4_096
+# A run ends once a step gains less than this share of its inertia.
+TOLERANCE = 2e-5
 
+_SEEDING_PASSES = 2
+_CANDIDATES_PER_PASS = 256
 _SEEDING_TRIALS = 4
-# A run rests once a step gains less than this share of its inertia. The best run of each k goes on to the finer one.
-_COARSE_TOLERANCE = 5e-4
-_FINE_TOLERANCE = 2e-5
+# A squared distance below this is the matrix product's rounding error between equal vectors.
+_ZERO = 1e-11
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,25 +57,30 @@ class Clustering:
         return located.selectExpr("* EXCEPT (_place)", "int(_place[0]) AS cluster", "_place[1] AS sq_distance")
 
 
-def fit(vectors: Blocks, ks: Sequence[int], starts: int = STARTS, seed: int = SEED) -> dict[int, Clustering]:
-    """The clustering of least inertia for each k, from `distinct_vectors`. Fewer than k vectors stay apart."""
+def fit(
+    vectors: Blocks, ks: Sequence[int], starts: int = STARTS, seed: int = SEED, max_passes: int = MAX_PASSES
+) -> dict[int, Clustering]:
+    """The clustering of least inertia for each k, from `distinct_vectors`. Fewer than k vectors stay apart.
+
+    All starts run to the same tolerance. Any that have not reached it after `max_passes` are named in a warning.
+    """
     moments = vectors.sum(_moments)
     if moments is None:
         return dict.fromkeys(ks, Clustering(np.empty((0, 0)), np.empty((0, 0)), 0.0))
     decks, total, squared_norms = moments
-    mean = total / decks
-    drawn = draw_from(vectors, partial(_seeding_chance, mean, decks, squared_norms - total @ mean))
-    seeds = [_seeds(drawn, max(ks), np.random.default_rng([seed, start])) for start in range(starts)]
-
+    candidates = _candidates(vectors, total / decks, max(ks), starts, seed)
+    seeds = [_seeds(drawn, max(ks), np.random.default_rng([seed, start])) for start, drawn in enumerate(candidates)]
     runs = {(k, start): Clustering(seeds[start][k - 1], seeds[start][k - 1]) for k in ks for start in range(starts)}
-    for _ in range(MAX_PASSES):
-        tolerances = dict.fromkeys(runs, _COARSE_TOLERANCE) | {_best(runs, k): _FINE_TOLERANCE for k in ks}
-        moving = [key for key, run in runs.items() if run.gain > tolerances[key]]
-        if not moving:
-            break
+
+    moving = list(runs)
+    for _ in range(max_passes):
         results = vectors.sum(partial(_cluster_sums, [runs[key].means for key in moving]))
         for key, (sizes, sums) in zip(moving, results):
             runs[key] = _step(runs[key], sizes, sums, squared_norms)
+        if not (moving := [key for key in moving if runs[key].gain > TOLERANCE]):
+            break
+    else:
+        logger.warning("k-means did not converge in %d passes for these (k, start): %s", max_passes, moving)
     return {k: runs[_best(runs, k)] for k in ks}
 
 
@@ -113,10 +121,31 @@ def _moments(block: Block) -> tuple[float, np.ndarray, float]:
     return decks.sum(), decks @ features, decks @ np.square(features).sum(axis=1)
 
 
-def _seeding_chance(mean: np.ndarray, decks: float, scatter: float, block: Block) -> np.ndarray | float:
-    """Half of the `SEEDING_ROWS` go to all decks alike, and half by each deck's share of the scatter."""
-    share_of_scatter = np.square(block["features"] - mean).sum(axis=1) / scatter if scatter > 0 else 0.0
-    return SEEDING_ROWS * (1 / decks + share_of_scatter) / 2
+def _candidates(vectors: Blocks, mean: np.ndarray, most: int, starts: int, seed: int) -> list[Block]:
+    """For each start, points drawn by their squared distance to those drawn before, with the decks nearest to each."""
+    chosen = [mean[None]] * starts
+
+    def costs_in(block: Block) -> list[np.ndarray]:
+        features = block["features"]
+        squares = (np.square(features - points[nearest_rows(features, points)]).sum(axis=1) for points in chosen)
+        return [block["decks"] * np.where(own < _ZERO, 0, own) for own in squares]
+
+    def draw(rates: list[float], twists: np.ndarray, block: Block) -> tuple[list, ...]:
+        # The far digits of a row's own draw serve as fresh draws that do not depend on the sharding.
+        chances = (rate * costs for rate, costs in zip(rates, costs_in(block)))
+        return tuple([block["features"][block["draw"] * twist % 1 < chance]] for twist, chance in zip(twists, chances))
+
+    for number in count():
+        if number >= _SEEDING_PASSES and all(len(points) > most + 1 for points in chosen):
+            break
+        totals = vectors.sum(lambda block: np.sum(costs_in(block), axis=1))
+        if not totals.any():
+            break
+        rates = [max(_CANDIDATES_PER_PASS, 4 * most) / total if total else 0.0 for total in totals]
+        drawn = vectors.sum(partial(draw, rates, np.random.default_rng([seed, number]).uniform(1e4, 1e5, starts)))
+        chosen = [np.unique(np.vstack([points, *more]), axis=0) for points, more in zip(chosen, drawn)]
+    groups = vectors.sum(partial(_cluster_sums, chosen))
+    return [{"features": sums[sizes > 0] / sizes[sizes > 0, None], "decks": sizes[sizes > 0]} for sizes, sums in groups]
 
 
 def _cluster_sums(all_centers: list[np.ndarray], block: Block) -> tuple[tuple[np.ndarray, np.ndarray], ...]:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deckloom.ml.arrays import small_table
 from deckloom.operators.labels import CLASSES
 
+_ROUNDING = 1e-24
+
 
 def confusion_counts(predictions: DataFrame) -> np.ndarray:
     """Count rows by `label` and `predicted` into a matrix over `CLASSES`, with one row per true class."""
@@ -49,14 +51,19 @@ def macro_scores(counts: np.ndarray) -> dict[str, float]:
 
 def regression_scores(predictions: DataFrame, target: str = "wr") -> dict[str, float | None]:
     """R2, mean absolute error and root mean squared error of `predicted`; None where one is undefined."""
-    absolute, squared, variance = (
-        predictions.where("predicted IS NOT NULL")
-        .selectExpr(f"avg(abs({target} - predicted))", f"avg(pow({target} - predicted, 2))", f"var_pop({target})")
-        .first()
-    )
-    if squared is None:
+    errors = (f"avg(abs({target} - predicted))", f"avg(pow({target} - predicted, 2))")
+    scored = predictions.where("predicted IS NOT NULL")
+    absolute, squared, variance, decks = scored.selectExpr(*errors, f"var_pop({target})", "count(*)").first()
+    if not decks:
         return {"r2": None, "mae": None, "rmse": None}
-    return {"r2": 1 - squared / variance if variance else None, "mae": absolute, "rmse": math.sqrt(squared)}
+    return {"r2": r_squared(squared, variance, decks), "mae": absolute, "rmse": math.sqrt(squared)}
+
+
+def r_squared(squared_error: float, variance: float, decks: float) -> float | None:
+    """None below two decks. Where all targets are equal, up to rounding, it is 1 without error and else 0."""
+    if decks < 2:
+        return None
+    return float(1 - squared_error / variance if variance > _ROUNDING else squared_error <= _ROUNDING)
 
 
 def _class_scores(counts: np.ndarray) -> np.ndarray:

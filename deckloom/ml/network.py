@@ -22,9 +22,6 @@ from deckloom.functions.draws import SEED
 from deckloom.ml.arrays import Block, as_blocks, concatenate, log_softmax, row_slices, take
 from deckloom.ml.metrics import macro_scores
 
-# The shards divide a batch among them, but none steps on fewer decks than this.
-MIN_SHARD_BATCH = 16
-
 _MOMENTUM = 0.9
 _SQUARE_MOMENTUM = 0.999
 _EPSILON = 1e-8
@@ -34,7 +31,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to build and train a network. `optimizer` is 'adam' or 'sgd', the latter with momentum."""
+    """How to build and train a network. `optimizer` is 'adam' or 'sgd', the latter with momentum.
+
+    Each shard of at most about `shard_decks` training decks steps through batches of `batch_size`. The result
+    depends on the recipe and the decks, not on the cluster.
+    """
 
     hidden: tuple[int, ...] = (64, 32)
     optimizer: str = "adam"
@@ -44,6 +45,7 @@ class Recipe:
     max_epochs: int = 31
     patience: int = 10
     seed: int = SEED
+    shard_decks: int = 16_384
 
     def __post_init__(self) -> None:
         if self.optimizer not in ("adam", "sgd"):
@@ -169,7 +171,7 @@ def train(rows: DataFrame, width: int, classes: int, recipes: Sequence[Recipe])
         epoch = 0
         while running:
             work = [(training.recipe, training.best.sizes, descent) for training, descent in running]
-            decks, results = blocks.sum_shards(partial(_shard_epoch, work, epoch, blocks.shards)) or (0, ())
+            decks, results = blocks.sum_shards(partial(_shard_epoch, work, epoch)) or (0, ())
             still_running = []
             for (training, descent), (on_train, on_val, weighted_sums) in zip(running, results):
                 if epoch > 0:
@@ -193,7 +195,7 @@ def summarize(summed_loss: float, counts: np.ndarray) -> dict[str, float]:
 
 
 def _shard_epoch(
-    work: Sequence[tuple[Recipe, np.ndarray, _Descent]], epoch: int, shards: int, blocks: Iterator[Block]
+    work: Sequence[tuple[Recipe, np.ndarray, _Descent]], epoch: int, blocks: Iterator[Block]
 ) -> tuple[int, tuple] | None:
     """Score each network on a shard, then train it there. The trained state is weighted by the shard's decks."""
     shard = concatenate(list(blocks))
@@ -205,8 +207,7 @@ def _shard_epoch(
         network = Network(sizes, descent.parameters)
         shuffled = take(training, np.random.default_rng([recipe.seed, epoch]).permutation(decks))
         shuffled["features"] = shuffled["features"].astype(np.float32)
-        batch_size = max(recipe.batch_size // shards, min(recipe.batch_size, MIN_SHARD_BATCH))
-        for batch in row_slices(decks, batch_size):
+        for batch in row_slices(decks, recipe.batch_size):
             descent = descent.after(Network(sizes, descent.parameters).gradient(take(shuffled, batch)), recipe)
         weighted = tuple(value * decks for value in descent)
         results.append((network.evaluate(training), network.evaluate(validation), weighted))

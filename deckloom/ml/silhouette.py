@@ -1,9 +1,9 @@
 """Mean silhouettes under plain Euclidean distance. Spark ML's evaluator offers only the squared one.
 
-A deck's silhouette needs its distance to every other deck, so all of them would take quadratic time. Instead a
-bounded number of probe decks get their exact silhouette against all decks, in one pass. Silhouettes lie between -1
-and 1 and spread by about 0.2, so the probes' mean has a standard error near 0.003 however many decks there are.
-A group of at most `PROBES` decks is probed whole, which makes its mean exact.
+A deck's silhouette needs its distance to every other deck, so all of them would take quadratic time. Instead
+randomly drawn probe decks get their exact silhouette against all decks, in one pass. Silhouettes lie between -1 and 1,
+so 1 / `max_error` squared probes keep the standard error of their mean within `max_error`, however many decks there
+are. The error reached, which is usually a fifth of that and zero where all decks were drawn, comes with every mean.
 """
 
 from __future__ import annotations
@@ -12,18 +12,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
-from deckloom.ml.arrays import Block, Blocks, row_slices, squared_distances
+from deckloom.ml.arrays import Block, Blocks, row_slices, squared_distances, take
 from deckloom.ml.vectors import draw_from
 
-PROBES = 5_000
+MAX_ERROR = 0.01
 
 # A squared distance below this is the matrix product's rounding error between equal vectors.
 _ZERO = 1e-11
 
 
+class Estimate(NamedTuple):
+    mean: float | None = None
+    standard_error: float | None = None
+
+
 @dataclass(frozen=True)
 class Grouping:
     """A way to divide decks: how many groups there are, and the group number of each row of a block."""
@@ -35,30 +41,35 @@ class Grouping:
         return np.eye(self.groups)[self.of_block(block)] * block["decks"][:, None]
 
 
-def overall(vectors: Blocks, decks: int, groupings: Sequence[Grouping], probes: int = PROBES) -> list[float | None]:
+def overall(vectors: Blocks, decks: int, groupings: Sequence[Grouping], max_error: float = MAX_ERROR) -> list[Estimate]:
     """The mean silhouette under each grouping of `distinct_vectors`; None for one group or only lone decks."""
     if not decks:
-        return [None] * len(groupings)
-    probed = draw_from(vectors, lambda block: probes / decks)
+        return [Estimate()] * len(groupings)
+    probed = draw_from(vectors, lambda block: 1 / (max_error**2 * decks))
     return [
-        float(np.average(values, weights=probed["decks"])) if 1 < np.count_nonzero(sizes) < decks else None
+        _estimate(values, probed) if 1 < np.count_nonzero(sizes) < decks else Estimate()
         for sizes, values in _silhouettes(vectors, probed, groupings)
     ]
 
 
-def per_group(vectors: Blocks, grouping: Grouping, probes: int = PROBES) -> dict[int, tuple[int, float | None]]:
+def per_group(vectors: Blocks, grouping: Grouping, max_error: float = MAX_ERROR) -> dict[int, tuple[int, Estimate]]:
     """The size and mean silhouette of every group that has decks; the mean is None if there is only one."""
     sizes = vectors.sum(lambda block: grouping.members(block).sum(axis=0))
     occupied = [] if sizes is None else np.flatnonzero(sizes).tolist()
     if len(occupied) < 2:
-        return {group: (int(sizes[group]), None) for group in occupied}
-    probed = draw_from(vectors, lambda block: probes / sizes[grouping.of_block(block)])
+        return {group: (int(sizes[group]), Estimate()) for group in occupied}
+    probed = draw_from(vectors, lambda block: 1 / (max_error**2 * sizes[grouping.of_block(block)]))
     ((_, values),) = _silhouettes(vectors, probed, [grouping])
     own = grouping.of_block(probed)
-    return {
-        group: (int(sizes[group]), float(np.average(values, weights=probed["decks"] * (own == group))))
-        for group in occupied
-    }
+    estimates = (_estimate(values[own == group], take(probed, own == group)) for group in occupied)
+    return {group: (int(sizes[group]), estimate) for group, estimate in zip(occupied, estimates)}
+
+
+def _estimate(values: np.ndarray, probed: Block) -> Estimate:
+    """The weighted mean of independently drawn probes, with the standard error that their chances imply."""
+    shares = probed["decks"] / probed["decks"].sum()
+    mean = shares @ values
+    return Estimate(float(mean), float(np.sqrt((1 - probed["chance"]) @ np.square(shares * (values - mean)))))
 
 
 def _silhouettes(vectors: Blocks, probed: Block, groupings: Sequence[Grouping]) -> list[tuple[np.ndarray, np.ndarray]]:

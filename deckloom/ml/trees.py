@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from threading import BoundedSemaphore
 from typing import ClassVar, Self
 
 import numpy as np
@@ -26,8 +27,8 @@ from deckloom.sources.folders import child_names
 FOREST_TREES = 400
 GROVE_TREES = 50
 BOOSTING_STEPS = 100
-# A forest is held in one JVM. With more decks than this, leaves take several each, so that its size stays bounded.
-MAX_LEAVES = 250_000
+# Growing trees takes the submitting JVM several times their final memory, so simultaneous fits share these turns.
+_GROWING = BoundedSemaphore(8)
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Forest(Ensemble):
     """A random forest, held as groves of trees that each see all decks.
 
     Spark ML plans and serializes a model's nodes in one thread, which dominates for deep trees. Groves are grown
-    and applied at the same time instead, which is several times faster and gives the same kind of forest.
+    at the same time instead, which is several times faster and gives the same kind of forest.
     """
 
     model_type = RandomForestClassificationModel
@@ -66,7 +67,6 @@ class Forest(Ensemble):
                 seed=seed + grown * 2**32,
                 maxDepth=30,
                 maxBins=64,
-                minWeightFractionPerNode=1 / MAX_LEAVES,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 predictionCol="",
@@ -74,22 +74,20 @@ class Forest(Ensemble):
             )
             for grown in range(0, trees, GROVE_TREES)
         )
-        return cls(in_parallel(partial(grove.fit, rows) for grove in groves))
+
+        def grow(grove: RandomForestClassifier) -> RandomForestClassificationModel:
+            with _GROWING:
+                return grove.fit(rows)
+
+        return cls(in_parallel(partial(grow, grove) for grove in groves))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add `scores`: the mean class shares in the leaves that a row falls into."""
-        rows = materialize(rows.withColumns({"features": _as_vector(), "_row": F.monotonically_increasing_id()}))
-        shares = vector_to_array("probability")
-        classes = range(self.models[0].numClasses)
-
-        def votes(grove: RandomForestClassificationModel, weight: float) -> DataFrame:
-            # Decimals add up the same in any order, so equal decks get exactly equal scores.
-            weighted = ((shares[index] * weight).cast("decimal(18, 17)").alias(f"share_{index}") for index in classes)
-            return materialize(grove.transform(rows).select("_row", *weighted))
-
-        all_votes = in_parallel(partial(votes, *grove) for grove in zip(self.models, self._weights()))
-        scores = F.array(*(F.sum(f"share_{index}").cast("double") for index in classes)).alias("scores")
-        return rows.join(reduce(DataFrame.union, all_votes).groupBy("_row").agg(scores), "_row")
+        scored, votes = rows.withColumn("features", _as_vector()), []
+        for index, (grove, weight) in enumerate(zip(self.models, self._weights())):
+            scored = grove.transform(scored).withColumnRenamed("probability", f"_shares_{index}")
+            votes.append([vector_to_array(f"_shares_{index}")[label] * weight for label in range(grove.numClasses)])
+        return scored.withColumn("scores", F.array(*map(sum, zip(*votes))))
 
     def importances(self) -> np.ndarray:
         """Each feature's mean share of a tree's decrease in impurity."""

@@ -25,11 +25,11 @@ def distinct_vectors(decks: DataFrame, encoding: Encoding, *columns: str, seed:
 
 
 def draw_from(vectors: Blocks, chance_per_deck: Callable[[Block], np.ndarray | float]) -> Block:
-    """Collect a random part of `distinct_vectors`, each row with the number of `decks` that it now stands for."""
+    """Collect a random part of `distinct_vectors`, each row with its `chance` and the `decks` it now stands for."""
 
     def draw(block: Block) -> list[Block]:
         chances = np.minimum(block["decks"] * chance_per_deck(block), 1.0)
-        return [take({**block, "decks": block["decks"] / chances}, block["draw"] < chances)]
+        return [take({**block, "decks": block["decks"] / chances, "chance": chances}, block["draw"] < chances)]
 
     drawn = concatenate(vectors.sum(draw))
     return take(drawn, drawn["draw"].argsort())

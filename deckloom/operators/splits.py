@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -61,6 +62,14 @@ def assign_splits(
     )
 
 
+def stratified_draw(rows: DataFrame, stratify_by: str, most: int, key: str = "deck_id", seed: int = SEED) -> DataFrame:
+    """Exactly `most` rows with a unique key, or all if there are fewer, drawn by hash in the classes' proportions."""
+    lined_up, sizes = line_up(rows, "_place", stratify_by, shuffle_key(seed, "draw", key), key)
+    runs = zip(accumulate(sizes, initial=0), apportion(min(most, sum(sizes)), sizes))
+    drawn = " OR ".join(f"_place BETWEEN {start} AND {start + taken - 1}" for start, taken in runs)
+    return lined_up.where(drawn or "false").drop("_place")
+
+
 def apportion(places: int, sizes: Sequence[int]) -> list[int]:
     """Share places among groups in proportion to their sizes, by the largest-remainder method."""
     shares = [divmod(places * size, sum(sizes) or 1) for size in sizes]

@@ -1,7 +1,8 @@
 """Classification jobs: telling Aggro, Midrange and Control decks apart.
 
 The single-model jobs return one prediction per labelled deck. Encoding and model are fitted on the training decks
-alone, so the rows with split 'test' show how well the model generalizes.
+alone, so the rows with split 'test' show how well the model generalizes. Jobs with a forest take
+`max_training_decks`, which bounds the decks that it learns from but never those that it scores.
 """
 
 from __future__ import annotations
@@ -39,9 +40,11 @@ def archetype_logistic_poly(spark: SparkSession, input_dir: str) -> DataFrame:
     return _predict_all(spark, input_dir, "LogReg+Poly")
 
 
-def archetype_random_forest(spark: SparkSession, input_dir: str, *, trees: int = FOREST_TREES) -> DataFrame:
+def archetype_random_forest(
+    spark: SparkSession, input_dir: str, *, trees: int = FOREST_TREES, max_training_decks: int | None = None
+) -> DataFrame:
     """Classify decks with a random forest."""
-    return _predict_all(spark, input_dir, "RandomForest", trees=trees)
+    return _predict_all(spark, input_dir, "RandomForest", trees=trees, max_training_decks=max_training_decks)
 
 
 def archetype_boosted_trees(spark: SparkSession, input_dir: str, *, steps: int = BOOSTING_STEPS) -> DataFrame:
@@ -55,7 +58,12 @@ def archetype_rbf_svm(spark: SparkSession, input_dir: str, *, landmarks: int = s
 
 
 def archetype_model_selection(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, models: Sequence[str] = tuple(KINDS)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Sequence[str] = tuple(KINDS),
+    max_training_decks: int | None = None,
 ) -> DataFrame:
     """Compare classifiers by cross-validated macro-F1, refit the best and report on held-out decks.
 
@@ -63,8 +71,8 @@ def archetype_model_selection(
     important features go to tables under `model_selection/`.
     """
     store, decks = Store(spark, output_dir), _split_decks(spark, input_dir)
-    comparison = selection.cross_validate(decks, models, _fold_f1)
-    winner = Classifier.fit(comparison.best, decks.where("split = 'train'"))
+    comparison = selection.cross_validate(decks, models, partial(_fold_f1, max_training_decks))
+    winner = Classifier.fit(comparison.best, decks.where("split = 'train'"), max_training_decks)
     tested = winner.predict(decks.where("split = 'test'"), "deck_id", "label")
     tested, _ = in_parallel(
         [
@@ -85,10 +93,16 @@ def archetype_model_selection(
 
 
 def forest_top_features(
-    spark: SparkSession, input_dir: str, *, top: int = TOP_FEATURES, trees: int = FOREST_TREES
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    top: int = TOP_FEATURES,
+    trees: int = FOREST_TREES,
+    max_training_decks: int | None = None,
 ) -> DataFrame:
     """Name the deck features that matter most to the random forest."""
-    forest = Classifier.fit("RandomForest", _split_decks(spark, input_dir).where("split = 'train'"), trees=trees)
+    training = _split_decks(spark, input_dir).where("split = 'train'")
+    forest = Classifier.fit("RandomForest", training, max_training_decks, trees=trees)
     return small_table(spark, forest.top_features(top), "place int, feature string, importance double")
 
 
@@ -100,14 +114,19 @@ def logistic_top_features(spark: SparkSession, input_dir: str, *, top: int = TOP
 
 
 def archetype_tag_unlabeled(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, trees: int = FOREST_TREES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    trees: int = FOREST_TREES,
+    max_training_decks: int | None = None,
 ) -> DataFrame:
     """Train and save a forest, then use the saved one to tag every deck that no site or curator has labelled.
 
     The new tags replace those decks' earlier model tags in a copy of the tag table; all other tags stay.
     """
     store, frame = Store(spark, output_dir), materialize(datasets.deck_feature_frame(spark, input_dir))
-    trained = Classifier.fit("RandomForest", frame.where("label IS NOT NULL"), trees=trees)
+    trained = Classifier.fit("RandomForest", frame.where("label IS NOT NULL"), max_training_decks, trees=trees)
     saved = Classifier.load(spark, store.publish("models/archetype_forest", partial(trained.save, spark)))
     unlabelled = frame.where(F.col("label").isNull() & F.lit(saved.is_trained))
     guesses = materialize(
@@ -124,12 +143,20 @@ def archetype_tag_unlabeled(
 
 
 def archetype_predict(
-    spark: SparkSession, input_dir: str, output_dir: str, *, model: str = SELECTED_MODEL
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Classify all decks with a model that an earlier job saved in the output folder, without training."""
+    """Classify all decks with a saved model, without training and without reading tags.
+
+    The model is that in `model_dir`, or else the winner that a model selection saved in the output folder. If there
+    is none yet, that selection runs first. A model that had no decks to learn from classifies none.
+    """
     store = Store(spark, output_dir)
-    saved = Classifier.load(spark, store.folder(model))
-    return store.replace("deck_predictions", saved.predict(datasets.deck_features(spark, input_dir), "deck_id"))
+    if not (model_dir or store.has(SELECTED_MODEL)):
+        archetype_model_selection(spark, input_dir, store.root)
+    saved = Classifier.load(spark, model_dir or store.folder(SELECTED_MODEL))
+    decks = datasets.deck_features(spark, input_dir).where(F.lit(saved.is_trained))
+    predicted = saved.predict(decks.withColumn("model", F.lit(saved.kind)), "deck_id", "model")
+    return store.replace("deck_predictions", predicted).select("deck_id", "model", "predicted")
 
 
 def evaluation_tables(decks: DataFrame, test_counts: np.ndarray) -> dict[str, DataFrame]:
@@ -150,5 +177,6 @@ def _predict_all(spark: SparkSession, input_dir: str, kind: str, **options: Any)
     return Classifier.fit(kind, decks.where("split = 'train'"), **options).predict(decks, "deck_id", "label", "split")
 
 
-def _fold_f1(kind: str, fitted: DataFrame, scored: DataFrame) -> float:
-    return metrics.macro_scores(metrics.confusion_counts(Classifier.fit(kind, fitted).predict(scored, "label")))["f1"]
+def _fold_f1(max_training_decks: int | None, kind: str, fitted: DataFrame, scored: DataFrame) -> float:
+    predictions = Classifier.fit(kind, fitted, max_training_decks).predict(scored, "label")
+    return metrics.macro_scores(metrics.confusion_counts(predictions))["f1"]

@@ -101,3 +101,33 @@ def kmeans_inertia(vectors, k, starts=10):
             centers = np.array([vectors[cluster == index].mean(axis=0) for index in np.unique(cluster)])
         best = min(best, (distances(centers, vectors).min(axis=0) ** 2).sum())
     return best
+
+
+def forest(vectors, labels, asked, trees=30):
+    """A fully grown Gini forest's class shares for the asked vectors, and its feature importances."""
+    random, truth = np.random.default_rng(0), np.asarray(labels)[:, None] == CLASSES
+    shares, importances = np.zeros((len(asked), len(CLASSES))), np.zeros((trees, vectors.shape[1]))
+
+    def impurity(counts):
+        return counts.sum(axis=-1) - np.square(counts).sum(axis=-1) / counts.sum(axis=-1)
+
+    def best_cut(rows, feature):
+        values, counts = np.sort(vectors[rows, feature]), truth[rows[vectors[rows, feature].argsort()]].cumsum(axis=0)
+        gains = impurity(counts[-1]) - impurity(counts[:-1]) - impurity(counts[-1] - counts[:-1])
+        cut = np.where(np.diff(values) > 0, gains, -1).argmax()
+        return gains[cut], feature, values[cut : cut + 2].mean()
+
+    def grow(tree, rows, reached):
+        varying = np.flatnonzero(np.ptp(vectors[rows], axis=0))
+        if not len(varying) or not impurity(truth[rows].sum(axis=0)):
+            shares[reached] += truth[rows].mean(axis=0) / trees
+            return
+        tried = random.permutation(varying)[: int(vectors.shape[1] ** 0.5)]
+        gain, feature, threshold = max(best_cut(rows, feature) for feature in tried)
+        importances[tree, feature] += gain
+        for side in (np.less_equal, np.greater):
+            grow(tree, rows[side(vectors[rows, feature], threshold)], reached[side(asked[reached, feature], threshold)])
+
+    for tree in range(trees):
+        grow(tree, random.integers(len(vectors), size=len(vectors)), np.arange(len(asked)))
+    return shares, (importances / importances.sum(axis=1, keepdims=True)).mean(axis=0)

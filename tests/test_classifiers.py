@@ -53,8 +53,26 @@ def test_nonlinear_models_generalize(spark, sample_dir, job, floor):
     assert equal_decks.predicted.nunique().max() == 1
 
 
-def test_forest_importances_are_ranked_shares(spark, tiny_dir):
-    result = classify.forest_top_features(spark, tiny_dir).toPandas()
+@pytest.fixture(scope="module")
+def independent_forest(sample_dir):
+    """The classes that a forest grown in plain NumPy gives to the unlabelled decks, and its importances by name."""
+    decks = dense.feature_frame(sample_dir)
+    labelled, unlabelled = decks.dropna(), decks[decks.label.isna()]
+    shares, importances = dense.forest(dense.encode(labelled), labelled.label, dense.encode(unlabelled, labelled))
+    indicators = [f"{name}={value}" for name in dense.CATEGORIES for value in sorted(set(labelled[name]))]
+    names = [*indicators, *dense.numbers(decks).columns]
+    return dict(zip(unlabelled.index, dense.CLASSES[shares.argmax(axis=1)])), dict(zip(names, importances))
+
+
+def test_new_tags_mostly_agree_with_an_independent_forest(spark, sample_dir, independent_forest):
+    guesses, (expected, _) = classify.archetype_tag_unlabeled(spark, sample_dir).collect(), independent_forest
+    assert len(guesses) == len(expected)
+    assert np.mean([guess.archetype_name == expected[guess.deck_id] for guess in guesses]) >= 0.85
+
+
+def test_forest_importances_are_ranked_shares_near_an_independent_forests(spark, sample_dir, independent_forest):
+    result = classify.forest_top_features(spark, sample_dir).toPandas()
+    np.testing.assert_allclose(result.importance, result.feature.map(independent_forest[1]), atol=0.08)
     assert list(result.place) == list(range(1, 21)) and result.feature.is_unique
     assert result.importance.is_monotonic_decreasing and 0.8 < result.importance.sum() <= 1 + 1e-9
 
@@ -77,6 +95,14 @@ def test_saved_classifier_of_two_classes_predicts_the_same(spark, tiny_split, tm
     assert all(row.get("p_aggro", 0) == 0 for row in predictions)
 
 
+def test_a_bound_on_training_decks_keeps_class_shares_and_still_scores_every_deck(tiny_split):
+    sizes = dict(tiny_split.groupBy("label").count().collect())
+    drawn = dict(splits.stratified_draw(tiny_split, "label", 60).groupBy("label").count().collect())
+    assert drawn == pytest.approx({label: 60 * size / sum(sizes.values()) for label, size in sizes.items()}, abs=1)
+    fitted = Classifier.fit("RandomForest", tiny_split, max_training_decks=60, trees=3)
+    assert fitted.encoding.decks == 60 and len(fitted.predict(tiny_split, "deck_id").collect()) == sum(sizes.values())
+
+
 def test_single_class_is_always_predicted(tiny_split):
     fitted = Classifier.fit("HistGB", tiny_split.where("label = 'Control'"))
     assert fitted.predict(tiny_split, "deck_id").drop("deck_id").distinct().collect() == [("Control", 0.0, 0.0, 1.0)]
@@ -94,14 +120,16 @@ def test_unlabelled_decks_get_new_model_tags_and_other_tags_stay(spark, odd_dir,
     assert_same_rows(store.read("stored_deck_tags"), others + pick(guesses, "deck_id", "archetype_name", "source"))
 
 
-def test_model_selection_scores_folds_and_saves_the_winner(spark, tiny_dir, tiny_split, store):
-    rows = rows_of(classify.archetype_model_selection(spark, tiny_dir, store.root))
+def test_model_selection_scores_folds_and_saves_the_winner(spark, sample_dir, store):
+    rows = rows_of(classify.archetype_model_selection(spark, sample_dir, store.root))
     assert [row["model"] for row in rows] == ["LogReg", "LogReg+Poly", "RandomForest", "HistGB", "SVC-RBF"]
     (best,) = (row for row in rows if row["is_best"])
     assert best["cv_f1"] == max(row["cv_f1"] for row in rows) == pytest.approx(np.mean(best["fold_f1"]))
     assert [row["test_f1"] is not None for row in rows] == [row["is_best"] for row in rows]
 
-    decks = dense.by_deck(tiny_split)
+    split = splits.train_test(datasets.labelled_features(spark, sample_dir), "label")
+    decks = dense.by_deck(split)
+    assert len(decks) >= 1000 and all(0.6 < row["cv_f1"] < 0.97 for row in rows) and 0.7 < best["test_f1"] < 0.97
     train = decks[decks.split == "train"]
     assert (best["train_decks"], best["test_decks"]) == (len(train), len(decks) - len(train))
     for fold, score in enumerate(rows[0]["fold_f1"]):
@@ -112,10 +140,15 @@ def test_model_selection_scores_folds_and_saves_the_winner(spark, tiny_dir, tiny
 
     tested = store.read("model_selection/test_predictions")
     saved = Classifier.load(spark, store.folder("models/archetype_classifier"))
-    assert_same_rows(saved.predict(tiny_split.where("split = 'test'"), "deck_id", "label"), tested)
+    assert_same_rows(saved.predict(split.where("split = 'test'"), "deck_id", "label"), tested)
     assert best["test_f1"] == pytest.approx(dense.macro_f1(*zip(*tested.select("label", "predicted").collect())))
     assert store.read("model_selection/test_confusion").agg(F.sum("decks")).first()[0] == best["test_decks"]
 
+    predicted = classify.archetype_predict(spark, sample_dir, store.root)
+    assert predicted.groupBy("model").count().collect() == [(best["model"], len(dense.feature_frame(sample_dir)))]
+    assert tested.join(predicted, ["deck_id", "predicted"]).count() == best["test_decks"]
+    assert store.superseded(classify.SELECTED_MODEL) == []
+
 
 def test_report_of_a_known_confusion_matrix(spark):
     counts = np.array([[8, 1, 1], [2, 0, 0], [0, 0, 0]])

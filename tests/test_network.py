@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from deckloom.ml import arrays
 from deckloom.ml.classifier import Classifier
 from deckloom.ml.network import Network, Recipe, Training
 from deckloom.plans import datasets, neural
@@ -31,10 +31,18 @@ def test_training_stops_after_epochs_without_strict_improvement():
     assert training.is_finished and (training.best, training.best_epoch) == ("weights 1", 1)
 
 
-@pytest.mark.parametrize("shard_rows", [arrays.MIN_SHARD_ROWS, 200])
-def test_predictions_come_from_the_best_epoch(spark, sample_dir, store, monkeypatch, shard_rows):
-    monkeypatch.setattr(arrays, "MIN_SHARD_ROWS", shard_rows)
-    result = dense.by_deck(neural.archetype_neural_net(spark, sample_dir, store.root))
+def test_training_is_the_same_on_any_number_of_cores(spark, sample_dir, monkeypatch):
+    curves = []
+    for cores in (1, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        recipe = Recipe(max_epochs=3, shard_decks=700)
+        curves.append(neural.neural_net_training_curve(spark, sample_dir, recipe=recipe).collect())
+    assert curves[0] == curves[1]
+
+
+@pytest.mark.parametrize("recipe", [Recipe(), Recipe(shard_decks=200, batch_size=16)])
+def test_predictions_come_from_the_best_epoch(spark, sample_dir, store, recipe):
+    result = dense.by_deck(neural.archetype_neural_net(spark, sample_dir, store.root, recipe=recipe))
     np.testing.assert_allclose(result[dense.PROBABILITIES].sum(axis=1), 1)
     val, test = result[result.split == "val"], result[result.split == "test"]
     (best,) = rows_of(store.read("neural_net/training_curve").where("is_best"))
