@@ -1,9 +1,11 @@
-"""Each relational job returns what its plain SQL statement does."""
+"""Each relational job returns what its plain SQL statement does and, on the odd rows, what was worked out by hand."""
 
 import pytest
 
+from deckloom.operators.reuse import materialize
 from deckloom.plans import catalog, crawl, datasets, decks, quality, stats, tags
 from tests.helpers import assert_same_rows, stated
+from tests.odd_results import BY_HAND
 
 JOBS = {
     "reconciled_links": crawl.crawl_resume,
@@ -45,7 +47,12 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, input_dir, name):
+def test_job_matches_its_sql_and_the_rows_worked_out_by_hand(spark, input_dir, odd_dir, name):
     expected = stated(input_dir, name)
     assert expected
-    assert_same_rows(JOBS[name](spark, input_dir), expected)
+    result = materialize(JOBS[name](spark, input_dir))
+    assert_same_rows(result, expected)
+    if input_dir == odd_dir:
+        columns, condition, rows = BY_HAND[name]
+        by_hand = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+        assert_same_rows(result.where(condition).select(*columns.split()), by_hand)
