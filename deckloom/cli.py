@@ -28,6 +28,7 @@ from deckloom.plans import (
     tags,
     warehouse,
     winrate,
+    workflows,
 )
 from deckloom.session import build_session
 from deckloom.sources.store import Store
@@ -38,7 +39,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     *(imports, crawl, catalog, names, decks, tags, stats, quality, warehouse),
-    *(features, classify, neural, winrate, explore, crawl_streams, deck_streams),
+    *(features, classify, neural, winrate, explore, workflows, crawl_streams, deck_streams),
 )
 _DATASET_JOBS = (
     datasets.card_traits,
@@ -66,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("deckloom").setLevel(logging.INFO)
     spark, job = build_session(options.master), jobs()[options.job]
+    if options.stats:
+        spark.conf.set(datasets.STATS_DIR_SETTING, options.stats)
     store = Store(spark, options.output)
     folders = [options.input, *([store.root] if "output_dir" in inspect.signature(job).parameters else [])]
     result = job(spark, *folders, **_values(job, options))
@@ -84,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder of the input tables or files")
         command.add_argument("--output", help="folder of the store (default: a new one under spark.checkpoint.dir)")
+        command.add_argument("--stats", help="store whose deck statistics models read (default: compute them)")
         command.add_argument("--master", help="Spark master (default: as spark-submit sets it)")
         command.add_argument("--save", action="store_true", help="also write the result to the store")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")

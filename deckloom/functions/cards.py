@@ -46,5 +46,11 @@ def tribes(type_line: Column | str) -> Column:
     return F.when(is_creature, _words_of_piece(type_line, 1)).otherwise(F.array())
 
 
+def may_lead(type_line: Column | str) -> Column:
+    """Whether a card is a legendary creature, and so may be a deck's commander."""
+    types = words(F.substring_index(type_line, "—", 1))
+    return F.array_contains(types, "Legendary") & F.array_contains(types, "Creature")
+
+
 def _words_of_piece(type_line: Column | str, index: int) -> Column:
     return words(F.get(F.split(type_line, r"(?U)(?<=\s)[—-](?=\s)"), index))

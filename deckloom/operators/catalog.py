@@ -169,6 +169,8 @@ def rejects(dump: DataFrame, types: DataFrame, keywords: DataFrame) -> DataFrame
 def fronts(entries: DataFrame) -> DataFrame:
     """Each card with the type line of its first face: `cards` joined to `faces`, in one aggregation."""
     return entries.groupBy(F.expr("id AS card_id")).agg(
+        F.expr("min(entry_no) AS entry_no"),
+        F.expr("min_by(name, entry_no) AS name"),
         F.expr("min_by(cmc, entry_no) AS cmc"),
         F.expr("min_by(concat_ws(',', color_identity), entry_no) AS color_identity"),
         F.expr(

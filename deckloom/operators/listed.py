@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deckloom.functions.decks import first_name
 from deckloom.operators.reuse import as_lookup
 
+NAME_LISTS = ("basic_lands", "companions", "commanders", "excluded_formats", "aliases")
 # A list of up to this many names becomes a literal in the plan; a longer one is joined.
 MAX_INLINE_NAMES = 1_000
 

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckloom.operators import catalog, cleaning, decks, documents, listed
+from deckloom.operators import catalog, cleaning, commanders, decks, documents, listed
+from deckloom.operators.partitions import with_row_index
 from deckloom.operators.reuse import materialize
 from deckloom.plans import datasets
 from deckloom.session import in_parallel
@@ -58,13 +59,30 @@ def deck_properties(spark: SparkSession, input_dir: str) -> DataFrame:
 def deck_commanders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Identify each deck's commander and companion from its first lines, even where the name is shortened."""
     parsed, name_lists = _decks_and_lists(spark, input_dir)
-    commanders, companions = in_parallel(
+    leaders, companions = in_parallel(
         partial(index, name_lists) for index in (listed.commander_index, listed.companion_index)
     )
-    led = listed.with_leader(listed.with_leader(parsed, commanders, "commander"), companions, "companion")
+    led = listed.with_leader(listed.with_leader(parsed, leaders, "commander"), companions, "companion")
     return led.select("url", "commander", "companion")
 
 
+def commanders_derive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive from the catalogue which cards may lead a deck, and count the decks that each name matches and leads.
+
+    The names that may lead are written as the list `derived/commanders`, and each deck's commander to
+    `derived/deck_commanders`.
+    """
+    store, fronts = Store(spark, output_dir), catalog.fronts(datasets.card_entries(spark, input_dir))
+    sides = (commanders.card_names(fronts), commanders.probes(datasets.parsed_decks(spark, input_dir)))
+    names, probed = in_parallel(partial(materialize, side) for side in sides)
+    matched = materialize(commanders.matches(probed, names))
+    leaders = with_row_index(names.where("lead_no IS NOT NULL"), "pos", "lead_no")
+    leaders = leaders.selectExpr("'commanders' AS list_name", "int(pos) AS pos", "name", "string(NULL) AS replacement")
+    led = commanders.deck_commanders(probed, matched)
+    store.replace_all({"derived/commanders": leaders, "derived/deck_commanders": led})
+    return commanders.deck_counts(names, probed, matched, store.read("derived/deck_commanders"))
+
+
 def deck_property_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count singleton and commander-style decks per cleaning outcome, to see how many slip past the format filter."""
     return cleaning.property_audit(*_decks_and_lists(spark, input_dir))

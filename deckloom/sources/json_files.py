@@ -6,7 +6,7 @@ turns them into Parquet once. A broken file fails the read instead of silently y
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from deckloom.sources.inputs import SCHEMAS
 ITEMS_PER_FILE = 10_000
 
 _LINK_ENTRY = "link_no bigint, link string, archetype string, format string, status string"
+_STRICT = "map('mode', 'FAILFAST')"
 _TAG_LISTS = "struct<mapping_tag array<string>, manual_tag array<string>>"
 
 
@@ -56,11 +57,26 @@ def read_tag_mappings(spark: SparkSession, path: str) -> DataFrame:
     return entries.select("phrase", "lists.*")
 
 
-def read_term_lists(spark: SparkSession, path: str) -> DataFrame:
-    """(list_name, pos, term) from files named `<list_name>.json` that each hold an array of terms."""
-    return _read(spark, path, "array<string>").selectExpr(
-        "regexp_replace(file.file_name, '[.]json$', '') AS list_name", "posexplode(content) AS (pos, term)"
-    )
+def read_term_lists(spark: SparkSession, path: str, lists: Collection[str]) -> DataFrame:
+    """(list_name, pos, term) from the given lists' files, named `<list_name>.json`, that hold an array of terms."""
+    terms = f"posexplode(from_json(value, 'array<string>', {_STRICT})) AS (pos, term)"
+    return _list_files(spark, path, lists).selectExpr("list_name", terms)
+
+
+def read_name_lists(spark: SparkSession, path: str, lists: Collection[str]) -> DataFrame:
+    """(list_name, pos, name, replacement) from the given lists' files, named `<list_name>.json`.
+
+    The aliases are an object that maps names to their replacements. Any other list is an array of names.
+    """
+    entries = f"""IF(list_name = 'aliases', map_entries(from_json(value, 'map<string, string>', {_STRICT})),
+        transform(from_json(value, 'array<string>', {_STRICT}), name -> struct(name AS key, string(NULL) AS value)))"""
+    listed = _list_files(spark, path, lists).selectExpr("list_name", f"posexplode({entries}) AS (pos, entry)")
+    return listed.selectExpr("list_name", "pos", "entry.key AS name", "entry.value AS replacement")
+
+
+def read_archetypes(spark: SparkSession, path: str) -> DataFrame:
+    """Known tags, with their `origin`, from files that each hold an array of objects with a name and its flags."""
+    return _read_arrays(spark, path, SCHEMAS["archetypes"])
 
 
 def write_link_lists(links: DataFrame, path: str) -> None:
@@ -88,6 +104,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(content.alias("content"), F.expr("_metadata AS file"))
 
 
+def _list_files(spark: SparkSession, path: str, lists: Collection[str]) -> DataFrame:
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=f"{{{','.join(lists)}}}.json")
+    return files.selectExpr("substring_index(_metadata.file_name, '.json', 1) AS list_name", "value")
+
+
 def _read_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One row per array element, with an `origin` that sorts by file and then by place in the file."""
     origin = "struct(_metadata.file_modification_time AS modified, _metadata.file_path, monotonically_increasing_id())"

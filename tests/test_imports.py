@@ -2,7 +2,6 @@
 
 import json
 import os
-import shutil
 
 import pytest
 
@@ -66,11 +65,8 @@ def test_writers_bound_their_files(spark, tmp_path):
     assert_same_rows(written, members)
 
 
-def test_command_line_chains_files_to_warehouse_to_model(spark, odd_dir, tmp_path, capsys):
+def test_command_line_chains_files_to_warehouse_to_model(spark, tmp_path, capsys):
     lake = tmp_path / "lake"
-    lake.mkdir()
-    for table in ("name_lists", "archetypes"):
-        shutil.copy(f"{odd_dir}/{table}.parquet", lake)
     cards = [{key: value for key, value in card.items() if key != "dump_date"} for card in odd_rows.CARDS]
     decks = {
         f"deck/{card}/{copies}": json.loads(odd_rows.doc([(copies, card), (20, "Peak")], weak_archetype=phrase))
@@ -82,6 +78,8 @@ def test_command_line_chains_files_to_warehouse_to_model(spark, odd_dir, tmp_pat
         "import_deck_maps": {"decks.json": decks},
         "import_term_lists": {"card-types.json": ["Creature", "Land"], "keyword-abilities.json": ["Haste"]},
         "import_tag_mappings": {"tags.json": {"Rush": {"mapping_tag": ["Aggro"]}, "Slow": {"manual_tag": ["Control"]}}},
+        "import_name_lists": {"basic_lands.json": ["Peak", "Peak"], "aliases.json": {"old scout": "Goblin Scout"}},
+        "import_archetypes": {"tags.json": [{"name": name, "is_obsolete": False} for name in ("Aggro", "Control") * 2]},
         "import_image_listing": {"goblin_0.jpg": "not really an image"},
     }
     for job, contents in files.items():
@@ -93,6 +91,8 @@ def test_command_line_chains_files_to_warehouse_to_model(spark, odd_dir, tmp_pat
     main(["deck_neighbors_approx", *in_place, "--k", "2", "--save"])
 
     store = Store(spark, str(lake))
+    listed = sorted(store.read("name_lists").collect())
+    assert listed == [("aliases", 0, "old scout", "Goblin Scout"), ("basic_lands", 0, "Peak", None)]
     assert store.read("card_faces").where("image_art_crop = 'goblin_0.jpg'").count() == 1
     assert store.read("card_keywords").count() == 2 and store.read("results/deck_neighbors_approx").count() == 40
     predicted = rows_of(store.read("deck_predictions").join(store.read("deck_archetypes"), "deck_id"))
