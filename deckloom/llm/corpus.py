@@ -53,20 +53,25 @@ def ascii_lower(text: str) -> str:
 def bounded_sample(rows: DataFrame, budget: int, size: Column, key: Column, stratum: Column, seed: int) -> DataFrame:
     """Whole rows, drawn by the hash of `key`, whose sizes add up to at most `budget`. Strata get equal shares.
 
-    Each stratum keeps its first draw even if that alone exceeds its share. Only a histogram of the draws is
-    collected, on a logarithmic scale, so that it is as fine for a billion rows as for a thousand.
+    Only a histogram of the draws is collected, on a logarithmic scale, so that it is as fine for a billion rows as
+    for a thousand. A draw too large to fit, such as a crowd of copies, is passed over, unless its stratum has no other.
     """
     draw = F.floor(F.log2(uniform(seed, "training sample", key)) * _BINS_PER_HALVING)
     histograms = defaultdict(list)
     for name, level, total in rows.groupBy(stratum.alias("stratum"), draw.alias("draw")).agg(F.sum(size)).collect():
         histograms[name].append((level, total))
-    cutoffs = {}
+    if not histograms:
+        return rows
+    share, cutoffs, passed_over = budget / len(histograms), {}, []
     for name, histogram in histograms.items():
-        taken = 0
+        fitting, taken = [], 0
         for level, total in sorted(histogram):
-            taken += total
-            if taken <= budget / len(histograms) or name not in cutoffs:
-                cutoffs[name] = level
-    if not cutoffs:
-        return rows
-    return rows.where(draw <= F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values())))[stratum])
+            if taken + total <= share:
+                fitting.append(level)
+                taken += total
+            elif taken > share / 2:
+                break
+        cutoffs[name] = max(fitting, default=min(histogram)[0])
+        passed_over += [f"{level} {name}" for level, _ in histogram if level < cutoffs[name] and level not in fitting]
+    cutoff = F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values())))[stratum]
+    return rows.where((draw <= cutoff) & ~F.concat_ws(" ", draw, stratum).isin(passed_over))

@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from deckloom.llm import jobs
-from deckloom.llm.corpus import bounded_sample
+from deckloom.llm.corpus import bounded_sample, read_table
 from deckloom.llm.toxicity import ChainSettings, fit_chain
 from tests.llm.corpora import documents
 
@@ -37,6 +38,16 @@ def test_held_out_accuracy_of_every_category(spark):
     assert sorted(kept.collect()) == [(at, texts[at]) for at in range(300) if not threats[at]]
 
 
+def test_held_out_precision_and_recall_on_the_generated_corpus(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
+    chain = fit_chain(docs, labels.where("doc_id % 4 != 0"), ["junk", "toxic"])
+    held_out = chain.predict(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
+    truth, flagged = np.array(held_out.selectExpr("toxic = 1", "p_toxic >= 0.5").collect()).T
+    assert truth[flagged].mean() >= 0.95 and flagged[truth].mean() >= 0.8
+
+
 def test_later_links_do_not_trust_what_an_earlier_one_merely_memorised(spark):
     draw = random.Random(8)
     texts, noise = [" ".join(filler(draw, 40)) for _ in range(600)], [draw.randrange(2) for _ in range(600)]
@@ -60,8 +71,9 @@ def test_without_labels_nothing_is_toxic(spark, empty_corpus_dir):
     assert chain.predict(documents(spark, ["words"]).limit(0)).collect() == []
 
 
-def test_samples_stay_within_their_budget_in_every_stratum(spark):
+def test_samples_stay_within_their_budget_in_every_stratum_and_pass_over_giants(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 50, 'few', 'many') AS kind")
-    sample = bounded_sample(rows, 4_000, F.lit(2), F.col("id"), F.col("kind"), seed=1)
+    size = F.expr("if(id % 1000 = 999, 5000, 2)")
+    sample = bounded_sample(rows, 4_000, size, F.col("id"), F.col("kind"), seed=1)
     counts = dict(sample.groupBy("kind").count().collect())
     assert counts["few"] == 50 and 950 <= counts["many"] <= 1000
