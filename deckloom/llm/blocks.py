@@ -34,7 +34,7 @@ _ARTICLE_NAMES = {"article", "post", "entry", "story"}
 _MAIN_NAMES = {"main", "content"}
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 SCHEMA = "text string, words long, link_density double, heading long, prose boolean, sentence boolean, placement long"
 # Where a block lies: in furniture, outside the part marked as the article, outside the element with the most text on
@@ -105,7 +105,7 @@ def _scan(html: str) -> tuple[list[tuple[list[str], int, _Element]], list[_Eleme
     elements, texts, pieces, linked, in_link = stack.copy(), [], [], 0, False
     for text, tag, is_end, attributes in [*split_markup(html), ("", "html", True, "")]:
         if text and not stack[-1].unseen:
-            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            pieces.append(unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text)
             linked += len(pieces[-1].split()) if in_link else 0
             owner = stack[-1]
         if is_end:

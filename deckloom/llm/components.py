@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in the `left` and `right` of links; root is the smallest node reachable.
 
     Each pass merges the links that share a task into local groups. A node found in several groups links their
-    roots, and those links are the next pass's graph. They are dealt out in ranges of a randomly chosen end, so
-    that neighbouring links meet and chains shrink geometrically, while the links of a hub spread over tasks.
+    roots, and those links are the next pass's graph. They are sorted by a randomly chosen end, so that neighbouring
+    links meet and chains shrink geometrically, the links of a hub spread over tasks, and a retried task forms the
+    same groups.
     """
     levels = []
     while True:
@@ -46,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         links = seen.selectExpr("roots[0] AS left", "explode(slice(roots, 2, size(roots))) AS right").distinct()
         ends = [F.xxhash64(F.lit(len(levels)), end) for end in ("left", "right")]
-        links = links.repartitionByRange(F.least(*ends), F.greatest(*ends))
+        links = links.orderBy(F.least(*ends), F.greatest(*ends))
     roots = levels.pop()
     for level in reversed(levels):
         roots = materialize(_follow(level, roots, "node"))

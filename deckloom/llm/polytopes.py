@@ -1,7 +1,7 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-Three rounds of random signs and fast Hadamard transforms stand in for a random rotation. A polytope's value is the
-rotated coordinate of greatest size, with its sign. In each table, leading polytopes name a vector's cell and a last
+Random signs and a fast Hadamard transform, applied three times, stand in for a random rotation. A polytope's value is
+the rotated coordinate of greatest size, with its sign. In each table, leading polytopes name a vector's cell and a last
 one its bucket there. The vector also probes the buckets of its next greatest coordinates, all in the same cell.
 """
 
