@@ -65,6 +65,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else new_run_folder(spark)
+        self._last_seen: tuple[int, dict[str, _Output]] = (0, {})
 
     def has(self, name: str) -> bool:
         return name in self._outputs()
@@ -193,21 +194,30 @@ class Store:
         return output
 
     def _outputs(self) -> dict[str, _Output]:
-        count = self._pointer_count()
-        pointer = json.loads(read_text(self.spark, self._pointer(count - 1))) if count else {}
-        return {name: _Output(**output) for name, output in pointer.items()}
+        return self._current()[1]
 
     def _switch(self, written: Mapping[str, _Output]) -> None:
         with _SWITCHING:
-            pointer = {name: output._asdict() for name, output in (self._outputs() | written).items()}
-            write_text(self.spark, self._pointer(self._pointer_count()), json.dumps(pointer))
+            count, outputs = self._current()
+            pointer = {name: output._asdict() for name, output in (outputs | written).items()}
+            write_text(self.spark, self._pointer(count), json.dumps(pointer))
+
+    def _current(self) -> tuple[int, dict[str, _Output]]:
+        """The number of pointers and the content of the last. They have no gaps, so bisection finds it."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._pointer(number))
+
+        count, outputs = self._last_seen
+        limit = count
+        while not is_free(limit):
+            limit += limit - count + 1
+        if limit > count:
+            count = bisect_left(range(limit), True, count + 1, key=is_free)
+            pointer = json.loads(read_text(self.spark, self._pointer(count - 1)))
+            outputs = {name: _Output(**output) for name, output in pointer.items()}
+            self._last_seen = count, outputs
+        return count, outputs
 
     def _pointer(self, number: int) -> str:
         return f"{self.root}/_current/{number:010d}.json"
-
-    def _pointer_count(self) -> int:
-        """Pointers are numbered without gaps, so bisection finds the last one without listing them all."""
-        limit = 1
-        while exists(self.spark, self._pointer(limit)):
-            limit *= 8
-        return bisect_left(range(limit), True, key=lambda number: not exists(self.spark, self._pointer(number)))
