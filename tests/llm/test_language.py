@@ -2,10 +2,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deckloom.llm import jobs
 from deckloom.llm.corpus import read_table
-from deckloom.llm.language import CharacterModel, fit_language_identifier
+from deckloom.llm.language import CharacterModel, LanguageIdentifier, fit_language_identifier
 from tests.llm.corpora import documents, fold_of
 
 
@@ -62,3 +63,11 @@ def test_nothing_to_learn_from_or_to_identify(spark, empty_corpus_dir):
     assert jobs.language_report(spark, empty_corpus_dir).collect() == []
     untrained = fit_language_identifier(documents(spark, ["123"]).selectExpr("text", "'en' AS lang"))
     assert untrained.identify(documents(spark, ["words"])).first()[2:] == ("und", "und", 0, None)
+
+
+def test_results_replace_columns_of_their_name_and_other_columns_stay(spark):
+    docs = documents(spark, [None]).withColumns(dict.fromkeys(("row", "choice", "LANGUAGE"), F.lit("own")))
+    assert LanguageIdentifier(4, {}, {}).identify(docs).first().asDict() == {
+        **{"doc_id": 0, "text": None, "row": "own", "choice": "own"},
+        **{"best_language": "und", "language": "und", "confidence": 0, "cross_entropy": None},
+    }

@@ -65,9 +65,10 @@ def test_report_covers_odd_rows(spark, corpus, corpus_dir):
     assert len({row.p_toxic for row in result if row.doc_id in (1000, 1001)}) == 1
 
 
-def test_without_labels_nothing_is_toxic(spark, empty_corpus_dir):
+def test_without_labels_nothing_is_toxic_and_other_columns_stay(spark, empty_corpus_dir):
     chain = jobs.toxicity_chain(spark, empty_corpus_dir)
-    assert chain.predict(documents(spark, ["words"])).first().p_toxic == 0
+    docs = documents(spark, ["words"]).withColumns(dict.fromkeys(("row", "chances", "p_toxic"), F.lit("own")))
+    assert chain.predict(docs).first() == (0, "words", "own", "own", 0, 0)
     assert chain.predict(documents(spark, ["words"]).limit(0)).collect() == []
 
 
