@@ -15,7 +15,7 @@ from deckloom.ml.encoding import Encoding
 from deckloom.ml.linear import Logistic
 from deckloom.ml.network import Network
 from deckloom.ml.svm import KernelSvm
-from deckloom.ml.trees import BoostedTrees, Ensemble, Forest
+from deckloom.ml.trees import BoostedTrees, Forest
 from deckloom.operators.labels import CLASSES
 from deckloom.operators.splits import stratified_draw
 from deckloom.session import in_parallel
@@ -35,7 +35,7 @@ KINDS = {
     "HistGB": (BoostedTrees, {"standardize": False}),
     "SVC-RBF": (KernelSvm, {}),
 }
-# An `Ensemble` scores and saves itself through Spark ML. Any other model is a few arrays with a `scores` function.
+# Boosted trees score and save themselves through Spark ML. Any other model is a few arrays with a `scores` function.
 _MODELS = {model.__name__: model for model in (Forest, BoostedTrees, Logistic, KernelSvm, Network)}
 
 
@@ -73,7 +73,7 @@ class Classifier:
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         saved = json.loads(read_text(spark, f"{folder}/classifier.json"))
         model = _MODELS[saved["model"]]
-        if issubclass(model, Ensemble):
+        if model is BoostedTrees:
             fitted = model.load(spark, f"{folder}/trees")
         else:
             fitted = model(**{name: np.array(values) for name, values in saved["arrays"].items()})
@@ -81,7 +81,7 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         saved = {"model": type(self.model).__name__, "classes": self.classes, "kind": self.kind}
-        if isinstance(self.model, Ensemble):
+        if isinstance(self.model, BoostedTrees):
             self.model.save(f"{folder}/trees")
         else:
             saved["arrays"] = {name: np.asarray(values).tolist() for name, values in vars(self.model).items()}
@@ -96,7 +96,7 @@ class Classifier:
     def predict(self, decks: DataFrame, *columns: str) -> DataFrame:
         """The given columns of the decks, `predicted`, and `PROBABILITY_COLUMNS` if the model yields probabilities."""
         encoded = decks.select(F.struct(*columns).alias("deck"), self.encoding.vector())
-        if isinstance(self.model, Ensemble):
+        if isinstance(self.model, BoostedTrees):
             scored = self.model.with_scores(encoded)
         else:
             scored = encoded.withColumn("scores", map_vectors(self.model.scores, "features"))

@@ -5,56 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from threading import BoundedSemaphore
-from typing import ClassVar, Self
+from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED
+from deckloom.ml.arrays import row_slices, to_numpy
 from deckloom.operators.reuse import materialize
 from deckloom.session import in_parallel
-from deckloom.sources.folders import child_names
+from deckloom.sources.folders import child_names, new_run_folder
 
 FOREST_TREES = 400
 GROVE_TREES = 50
 BOOSTING_STEPS = 100
-# Growing trees takes the submitting JVM several times their final memory, so simultaneous fits share these turns.
-_GROWING = BoundedSemaphore(8)
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """Several Spark ML models of one type, saved side by side."""
+class Forest:
+    """A random forest, held as flat arrays over the nodes of all its trees. A leaf's feature is -1.
 
-    model_type: ClassVar[type]
-    models: Sequence
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        names = sorted(child_names(spark, folder), key=int)
-        return cls(in_parallel(partial(cls.model_type.load, f"{folder}/{name}") for name in names))
-
-    def save(self, folder: str) -> None:
-        in_parallel(partial(model.save, f"{folder}/{index}") for index, model in enumerate(self.models))
-
-
-class Forest(Ensemble):
-    """A random forest, held as groves of trees that each see all decks.
-
-    Spark ML plans and serializes a model's nodes in one thread, which dominates for deep trees. Groves are grown
-    at the same time instead, which is several times faster and gives the same kind of forest.
+    Spark ML plans a model's nodes in one thread, so groves of trees, which each see all decks, are grown at the same
+    time. Its node objects take longer to send to tasks than to grow, so they are read back from the saved groves.
     """
 
-    model_type = RandomForestClassificationModel
+    roots: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    shares: np.ndarray
+    feature_importances: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, classes: int, trees: int = FOREST_TREES, seed: int = SEED) -> Self:
@@ -74,38 +57,69 @@ class Forest(Ensemble):
             )
             for grown in range(0, trees, GROVE_TREES)
         )
+        folder = new_run_folder(rows.sparkSession)
 
-        def grow(grove: RandomForestClassifier) -> RandomForestClassificationModel:
-            with _GROWING:
-                return grove.fit(rows)
+        def grow(number: int, grove: RandomForestClassifier) -> np.ndarray:
+            grown = grove.fit(rows)
+            grown.save(f"{folder}/{number}")
+            return grown.featureImportances.toArray() * grown.getNumTrees / trees
 
-        return cls(in_parallel(partial(grow, grove) for grove in groves))
+        importances = sum(in_parallel(partial(grow, *grove) for grove in enumerate(groves)))
+        return cls._of_saved_nodes(rows.sparkSession.read.parquet(f"{folder}/*/data"), importances)
 
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add `scores`: the mean class shares in the leaves that a row falls into."""
-        scored, votes = rows.withColumn("features", _as_vector()), []
-        for index, (grove, weight) in enumerate(zip(self.models, self._weights())):
-            scored = grove.transform(scored).withColumnRenamed("probability", f"_shares_{index}")
-            votes.append([vector_to_array(f"_shares_{index}")[label] * weight for label in range(grove.numClasses)])
-        return scored.withColumn("scores", F.array(*map(sum, zip(*votes))))
+    @classmethod
+    def _of_saved_nodes(cls, saved: DataFrame, importances: np.ndarray) -> Self:
+        nodes = saved.select("_metadata.file_path", "treeID", "nodeData.*").selectExpr(
+            "split_part(file_path, '/', -3) AS grove",
+            "treeID",
+            "id",
+            "split.featureIndex",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "array(leftChild, rightChild) AS children",
+            "impurityStats",
+        )
+        nodes = nodes.toArrow().sort_by([(name, "ascending") for name in nodes.columns[:3]])
+        ids, features, thresholds, children, decks = map(to_numpy, nodes.columns[2:])
+        tree_starts = np.arange(len(ids), dtype=np.int32) - ids
+        shares = decks / decks.sum(axis=1, keepdims=True).clip(min=1) * (features < 0)[:, None]
+        return cls(np.unique(tree_starts), features, thresholds, children + tree_starts[:, None], shares, importances)
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The mean class shares in the leaves that each row falls into."""
+        votes = np.vstack([self._votes(features[rows]) for rows in row_slices(len(features))])
+        return votes / votes.sum(axis=1, keepdims=True)
 
     def importances(self) -> np.ndarray:
         """Each feature's mean share of a tree's decrease in impurity."""
-        return self._weights() @ np.array([grove.featureImportances.toArray() for grove in self.models])
+        return self.feature_importances
 
-    def _weights(self) -> list[float]:
-        trees = [grove.getNumTrees for grove in self.models]
-        return [count / sum(trees) for count in trees]
+    def _votes(self, features: np.ndarray) -> np.ndarray:
+        nodes = self.roots.repeat(len(features))
+        walking = np.arange(len(nodes))
+        while len(walking := walking[self.features[nodes[walking]] >= 0]):
+            at = nodes[walking]
+            goes_right = features[walking % len(features), self.features[at]] > self.thresholds[at]
+            nodes[walking] = self.children[at, goes_right.astype(int)]
+        return self.shares[nodes].reshape(len(self.roots), len(features), -1).sum(axis=0)
 
 
-class BoostedTrees(Ensemble):
+@dataclass(frozen=True)
+class BoostedTrees:
     """Gradient-boosted trees under log loss.
 
     Spark's are binary, so each model tells one class from all later ones, among the decks of those classes. The
     models' losses add up to the multiclass log loss, and it takes one model less than one class against the rest.
     """
 
-    model_type = GBTClassificationModel
+    models: Sequence[GBTClassificationModel]
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        names = sorted(child_names(spark, folder), key=int)
+        return cls(in_parallel(partial(GBTClassificationModel.load, f"{folder}/{name}") for name in names))
+
+    def save(self, folder: str) -> None:
+        in_parallel(partial(model.save, f"{folder}/{index}") for index, model in enumerate(self.models))
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, classes: int, steps: int = BOOSTING_STEPS, seed: int = SEED) -> Self:

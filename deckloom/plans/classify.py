@@ -28,6 +28,8 @@ from deckloom.sources.store import Store
 
 TOP_FEATURES = 20
 SELECTED_MODEL = "models/archetype_classifier"
+# A growing forest takes the submitting JVM several times its final memory, and its groves already fill the cores.
+_FOLDS_AT_ONCE = {"RandomForest": 2}
 
 
 def archetype_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def archetype_model_selection(
     important features go to tables under `model_selection/`.
     """
     store, decks = Store(spark, output_dir), _split_decks(spark, input_dir)
-    comparison = selection.cross_validate(decks, models, partial(_fold_f1, max_training_decks))
+    comparison = selection.cross_validate(decks, models, partial(_fold_f1, max_training_decks), _FOLDS_AT_ONCE)
     winner = Classifier.fit(comparison.best, decks.where("split = 'train'"), max_training_decks)
     tested = winner.predict(decks.where("split = 'test'"), "deck_id", "label")
     tested, _ = in_parallel(

@@ -32,13 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(actions: Iterable[Callable[[], Any]]) -> tuple[Any, ...]:
+def in_parallel(actions: Iterable[Callable[[], Any]], limit: int = MAX_PARALLEL_ACTIONS) -> tuple[Any, ...]:
     """Run independent Spark actions at once, so that none leaves executors idle; results keep their order.
 
     The actions inherit the caller's job group and scheduler pool, and the first failure is raised.
     """
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         # A decorator shares one copy of the caller's properties among its targets, so each action gets its own.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)
