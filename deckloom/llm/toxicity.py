@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED, shuffle_key
@@ -34,7 +34,7 @@ class ChainSettings:
 
     At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh the `max_words`
     words that are most typical of its category, if their log-likelihood ratio reaches `min_evidence`. It is fitted
-    by `sweeps` rounds of coordinate descent, with a lasso of strength `penalty` against the summed log loss.
+    by `sweeps` passes of coordinate descent, with a lasso of strength `penalty` against the summed log loss.
     """
 
     max_training_documents: int = 20_000
@@ -118,7 +118,7 @@ def fit_chain(
     links, earlier = {}, []
 
     def fit(position: int, left_out: int) -> CategoryModel:
-        words = np.searchsorted(vocabulary, telling.get((position, left_out), []))
+        words = np.searchsorted(vocabulary, telling[position, left_out])
         known = np.where(folds == left_out, -1, truth[:, position])
         return _fit_link(features, earlier, known, words, len(vocabulary), settings)
 
@@ -148,7 +148,7 @@ def _telling_words(examples: DataFrame, categories: int, settings: ChainSettings
     """
     cells = [(at, fold, label) for at in range(categories) for fold in range(settings.folds) for label in (0, 1)]
     totals = examples.agg(*(F.expr(f"count_if(truth[{at}] = {label} AND fold = {fold})") for at, fold, label in cells))
-    totals, fits = totals.first(), []
+    totals, fits = totals.first(), {}
     for position, left_out in np.ndindex(categories, settings.folds + 1):
         negative, positive = (
             [cells.index((position, fold, label)) for fold in range(settings.folds) if fold != left_out]
@@ -156,22 +156,26 @@ def _telling_words(examples: DataFrame, categories: int, settings: ChainSettings
         )
         rate = (sum(totals[cell] for cell in positive) + 0.5) / (sum(totals[cell] for cell in positive + negative) + 1)
         no, yes = (" + ".join(f"counts[{cell}]" for cell in own) for own in (negative, positive))
-        fits.append(f"({position} AS position, {left_out} AS left_out, {rate}D AS rate, {no} AS no, {yes} AS yes)")
+        figures = f"{rate}D AS rate, {no} AS no, {yes} AS yes"
+        fits[position, left_out] = f"struct({position} AS position, {left_out} AS left_out, {figures})"
     evidence = "yes * ln(yes / (yes + no) / rate) + no * ln(greatest(no, 1) / (yes + no) / (1 - rate))"
-    strongest = Window.partitionBy("position", "left_out").orderBy(F.desc("evidence"), "word")
-    chosen = (
+    telling = materialize(
         examples.mapInArrow(partial(_count_words, cells), "word string, counts array<int>")
         .groupBy("word")
         .agg(F.array(*(F.sum(F.col("counts")[cell]) for cell in range(len(cells)))).alias("counts"))
-        .selectExpr("word", f"inline(array({', '.join(fits)}))")
-        .withColumn("evidence", F.expr(f"if(yes > rate * (yes + no), {evidence}, 0)"))
+        .selectExpr("word", f"inline(array({', '.join(fits.values())}))")
+        .selectExpr("position", "left_out", "word", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= settings.max_words)
-        .groupBy("position", "left_out")
-        .agg(F.expr("sort_array(collect_list(struct(rank, word))).word"))
+        .repartition(len(fits))
     )
-    return {(position, left_out): words for position, left_out, words in chosen.collect()}
+    strongest = (
+        telling.where(f"position = {position} AND left_out = {left_out}")
+        .orderBy(F.desc("evidence"), "word")
+        .limit(settings.max_words)
+        for position, left_out in fits
+    )
+    chosen = sorted(reduce(DataFrame.union, strongest).collect(), key=lambda row: (-row.evidence, row.word))
+    return {fit: [row.word for row in chosen if (row.position, row.left_out) == fit] for fit in fits}
 
 
 def _count_words(cells: list[tuple[int, int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
