@@ -13,7 +13,6 @@ from deckloom.operators.keyed import last_per_key
 from deckloom.operators.reuse import materialize, materialize_with
 from deckloom.session import in_parallel
 from deckloom.sources import json_files
-from deckloom.sources.folders import new_run_folder
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
 
