@@ -116,7 +116,7 @@ def source_mix_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: its words, those inside benchmark passages, the items they come from, and the verdict."""
+    """Per document: its words, those inside benchmark passages, their items, and whether they are too many."""
     index = build_index(read_table(spark, input_dir, "documents"))
     return measure_contamination(index, find_passages(index, read_table(spark, input_dir, "benchmark"))).selectExpr(
         "doc_id",
