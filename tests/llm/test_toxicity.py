@@ -25,8 +25,9 @@ def test_held_out_accuracy_of_every_category(spark):
     draw = random.Random(7)
     insults = [draw.random() < 0.3 for _ in range(1200)]
     threats = [insult and draw.random() < 0.5 for insult in insults]
+    markers = ["“Grumph”", "ÖRK!"]
     texts = [
-        " ".join(filler(draw, 30) + [draw.choice(["“Grumph”", "ÖRK!"])] * insult + ["zap"] * (threat or not insult))
+        " ".join(filler(draw, 30) + [draw.choice(markers)] * insult + ["zap"] * (threat or not insult))
         for insult, threat in zip(insults, threats)
     ]
     docs, labels = documents(spark, texts), labelled(spark, insult=insults, threat=threats)
