@@ -36,9 +36,9 @@ def input_rows(input_dir, table):
 
 
 def duck(input_dir, sql, **replaced):
-    """Run SQL in DuckDB over an input folder, with some of its tables replaced by Arrow tables."""
+    """Run SQL in DuckDB over an input folder, with Arrow tables added or in place of its own."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in SCHEMAS | replaced:
             connection.register(table, replaced.get(table, pq.read_table(f"{input_dir}/{table}.parquet")))
         result = connection.execute(sql)
         names = [column[0] for column in result.description]
