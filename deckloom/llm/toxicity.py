@@ -1,8 +1,11 @@
 """Toxicity by a classifier chain: one sparse logistic model per category, each fed the probabilities before it.
 
 In training, a later model sees out-of-fold probabilities of the earlier ones. In-sample ones would be too good, and
-it would learn to trust them more than they deserve on new documents. Spark counts the words of a bounded sample and
-picks the telling ones for every fit; only their presence is collected to solve for the weights.
+it would learn to trust them more than they deserve on new documents. Spark counts the terms of a bounded sample and
+picks the telling ones for every fit; only their densities are collected to solve for the weights.
+
+A term is a word or its first few letters, so that what is learnt of one inflection carries over to unseen ones. It
+counts by its density, since one rude word in a long report says less than three in a short post.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ from deckloom.operators.reuse import materialize
 
 _CHUNK_BYTES = 2**22
 _SHAPE_FIGURES = 3
+_STEM_LENGTHS = range(3, 9)
+# A term used once in a text of so many words has density 1. Densities are rounded to steps, so that sums are exact.
+_PARAGRAPH_WORDS = 100
+_DENSITY_STEPS = 64
+_TALLIES = ("density", "holders")
 # This much ridge per unit of lasso keeps Newton steps finite where a word separates the classes.
 _RIDGE_SHARE = 0.1
 
@@ -32,14 +40,14 @@ _RIDGE_SHARE = 0.1
 class ChainSettings:
     """How a chain is trained.
 
-    At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh the `max_words`
-    words that are most typical of its category, if their log-likelihood ratio reaches `min_evidence`. It is fitted
+    At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh the `max_terms`
+    terms that are most typical of its category, if their log-likelihood ratio reaches `min_evidence`. It is fitted
     by `sweeps` passes of coordinate descent, with a lasso of strength `penalty` against the summed log loss.
     """
 
     max_training_documents: int = 20_000
     folds: int = 3
-    max_words: int = 1_000
+    max_terms: int = 1_000
     min_evidence: float = 6.0
     penalty: float = 0.1
     sweeps: int = 25
@@ -48,23 +56,25 @@ class ChainSettings:
 
 @dataclass(frozen=True)
 class _Features:
-    """Which text has which word of the vocabulary, as pairs, and each text's figures of shape."""
+    """Which text has which term of the vocabulary how densely, as triples, and each text's figures of shape."""
 
     texts: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
+    densities: np.ndarray
     shape: np.ndarray
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """One link of the chain: weights of the words, and of the figures of shape followed by earlier probabilities."""
+    """One link of the chain: weights of the terms, and of the figures of shape followed by earlier probabilities."""
 
-    word_weights: np.ndarray
+    term_weights: np.ndarray
     figure_weights: np.ndarray
 
     def probabilities(self, features: _Features, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        from_words = np.bincount(features.texts, self.word_weights[features.words], len(features.shape))
-        return _sigmoid(from_words + (np.column_stack([features.shape, *earlier]) * self.figure_weights).sum(axis=1))
+        weighted = self.term_weights[features.terms] * features.densities
+        from_terms = np.bincount(features.texts, weighted, len(features.shape))
+        return _sigmoid(from_terms + (np.column_stack([features.shape, *earlier]) * self.figure_weights).sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -112,15 +122,15 @@ def fit_chain(
     copies of a text share a fold. A category without positive examples gets a probability of practically 0.
     """
     examples = _examples(docs, labels, categories, settings)
-    telling = _telling_words(examples, len(categories), settings)
-    vocabulary = sorted({word for words in telling.values() for word in words})
+    telling = _telling_terms(examples, len(categories), settings)
+    vocabulary = sorted({term for terms in telling.values() for term in terms})
     features, folds, truth = _collect(examples, vocabulary, len(categories))
     links, earlier = {}, []
 
     def fit(position: int, left_out: int) -> CategoryModel:
-        words = np.searchsorted(vocabulary, telling[position, left_out])
+        terms = np.searchsorted(vocabulary, telling[position, left_out])
         known = np.where(folds == left_out, -1, truth[:, position])
-        return _fit_link(features, earlier, known, words, len(vocabulary), settings)
+        return _fit_link(features, earlier, known, terms, len(vocabulary), settings)
 
     for position, name in enumerate(categories):
         links[name] = fit(position, settings.folds)
@@ -141,9 +151,10 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], set
     return materialize(texts.withColumn("fold", F.pmod(shuffle_key(settings.seed, "fold", "text"), settings.folds)))
 
 
-def _telling_words(examples: DataFrame, categories: int, settings: ChainSettings) -> dict[tuple[int, int], list[str]]:
-    """For each category and left-out fold, the words found in positive texts more often than chance explains.
+def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings) -> dict[tuple[int, int], list[str]]:
+    """For each category and left-out fold, the terms that are denser in positive texts than chance explains.
 
+    The texts that lack a term are evidence too, which finds a common word that no positive text is without.
     A fit never sees the labels of the fold that it leaves out. The fold after the last one leaves nothing out.
     """
     cells = [(at, fold, label) for at in range(categories) for fold in range(settings.folds) for label in (0, 1)]
@@ -154,76 +165,99 @@ def _telling_words(examples: DataFrame, categories: int, settings: ChainSettings
             [cells.index((position, fold, label)) for fold in range(settings.folds) if fold != left_out]
             for label in (0, 1)
         )
-        rate = (sum(totals[cell] for cell in positive) + 0.5) / (sum(totals[cell] for cell in positive + negative) + 1)
-        no, yes = (" + ".join(f"counts[{cell}]" for cell in own) for own in (negative, positive))
-        figures = f"{rate}D AS rate, {no} AS no, {yes} AS yes"
-        fits[position, left_out] = f"struct({position} AS position, {left_out} AS left_out, {figures})"
-    evidence = "yes * ln(yes / (yes + no) / rate) + no * ln(greatest(no, 1) / (yes + no) / (1 - rate))"
+        negatives, positives = (sum(totals[cell] for cell in own) for own in (negative, positive))
+        fits[position, left_out] = f"""struct(
+            {position} AS position, {left_out} AS left_out, {(positives + 0.5) / (positives + negatives + 1)}D AS rate,
+            {_total("density", positive)} AS yes, {positives} - {_total("holders", positive)} AS yes_without,
+            {_total("density", negative)} AS no, {negatives} - {_total("holders", negative)} AS no_without)"""
+    evidence = f"{_log_likelihood_ratio('yes', 'no')} + {_log_likelihood_ratio('yes_without', 'no_without')}"
+    sums = (F.array(*(F.sum(F.col(name)[cell]) for cell in range(len(cells)))).alias(name) for name in _TALLIES)
     telling = materialize(
-        examples.mapInArrow(partial(_count_words, cells), "word string, counts array<int>")
-        .groupBy("word")
-        .agg(F.array(*(F.sum(F.col("counts")[cell]) for cell in range(len(cells)))).alias("counts"))
-        .selectExpr("word", f"inline(array({', '.join(fits.values())}))")
-        .selectExpr("position", "left_out", "word", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
+        examples.mapInArrow(partial(_tally_terms, cells), "term string, density array<float>, holders array<int>")
+        .groupBy("term")
+        .agg(*sums)
+        .selectExpr("term", f"inline(array({', '.join(fits.values())}))")
+        .selectExpr("position", "left_out", "term", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
         .repartition(len(fits))
     )
     strongest = (
         telling.where(f"position = {position} AND left_out = {left_out}")
-        .orderBy(F.desc("evidence"), "word")
-        .limit(settings.max_words)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(settings.max_terms)
         for position, left_out in fits
     )
-    chosen = sorted(reduce(DataFrame.union, strongest).collect(), key=lambda row: (-row.evidence, row.word))
-    return {fit: [row.word for row in chosen if (row.position, row.left_out) == fit] for fit in fits}
+    chosen = sorted(reduce(DataFrame.union, strongest).collect(), key=lambda row: (-row.evidence, row.term))
+    return {fit: [row.term for row in chosen if (row.position, row.left_out) == fit] for fit in fits}
+
+
+def _total(tally: str, cells: list[int]) -> str:
+    return f"({' + '.join(f'{tally}[{cell}]' for cell in cells)})"
+
 
+def _log_likelihood_ratio(yes: str, no: str) -> str:
+    """SQL for how far two amounts are from the shares `rate` and 1 - `rate`."""
+    parts = ((yes, "rate"), (no, "(1 - rate)"))
+    return " + ".join(f"if({part} > 0, {part} * ln({part} / ({yes} + {no}) / {share}), 0)" for part, share in parts)
 
-def _count_words(cells: list[tuple[int, int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each (category, fold, label) every word occurs."""
+
+def _tally_terms(cells: list[tuple[int, int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Among the texts of each (category, fold, label), every term's total density and how many hold it."""
     for examples in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
         words, codes, lengths = _split(examples["text"])
-        texts, present = _distinct_pairs(np.repeat(np.arange(len(examples)), lengths), codes)
         truth, folds = flat_values(examples["truth"]).reshape(len(examples), -1), examples["fold"].to_numpy()
-        members = ((truth[:, at] == label) & (folds == fold) for at, fold, label in cells)
-        counts = np.array([np.bincount(present[member[texts]], minlength=len(words)) for member in members], np.int32)
-        yield pa.record_batch({"word": words, "counts": matrix_rows(counts.T)})
+        members = [(truth[:, at] == label) & (folds == fold) for at, fold, label in cells]
+        for form in map(pc.dictionary_encode, _forms(words)):
+            texts, terms, densities = _densities(form.indices, codes, lengths)
+            size, chosen = len(form.dictionary), [np.flatnonzero(member[texts]) for member in members]
+            density = np.column_stack([np.bincount(terms[own], densities[own], size) for own in chosen])
+            holders = np.column_stack([np.bincount(terms[own], minlength=size) for own in chosen])
+            tallies = [matrix_rows(density.astype(np.float32)), matrix_rows(holders.astype(np.int32))]
+            yield pa.record_batch([form.dictionary, *tallies], ["term", *_TALLIES])
 
 
 def _collect(examples: DataFrame, vocabulary: list[str], categories: int) -> tuple[_Features, np.ndarray, np.ndarray]:
-    """The features, folds and labels of the sample: at most one number per text and word of the vocabulary."""
+    """The features, folds and labels of the sample: at most two numbers per text and term of the vocabulary."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
             features = _features(some["text"], vocabulary)
-            words = as_lists(features.words.astype(np.int32), np.bincount(features.texts, minlength=len(some)))
-            kept = {name: some[name] for name in ("order", "fold", "truth")}
-            yield pa.record_batch(kept | {"words": words, "shape": matrix_rows(features.shape)})
-
-    schema = "order long, fold long, truth array<int>, words array<int>, shape array<double>"
+            by_text, sizes = np.argsort(features.texts, kind="stable"), np.bincount(features.texts, minlength=len(some))
+            yield pa.record_batch(
+                {
+                    **{name: some[name] for name in ("order", "fold", "truth")},
+                    "terms": as_lists(features.terms[by_text].astype(np.int32), sizes),
+                    "densities": as_lists(features.densities[by_text], sizes),
+                    "shape": matrix_rows(features.shape),
+                }
+            )
+
+    schema = "order long, fold long, truth array<int>, terms array<int>, densities array<float>, shape array<double>"
     table = examples.selectExpr("xxhash64(doc_id) AS order", "fold", "truth", "text").mapInArrow(describe, schema)
     table = table.toArrow().sort_by("order")
-    texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
-    features = _Features(texts, flat_values(table["words"]), flat_values(table["shape"]).reshape(-1, _SHAPE_FIGURES))
-    return features, table["fold"].to_numpy(), flat_values(table["truth"]).reshape(-1, categories)
+    texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
+    terms, densities, shape, truth = (flat_values(table[name]) for name in ("terms", "densities", "shape", "truth"))
+    features = _Features(texts, terms, densities, shape.reshape(-1, _SHAPE_FIGURES))
+    return features, table["fold"].to_numpy(), truth.reshape(-1, categories)
 
 
 def _fit_link(
-    features: _Features, earlier: list, labels: np.ndarray, words: np.ndarray, vocabulary: int, settings: ChainSettings
+    features: _Features, earlier: list, labels: np.ndarray, terms: np.ndarray, vocabulary: int, settings: ChainSettings
 ) -> CategoryModel:
-    """Penalised logistic regression on the given words and all figures, over the texts whose label is not -1."""
-    figures, word_weights = np.column_stack([features.shape, *earlier]), np.zeros(vocabulary)
+    """Penalised logistic regression on the given terms and all figures, over the texts whose label is not -1."""
+    figures, term_weights = np.column_stack([features.shape, *earlier]), np.zeros(vocabulary)
     if not ((labels == 0).any() and (labels == 1).any()):
-        return CategoryModel(word_weights, np.eye(figures.shape[1])[0] * (50 if (labels == 1).any() else -50))
-    rows, used = np.flatnonzero(labels >= 0), labels[features.texts] >= 0
-    order = np.argsort(features.words[used], kind="stable")
-    holders = np.split(features.texts[used][order], np.cumsum(np.bincount(features.words[used], minlength=vocabulary)))
+        return CategoryModel(term_weights, np.eye(figures.shape[1])[0] * (50 if (labels == 1).any() else -50))
+    rows, used = np.flatnonzero(labels >= 0), np.flatnonzero(labels[features.texts] >= 0)
+    used = used[np.argsort(features.terms[used], kind="stable")]
+    entries = np.split(used, np.cumsum(np.bincount(features.terms[used], minlength=vocabulary)))
     # Centred figures do not fight with the constant, which is the first of them.
     centres = np.append(0, figures[rows, 1:].mean(axis=0))
     columns = [(rows, values) for values in (figures[rows] - centres).T]
-    columns += [(holders[word], np.ones(len(holders[word]))) for word in words]
-    figure_weights, word_weights[words] = np.split(_descend(columns, labels, settings), [len(centres)])
+    columns += [(features.texts[entries[term]], features.densities[entries[term]]) for term in terms]
+    figure_weights, term_weights[terms] = np.split(_descend(columns, labels, settings), [len(centres)])
     figure_weights[0] -= figure_weights @ centres
-    return CategoryModel(word_weights, figure_weights)
+    return CategoryModel(term_weights, figure_weights)
 
 
 def _descend(columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings: ChainSettings) -> np.ndarray:
@@ -253,17 +287,13 @@ def _descend(columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, s
 
 
 def _features(texts: pa.Array, vocabulary: list[str]) -> _Features:
-    """The figures of shape are a constant and the logarithms of length and word length.
-
-    Length matters because a long text holds a telling word by chance more often.
-    """
+    """The figures of shape are a constant and the logarithms of length and word length."""
     words, codes, lengths = _split(texts)
-    known = pc.index_in(words, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[codes]
-    places = np.flatnonzero(known >= 0)
-    pairs = _distinct_pairs(np.searchsorted(np.cumsum(lengths), places, "right"), known[places])
+    known = pa.array(vocabulary, pa.string())
+    found = [_densities(pc.index_in(form, known), codes, lengths) for form in _forms(words)]
     word_lengths = (pc.utf8_length(texts).fill_null(0).to_numpy() + 6) / (lengths + 1)
     shape = np.column_stack([np.ones(len(texts)), np.log1p(lengths), np.log(word_lengths.clip(3, 12))])
-    return _Features(*pairs, shape)
+    return _Features(*map(np.concatenate, zip(*found)), shape)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -271,9 +301,24 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "), ASCII_SYMBOLS)
 
 
-def _distinct_pairs(texts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort((texts << 32) + words)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length, which end in a hyphen. A word too short for one has null."""
+    yield words
+    sizes = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "")
+        yield pc.if_else(pc.greater_equal(sizes, length), stems, None)
+
+
+def _densities(term_of_word: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, term, density) for the terms that occur, given the number of each distinct word's term, or null."""
+    terms = term_of_word.fill_null(-1).to_numpy()[codes]
+    places = np.flatnonzero(terms >= 0)
+    texts = np.searchsorted(np.cumsum(lengths), places, "right")
+    pairs, counts = np.unique((texts << 32) + terms[places], return_counts=True)
+    texts, terms = np.divmod(pairs, 2**32)
+    densities = np.log2(1 + counts * 2 * _PARAGRAPH_WORDS / (lengths[texts] + _PARAGRAPH_WORDS))
+    return texts, terms, np.round(densities * _DENSITY_STEPS).astype(np.float32) / _DENSITY_STEPS
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

@@ -46,14 +46,25 @@ def test_held_out_precision_and_recall_on_the_generated_corpus(spark):
     chain = fit_chain(docs, labels.where("doc_id % 4 != 0"), ["junk", "toxic"])
     held_out = chain.predict(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     truth, flagged = np.array(held_out.selectExpr("toxic = 1", "p_toxic >= 0.5").collect()).T
-    assert truth[flagged].mean() >= 0.95 and flagged[truth].mean() >= 0.8
+    assert truth[flagged].mean() >= 0.95 and flagged[truth].mean() >= 0.9
+
+
+def test_unseen_inflections_are_caught_and_one_mention_in_a_long_text_is_not(spark):
+    # The rude stem is made up for the test. No two texts inflect it alike.
+    draw = random.Random(9)
+    rude = [at % 5 == 0 for at in range(500)]
+    texts = [" ".join(filler(draw, 80) + [f"grümph{at}x{n}" for n in range(3 * rude[at])]) for at in range(500)]
+    chain = fit_chain(documents(spark, texts), labelled(spark, rude=rude), ["rude"])
+    post, report = filler(draw, 80) + ["Grümphish", "grümphs", "grümphed"], filler(draw, 50_000) + ["grümphs"]
+    kept = chain.drop_flagged(documents(spark, [" ".join(post), " ".join(report), "a b", None]), ["rude"])
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
 
 
 def test_later_links_do_not_trust_what_an_earlier_one_merely_memorised(spark):
     draw = random.Random(8)
     texts, noise = [" ".join(filler(draw, 40)) for _ in range(600)], [draw.randrange(2) for _ in range(600)]
     docs = documents(spark, texts)
-    chain = fit_chain(docs, labelled(spark, a=noise, b=noise), ["a", "b"], ChainSettings(min_evidence=1, max_words=150))
+    chain = fit_chain(docs, labelled(spark, a=noise, b=noise), ["a", "b"], ChainSettings(min_evidence=1, max_terms=150))
     in_sample = chain.predict(docs).collect()
     assert np.mean([(row.p_a > 0.5) == noise[row.doc_id] for row in in_sample]) > 0.85
     assert chain.links["b"].figure_weights[-1] < 1
