@@ -2,7 +2,7 @@
 
 Exact copies are merged first. Each distinct vector then goes to one cell per table, where it is compared with the
 buckets that it probes. A pair counts only in the first table that proposes it, so tasks can return link counts and
-spanning links instead of pairs.
+spanning links instead of pairs. The tables take turns, so only one shuffled copy of the vectors is on disk at a time.
 
 A crowded cell is cut into blocks, and each two blocks meet in a task of their own. Crowds are mostly near copies. All
 vectors within half the linking angle of a crowd's centre, its core, are linked by the triangle inequality, so they
@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED
@@ -25,7 +27,7 @@ from deckloom.llm.batches import flat_values, matrix_rows
 from deckloom.llm.components import label_groups, unite
 from deckloom.llm.corpus import let
 from deckloom.llm.polytopes import CrossPolytopeHash, Signatures
-from deckloom.operators.reuse import as_lookup, materialize
+from deckloom.operators.reuse import as_lookup, materialize, short_lived_shuffles
 from deckloom.operators.skew import salted_join
 
 # The largest crowds get a core. The others are compared block by block, with the same result.
@@ -59,15 +61,16 @@ def embedding_groups(
     count = rows.count()
     hashing = CrossPolytopeHash.tuned(count / cell_size, threshold, recall, probes, seed)
     block_size = max(4 * count >> hashing.cell_bits, _MIN_BLOCK_SIZE)
-    nodes = _with_cores(_signed_nodes(rows, hashing), threshold, block_size)
-    found = materialize(
-        _block_pairs(nodes, block_size)
-        .groupBy("cell", "low", "high")
-        .applyInArrow(lambda blocks: _verify(blocks, hashing, threshold), "node long, links long, root long")
-    )
+    usable = rows.select("embedding").where("embedding IS NOT NULL")
+    with short_lived_shuffles(vectors.sparkSession):
+        centres = _crowd_centres(usable, hashing, block_size)
+        nodes = _signed_nodes(usable, hashing, _core(centres, threshold))
+        crowded = _crowded_cells(nodes, block_size)
+        found = [_search_table(nodes, crowded, table, probes, threshold) for table in range(hashing.tables)]
     cored = nodes.where(F.col("core") != _NO_CORE).select("node", "core", "copies")
     cores = cored.groupBy("core").agg(F.sum("copies").alias("core_rows"), F.min("node").alias("root"))
-    found = found.union(cored.join(F.broadcast(cores), "core").selectExpr("node", "core_rows - copies", "root"))
+    found.append(cored.join(F.broadcast(cores), "core").selectExpr("node", "core_rows - copies", "root"))
+    found = reduce(DataFrame.union, found)
     linked = (
         nodes.select("digest", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -86,8 +89,18 @@ def embedding_groups(
     )
 
 
-def _signed_nodes(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """The distinct usable vectors, numbered, with their number of copies and their signatures."""
+def _signed_nodes(usable: DataFrame, hashing: CrossPolytopeHash, core: Column) -> DataFrame:
+    """The distinct vectors, numbered, with their number of copies, their core and their signatures."""
+    distinct = usable.groupBy("embedding").agg(F.count("*").alias("copies"))
+    return materialize(
+        distinct.withColumns({"signature": _signature(hashing), "core": core}).selectExpr(
+            "monotonically_increasing_id() AS node", f"{_DIGEST} AS digest", "* EXCEPT (signature)", "signature.*"
+        )
+    )
+
+
+def _signature(hashing: CrossPolytopeHash) -> Column:
+    """A vector's cell in each table, and the buckets that it probes, table after table."""
 
     @F.arrow_udf("cells array<long>, probes array<byte>")
     def sign(embeddings: pa.Array) -> pa.Array:
@@ -98,24 +111,21 @@ def _signed_nodes(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
             cells[alike], probes[alike] = signatures.cells, signatures.probes.reshape(len(units), -1)
         return pa.StructArray.from_arrays([matrix_rows(cells), matrix_rows(probes)], ["cells", "probes"])
 
-    distinct = rows.where("embedding IS NOT NULL").groupBy("embedding").agg(F.count("*").alias("copies"))
-    return materialize(
-        distinct.withColumn("signature", sign("embedding")).selectExpr(
-            "monotonically_increasing_id() AS node", f"{_DIGEST} AS digest", "embedding", "copies", "signature.*"
-        )
-    )
+    return sign("embedding")
 
 
-def _with_cores(nodes: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Add the first core that each vector lies in. Centres are the mean directions of one table's crowded cells."""
-    homes = nodes.selectExpr("cells[0] AS cell", "embedding")
-    crowds = homes.groupBy("cell").count().where(F.col("count") > block_size).orderBy(F.desc("count"), "cell")
+def _crowd_centres(usable: DataFrame, hashing: CrossPolytopeHash, block_size: int) -> list[np.ndarray]:
+    """The mean directions of the distinct vectors in one table's most crowded cells."""
+    homes = usable.withColumn("cell", _signature(replace(hashing, tables=1))["cells"][0])
+    sizes = homes.groupBy("cell").agg(F.count_distinct(F.xxhash64("embedding")).alias("size"))
+    crowds = sizes.where(F.col("size") > block_size).orderBy(F.desc("size"), "cell")
     crowds = [row.cell for row in crowds.limit(MAX_CORES).collect()]
     if not crowds:
-        return nodes.withColumn("core", F.lit(_NO_CORE))
+        return []
     unit = let("transform(embedding, x -> x / norm)", norm="aggregate(embedding, 0D, (norm, x) -> hypot(norm, x))")
     sums = (
         homes.where(F.col("cell").isin(crowds))
+        .distinct()
         .selectExpr("cell", f"posexplode({unit}) AS (axis, value)")
         .groupBy("cell", "axis")
         .agg(F.sum("value").alias("total"))
@@ -123,7 +133,11 @@ def _with_cores(nodes: DataFrame, threshold: float, block_size: int) -> DataFram
         .agg(F.expr("sort_array(collect_list(struct(axis, total))).total"))
     )
     sums = dict(sums.collect())
-    centres = [np.array(sums[cell]) / np.linalg.norm(sums[cell]) for cell in crowds]
+    return [np.array(sums[cell]) / np.linalg.norm(sums[cell]) for cell in crowds]
+
+
+def _core(centres: list[np.ndarray], threshold: float) -> Column:
+    """The number of the first centre in whose core a vector lies."""
     # The cosine of half the linking angle, with a margin for rounding.
     closeness = math.sqrt((1 + threshold) / 2) + 1e-9
 
@@ -136,17 +150,14 @@ def _with_cores(nodes: DataFrame, threshold: float, block_size: int) -> DataFram
                 cores[alike] = np.where(inside.any(axis=1), np.array(numbers)[inside.argmax(axis=1)], _NO_CORE)
         return pa.array(cores)
 
-    return materialize(nodes.withColumn("core", core_of("embedding")))
-
+    return core_of("embedding") if centres else F.lit(_NO_CORE)
 
-def _block_pairs(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Every vector once for each pair of blocks (cell, low, high) that it takes part in.
 
-    A cell's loose blocks are numbered first, then those of its largest core, which do not meet each other.
-    """
-    placed = nodes.drop("digest").withColumn("cell", F.explode("cells"))
-    crowded = (
-        placed.groupBy("cell", "core")
+def _crowded_cells(nodes: DataFrame, block_size: int) -> DataFrame:
+    """The cells of all tables that exceed a block, with their largest core and their numbers of blocks."""
+    return as_lookup(
+        nodes.select(F.explode("cells").alias("cell"), "core")
+        .groupBy("cell", "core")
         .count()
         .groupBy("cell")
         .agg(F.sum("count").alias("total"), F.expr(f"max(if(core = {_NO_CORE}, NULL, struct(count, core))) AS top"))
@@ -158,22 +169,46 @@ def _block_pairs(nodes: DataFrame, block_size: int) -> DataFrame:
             f"greatest(ceil((total - coalesce(top.count, 0)) / {block_size}), 1) AS loose_blocks",
         )
     )
+
+
+def _search_table(nodes: DataFrame, crowded: DataFrame, table: int, probes: int, threshold: float) -> DataFrame:
+    """(node, links, root) for the pairs that this table proposes first. Later tables' signatures stay behind."""
+    placed = nodes.select(
+        F.col("cells")[table].alias("cell"),
+        "node",
+        "copies",
+        "core",
+        "embedding",
+        F.slice("cells", 1, table + 1).alias("cells"),
+        F.slice("probes", 1, (table + 1) * probes).alias("probes"),
+    )
+    return materialize(
+        _block_pairs(placed, crowded)
+        .groupBy("cell", "low", "high")
+        .applyInArrow(lambda blocks: _verify(blocks, table, threshold), "node long, links long, root long")
+    )
+
+
+def _block_pairs(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Every vector once for each pair of blocks (cell, low, high) that it takes part in.
+
+    A cell's loose blocks are numbered first, then those of its largest core, which do not meet each other.
+    """
     block = "if(core <=> main_core, loose_blocks + pmod(hash(node), core_blocks), pmod(hash(node), loose_blocks))"
     partners = "explode(sequence(0, loose_blocks + if(core <=> main_core, 0, core_blocks) - 1))"
-    carried = ("cell", "node", "copies", "core", "embedding", "cells", "probes")
     return (
-        placed.join(as_lookup(crowded), "cell", "left")
+        placed.join(crowded, "cell", "left")
         .fillna({"core_blocks": 0, "loose_blocks": 1})
-        .selectExpr(*carried, f"{block} AS block", f"{partners} AS partner")
-        .selectExpr(*carried, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .selectExpr(*placed.columns, f"{block} AS block", f"{partners} AS partner")
+        .selectExpr(*placed.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
-def _verify(blocks: pa.Table, hashing: CrossPolytopeHash, threshold: float) -> pa.Table:
+def _verify(blocks: pa.Table, table: int, threshold: float) -> pa.Table:
     """For each vector with links that this task owns: how many rows they reach, and its local group's root."""
     nodes, copies, cores, block = (blocks[name].to_numpy() for name in ("node", "copies", "core", "block"))
-    table, within_block = hashing.table_of(blocks["cell"][0].as_py()), blocks["low"][0] == blocks["high"][0]
-    units, shape = _units(blocks["embedding"]), (len(nodes), hashing.tables)
+    within_block = blocks["low"][0] == blocks["high"][0]
+    units, shape = _units(blocks["embedding"]), (len(nodes), table + 1)
     signed = Signatures(flat_values(blocks["cells"]).reshape(shape), flat_values(blocks["probes"]).reshape(*shape, -1))
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for visitor, resident in _close_candidates(units, signed.probes[:, table], threshold):

@@ -62,9 +62,6 @@ class CrossPolytopeHash:
         signed = [self._read(rotate(part, self._coordinates, self.seed), vectors.shape[1]) for part in parts]
         return Signatures(np.vstack([part.cells for part in signed]), np.vstack([part.probes for part in signed]))
 
-    def table_of(self, cell: int) -> int:
-        return (cell >> self.cell_bits) % self.tables
-
     @property
     def _leading_bits(self) -> list[int]:
         """The last leading polytope uses fewer coordinates, so that the number of cells can be any power of two."""
