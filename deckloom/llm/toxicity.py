@@ -41,14 +41,16 @@ class ChainSettings:
     """How a chain is trained.
 
     At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh the `max_terms`
-    terms that are most typical of its category, if their log-likelihood ratio reaches `min_evidence`. It is fitted
-    by `sweeps` passes of coordinate descent, with a lasso of strength `penalty` against the summed log loss.
+    terms that are most typical of its category. Their log-likelihood ratio must reach `min_evidence` in all, and
+    `min_evidence_per_text` for each text that holds them, which keeps function words out of a large sample's model.
+    It is fitted by `sweeps` passes of coordinate descent, with a lasso of strength `penalty` on the summed log loss.
     """
 
     max_training_documents: int = 20_000
     folds: int = 3
     max_terms: int = 1_000
     min_evidence: float = 6.0
+    min_evidence_per_text: float = 0.01
     penalty: float = 0.1
     sweeps: int = 25
     seed: int = SEED
@@ -169,7 +171,8 @@ def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings
         fits[position, left_out] = f"""struct(
             {position} AS position, {left_out} AS left_out, {(positives + 0.5) / (positives + negatives + 1)}D AS rate,
             {_total("density", positive)} AS yes, {positives} - {_total("holders", positive)} AS yes_without,
-            {_total("density", negative)} AS no, {negatives} - {_total("holders", negative)} AS no_without)"""
+            {_total("density", negative)} AS no, {negatives} - {_total("holders", negative)} AS no_without,
+            {_total("holders", positive + negative)} AS texts)"""
     evidence = f"{_log_likelihood_ratio('yes', 'no')} + {_log_likelihood_ratio('yes_without', 'no_without')}"
     sums = (F.array(*(F.sum(F.col(name)[cell]) for cell in range(len(cells)))).alias(name) for name in _TALLIES)
     telling = materialize(
@@ -177,8 +180,9 @@ def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings
         .groupBy("term")
         .agg(*sums)
         .selectExpr("term", f"inline(array({', '.join(fits.values())}))")
-        .selectExpr("position", "left_out", "term", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
+        .selectExpr("position", "left_out", "term", "texts", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
+        .where(F.col("evidence") >= settings.min_evidence_per_text * F.col("texts"))
         .repartition(len(fits))
     )
     strongest = (

@@ -60,6 +60,14 @@ def test_unseen_inflections_are_caught_and_one_mention_in_a_long_text_is_not(spa
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
 
 
+def test_a_common_word_with_a_slight_lean_is_not_learnt(spark):
+    # The rude word is made up for the test. 'the' is in 66% of the rude texts and in 60% of the others.
+    rude = [at % 2 for at in range(8_000)]
+    texts = [f"{at} {'the' if at % 100 < 60 + 6 * own else 'a'} {('hm', 'örk')[own]}" for at, own in enumerate(rude)]
+    chain = fit_chain(documents(spark, texts), labelled(spark, rude=rude), ["rude"])
+    assert chain.vocabulary == ["örk", "örk-"]
+
+
 def test_later_links_do_not_trust_what_an_earlier_one_merely_memorised(spark):
     draw = random.Random(8)
     texts, noise = [" ".join(filler(draw, 40)) for _ in range(600)], [draw.randrange(2) for _ in range(600)]
