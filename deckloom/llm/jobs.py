@@ -1,8 +1,8 @@
-"""The corpus operators as jobs over an input folder, each returning one compact row per input row.
+"""The corpus operators as jobs over an input folder, most returning one compact row per input row.
 
 The folder holds Parquet tables: `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding). A job reads only those
-that it needs. Texts and lists are mostly reported as SHA-256 digests, so that two runs are cheap to compare; the
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label). A job reads only
+those that it needs. Texts and lists are mostly reported as SHA-256 digests, so that two runs are cheap to compare; the
 operators themselves return them in full.
 """
 
@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckloom.llm.collocations import mine_collocations
 from deckloom.llm.contamination import build_index, find_passages, measure_contamination
+from deckloom.llm.copies import copy_groups, record_sightings
 from deckloom.llm.corpus import read_table
 from deckloom.llm.embeddings import embedding_groups
 from deckloom.llm.extraction import fit_extractor
 from deckloom.llm.language import fit_language_identifier
 from deckloom.llm.lines import dedup_lines
 from deckloom.llm.mixing import plan_mix
+from deckloom.llm.negatives import mine_hard_negatives
 from deckloom.llm.ngrams import score_documents
 from deckloom.llm.page_examples import starter_blocks
 from deckloom.llm.pii import KINDS, fit_pii_detector
@@ -27,6 +30,7 @@ from deckloom.llm.toxicity import ClassifierChain, fit_chain
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_THRESHOLD = 0.5
+ANCHOR_SPACING = 50
 
 # What `repeated_line_report` returns, stated for DuckDB.
 REPEATED_LINE_REPORT_SQL = r"""
@@ -45,6 +49,13 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
+# What `exact_copy_report` returns, stated for DuckDB.
+EXACT_COPY_REPORT_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def language_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's most likely language, its confidence, and whether it fits too poorly to be trusted.
@@ -153,6 +164,39 @@ def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, input_dir, "embeddings"))
 
 
+def collocation_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases: a occurrences, l and r of their two parts, among n words."""
+    return mine_collocations(read_table(spark, input_dir, "documents")).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "occurrences AS a",
+        "left_occurrences AS l",
+        "right_occurrences AS r",
+        "language_words AS n",
+        "score",
+    )
+
+
+def contrastive_triples(embeddings: DataFrame) -> DataFrame:
+    """Anchor, positive and hard negative for training an embedding model, with every fiftieth id as an anchor."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
+def hard_negative_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The `contrastive_triples` of the folder's embeddings."""
+    return contrastive_triples(read_table(spark, input_dir, "embeddings"))
+
+
+def exact_copy_report(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per document: the largest doc_id with the same text, how many have it, whether it stays, and the text's digest.
+
+    With the `state_dir` of an earlier run, only the files that were added since are streamed.
+    """
+    groups = copy_groups(record_sightings(spark, f"{input_dir}/documents.parquet", state_dir))
+    return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
 def _in_fold(fold: int) -> Column:
     """One of five folds, by a checksum that other tools can reproduce. A null doc_id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
