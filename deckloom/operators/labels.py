@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckloom.operators.reuse import as_lookup
+from deckloom.operators.skew import Lookup
 
 # The archetype classes in the order of their label index. Where tags conflict, the later class wins.
 CLASSES = ("Aggro", "Midrange", "Control")
@@ -63,13 +63,13 @@ def class_counts(labelled: DataFrame) -> DataFrame:
 def with_is_mapped(rows: DataFrame, tag_mappings: DataFrame) -> DataFrame:
     """Add whether a curator has dealt with the row's `phrase`, even if only by giving it an empty list."""
     dealt_with = tag_mappings.selectExpr("phrase", "mapping_tag IS NOT NULL OR manual_tag IS NOT NULL AS is_mapped")
-    return rows.join(as_lookup(dealt_with), "phrase", "left").fillna({"is_mapped": False})
+    return Lookup.of(dealt_with).join(rows, "phrase", F.struct("*")).fillna({"is_mapped": False})
 
 
 def tags_of(decks: DataFrame, tag_mappings: DataFrame, deck: str = "deck_id") -> DataFrame:
     """One (deck, archetype_name, source) per tag that a deck's `phrase` maps to."""
-    tags = as_lookup(phrase_tags(tag_mappings))
-    return decks.select(deck, "phrase").join(tags, "phrase").select(deck, "archetype_name", "source")
+    tagged = Lookup.of(phrase_tags(tag_mappings)).join(decks.select(deck, "phrase"), "phrase", F.col(deck), "inner")
+    return tagged.select(deck, "archetype_name", "source")
 
 
 def phrase_tags(tag_mappings: DataFrame) -> DataFrame:

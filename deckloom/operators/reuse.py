@@ -33,8 +33,7 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join and mark it for broadcast if its measured size allows.
 
-    A broadcast join never shuffles the large side, so a card that every deck plays cannot overload a task.
-    Beyond the limit the rows stay unmarked and take a shuffle join, whose hot partitions Spark splits.
+    Beyond the limit the rows stay unmarked and take a plain shuffle join. Where a key may be hot, use `skew.Lookup`.
     """
     rows, is_small = materialize_measured(rows)
     return F.broadcast(rows) if is_small else rows
@@ -42,10 +41,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize the rows, and tell whether they are small enough to be sent to every task."""
-    rows, measured = materialize_with(rows, size=F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
+    rows, measured = materialize_with(rows, size=F.coalesce(F.sum(_row_bytes(rows)), F.lit(0)))
     return rows, measured["size"] <= broadcast_limit(rows.sparkSession)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what Spark holds of a row: a word for null flags and one per column, and any values of varying length."""
+    size = F.lit(8 + 8 * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(f"`{name}`"), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            size += F.coalesce(2 * F.octet_length(F.to_json(f"`{name}`")), F.lit(0))
+    return size
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.operators.partitions import shuffle_partitions
-from deckloom.operators.reuse import materialize
+from deckloom.operators.reuse import materialize, materialize_measured
 
 SLICES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The materialized small side of a join, which is broadcast if its measured size allows and else salted."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        return cls(*materialize_measured(rows))
+
+    def join(self, rows: DataFrame, key: str, spread_by: Column, how: str = "left") -> DataFrame:
+        """Like `salted_join`. Either way, a card that every deck plays cannot overload a task."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), key, how)
+        return salted_join(rows, self.rows, key, spread_by, how)
+
+
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would fill over a quarter of a shuffle partition, as (heavy_key, slices).
 
@@ -25,7 +45,7 @@ def heavy_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "left") -> DataFrame:
-    """Add to `rows` the other columns of `lookup`, which has one row per key. A null key matches nothing.
+    """Add to `rows` the other columns of `lookup`, which has one or few rows per key. A null key matches nothing.
 
     The rows of a heavy key are dealt into slices by the hash of `spread_by`, and its lookup row is copied to each
     slice. `rows` is read twice. `how` is 'left' or 'inner'.

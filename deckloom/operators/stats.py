@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckloom.functions.cards import COLORS, SPELL_TYPES, TOP_BUCKET
-from deckloom.operators.reuse import as_lookup
+from deckloom.operators.skew import Lookup
 
 FEATURES_VERSION = "v1"
 CURVE_COLUMNS = (*(f"cmc_{bucket}" for bucket in range(TOP_BUCKET)), f"cmc_{TOP_BUCKET}_plus")
@@ -26,28 +26,29 @@ _WEIGHTS = {
 }
 
 
-def card_weights(traits: DataFrame) -> DataFrame:
+def card_weights(traits: DataFrame) -> Lookup:
     """Turn card traits into a lookup of plain numbers, so that a deck line costs only multiplications."""
-    return as_lookup(traits.selectExpr("card_id", "tribes", *(f"{rule} AS {name}" for name, rule in _WEIGHTS.items())))
+    return Lookup.of(traits.selectExpr("card_id", "tribes", *(f"{rule} AS {name}" for name, rule in _WEIGHTS.items())))
 
 
-def deck_stats(lines: DataFrame, weights: DataFrame, deck: str = "deck_id", tribe_share: float = 0.5) -> DataFrame:
+def deck_stats(lines: DataFrame, weights: Lookup, deck: str = "deck_id", tribe_share: float = 0.5) -> DataFrame:
     """One row of `STAT_COLUMNS` per deck, from main-deck lines (deck, card_id, copies) and `card_weights`.
 
     Unknown cards add nothing, but their deck still gets a row. Lands count in the curve and not in the average
     cost. The commonest tribe is the main tribe if it has at least `tribe_share` of all tribe mentions.
 
     All totals are sums that combine before the shuffle, so no deck is too large. Tribes are summed in a second,
-    narrow pass over the lines, which is cheaper than shuffling every total once per deck and tribe.
+    narrow pass over the lines, which is cheaper than shuffling every total once per deck and tribe. Lines that are
+    stored in buckets by deck are not shuffled at all.
     """
     lines = lines.selectExpr(deck, "card_id", "bigint(coalesce(copies, 0)) AS copies")
-    totals = (
-        lines.join(weights.drop("tribes"), "card_id", "left")
-        .groupBy(deck)
-        .agg(*(F.expr(f"coalesce(sum(copies * {name}), 0) AS {name}") for name in _WEIGHTS))
-    )
+    if not weights.is_small:
+        # The join will shuffle, and its salt cannot divide the repeats of one card in one deck.
+        lines = lines.groupBy(deck, "card_id").agg(F.sum("copies").alias("copies"))
+    lines = weights.join(lines, "card_id", F.col(deck))
+    totals = lines.groupBy(deck).agg(*(F.expr(f"coalesce(sum(copies * {name}), 0) AS {name}") for name in _WEIGHTS))
     main_tribes = (
-        lines.join(weights.selectExpr("card_id", "explode(tribes) AS tribe"), "card_id")
+        lines.selectExpr(deck, "copies", "explode(tribes) AS tribe")
         .groupBy(deck, "tribe")
         .agg(F.expr("sum(copies) AS mentions"))
         .groupBy(deck)

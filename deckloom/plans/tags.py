@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from deckloom.ml import metrics
 from deckloom.operators import documents, labels
-from deckloom.operators.reuse import as_lookup, materialize, materialize_with
+from deckloom.operators.reuse import materialize, materialize_with
+from deckloom.operators.skew import Lookup
 from deckloom.plans import datasets
 from deckloom.session import in_parallel
 from deckloom.sources.inputs import read_input
@@ -49,8 +50,8 @@ def archetypes_unmatched(spark: SparkSession, input_dir: str, output_dir: str |
     """List and log the stored decks whose phrase has no mapping, as a work list for the curator."""
     unmatched = materialize(_stored_phrases(spark, input_dir).where("NOT is_mapped"))
     log_unmatched(Store(spark, output_dir), unmatched)
-    frequencies = as_lookup(unmatched.groupBy("phrase").agg(F.count("*").alias("phrase_decks")))
-    return unmatched.join(frequencies, "phrase").select("deck_id", "phrase", "phrase_decks")
+    frequencies = Lookup.of(unmatched.groupBy("phrase").agg(F.count("*").alias("phrase_decks")))
+    return frequencies.join(unmatched, "phrase", F.col("deck_id")).select("deck_id", "phrase", "phrase_decks")
 
 
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:

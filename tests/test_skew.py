@@ -85,6 +85,16 @@ def test_hot_name_or_missing_companion_is_spread_over_partitions(spark, plain_sh
     assert_balanced(joined)
 
 
+def test_hot_card_is_spread_over_partitions_when_the_catalogue_cannot_be_broadcast(spark, odd_dir, plain_shuffles):
+    lines = spark.range(LINES).selectExpr(
+        "id DIV 3 AS deck_id", "IF(id % 3 = 0, 'goblin', concat('card ', id % 5000)) AS card_id", "2 AS copies"
+    )
+    weights = datasets.card_weights(spark, odd_dir)
+    assert_balanced(weights.join(lines, "card_id", F.col("deck_id")))
+    alike = deck_stats(lines, weights).groupBy("cmc_1", "main_tribe").count()
+    assert not weights.is_small and alike.collect() == [(2, "Goblin", LINES // 3)]
+
+
 @pytest.mark.parametrize(("hot", "saved"), [("'No Link'", LINES // 3 + 1), ("NULL", 1)])
 def test_entries_without_a_link_are_spread_over_partitions(spark, plain_shuffles, hot, saved):
     links = spark.range(LINES).selectExpr("id AS link_no", f"IF(id % 3 = 0, {hot}, string(id)) AS link", "'' AS status")
