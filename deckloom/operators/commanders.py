@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from deckloom.functions.cards import may_lead
 from deckloom.functions.decks import first_name
 from deckloom.operators.skew import salted_join
+from deckloom.operators.substrings import NameSearch
 
 _BOARDS = ("decklist", "sideboard")
-# A probe meets the names that contain its first so many characters, and is then tested whole.
-_LEADING_CHARS = 6
 
 
 def card_names(card_fronts: DataFrame) -> DataFrame:
-    """(name, lead_no) per distinct name: the first entry number of a card of that name that may lead, or null."""
-    return card_fronts.groupBy("name").agg(F.min(F.when(may_lead("type_line"), F.col("entry_no"))).alias("lead_no"))
+    """(name, name_no, lead_no) per distinct name: its first entry number, and its first as a card that may lead."""
+    lead_no = F.min(F.when(may_lead("type_line"), F.col("entry_no")))
+    return card_fronts.groupBy("name").agg(F.min("entry_no").alias("name_no"), lead_no.alias("lead_no"))
 
 
 def probes(decks: DataFrame) -> DataFrame:
@@ -25,21 +25,15 @@ def probes(decks: DataFrame) -> DataFrame:
 
 
 def matches(probed: DataFrame, names: DataFrame) -> DataFrame:
-    """(probe, name, lead_no) for every distinct, non-empty probe and every name that contains it, ignoring case."""
-    starts = f"""array_distinct(flatten(transform(sequence(1, {_LEADING_CHARS}),
-        size -> regexp_extract_all(lower(name), concat('(?s)(?=(.{{', size, '}}))')))))"""
+    """(probe, name_no, lead_no) for every distinct, non-empty probe and every name that contains it, ignoring case."""
     asked = probed.select(F.explode(F.array(*_BOARDS)).alias("probe")).distinct()
-    return (
-        asked.withColumn("start", F.substring("probe", 1, _LEADING_CHARS))
-        .join(names.withColumn("start", F.expr(f"explode({starts})")), "start")
-        .where("contains(lower(name), probe)")
-        .drop("start")
-    )
+    return NameSearch.of(names, "name_no", "lead_no").matches(asked).select("probe", "entry.*")
 
 
-def deck_commanders(probed: DataFrame, matched: DataFrame) -> DataFrame:
+def deck_commanders(probed: DataFrame, matched: DataFrame, names: DataFrame) -> DataFrame:
     """(url, commander): of the matching names that may lead, that which the catalogue has first."""
-    best = matched.where("lead_no IS NOT NULL").groupBy("probe").agg(F.expr("min(struct(lead_no, name))"))
+    best = matched.groupBy("probe").agg(F.min("lead_no").alias("lead_no")).join(names, "lead_no")
+    best = best.select("probe", F.struct("lead_no", "name"))
     for board in _BOARDS:
         probed = salted_join(probed, best.toDF(board, f"by_{board}"), board, F.col("url"))
     return probed.selectExpr("url", "least(by_decklist, by_sideboard).name AS commander")
@@ -48,10 +42,11 @@ def deck_commanders(probed: DataFrame, matched: DataFrame) -> DataFrame:
 def deck_counts(names: DataFrame, probed: DataFrame, matched: DataFrame, led: DataFrame) -> DataFrame:
     """(name, may_lead, matched_decks, led_decks) for every name. Decks with the same probes are counted first."""
     alike = probed.groupBy(*_BOARDS).count().withColumn("probe", F.explode(F.array(*_BOARDS)))
-    matching = alike.join(matched, "probe").select(*_BOARDS, "count", "name").distinct()
+    matching = alike.join(matched, "probe").select(*_BOARDS, "count", "name_no").distinct()
     return (
-        names.selectExpr("name", "lead_no IS NOT NULL AS may_lead")
-        .join(matching.groupBy("name").agg(F.sum("count").alias("matched_decks")), "name", "left")
+        names.selectExpr("name_no", "name", "lead_no IS NOT NULL AS may_lead")
+        .join(matching.groupBy("name_no").agg(F.sum("count").alias("matched_decks")), "name_no", "left")
+        .drop("name_no")
         .join(led.groupBy(F.col("commander").alias("name")).agg(F.count("*").alias("led_decks")), "name", "left")
         .fillna(0)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from deckloom.functions.decks import content_hash, deck_id, hash_term, merge_car
 from deckloom.functions.text import name_key, trim
 from deckloom.operators import names
 from deckloom.operators.listed import name_list, with_leader
-from deckloom.operators.reuse import as_lookup, materialize, materialize_measured
-from deckloom.operators.skew import salted_join
+from deckloom.operators.reuse import materialize
+from deckloom.operators.skew import Lookup
+from deckloom.operators.substrings import NameSearch
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class Dictionaries:
     """What a load looks names up in: the catalogue, a `listed.companion_index` and the name lists."""
 
     resolver: names.Resolver
-    companions: DataFrame
+    companions: NameSearch
     name_lists: DataFrame
 
 
@@ -67,7 +68,7 @@ class DeckLoad:
         return {"skipped_decks": self.skipped.select("url", "name"), **names.audit_logs(self.resolved_names)}
 
 
-def with_companion(decks: DataFrame, companions: DataFrame) -> DataFrame:
+def with_companion(decks: DataFrame, companions: NameSearch) -> DataFrame:
     """The decks that have a main deck, each with its `companion` or null."""
     return with_leader(decks.where("size(decklist) > 0"), companions, "companion")
 
@@ -94,21 +95,31 @@ def normalized_lines(decks: DataFrame) -> DataFrame:
     )
 
 
-def load(decks: DataFrame, dictionaries: Dictionaries) -> DeckLoad:
-    """Resolve materialized decks, one per url, to cards.
+def mentioned_names(decks: DataFrame) -> DataFrame:
+    """(url, name) for every line and companion of decks `with_companion`: all that a load looks up for them."""
+    mentioned = F.array_append(F.transform(F.expr("concat(decklist.name, sideboard.name)"), trim), F.col("companion"))
+    return decks.select("url", F.explode(F.array_distinct(mentioned)).alias("name"))
 
-    Each distinct name is resolved once. The decks are then shuffled whole, by url, so that exploding and
-    regrouping their lines needs no further shuffle. A group is never larger than the document it came from.
-    Once misspellings make the names too many to broadcast, basic lands and missing companions are salted.
-    """
+
+def resolve(decks: DataFrame, dictionaries: Dictionaries) -> Lookup:
+    """What `Resolver.resolve` makes of each distinct name in the decks, and of all companions."""
     typed = names.line_names(decks.where("size(decklist) > 0"))
     companion_names = name_list(dictionaries.name_lists, "companions").select("name")
-    resolved = dictionaries.resolver.resolve(typed.union(companion_names), dictionaries.name_lists)
-    resolved, is_small = materialize_measured(resolved)
+    return Lookup.of(dictionaries.resolver.resolve(typed.union(companion_names), dictionaries.name_lists))
+
+
+def load(decks: DataFrame, dictionaries: Dictionaries, resolved: Lookup | None = None) -> DeckLoad:
+    """Resolve materialized decks, one per url, to cards.
+
+    Each distinct name is resolved once, unless that is done already. The decks are then shuffled whole, by url, so
+    that exploding and regrouping their lines needs no further shuffle. A group is never larger than the document it
+    came from. Once misspellings make the names too many to broadcast, basic lands and missing companions are salted.
+    """
+    resolved = resolved or resolve(decks, dictionaries)
 
     def with_card_id(rows: DataFrame, name: str, card_id: str) -> DataFrame:
-        ids = resolved.select("name", "card_id").toDF(name, card_id)
-        return rows.join(F.broadcast(ids), name, "left") if is_small else salted_join(rows, ids, name, F.col("url"))
+        ids = replace(resolved, rows=resolved.rows.select("name", "card_id").toDF(name, card_id))
+        return ids.join(rows, name, F.col("url"))
 
     decks = with_companion(decks, dictionaries.companions)
     main_term = F.when(F.expr("board = 'main'"), hash_term(F.lower("name"), "copies"))
@@ -127,7 +138,7 @@ def load(decks: DataFrame, dictionaries: Dictionaries) -> DeckLoad:
         .withColumns({"cards": merge_cards("cards"), "deck_id": deck_id("url")})
     )
     headers = with_card_id(decks.drop("decklist", "sideboard"), "companion", "companion_id")
-    return DeckLoad(materialize(by_deck.join(headers.fillna({"source": "unknown"}), "url")), resolved)
+    return DeckLoad(materialize(by_deck.join(headers.fillna({"source": "unknown"}), "url")), resolved.rows)
 
 
 def content_hashes(main_lines: DataFrame, cards: DataFrame) -> DataFrame:
@@ -136,9 +147,9 @@ def content_hashes(main_lines: DataFrame, cards: DataFrame) -> DataFrame:
     Decks with an unknown card are left out. Copies are summed per name first, so a deck's list of terms is
     never longer than the catalogue, however many lines it has.
     """
-    card_names = as_lookup(cards.select("card_id", name_key("name").alias("name")))
+    card_names = Lookup.of(cards.select("card_id", name_key("name").alias("name")))
     return (
-        main_lines.join(card_names, "card_id", "left")
+        card_names.join(main_lines, "card_id", F.col("deck_id"))
         .groupBy("deck_id", "name")
         .agg(F.expr("coalesce(sum(copies), 0) AS copies"))
         .groupBy("deck_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deckloom.functions.decks import first_name
 from deckloom.operators.reuse import as_lookup
+from deckloom.operators.substrings import NameSearch
 
 NAME_LISTS = ("basic_lands", "companions", "commanders", "excluded_formats", "aliases")
 # A list of up to this many names becomes a literal in the plan; a longer one is joined.
@@ -34,31 +35,19 @@ def with_listed_counts(rows: DataFrame, listed: DataFrame, **arrays: Column) ->
     return rows
 
 
-def companion_index(name_lists: DataFrame) -> DataFrame:
-    """The lookup for `with_leader` in which the smallest matching name wins."""
-    return _fragment_index(name_list(name_lists, "companions"), "name")
+def companion_index(name_lists: DataFrame) -> NameSearch:
+    """The search for `with_leader` in which the smallest matching name wins."""
+    return NameSearch.of(name_list(name_lists, "companions"), "name")
 
 
-def commander_index(name_lists: DataFrame) -> DataFrame:
-    """The lookup for `with_leader` in which the matching name listed first wins."""
-    return _fragment_index(name_list(name_lists, "commanders"), "pos", "name")
+def commander_index(name_lists: DataFrame) -> NameSearch:
+    """The search for `with_leader` in which the matching name listed first wins."""
+    return NameSearch.of(name_list(name_lists, "commanders"), "pos", "name")
 
 
-def with_leader(decks: DataFrame, index: DataFrame, column: str) -> DataFrame:
+def with_leader(decks: DataFrame, index: NameSearch, column: str) -> DataFrame:
     """Add the listed name that contains the name on the first line of either board, ignoring case.
 
     Sites print a deck's commander or companion first, and often shorten its name.
     """
-    for board in ("decklist", "sideboard"):
-        probe = decks.withColumn("fragment", F.lower(first_name(board)))
-        decks = probe.join(index.withColumnRenamed("best", f"_by_{board}"), "fragment", "left").drop("fragment")
-    preferred = F.expr("least(_by_decklist, _by_sideboard).name")
-    return decks.withColumn(column, preferred).drop("_by_decklist", "_by_sideboard")
-
-
-def _fragment_index(names: DataFrame, *preference: str) -> DataFrame:
-    """Every substring of every name, with the preferred name that has it. This makes 'contains' an equi-join."""
-    starts = names.where("name != ''").selectExpr(*preference, "explode(sequence(1, length(lower(name)))) AS start")
-    tails = starts.selectExpr(f"struct({', '.join(preference)}) AS candidate", "substring(lower(name), start) AS tail")
-    fragments = tails.selectExpr("candidate", "tail", "explode(sequence(1, length(tail))) AS size")
-    return as_lookup(fragments.groupBy(F.expr("left(tail, size) AS fragment")).agg(F.expr("min(candidate) AS best")))
+    return index.with_first_name(decks, [first_name("decklist"), first_name("sideboard")], column)
