@@ -5,15 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckloom.operators import catalog, cleaning, decks, documents, labels, listed, names, stats
 from deckloom.operators.reuse import materialize
+from deckloom.operators.skew import Lookup
 from deckloom.session import in_parallel
-from deckloom.sources.inputs import read_input
+from deckloom.sources.buckets import read_bucketed
+from deckloom.sources.inputs import input_fingerprint, read_input
 from deckloom.sources.store import Store
 
 # The statistics of the stored decks. Those of a rebuilt warehouse, whose decks have other ids, are `deck_stats`.
 STORED_STATS = "stored/deck_stats"
+BUCKETED_COPIES = "stored/main_copies_by_deck"
 STATS_DIR_SETTING = "spark.deckloom.statsDir"
 
 
@@ -26,7 +30,7 @@ def card_traits(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.traits(catalog.fronts(card_entries(spark, input_dir)))
 
 
-def card_weights(spark: SparkSession, input_dir: str) -> DataFrame:
+def card_weights(spark: SparkSession, input_dir: str) -> Lookup:
     return stats.card_weights(card_traits(spark, input_dir))
 
 
@@ -63,13 +67,32 @@ def main_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_input(spark, input_dir, "stored_deck_cards").where("board = 'main'")
 
 
+def main_copies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """(deck_id, card_id, copies) of the stored main decks, from the input folder's buckets while those are current."""
+    store, mark = Store(spark, input_dir), f"reports/{BUCKETED_COPIES}"
+    if store.has(mark) and store.read_report(BUCKETED_COPIES) == lines_fingerprint(spark, input_dir):
+        return read_bucketed(store, BUCKETED_COPIES)
+    return main_lines(spark, input_dir).select("deck_id", "card_id", "copies")
+
+
+def lines_fingerprint(spark: SparkSession, input_dir: str) -> int | None:
+    return input_fingerprint(spark, input_dir, ["stored_deck_cards"])
+
+
+def played_cards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """(deck_id, cards): the oracle ids of the known cards that each stored main deck has any copies of."""
+    oracle_ids = Lookup.of(catalog.cards(card_entries(spark, input_dir)).select("card_id", "oracle_id"))
+    lines = oracle_ids.join(main_copies(spark, input_dir), "card_id", F.col("deck_id"))
+    return lines.groupBy("deck_id").agg(F.expr("sort_array(collect_set(oracle_id) FILTER (WHERE copies > 0)) AS cards"))
+
+
 def stored_deck_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The decks that have statistics, found without computing them."""
-    return main_lines(spark, input_dir).select("deck_id").distinct()
+    return main_copies(spark, input_dir).select("deck_id").distinct()
 
 
 def stored_deck_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    return stats.deck_stats(main_lines(spark, input_dir), card_weights(spark, input_dir))
+    return stats.deck_stats(main_copies(spark, input_dir), card_weights(spark, input_dir))
 
 
 def deck_label_choice(spark: SparkSession, input_dir: str) -> DataFrame:

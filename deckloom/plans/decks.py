@@ -78,7 +78,7 @@ def commanders_derive(spark: SparkSession, input_dir: str, output_dir: str | Non
     matched = materialize(commanders.matches(probed, names))
     leaders = with_row_index(names.where("lead_no IS NOT NULL"), "pos", "lead_no")
     leaders = leaders.selectExpr("'commanders' AS list_name", "int(pos) AS pos", "name", "string(NULL) AS replacement")
-    led = commanders.deck_commanders(probed, matched)
+    led = commanders.deck_commanders(probed, matched, names)
     store.replace_all({"derived/commanders": leaders, "derived/deck_commanders": led})
     return commanders.deck_counts(names, probed, matched, store.read("derived/deck_commanders"))
 
@@ -124,7 +124,7 @@ def decks_skipped(spark: SparkSession, input_dir: str, output_dir: str | None =
 def decks_deduplicate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse stored decks with the same main deck into one representative per content hash."""
     cards = catalog.printed_cards(datasets.card_entries(spark, input_dir))
-    hashes = decks.content_hashes(datasets.main_lines(spark, input_dir), cards)
+    hashes = decks.content_hashes(datasets.main_copies(spark, input_dir), cards)
     return Store(spark, output_dir).replace("decks_deduplicated", decks.deduplicate(hashes))
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from deckloom.operators import cleaning, decks, labels, pages, stats
 from deckloom.operators.keyed import last_per_key
+from deckloom.operators.partitions import shuffle_partitions
 from deckloom.operators.reuse import materialize
 from deckloom.plans import datasets
-from deckloom.plans.datasets import STORED_STATS
+from deckloom.plans.datasets import BUCKETED_COPIES, STORED_STATS
 from deckloom.session import in_parallel
+from deckloom.sources.buckets import replace_bucketed
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Store
 
@@ -32,6 +34,23 @@ def deck_stats_build(spark: SparkSession, input_dir: str, output_dir: str | None
     return table.drop("generated_at")
 
 
+def deck_stats_bucketed(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Store the main-deck lines in buckets by deck, and compute every deck's statistics from them without a shuffle.
+
+    If the output folder is the input folder, all later statistics and model jobs read these buckets too, for as long
+    as the lines' files stay the same. Repeats of a card are summed first, so no deck can overfill its bucket.
+    """
+    store, source = Store(spark, output_dir), datasets.lines_fingerprint(spark, input_dir)
+    # Lines without copies are summed apart, so that they cannot hide that a deck plays the card.
+    alike = datasets.main_lines(spark, input_dir).groupBy("deck_id", "card_id", F.expr("copies > 0 AS is_played"))
+    summed = alike.agg(F.sum("copies").alias("copies")).drop("is_played")
+    lines = replace_bucketed(store, BUCKETED_COPIES, summed, "deck_id", buckets or shuffle_partitions(spark))
+    store.report(BUCKETED_COPIES, source)
+    return stats.deck_stats(lines, datasets.card_weights(spark, input_dir))
+
+
 def deck_stats_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, since: str) -> DataFrame:
     """Recompute `stored/deck_stats` for only the decks that received main-deck lines at or after the time `since`.
 

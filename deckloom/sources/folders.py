@@ -32,6 +32,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     system, path = _locate(spark, folder)

@@ -74,17 +74,23 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     if exists(spark, plain):
         return spark.read.schema(SCHEMAS[table]).parquet(plain)
     store = Store(spark, input_dir)
-    parts = _FROM_WAREHOUSE.get(table)
-    if parts and all(map(store.has, parts)):
-        return reduce(DataFrame.union, (store.read(name).selectExpr(*columns) for name, columns in parts.items()))
-    return store.read(table)
+    parts = _stored_parts(store, table)
+    return reduce(DataFrame.union, (store.read(name).selectExpr(*columns) for name, columns in parts.items()))
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> int | None:
     """A number that changes with the names, sizes and times of the tables' files. Their content is not read."""
-    locations = []
+    store, locations = Store(spark, input_dir), []
     for table in tables:
-        plain = f"{input_dir}/{table}.parquet"
-        locations += [plain] if exists(spark, plain) else Store(spark, input_dir).folders(table)
+        if exists(spark, plain := f"{input_dir}/{table}.parquet"):
+            locations.append(plain)
+        else:
+            locations += (folder for name in _stored_parts(store, table) for folder in store.folders(name))
     files = spark.read.format("binaryFile").load(locations, recursiveFileLookup=True)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def _stored_parts(store: Store, table: str) -> dict[str, Sequence[str]]:
+    """The tables of a store that make up an input table, and the columns taken from each."""
+    parts = _FROM_WAREHOUSE.get(table)
+    return parts if parts and all(map(store.has, parts)) else {table: ("*",)}

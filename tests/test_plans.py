@@ -5,9 +5,10 @@ import re
 import pytest
 
 from deckloom.operators import pages
-from deckloom.plans import crawl, datasets, decks, explore, features, names
+from deckloom.plans import crawl, datasets, decks, explore, features, names, stats
 from deckloom.sources.inputs import read_input
-from tests.helpers import final_plan
+from tests import odd_rows
+from tests.helpers import assert_same_rows, final_plan, stated, write_inputs
 
 
 def test_deck_lines_are_pruned_filtered_and_never_shuffled_by_card(spark, tiny_dir):
@@ -17,6 +18,21 @@ def test_deck_lines_are_pruned_filtered_and_never_shuffled_by_card(spark, tiny_d
     assert "Python" not in plan
 
 
+def test_bucketed_lines_are_never_shuffled_and_are_used_only_while_they_are_current(spark, tmp_path):
+    folder = write_inputs(tmp_path, **odd_rows.TABLES)
+    assert_same_rows(stats.deck_stats_bucketed(spark, folder, folder, buckets=3), stated(folder, "deck_stats"))
+    # A later session starts with an empty catalogue.
+    for table in spark.sql("SHOW TABLES LIKE 'deckloom_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
+    later = datasets.stored_deck_stats(spark, folder)
+    assert_same_rows(later, stated(folder, "deck_stats"))
+    plan = final_plan(later)
+    assert plan.count("Bucketed: true") == 2 and "Exchange hashpartitioning" not in plan
+
+    write_inputs(tmp_path, **odd_rows.TABLES | {"stored_deck_cards": [(77, "main", "goblin", 1)]})
+    assert datasets.stored_deck_ids(spark, folder).collect() == [(77,)]
+
+
 def test_each_document_is_parsed_once_after_a_partial_aggregation(spark, tiny_dir):
     plan = final_plan(datasets.kept_decks(spark, tiny_dir))
     assert plan.count("from_json(") == 1 and "partial_max_by" in plan
