@@ -18,8 +18,7 @@ from functools import partial
 from threading import RLock
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deckloom.session import in_parallel
@@ -27,36 +26,28 @@ from deckloom.sources.folders import child_names, exists, new_run_folder, read_t
 
 logger = logging.getLogger(__name__)
 
-_PARTITION = "partition_no"
 # A job writes several outputs side by side, and they take turns at the pointer.
 _SWITCHING = RLock()
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that replace all rows of their keys, and further keys whose rows are `removed`. No key is null."""
+    """Rows that replace all rows of their keys, and further keys whose rows are `removed`. No key is null.
+
+    A caller who knows that the table has none of these keys but those in `present` spares it the search for others.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     removed: DataFrame | None = None
+    present: DataFrame | None = None
 
 
 class _Output(NamedTuple):
-    """An output's folders and, for a table, its schema and how its rows are dealt into folders by key, if they are."""
+    """An output's folders, or single files where the rest of a folder is superseded, and a table's schema."""
 
     folders: list[str]
     schema: dict | None = None
-    key: Sequence[str] = ()
-    partitions: int = 1
-
-    def partition_of_row(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), self.partitions).alias(_PARTITION)
-
-    def folders_with(self, keys: DataFrame) -> list[str]:
-        if self.partitions == 1:
-            return self.folders
-        endings = tuple(f"={number}" for (number,) in keys.select(self.partition_of_row()).distinct().collect())
-        return [folder for folder in self.folders if folder.endswith(endings)]
 
 
 class Store:
@@ -75,9 +66,10 @@ class Store:
         return self._scan(self._require(name))
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows with the given values of the key that a table is upserted by, read from their partitions only."""
+        """The rows with the given keys. Of a file that has none of them, only the key is read."""
         table = self._require(name)
-        return self._scan(table._replace(folders=table.folders_with(keys))).join(keys, keys.columns, "left_semi")
+        holding, _ = self._divide(table, keys)
+        return self._scan(table._replace(folders=holding)).join(keys, keys.columns, "left_semi")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
@@ -105,16 +97,15 @@ class Store:
         self.append(name, rows.join(self.read(name), list(key), "left_anti") if self.has(name) else rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
-        """Rewrite a table with a `Change` applied."""
+        """Apply a `Change` to a table."""
         self.upsert_all({name: Change(rows, key, removed)})
 
-    def upsert_all(self, changes: Mapping[str, Change], partitions: int = 1) -> None:
+    def upsert_all(self, changes: Mapping[str, Change]) -> None:
         """Change tables that belong together, all at the same instant.
 
-        With several `partitions`, rows are dealt into folders by the hash of their key, and only the folders that
-        hold a changed key are read and written again.
+        The new rows go to a new folder. Of the earlier files, only those that hold a changed key are written again.
         """
-        written = in_parallel(partial(self._write_changed, *change, partitions) for change in changes.items())
+        written = in_parallel(partial(self._write_changed, *change) for change in changes.items())
         self._switch(dict(zip(changes, written)))
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
@@ -140,7 +131,7 @@ class Store:
         return json.loads(read_text(self.spark, f"{self.folder(f'reports/{name}')}/report.json"))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold an output now."""
+        """The folders that hold an output now. Where an upsert has replaced part of one, its other files."""
         return [f"{self.root}/{folder}" for folder in self._require(name).folders]
 
     def folder(self, name: str) -> str:
@@ -150,9 +141,9 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """Folders of earlier versions and stopped runs, which may be cleared once no job uses them."""
-        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.folders(name)}
-        written = (f"{self.root}/{name}/{folder}" for folder in child_names(self.spark, f"{self.root}/{name}"))
-        return [folder for folder in written if folder not in used]
+        used = {path.removeprefix(f"{name}/").partition("/")[0] for path in self._require(name).folders}
+        written = child_names(self.spark, f"{self.root}/{name}")
+        return [f"{self.root}/{name}/{folder}" for folder in written if folder not in used]
 
     def _scan(self, table: _Output) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
@@ -166,19 +157,34 @@ class Store:
     def _write_table(self, name: str, rows: DataFrame) -> _Output:
         return _Output([self._write(name, rows.write.parquet)], rows.schema.jsonValue())
 
-    def _write_changed(self, name: str, change: Change, partitions: int) -> _Output:
-        old, key, rows = self._extensible(name, change.rows), list(change.key), change.rows
-        keys = rows.select(*key) if change.removed is None else rows.select(*key).union(change.removed.select(*key))
-        touched = old.folders_with(keys) if (old.key, old.partitions) == (key, partitions) else old.folders
-        if touched:
-            rows = rows.unionByName(self._scan(old._replace(folders=touched)).join(keys, key, "left_anti"))
-        if partitions == 1:
-            return self._write_table(name, rows)
-        new = _Output([folder for folder in old.folders if folder not in touched], old.schema, key, partitions)
-        dealt = rows.select("*", new.partition_of_row()).hint("rebalance", _PARTITION)
-        folder = self._write(name, dealt.write.partitionBy(_PARTITION).parquet)
-        new.folders.extend(f"{folder}/{partition}" for partition in child_names(self.spark, f"{self.root}/{folder}"))
-        return new
+    def _write_changed(self, name: str, change: Change) -> _Output:
+        old, key = self._extensible(name, change.rows), list(change.key)
+        new = self._write_table(name, change.rows)
+        if change.present is not None:
+            keys = change.present.select(key)
+        else:
+            keys = self._scan(new).select(key)
+            keys = keys if change.removed is None else keys.union(change.removed.select(key))
+        holding, others = self._divide(old, keys)
+        if holding:
+            remaining = self._scan(old._replace(folders=holding)).join(keys, key, "left_anti")
+            others += self._write_table(name, remaining).folders
+        return old._replace(folders=others + new.folders)
+
+    def _divide(self, table: _Output, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files of a table that hold any of the keys, and the folders and files that make up the rest of it."""
+        if not table.folders or keys.isEmpty():
+            return [], list(table.folders)
+        located = self._scan(table).selectExpr(*keys.columns, "substring_index(_metadata.file_path, '/', -2) AS _file")
+        found = {file for (file,) in located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
+        opened, holding, others = {file.partition("/")[0] for file in found}, [], []
+        for folder in table.folders:
+            paths = [folder]
+            if folder.rpartition("/")[2] in opened:
+                paths = [f"{folder}/{file}" for file in child_names(self.spark, f"{self.root}/{folder}")]
+            for path in paths:
+                (holding if "/".join(path.split("/")[-2:]) in found else others).append(path)
+        return holding, others
 
     def _extensible(self, name: str, rows: DataFrame) -> _Output:
         """The table, which may be new, once it is clear that the rows have its columns."""
@@ -215,7 +221,7 @@ class Store:
         if limit > count:
             count = bisect_left(range(limit), True, count + 1, key=is_free)
             pointer = json.loads(read_text(self.spark, self._pointer(count - 1)))
-            outputs = {name: _Output(**output) for name, output in pointer.items()}
+            outputs = {name: _Output(output["folders"], output["schema"]) for name, output in pointer.items()}
             self._last_seen = count, outputs
         return count, outputs
 

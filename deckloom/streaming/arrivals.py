@@ -6,9 +6,10 @@ in a way that makes the replay harmless.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from deckloom.operators.documents import FETCH_ORDER
 from deckloom.operators.reuse import materialize
 from deckloom.sources.inputs import SCHEMAS
-from deckloom.sources.store import Store
+from deckloom.sources.store import Change, Store
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,14 @@ class Arrivals:
     """Where and how Parquet files arrive: in `folder`, or by default in the input table's own folder.
 
     With an `interval` such as '5 minutes' a job polls it forever. Without one, it works through the files that it
-    has not seen yet, `files_per_batch` at a time, and returns. The job's tables are kept in `table_partitions` folders
-    by the hash of their key, of which a batch rewrites only those that it touches; large tables want many.
+    has not seen yet, `files_per_batch` at a time, and returns. Each batch adds files to the job's tables, so those
+    are rewritten compactly after every `compact_every` batches.
     """
 
     folder: str | None = None
     files_per_batch: int | None = None
     interval: str | None = None
-    table_partitions: int = 8
+    compact_every: int = 1_000
 
     def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         """The stream of rows, with the declared schema of the named input table."""
@@ -62,6 +63,30 @@ class Arrivals:
         if not store.has(name):
             apply(store.spark.createDataFrame([], stream.schema), -1)
 
+    def upsert(
+        self, store: Store, batch_id: int, changes: Mapping[str, Change], seen_before: DataFrame | None = None
+    ) -> None:
+        """Apply a batch's changes. `seen_before` has those of their keys that the stream's state knew already.
+
+        While the tables are just as this stream's previous batch left them, no other key can be in them, and none is
+        looked for. A batch of only new keys then reads nothing. After another job's write, all are looked for.
+        """
+
+        def contents() -> str | None:
+            folders = [path for name in changes if store.has(name) for path in store.folders(name)]
+            return hashlib.sha256(repr(folders).encode()).hexdigest() if folders else None
+
+        mark = f"streams/{next(iter(changes))}"
+        left = store.read_report(mark) if store.has(f"reports/{mark}") else {"batch_id": -1, "contents": None}
+        is_own = seen_before is not None and left["contents"] == contents()
+        if is_own and left["batch_id"] < batch_id:
+            changes = {name: replace(change, present=seen_before) for name, change in changes.items()}
+        store.upsert_all(changes)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            store.replace_all({name: store.read(name) for name in changes})
+        if is_own:
+            store.report(mark, {"batch_id": batch_id, "contents": contents()})
+
 
 NEW_INPUT_FILES = Arrivals()
 
@@ -69,20 +94,24 @@ NEW_INPUT_FILES = Arrivals()
 def with_newest_versions(fetches: DataFrame) -> DataFrame:
     """Mix into a stream of fetches, for each url in a batch, a row that names its `newest` fetch so far.
 
-    The state holds just that version, not the document, and no table has to be searched for it.
+    The state holds just that version and a count, not the document, and no table has to be searched for it.
     """
-    newest = fetches.groupBy("url").agg(F.max(F.struct(*FETCH_ORDER)).alias("newest"))
+    newest = fetches.groupBy("url").agg(F.max(F.struct(*FETCH_ORDER)).alias("newest"), F.count("*").alias("so_far"))
     return fetches.unionByName(newest, allowMissingColumns=True)
 
 
 def current_in_batch(batch: DataFrame) -> DataFrame:
-    """Of a batch `with_newest_versions`, the fetches that are their url's newest: one per url, or none."""
+    """Of a batch `with_newest_versions`, the fetches that are their url's newest: one per url, or none.
+
+    `seen_before` tells whether an earlier batch had the url.
+    """
     return (
         batch.groupBy("url")
         .agg(
             F.expr("max(newest) AS newest"),
+            F.expr("max(so_far) > count(fetch_id) AS seen_before"),
             F.expr(f"max(struct(struct({', '.join(FETCH_ORDER)}) AS version, doc)) AS arrived"),
         )
         .where("arrived.version = newest")
-        .select("url", "newest.*", "arrived.doc")
+        .select("url", "newest.*", "arrived.doc", "seen_before")
     )

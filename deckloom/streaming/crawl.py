@@ -36,7 +36,7 @@ def stream_crawl_results(
         changed = materialize(per_url.selectExpr("url", "newest.result.*", "attempts", f"{batch_id}L AS batch_id"))
         errors = batch.where("state = 'error'").select("page_id", "url")
         changes = {"page_results": Change(changed, ["url"]), "error_pages": Change(errors, ["page_id"])}
-        store.upsert_all(changes, arrivals.table_partitions)
+        arrivals.upsert(store, batch_id, changes)
 
     arrivals.drain(pages.as_results(records).dropDuplicates(["page_id"]), store, "page_results", apply)
     return store.read("page_results").where("state != 'error'").drop("fetched_at", "doc", "batch_id")
@@ -62,7 +62,7 @@ def stream_phrase_counts(
             counts = counts.union(store.rows_of("phrase_counts", counts.select("phrase")).select("phrase", "decks"))
         counts = added_up(counts)
         changed = Change(labels.with_is_mapped(counts.where("decks > 0"), mappings), ["phrase"], removed=counts)
-        store.upsert_all({"url_phrases": Change(batch, ["url"]), "phrase_counts": changed}, arrivals.table_partitions)
+        arrivals.upsert(store, batch_id, {"url_phrases": Change(batch, ["url"]), "phrase_counts": changed})
 
     def added_up(counts: DataFrame) -> DataFrame:
         return materialize(counts.dropna().groupBy("phrase").agg(F.sum("decks").alias("decks")))

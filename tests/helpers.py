@@ -65,6 +65,17 @@ def assert_same_rows(actual, expected):
     assert not (unexpected or missing), f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def stored_files(store, name):
+    """The Parquet files that make up a table now."""
+    paths = map(Path, store.folders(name))
+    return {file for path in paths for file in (path.glob("part-*") if path.is_dir() else [path])}
+
+
+def stored_rows(store, name):
+    """A table as any other Parquet reader sees it."""
+    return [row for file in stored_files(store, name) for row in pq.read_table(file).to_pylist()]
+
+
 def published_lines(store, name):
     """The lines of a published text output, in file order."""
     files = sorted(Path(store.folder(name)).glob("part-*"))

@@ -8,8 +8,8 @@ from deckloom.operators.reuse import BROADCAST_LIMIT_SETTING, as_lookup
 from deckloom.session import in_parallel
 from deckloom.sources import store as store_module
 from deckloom.sources.folders import shared_folder, write_text
-from deckloom.sources.store import Change, Store
-from tests.helpers import published_lines
+from deckloom.sources.store import Store
+from tests.helpers import published_lines, stored_files
 
 
 @pytest.fixture
@@ -36,16 +36,20 @@ def test_insert_missing_keeps_known_rows_even_after_an_upsert(store, frame):
     assert content(store) == [(1, "c"), (2, "again")]
 
 
-def test_partitioned_upsert_touches_only_its_partitions_and_stays_plain_parquet(spark, store, frame):
-    store.upsert_all({"t": Change(frame(*((key, "old") for key in range(200))), ["id"])}, partitions=8)
-    before = set(store.folders("t"))
+def test_upsert_touches_only_the_files_with_its_keys_and_stays_plain_parquet(spark, store, frame):
+    store.upsert("t", frame(*((key, "old") for key in range(200))).repartition(8), ["id"])
+    before = stored_files(store, "t")
     assert len(store.rows_of("t", frame((7, "")).select("id")).inputFiles()) == 1
-    store.upsert_all({"t": Change(frame((7, "new")), ["id"], removed=frame((7, "")))}, partitions=8)
-    assert len(before) == 8 and len(before - set(store.folders("t"))) == 1
+    store.upsert("t", frame((7, "new")), ["id"], removed=frame((7, "")))
+    assert len(before) == 8 and len(before - stored_files(store, "t")) == 1
     expected = [(key, "new" if key == 7 else "old") for key in range(200)]
     assert sorted(spark.read.parquet(*store.folders("t")).collect()) == expected
-    store.upsert_all({"t": Change(frame(), ["id"], removed=frame((0, "")))}, partitions=3)
-    assert sorted(content(store)) == expected[1:] and len(store.folders("t")) == 3
+
+    before = stored_files(store, "t")
+    store.upsert("t", frame((200, "added")), ["id"])
+    assert before < stored_files(store, "t") and store.superseded("t") == []
+    store.upsert("t", frame(), ["id"], removed=frame(*expected[:100]))
+    assert sorted(content(store)) == [*expected[100:], (200, "added")] and len(store.superseded("t")) >= 2
 
 
 @pytest.mark.parametrize(("is_switched", "value"), [(False, "old"), (True, "new")])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deckloom.plans.datasets import STORED_STATS
 from deckloom.plans.stats import HEADLINE_STATS
+from deckloom.sources.store import Change
 from deckloom.streaming import crawl, decks
 from deckloom.streaming.arrivals import Arrivals
 from tests import brute_force, dense
-from tests.helpers import arrow_table, assert_same_rows, input_rows, pick, rows_of, stated
+from tests.helpers import arrow_table, assert_same_rows, input_rows, pick, rows_of, stated, stored_files
 
 
 class StoppingArrivals(Arrivals):
@@ -75,6 +78,41 @@ def test_deck_statistics(run_with_restart, source_dir):
     assert_same_rows(run_with_restart(decks.stream_deck_stats, "stored_deck_cards"), stated(source_dir, "deck_stats"))
 
 
+def test_batch_of_new_decks_reads_no_history_and_writes_as_little_after_ten_times_more(spark, odd_dir, store, tmp_path):
+    def arrive(ids):
+        lines = [(deck, "main", "goblin", 1 + deck % 4) for deck in ids]
+        pq.write_table(arrow_table("stored_deck_cards", lines), folder / f"{ids[0]}.parquet")
+        before = set(Path(store.root, STORED_STATS).rglob("part-*"))
+        decks.stream_deck_stats(spark, odd_dir, store.root, arrivals=Arrivals(str(folder), compact_every=3))
+        return sum(file.stat().st_size for file in stored_files(store, STORED_STATS) - before)
+
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    early, _ = arrive(range(1000)), arrive(range(1000, 11_000))
+    # The history is made unreadable for the test, so a batch that opened any of it would fail.
+    history = {file: file.read_bytes() for file in stored_files(store, STORED_STATS)}
+    for file, content in history.items():
+        file.write_bytes(bytes(len(content)))
+    assert arrive(range(11_000, 12_000)) == pytest.approx(early, rel=0.2)
+    for file, content in history.items():
+        file.write_bytes(content)
+
+    arrive([3, 12_000])
+    assert len(store.folders(STORED_STATS)) == 1
+    assert store.read(STORED_STATS).selectExpr("count(*)", "max(cmc_1)").first() == (12_001, 8)
+
+
+def test_keys_that_another_job_wrote_are_replaced_although_the_stream_has_not_seen_them(spark, store):
+    def rows(first, end):
+        return spark.range(first, end, numPartitions=1)
+
+    Arrivals().upsert(store, 0, {"t": Change(rows(0, 2), ["id"])}, seen_before=rows(0, 0))
+    store.append("t", rows(2, 4))
+    for batch_id in (1, 2):
+        Arrivals().upsert(store, batch_id, {"t": Change(rows(batch_id + 1, batch_id + 2), ["id"])}, rows(0, 0))
+    assert sorted(store.read("t").collect()) == rows(0, 4).collect()
+
+
 def test_scoring(run_with_restart, source_dir, store):
     result = run_with_restart(decks.stream_archetype_scoring, "scraped_decks").toPandas().set_index("url").sort_index()
     scored = pd.DataFrame(brute_force.kept_with_stats(source_dir, brute_force.parsed_decks(source_dir)))
