@@ -16,12 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deckloom.functions.draws import SEED, shuffle_key
+from deckloom.sources.folders import shared_folder
 
 # A shard below the minimum costs more to schedule than to compute; one above the maximum strains a task's memory.
 MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 250_000
 # Up to this many partial results are added up directly; more are first combined on the executors.
 MAX_DIRECT_PARTIALS = 64
+_ADVANCES_PER_CHECKPOINT = 25
 
 # Rows of one Arrow batch by column name: a matrix for a vector column, a flat array for any other.
 Block = dict[str, np.ndarray]
@@ -35,35 +37,52 @@ class Blocks:
     """
 
     def __init__(self, blocks: RDD[Block]) -> None:
-        self._blocks = blocks
+        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._advances = 0
         self.shards = blocks.getNumPartitions()
 
-    def sum(self, of_block: Callable[[Block], Any]) -> Any:
+    def sum(self, of_block: Callable[[Block], Any], max_direct: int = MAX_DIRECT_PARTIALS) -> Any:
         """Add up a function of all blocks; None without rows. Tuples add item by item, lists concatenate."""
-        return self.sum_shards(lambda shard: _total(map(of_block, shard)))
+        return self.sum_shards(lambda shard: _total(map(of_block, shard)), max_direct)
 
-    def sum_shards(self, of_shard: Callable[[Iterator[Block]], Any]) -> Any:
+    def sum_shards(self, of_shard: Callable[[Iterator[Block]], Any], max_direct: int = MAX_DIRECT_PARTIALS) -> Any:
         """Like `sum`, for a function that needs all blocks of a shard."""
-        partials = self._blocks.mapPartitions(lambda shard: [of_shard(shard)])
-        if self.shards <= MAX_DIRECT_PARTIALS:
-            return _total(partials.collect())
-        return partials.treeAggregate(None, _add, _add, depth=3)
+        partials = self._cached[-1].mapPartitions(lambda shard: [of_shard(shard)])
+        is_direct = self.shards <= max_direct
+        total = _total(partials.collect()) if is_direct else partials.treeAggregate(None, _add, _add, depth=3)
+        self.release(keep=1)
+        return total
+
+    def advance(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by a function of it. The next pass does that work, and then frees the old blocks."""
+        self._cached.append(self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._advances += 1
+        if self._advances % _ADVANCES_PER_CHECKPOINT == 0:
+            shared_folder(SparkSession.active())
+            self._cached[-1].checkpoint()
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+
+def _as_block(batch: pa.RecordBatch) -> Block:
+    return {name: to_numpy(column) for name, column in zip(batch.column_names, batch.columns)}
 
 
 @contextmanager
-def as_blocks(rows: DataFrame) -> Iterator[Blocks]:
+def as_blocks(rows: DataFrame, as_block: Callable[[pa.RecordBatch], Block] = _as_block) -> Iterator[Blocks]:
     """Cache rows as `Blocks` for the length of a block of code. Lost blocks are rebuilt from the rows' lineage."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = {name: to_numpy(column) for name, column in zip(batch.column_names, batch.columns)}
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            yield pa.record_batch({"block": [pickle.dumps(as_block(batch))]})
 
-    blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    blocks = Blocks(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
     try:
-        yield Blocks(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        yield blocks
     finally:
-        blocks.unpersist()
+        blocks.release()
 
 
 def take(block: Block, rows: np.ndarray | slice) -> Block:
@@ -79,19 +98,22 @@ def shard(rows: DataFrame, row_count: int, key: Sequence[str] = ("deck_id",), si
 
     A fit whose result depends on the shards gives their `size`. For any other, they are made to fill all cores.
     """
-    cores = 1 if size else rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(row_count // MIN_SHARD_ROWS, cores), -(-row_count // (size or MAX_SHARD_ROWS)))
+    shards = max(1, -(-row_count // size)) if size else shard_count(rows.sparkSession, row_count)
     order = shuffle_key(SEED, "shard", *key)
     return rows.repartition(shards, order).sortWithinPartitions(order)
 
 
+def shard_count(spark: SparkSession, row_count: int, least: int = MIN_SHARD_ROWS) -> int:
+    """Enough shards to fill all cores, as far as each gets `least` rows, and to keep each within a task's memory."""
+    return max(1, min(row_count // least, spark.sparkContext.defaultParallelism), -(-row_count // MAX_SHARD_ROWS))
+
+
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: Column | str) -> Column:
     """Apply a function from matrices to matrices to an array<double> column, one batch of rows at a time."""
 
     @F.arrow_udf("array<double>")
     def transform_vectors(batch: pa.Array) -> pa.Array:
-        result = np.ascontiguousarray(function(to_numpy(batch)), dtype=np.float64)
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+        return from_matrix(np.asarray(function(to_numpy(batch)), np.float64))
 
     return transform_vectors(vectors)
 
@@ -105,6 +127,10 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared Euclidean distances between two sets of rows, by one matrix product."""
     left_norms, right_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (left, right))
@@ -115,7 +141,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest_rows(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of the centre nearest to each vector."""
-    pieces = (vectors[rows] for rows in row_slices(len(vectors)))
+    pieces = (vectors[rows] for rows in row_slices(max(len(vectors), 1)))
     return np.concatenate([squared_distances(piece, centers).argmin(axis=1) for piece in pieces])
 
 

@@ -1,114 +1,106 @@
-"""An archetype classifier: a model together with the encoding that it was trained on."""
+"""An archetype classifier: one Spark ML pipeline of your own feature steps, the encoding and a model."""
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from deckloom.ml.arrays import map_vectors
 from deckloom.ml.encoding import Encoding
+from deckloom.ml.forest import Forest
 from deckloom.ml.linear import Logistic
-from deckloom.ml.network import Network
-from deckloom.ml.svm import KernelSvm
-from deckloom.ml.trees import BoostedTrees, Forest
-from deckloom.operators.labels import CLASSES
+from deckloom.ml.models import Scorer
+from deckloom.ml.stages import (
+    PROBABILITY_COLUMNS,
+    ArchetypeModel,
+    BoostingEstimator,
+    DeckEncoder,
+    DeckEncoderModel,
+    ForestEstimator,
+    KernelEstimator,
+    LogisticEstimator,
+)
 from deckloom.operators.splits import stratified_draw
-from deckloom.session import in_parallel
-from deckloom.sources.folders import read_text, write_text
 
-PROBABILITY_COLUMNS = tuple(f"p_{name.lower()}" for name in CLASSES)
-
-# Spark ML seeds its draws per partition, and allocates its histograms anew in each. So its partitions are of a fixed
-# and generous size.
-SPARK_ML_SHARD_DECKS = 50_000
-
-# Each kind of classifier: its model, and the options of its encoding.
+# Each kind of classifier: its estimator, and the options of its encoding.
 KINDS = {
-    "LogReg": (Logistic, {}),
-    "LogReg+Poly": (Logistic, {"polynomial": True}),
-    "RandomForest": (Forest, {"standardize": False}),
-    "HistGB": (BoostedTrees, {"standardize": False}),
-    "SVC-RBF": (KernelSvm, {}),
+    "LogReg": (LogisticEstimator, {}),
+    "LogReg+Poly": (LogisticEstimator, {"polynomial": True}),
+    "RandomForest": (ForestEstimator, {"standardize": False}),
+    "HistGB": (BoostingEstimator, {"standardize": False}),
+    "SVC-RBF": (KernelEstimator, {}),
 }
-# Boosted trees score and save themselves through Spark ML. Any other model is a few arrays with a `scores` function.
-_MODELS = {model.__name__: model for model in (Forest, BoostedTrees, Logistic, KernelSvm, Network)}
+_KIND_OF_SCORER = {"Logistic": "LogReg", "Forest": "RandomForest", "BoostedTrees": "HistGB", "KernelSvm": "SVC-RBF"}
+
+
+def pipeline(
+    kind: str,
+    feature_steps: Sequence[Estimator | Transformer] = (),
+    feature_columns: Sequence[str] = (),
+    **options: Any,
+) -> Pipeline:
+    """An unfitted classifier. `options` are params of the kind's estimator.
+
+    The `feature_steps` run first, and the `feature_columns` that they make are appended to the encoded vector.
+    """
+    estimator, encoding = KINDS[kind]
+    encoder = DeckEncoder(inputCols=list(feature_columns), **encoding)
+    return Pipeline(stages=[*feature_steps, encoder, estimator(**options)])
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """`classes` are those that the training decks had, in the order of the model's scores."""
+    """A fitted `pipeline`. What it saves is a plain `PipelineModel`."""
 
-    encoding: Encoding
-    classes: list[str]
-    model: Logistic | Forest | BoostedTrees | KernelSvm | Network
-    kind: str = "Network"
+    fitted: PipelineModel
 
     @classmethod
     def fit(cls, kind: str, decks: DataFrame, max_training_decks: int | None = None, **options: Any) -> Classifier:
-        """Fit encoding and model on materialized, labelled decks. `options` go to the model's `fit`.
-
-        All decks are used unless `max_training_decks` bounds them to a stratified draw. A forest grows with its
-        training decks, so that is the way to keep one within memory. Fewer than two classes leave nothing to learn,
-        and give a model that is always certain.
-        """
+        """Fit a `pipeline` on materialized, labelled decks: on all, or on a stratified draw of `max_training_decks`."""
         if max_training_decks:
             decks = stratified_draw(decks, "label", max_training_decks)
-        model, encoding_options = KINDS[kind]
-        encoding, seen = in_parallel(
-            [lambda: Encoding.fit(decks, **encoding_options), decks.select("label").distinct().collect]
-        )
-        classes, width = [name for name in CLASSES if (name,) in seen], len(encoding.names)
-        if len(classes) < 2:
-            return cls(encoding, classes or [CLASSES[0]], Logistic(np.zeros((1, width + 1))), kind)
-        target = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("target")
-        rows = encoding.training_rows(decks, target, shard_decks=None if model is Logistic else SPARK_ML_SHARD_DECKS)
-        return cls(encoding, classes, model.fit(rows, width, len(classes), **options), kind)
+        return cls(pipeline(kind, **options).fit(decks))
+
+    @classmethod
+    def of(cls, encoding: Encoding, scorer: Scorer) -> Classifier:
+        """From parts that were fitted elsewhere, on all classes."""
+        return cls(PipelineModel([DeckEncoderModel(encoding), ArchetypeModel(scorer)]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
-        saved = json.loads(read_text(spark, f"{folder}/classifier.json"))
-        model = _MODELS[saved["model"]]
-        if model is BoostedTrees:
-            fitted = model.load(spark, f"{folder}/trees")
-        else:
-            fitted = model(**{name: np.array(values) for name, values in saved["arrays"].items()})
-        return cls(Encoding.load(spark, folder), saved["classes"], fitted, saved["kind"])
+        return cls(PipelineModel.read().session(spark).load(folder))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saved = {"model": type(self.model).__name__, "classes": self.classes, "kind": self.kind}
-        if isinstance(self.model, BoostedTrees):
-            self.model.save(f"{folder}/trees")
-        else:
-            saved["arrays"] = {name: np.asarray(values).tolist() for name, values in vars(self.model).items()}
-        self.encoding.save(spark, folder)
-        write_text(spark, f"{folder}/classifier.json", json.dumps(saved))
+        self.fitted.write().session(spark).save(folder)
+
+    @property
+    def encoding(self) -> Encoding:
+        return self.fitted.stages[-2].encoding
+
+    @property
+    def model(self) -> Scorer:
+        return self.fitted.stages[-1].scorer
+
+    @property
+    def kind(self) -> str:
+        name, is_polynomial = type(self.model).__name__, len(self.encoding.terms[-1]) > 1
+        return _KIND_OF_SCORER.get(name, name) + "+Poly" * is_polynomial
 
     @property
     def is_trained(self) -> bool:
         """False if there was no labelled deck to learn from, which makes predictions meaningless."""
         return self.encoding.decks > 0
 
-    def predict(self, decks: DataFrame, *columns: str) -> DataFrame:
-        """The given columns of the decks, `predicted`, and `PROBABILITY_COLUMNS` if the model yields probabilities."""
-        encoded = decks.select(F.struct(*columns).alias("deck"), self.encoding.vector())
-        if isinstance(self.model, BoostedTrees):
-            scored = self.model.with_scores(encoded)
-        else:
-            scored = encoded.withColumn("scores", map_vectors(self.model.scores, "features"))
-        names = ", ".join(map(repr, self.classes))
-        outputs = [f"element_at(array({names}), int(array_position(scores, array_max(scores)))) AS predicted"]
-        if not isinstance(self.model, KernelSvm):
-            for name, column in zip(CLASSES, PROBABILITY_COLUMNS):
-                outputs.append(f"{f'scores[{self.classes.index(name)}]' if name in self.classes else '0D'} AS {column}")
-        return scored.selectExpr("deck.*", *outputs)
+    def predict(self, decks: DataFrame, *columns: Column | str) -> DataFrame:
+        """The given columns of the decks or of a feature step, `predicted`, and any `PROBABILITY_COLUMNS`."""
+        scored = self.fitted.transform(decks)
+        return scored.select(*columns, "predicted", *(name for name in PROBABILITY_COLUMNS if name in scored.columns))
 
     def top_features(self, top: int) -> list[tuple[int, str, float]]:
-        """(place, feature, weight) of the features that matter most; none if the model does not tell."""
-        if len(self.classes) < 2 or not isinstance(self.model, (Logistic, Forest)):
+        """(place, feature, weight) of the encoded features that matter most; none if the model does not tell."""
+        if len(self.fitted.stages[-1].getOrDefault("classes")) < 2 or not isinstance(self.model, (Logistic, Forest)):
             return []
-        return self.encoding.heaviest(self.model.importances(), top)
+        return self.encoding.heaviest(self.model.importances(len(self.encoding.names)), top)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement, islice
 
 import numpy as np
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,11 @@ from deckloom.functions.text import text_array
 from deckloom.ml.arrays import shard, small_table
 from deckloom.operators.stats import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from deckloom.session import in_parallel
-from deckloom.sources.folders import read_text, write_text
 
 FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 # A deviation this small beside the mean is rounding error in a constant column.
 _CONSTANT = 1e-12
+_SAVED = "position int, decks long, factors array<string>, category string, mean double, scale double"
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,16 @@ class Encoding:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
-        return cls(**json.loads(read_text(spark, f"{folder}/encoding.json")))
+        saved = sorted(spark.read.schema(_SAVED).parquet(folder).collect())
+        categories = {name: [row.category for row in saved if row.factors == [name]] for name in CATEGORICAL_FEATURES}
+        terms = ((row.factors, row.mean, row.scale) for row in saved if row.category is None)
+        return cls(saved[0].decks, categories, *map(list, zip(*terms)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_text(spark, f"{folder}/encoding.json", json.dumps(asdict(self)))
+        """Write a Parquet table with one row per position of the vector."""
+        positions = [([name], value, None, None) for name, values in self.categories.items() for value in values]
+        positions += ((term, None, mean, scale) for term, mean, scale in zip(self.terms, self.means, self.scales))
+        small_table(spark, ((at, self.decks, *own) for at, own in enumerate(positions)), _SAVED).write.parquet(folder)
 
     @property
     def names(self) -> list[str]:
@@ -82,6 +89,23 @@ class Encoding:
         indicators = (_indicators(column, values) for column, values in self.categories.items() if values)
         return F.concat(*indicators, F.expr(f"array({', '.join(self._numbers())})")).alias("features")
 
+    def assemble(self, decks: DataFrame, appended: Sequence[str] = (), output: str = "features") -> DataFrame:
+        """Add the same positions and then the `appended` columns as a Spark ML vector, sparse if that is smaller.
+
+        Categories are looked up by hash, so neither time nor room per deck grows with their number.
+        """
+        numbers = array_to_vector(F.expr(f"array({', '.join(self._numbers())})"))
+        rows = decks.select("*", numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(self.terms)}}))
+        groups = {name: values for name, values in self.categories.items() if values}
+        places, indicators = ([f"_{name}_{step}" for name in groups] for step in ("place", "indicators"))
+        for (name, values), place in zip(groups.items(), places):
+            rows = StringIndexerModel.from_labels(values, name, place, "keep").transform(rows)
+        if groups:
+            # An unseen category has the last place, whose indicator is the one that the encoder leaves out.
+            rows = OneHotEncoder(inputCols=places, outputCols=indicators).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*indicators, "_numbers", *appended], outputCol=output)
+        return assembler.transform(rows).drop("_numbers", *places, *indicators)
+
     def packed(self) -> Column:
         """The vector with each group of indicators as one position number: a fraction of the size to shuffle."""
         positions = (_position(column, values).cast("double") for column, values in self.categories.items())

@@ -1,8 +1,9 @@
 """Penalized linear models, solved from gradients and curvature that the executors sum up.
 
 Ridge regression takes one pass over the data. Logistic regression takes about ten Newton steps, where a
-first-order solver needs hundreds of passes on the strongly correlated polynomial terms. Intercepts are not
-penalized; they are the last column of a model's weights.
+first-order solver needs hundreds of passes on the strongly correlated polynomial terms. Vectors too wide for a
+curvature matrix go to Spark ML's sparse L-BFGS, which reaches the same optimum. Intercepts are not penalized; they are
+the last column of a model's weights.
 """
 
 from __future__ import annotations
@@ -14,12 +15,17 @@ from itertools import combinations
 from typing import Any
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from deckloom.ml.arrays import Block, as_blocks, log_softmax, take
 from deckloom.ml.metrics import r_squared
+from deckloom.ml.models import ArrayModel
+from deckloom.ml.sparse import Examples, SparseRows
 
 MAX_NEWTON_PASSES = 100
+MAX_NEWTON_WIDTH = 512
+_LEAST_WIDE_SHARD_DECKS = 8_000
 # Newton's method stops once a step promises less than this share of the loss.
 _TOLERANCE = 1e-9
 
@@ -43,41 +49,58 @@ class Ridge:
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(ArrayModel):
     """A multinomial model with one row of weights per class."""
 
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, classes: int, penalty: float = 1.0) -> Logistic:
+    def fit(cls, examples: Examples, penalty: float = 1.0) -> Logistic:
         """Minimize the summed cross-entropy of `target` plus half `penalty` times the sum of squared weights."""
+        if examples.width > MAX_NEWTON_WIDTH:
+            settings = {"family": "multinomial", "standardization": False, "maxIter": 3000, "tol": _TOLERANCE}
+            fitted = LogisticRegression(labelCol="target", regParam=penalty / examples.count, **settings)
+            fitted = fitted.fit(examples.sharded(_LEAST_WIDE_SHARD_DECKS))
+            return cls(np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()]))
+
+        classes, width = examples.classes, examples.width
         penalties = np.tile(_penalties(width, penalty), classes)
         # Shifting all intercepts alike changes nothing. Curvature in that direction keeps the system solvable.
         is_intercept = np.tile(np.arange(width + 1) == width, classes)
         fixed_curvature = np.diag(penalties) + np.outer(is_intercept, is_intercept)
 
-        weights, step, best_loss = np.zeros(len(penalties)), np.zeros(len(penalties)), np.inf
-        with as_blocks(rows) as blocks:
-            for _ in range(MAX_NEWTON_PASSES):
-                trial = weights - step
-                loss, gradient, curvature = blocks.sum(partial(_cross_entropy_terms, trial.reshape(classes, -1)))
-                loss += penalties @ trial**2 / 2
-                if loss > best_loss:
-                    step /= 2
-                    continue
-                weights, best_loss, gradient = trial, loss, gradient + penalties * trial
-                step = np.linalg.solve(curvature + fixed_curvature, gradient)
-                if gradient @ step <= _TOLERANCE * loss:
-                    return cls((weights - step).reshape(classes, -1))
-        raise RuntimeError(f"logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            loss, gradient, curvature = blocks.sum(partial(_cross_entropy_terms, weights.reshape(classes, -1)))
+            return loss + penalties @ weights**2 / 2, gradient + penalties * weights, curvature + fixed_curvature
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
+        with examples.blocks() as blocks:
+            return cls(newton(objective, np.zeros(len(penalties)), _TOLERANCE).reshape(classes, -1))
+
+    def scores(self, features: SparseRows) -> np.ndarray:
         """The class probabilities."""
-        return np.exp(log_softmax(_with_ones(features) @ self.weights.T))
+        return np.exp(log_softmax(features @ self.weights[:, :-1].T + self.weights[:, -1]))
 
-    def importances(self) -> np.ndarray:
-        """Each feature's absolute weights, summed over the classes."""
-        return np.abs(self.weights[:, :-1]).sum(axis=0)
+    def importances(self, width: int) -> np.ndarray:
+        """The absolute weights of each of the first `width` features, summed over the classes."""
+        return np.abs(self.weights[:, :width]).sum(axis=0)
+
+
+def newton(objective: Callable[[np.ndarray], tuple], weights: np.ndarray, tolerance: float) -> np.ndarray:
+    """Minimize a convex loss from its (value, gradient, curvature), until a step promises under `tolerance` of it.
+
+    A step that overshoots is halved. Rows of weights that do not interact may each have their own curvature matrix.
+    """
+    step, best_loss = np.zeros_like(weights), np.inf
+    for _ in range(MAX_NEWTON_PASSES):
+        loss, gradient, curvature = objective(weights - step)
+        if loss > best_loss:
+            step /= 2
+            continue
+        weights, best_loss = weights - step, loss
+        step = np.linalg.solve(curvature, gradient[..., None])[..., 0]
+        if (gradient * step).sum() <= tolerance * loss:
+            return weights - step
+    raise RuntimeError(f"the model did not converge in {MAX_NEWTON_PASSES} passes")
 
 
 def cross_validate_ridge(
@@ -124,7 +147,7 @@ def _normal_equations(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _cross_entropy_terms(weights: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
     """A block's loss, gradient and Hessian. The Hessian is a sum of one weighted Gram matrix per pair of classes."""
-    inputs, truth = _with_ones(block["features"]), np.eye(len(weights))[block["target"]]
+    inputs, truth = _with_ones(SparseRows.of(block).dense()), np.eye(len(weights))[block["target"]]
     log_chances = log_softmax(inputs @ weights.T)
     chances = np.exp(log_chances)
     hessian = np.zeros(weights.shape * 2)

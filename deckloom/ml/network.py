@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from deckloom.functions.draws import SEED
 from deckloom.ml.arrays import Block, as_blocks, concatenate, log_softmax, row_slices, take
 from deckloom.ml.metrics import macro_scores
+from deckloom.ml.models import ArrayModel
+from deckloom.ml.sparse import SparseRows
 
 _MOMENTUM = 0.9
 _SQUARE_MOMENTUM = 0.999
@@ -57,7 +59,7 @@ class Recipe:
 
 
 @dataclass(frozen=True)
-class Network:
+class Network(ArrayModel):
     """The units of each layer, inputs and outputs included, and all weights and biases in one flat array."""
 
     sizes: np.ndarray
@@ -69,9 +71,9 @@ class Network:
         layers = [random.uniform(-1, 1, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(sizes)]
         return cls(np.array(sizes), np.concatenate(layers).astype(np.float32))
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
+    def scores(self, features: SparseRows) -> np.ndarray:
         """The class probabilities."""
-        return np.exp(log_softmax(self._activations(features)[-1]))
+        return np.exp(log_softmax(self._activations(features.dense())[-1]))
 
     def evaluate(self, decks: Block) -> tuple[float, np.ndarray]:
         """The summed cross-entropy and the confusion counts of decks with `features` and `target`."""

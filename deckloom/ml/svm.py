@@ -1,8 +1,9 @@
 """A Gaussian-kernel support vector machine for more decks than a kernel matrix could hold.
 
-Decks are described by their kernel values to a fixed number of landmark decks, whitened so that dot products
-approximate the kernel (Williams and Seeger, "Using the Nystrom method to speed up kernel machines", 2001). A linear
-machine on those coordinates is then trained on all decks.
+The cosines and sines of a deck's products with random frequencies have dot products that approximate the kernel
+(Rahimi and Recht, "Random features for large-scale kernel machines", 2007). A linear machine on them is trained on all
+decks by Newton's method, for which the hinge's corner is rounded off (Chapelle, "Training a support vector machine in
+the primal", 2007). Every pass makes these features anew from the sparse vectors, so none is ever stored.
 """
 
 from __future__ import annotations
@@ -11,64 +12,85 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deckloom.functions.draws import SEED, shuffle_key
-from deckloom.ml.arrays import map_vectors, squared_distances
-from deckloom.operators.reuse import materialize, materialize_with
-from deckloom.session import in_parallel
+from deckloom.functions.draws import SEED
+from deckloom.ml.arrays import Block, Blocks, row_slices
+from deckloom.ml.linear import newton
+from deckloom.ml.models import ArrayModel
+from deckloom.ml.sparse import Examples, SparseRows
 
-LANDMARKS = 512
+FREQUENCIES = 512
 COST = 3.0
-# Directions of the landmarks' kernel matrix with less than this share of its largest eigenvalue are noise.
-_EIGENVALUE_FLOOR = 1e-10
+# The loss is quadratic this far on both sides of the hinge's corner. A wide rounding finds the start for a narrow one.
+_ROUNDINGS = {1.0: 1e-2, 0.25: 1e-4}
+# A shard answers with a matrix per class over all pairs of features, so it should not be tiny.
+_LEAST_SHARD_DECKS = 8_000
+_DIRECT_PARTIALS = 8
+_SLICE_ROWS = 4_096
+# The curvature is summed in single precision. This much more on its diagonal outweighs the rounding errors.
+_DAMPING = 1e-5
 
 
 @dataclass(frozen=True)
-class KernelSvm:
-    """One machine per class against the rest; `weights` has a row per landmark and a column per class."""
+class KernelSvm(ArrayModel):
+    """One machine per class against the rest. A row of `weights` runs over the cosines, the sines and a constant."""
 
-    landmarks: np.ndarray
-    gamma: float
+    frequencies: np.ndarray
     weights: np.ndarray
-    intercepts: np.ndarray
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, width: int, classes: int, cost: float = COST, landmarks: int = LANDMARKS, seed: int = SEED
-    ) -> KernelSvm:
+    def fit(cls, examples: Examples, cost: float = COST, frequencies: int = FREQUENCIES, seed: int = SEED) -> KernelSvm:
         """The kernel's gamma is one over the vector length times the variance of all vector entries."""
-        rows, totals = materialize_with(
-            rows,
-            decks=F.count("*"),
-            mean=F.expr(f"avg(aggregate(features, 0D, (total, x) -> total + x)) / {width}"),
-            mean_square=F.expr(f"avg(aggregate(features, 0D, (total, x) -> total + x * x)) / {width}"),
-        )
-        gamma = 1 / (width * (totals["mean_square"] - totals["mean"] ** 2))
-        drawn = rows.select("features").distinct().orderBy(shuffle_key(seed, "landmark", "features")).take(landmarks)
-        points = np.array([row.features for row in drawn])
-        eigenvalues, eigenvectors = np.linalg.eigh(_kernel(points, points, gamma))
-        kept = eigenvalues > _EIGENVALUE_FLOOR * eigenvalues[-1]
-        whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
-
-        coordinates = map_vectors(lambda features: _kernel(features, points, gamma) @ whitening, "features")
-        mapped = materialize(rows.select(array_to_vector(coordinates).alias("features"), "target"))
-
-        def fit_class(index: int) -> LinearSVCModel:
-            machine = LinearSVC(regParam=1 / (cost * totals["decks"]), standardization=False)
-            return machine.fit(mapped.selectExpr("features", f"double(target = {index}) AS label"))
-
-        machines = in_parallel(partial(fit_class, index) for index in range(classes))
-        weights = whitening @ np.column_stack([machine.coefficients.toArray() for machine in machines])
-        return cls(points, gamma, weights, np.array([machine.intercept for machine in machines]))
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
+        with examples.blocks(_LEAST_SHARD_DECKS) as blocks:
+            sums = blocks.sum(lambda block: np.array([block["values"].sum(), np.square(block["values"]).sum()]))
+            mean, mean_square = sums / (examples.count * examples.width)
+            gamma = 1 / (examples.width * (mean_square - mean**2) or 1)
+            drawn = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (examples.width, frequencies))
+            drawn, weights = drawn.astype(np.float32), np.zeros((examples.classes, 2 * frequencies + 1))
+            for rounding, tolerance in _ROUNDINGS.items():
+                weights = newton(partial(_objective, blocks, drawn, cost, rounding), weights, tolerance)
+        return cls(drawn, weights)
+
+    def scores(self, features: SparseRows) -> np.ndarray:
         """Each class's margin against the rest."""
-        return _kernel(features, self.landmarks, self.gamma) @ self.weights + self.intercepts
-
-
-def _kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(-gamma * squared_distances(left, right))
+        frequencies = self.frequencies.astype(np.float64)
+        slices = (features[rows] for rows in row_slices(len(features), _SLICE_ROWS))
+        return np.vstack([fourier_features(rows, frequencies) @ self.weights.T for rows in slices])
+
+
+def fourier_features(rows: SparseRows, frequencies: np.ndarray) -> np.ndarray:
+    angles = rows @ frequencies
+    waves = np.hstack([np.cos(angles), np.sin(angles), angles[:, :1]])
+    waves *= angles.shape[1] ** -0.5
+    waves[:, -1] = 1
+    return waves
+
+
+def _objective(
+    blocks: Blocks, frequencies: np.ndarray, cost: float, rounding: float, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Half the squared weights, without the constant's, plus `cost` times the loss; with gradient and curvature."""
+    terms = partial(_hinge_terms, frequencies, rounding, weights.astype(np.float32))
+    loss, gradient, curvature = blocks.sum(terms, _DIRECT_PARTIALS)
+    penalized, identity = weights * (np.arange(weights.shape[1]) < weights.shape[1] - 1), np.eye(weights.shape[1])
+    curvature = curvature * (cost + cost * _DAMPING * identity) + identity
+    return cost * loss + np.square(penalized).sum() / 2, cost * gradient + penalized, curvature
+
+
+def _hinge_terms(
+    frequencies: np.ndarray, rounding: float, weights: np.ndarray, block: Block
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """A block's loss, gradient and curvature. Only decks near the corner of the hinge add to the curvature."""
+    rows, loss, gradient = SparseRows.of(block), 0.0, np.zeros(weights.shape)
+    curvature = np.zeros((*weights.shape, weights.shape[1]), np.float32)
+    for part in row_slices(len(rows), _SLICE_ROWS):
+        waves = fourier_features(rows[part], frequencies)
+        signs = np.where(block["target"][part] == np.arange(len(weights))[:, None], 1.0, -1.0)
+        shortfalls = 1 - signs * (weights @ waves.T)
+        slopes = ((shortfalls + rounding) / (2 * rounding)).clip(0, 1)
+        loss += (rounding * slopes**2 + (shortfalls - rounding).clip(min=0)).sum()
+        gradient -= (signs * slopes).astype(np.float32) @ waves
+        for own, is_near in zip(curvature, np.abs(shortfalls) <= rounding):
+            near = waves[is_near]
+            own += near.T @ near
+    return loss, gradient, curvature

@@ -12,13 +12,17 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckloom.ml import metrics, selection, svm
+from deckloom.ml import metrics, svm
 from deckloom.ml.arrays import small_table
-from deckloom.ml.classifier import KINDS, PROBABILITY_COLUMNS, Classifier
-from deckloom.ml.trees import BOOSTING_STEPS, FOREST_TREES
+from deckloom.ml.boosting import BOOSTING_STEPS
+from deckloom.ml.classifier import KINDS, Classifier, pipeline
+from deckloom.ml.forest import FOREST_TREES
+from deckloom.ml.selection import SavedFolds
+from deckloom.ml.stages import PROBABILITY_COLUMNS, MacroF1Evaluator
 from deckloom.operators import labels, splits
 from deckloom.operators.reuse import materialize
 from deckloom.plans import datasets
@@ -28,8 +32,6 @@ from deckloom.sources.store import Store
 
 TOP_FEATURES = 20
 SELECTED_MODEL = "models/archetype_classifier"
-# A growing forest takes the submitting JVM several times its final memory, and its groves already fill the cores.
-_FOLDS_AT_ONCE = {"RandomForest": 2}
 
 
 def archetype_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,9 +56,57 @@ def archetype_boosted_trees(spark: SparkSession, input_dir: str, *, steps: int =
     return _predict_all(spark, input_dir, "HistGB", steps=steps).drop(*PROBABILITY_COLUMNS)
 
 
-def archetype_rbf_svm(spark: SparkSession, input_dir: str, *, landmarks: int = svm.LANDMARKS) -> DataFrame:
-    """Classify decks with a support vector machine whose Gaussian kernel is approximated through landmark decks."""
-    return _predict_all(spark, input_dir, "SVC-RBF", landmarks=landmarks)
+def archetype_rbf_svm(spark: SparkSession, input_dir: str, *, frequencies: int = svm.FREQUENCIES) -> DataFrame:
+    """Classify decks with a support vector machine whose Gaussian kernel is approximated by random waves."""
+    return _predict_all(spark, input_dir, "SVC-RBF", frequencies=frequencies)
+
+
+def archetype_extended_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify all decks with a logistic model that also knows which cards they play, as a pattern for own features.
+
+    One more pipeline step gives every card of any training deck an indicator. The whole chain is saved as
+    `models/archetype_extended` and loaded again to predict; its test scores go under `extended_model/`. Each deck also
+    gets the numbers of its cards with and without an indicator. Without training decks, predictions are null.
+    """
+    store = Store(spark, output_dir)
+    frame = datasets.deck_feature_frame(spark, input_dir).join(datasets.played_cards(spark, input_dir), "deck_id")
+    decks = split_labelled(materialize(frame))
+    every_card = CountVectorizer(inputCol="cards", outputCol="indicators", binary=True, vocabSize=2**31 - 1)
+    own_features = {"feature_steps": [every_card], "feature_columns": ["indicators"]}
+    trained = Classifier.fit("LogReg", decks.where("split = 'train'"), **own_features)
+    saved = Classifier.load(spark, store.publish("models/archetype_extended", partial(trained.save, spark)))
+
+    known = F.size(F.unwrap_udt("indicators")["values"])
+    counts = (known.alias("known_cards"), (F.size("cards") - known).alias("unseen_cards"))
+    predicted = predict_if_trained(saved, decks, "deck_id", "label", "split", *counts)
+    store.replace_all({f"extended_model/{name}": rows for name, rows in held_out_tables(predicted).items()})
+    return predicted
+
+
+def archetype_cross_validation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Sequence[str] = tuple(KINDS),
+    folds: Sequence[int] = tuple(range(splits.FOLDS)),
+    max_training_decks: int | None = None,
+) -> DataFrame:
+    """Give every training deck each classifier's out-of-fold prediction, fitting only folds that are not saved yet.
+
+    So a comparison can be stopped and resumed, or spread over several runs by `folds`; `reused` tells what an earlier
+    run had left. A later model selection in the same folder finds these folds too. Each model's mean macro-F1, which
+    is null until all its folds are there, and the best model go to `cross_validation/models`.
+    """
+    store = Store(spark, output_dir)
+    saved = _saved_folds(store, _split_decks(spark, input_dir), models, max_training_decks)
+    comparison = saved.run(folds)
+    ranking = ((model, comparison.mean(model), model == comparison.best) for model in models)
+    ranking = small_table(spark, ranking, "model string, cv_f1 double, is_best boolean")
+    store.replace("cross_validation/models", ranking.withColumn("is_best", F.expr("is_best AND cv_f1 IS NOT NULL")))
+    return saved.predictions().selectExpr(
+        "model", "deck_id", "label", "fold", "predicted", "if(predicted IS NULL, NULL, score) AS fold_f1", "reused"
+    )
 
 
 def archetype_model_selection(
@@ -70,10 +120,11 @@ def archetype_model_selection(
     """Compare classifiers by cross-validated macro-F1, refit the best and report on held-out decks.
 
     The winner is saved with its encoding as `models/archetype_classifier`. Its test predictions, scores and most
-    important features go to tables under `model_selection/`.
+    important features go to tables under `model_selection/`. Every fold is saved when it is finished, so a stopped
+    selection goes on where it was.
     """
     store, decks = Store(spark, output_dir), _split_decks(spark, input_dir)
-    comparison = selection.cross_validate(decks, models, partial(_fold_f1, max_training_decks), _FOLDS_AT_ONCE)
+    comparison = _saved_folds(store, decks, models, max_training_decks).run()
     winner = Classifier.fit(comparison.best, decks.where("split = 'train'"), max_training_decks)
     tested = winner.predict(decks.where("split = 'test'"), "deck_id", "label")
     tested, _ = in_parallel(
@@ -170,6 +221,24 @@ def evaluation_tables(decks: DataFrame, test_counts: np.ndarray) -> dict[str, Da
     }
 
 
+def held_out_tables(predicted: DataFrame) -> dict[str, DataFrame]:
+    """The `evaluation_tables` of materialized predictions for all decks."""
+    counts = metrics.confusion_counts(predicted.where("split = 'test'"))
+    return evaluation_tables(predicted.where("label IS NOT NULL"), counts)
+
+
+def split_labelled(frame: DataFrame) -> DataFrame:
+    """All decks of a materialized feature frame, the labelled ones with their split."""
+    labelled = splits.train_test(frame.where("label IS NOT NULL"), "label")
+    return labelled.unionByName(frame.where("label IS NULL"), allowMissingColumns=True)
+
+
+def predict_if_trained(classifier: Classifier, decks: DataFrame, *columns: Column | str) -> DataFrame:
+    """Materialized predictions, which are null if there was nothing to learn from."""
+    outputs = {name: F.when(F.lit(classifier.is_trained), F.col(name)) for name in ("predicted", *PROBABILITY_COLUMNS)}
+    return materialize(classifier.predict(decks, *columns).withColumns(outputs))
+
+
 def _split_decks(spark: SparkSession, input_dir: str) -> DataFrame:
     return splits.train_test(datasets.labelled_features(spark, input_dir), "label")
 
@@ -179,6 +248,5 @@ def _predict_all(spark: SparkSession, input_dir: str, kind: str, **options: Any)
     return Classifier.fit(kind, decks.where("split = 'train'"), **options).predict(decks, "deck_id", "label", "split")
 
 
-def _fold_f1(max_training_decks: int | None, kind: str, fitted: DataFrame, scored: DataFrame) -> float:
-    predictions = Classifier.fit(kind, fitted, max_training_decks).predict(scored, "label")
-    return metrics.macro_scores(metrics.confusion_counts(predictions))["f1"]
+def _saved_folds(store: Store, decks: DataFrame, kinds: Sequence[str], max_training_decks: int | None) -> SavedFolds:
+    return SavedFolds(store, decks, {kind: pipeline(kind) for kind in kinds}, MacroF1Evaluator(), max_training_decks)

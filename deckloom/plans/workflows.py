@@ -5,15 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED
-from deckloom.ml import metrics
-from deckloom.ml.classifier import PROBABILITY_COLUMNS, Classifier
+from deckloom.ml.classifier import Classifier
 from deckloom.ml.encoding import Encoding
+from deckloom.ml.forest import FOREST_TREES
 from deckloom.ml.pca import Components
-from deckloom.ml.trees import FOREST_TREES
-from deckloom.operators import clusters, splits
+from deckloom.ml.stages import PROBABILITY_COLUMNS
+from deckloom.operators import clusters
 from deckloom.operators.reuse import materialize
 from deckloom.plans import classify, datasets, explore, imports, stats, warehouse
 from deckloom.session import in_parallel
@@ -57,11 +56,11 @@ def json_files_to_model(
     forest = Classifier.fit("RandomForest", decks.where("split = 'train'"), max_training_decks, trees=trees)
     predicted, _ = in_parallel(
         [
-            partial(_predict, forest, decks, "deck_id", "avg_cmc", "label", "split"),
+            partial(classify.predict_if_trained, forest, decks, "deck_id", "avg_cmc", "label", "split"),
             partial(store.publish, "models/archetype_forest", partial(forest.save, spark)),
         ]
     )
-    store.replace_all({f"forest/{name}": rows for name, rows in _test_tables(predicted).items()})
+    store.replace_all({f"forest/{name}": rows for name, rows in classify.held_out_tables(predicted).items()})
     named = store.read("decks").join(predicted, "deck_id")
     return named.selectExpr("source_url AS url", "deck_hash", "avg_cmc", "label", "split", "predicted")
 
@@ -90,9 +89,10 @@ def analyze_stored_stats(spark: SparkSession, input_dir: str, output_dir: str) -
         ]
     )
     shown, explored = ("deck_id", "label", "split"), ("cluster", "sq_distance", "pc1", "pc2")
-    analysed = _predict(logistic, clustered.select("*", *components.scores(encoding)), *shown, *explored)
+    projected = clustered.select("*", *components.scores(encoding))
+    analysed = classify.predict_if_trained(logistic, projected, *shown, *explored)
     tables = {
-        **_test_tables(analysed),
+        **classify.held_out_tables(analysed),
         "cluster_summary": clusters.summary(analysed),
         "explained_variance": explore.variance_table(spark, components),
     }
@@ -102,17 +102,4 @@ def analyze_stored_stats(spark: SparkSession, input_dir: str, output_dir: str) -
 
 def _split_frame(stats_table: DataFrame, input_dir: str) -> DataFrame:
     """All decks of a statistics table with their features and label, and the labelled ones with their split."""
-    frame = materialize(datasets.with_labels(datasets.written_features(stats_table), input_dir))
-    labelled = splits.train_test(frame.where("label IS NOT NULL"), "label")
-    return labelled.unionByName(frame.where("label IS NULL"), allowMissingColumns=True)
-
-
-def _predict(classifier: Classifier, decks: DataFrame, *columns: str) -> DataFrame:
-    """Materialized predictions, which are null if there was nothing to learn from."""
-    outputs = {name: F.when(F.lit(classifier.is_trained), F.col(name)) for name in ("predicted", *PROBABILITY_COLUMNS)}
-    return materialize(classifier.predict(decks, *columns).withColumns(outputs))
-
-
-def _test_tables(predicted: DataFrame) -> dict[str, DataFrame]:
-    counts = metrics.confusion_counts(predicted.where("split = 'test'"))
-    return classify.evaluation_tables(predicted.where("label IS NOT NULL"), counts)
+    return classify.split_labelled(materialize(datasets.with_labels(datasets.written_features(stats_table), input_dir)))

@@ -131,3 +131,17 @@ def forest(vectors, labels, asked, trees=30):
     for tree in range(trees):
         grow(tree, random.integers(len(vectors), size=len(vectors)), np.arange(len(asked)))
     return shares, (importances / importances.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def kernel_svm(vectors, labels, asked, cost=3.0):
+    """Each class's margin against the rest under the exact Gaussian kernel and hinge, by dual coordinate ascent."""
+
+    def kernel(rows):
+        return np.exp(-(distances(rows, vectors) ** 2) / (vectors.shape[1] * vectors.var())) + 1
+
+    signs, gram = np.where(np.asarray(labels)[:, None] == CLASSES, 1.0, -1.0), kernel(vectors)
+    duals = np.zeros(signs.shape)
+    for row in np.tile(np.arange(len(vectors)), 200):
+        shortfall = 1 - signs[row] * (gram[row] @ (duals * signs))
+        duals[row] = (duals[row] + shortfall / gram[row, row]).clip(0, cost)
+    return kernel(asked) @ (duals * signs)

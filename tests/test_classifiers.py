@@ -120,7 +120,7 @@ def test_unlabelled_decks_get_new_model_tags_and_other_tags_stay(spark, odd_dir,
     assert_same_rows(store.read("stored_deck_tags"), others + pick(guesses, "deck_id", "archetype_name", "source"))
 
 
-def test_model_selection_scores_folds_and_saves_the_winner(spark, sample_dir, store):
+def test_model_selection_scores_folds_and_saves_the_winner(spark, sample_dir, store, independent_forest):
     rows = rows_of(classify.archetype_model_selection(spark, sample_dir, store.root))
     assert [row["model"] for row in rows] == ["LogReg", "LogReg+Poly", "RandomForest", "HistGB", "SVC-RBF"]
     (best,) = (row for row in rows if row["is_best"])
@@ -148,6 +148,17 @@ def test_model_selection_scores_folds_and_saves_the_winner(spark, sample_dir, st
     assert predicted.groupBy("model").count().collect() == [(best["model"], len(dense.feature_frame(sample_dir)))]
     assert tested.join(predicted, ["deck_id", "predicted"]).count() == best["test_decks"]
     assert store.superseded(classify.SELECTED_MODEL) == []
+    guesses = dense.by_deck(predicted).predicted
+    assert 0.75 < dense.macro_f1(decks.label, guesses[decks.index]) < 0.98
+    assert np.mean([guesses[deck] == expected for deck, expected in independent_forest[0].items()]) >= 0.8
+
+    folds = classify.archetype_cross_validation(spark, sample_dir, store.root).toPandas()
+    assert folds.reused.all() and len(folds) == 5 * len(train)
+    for (model, fold), own in folds.groupby(["model", "fold"]):
+        (score,) = (row["fold_f1"][fold] for row in rows if row["model"] == model)
+        assert set(own.deck_id) == set(train.index[train.fold == fold]) and set(own.fold_f1) == {score}
+        assert score == pytest.approx(dense.macro_f1(own.label, own.predicted))
+    assert_same_rows(store.read("cross_validation/models"), pick(rows, "model", "cv_f1", "is_best"))
 
 
 def test_report_of_a_known_confusion_matrix(spark):
