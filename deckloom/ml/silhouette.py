@@ -1,13 +1,17 @@
-"""Mean silhouettes under plain Euclidean distance. Spark ML's evaluator offers only the squared one.
+"""Silhouettes: how much nearer a deck is to its own group than to the next.
 
-A deck's silhouette needs its distance to every other deck, so all of them would take quadratic time. Instead
-randomly drawn probe decks get their exact silhouette against all decks, in one pass. Silhouettes lie between -1 and 1,
-so 1 / `max_error` squared probes keep the standard error of their mean within `max_error`, however many decks there
-are. The error reached, which is usually a fifth of that and zero where all decks were drawn, comes with every mean.
+Under squared Euclidean distance, a few sums per group give every deck's exact silhouette in linear time.
+
+Under plain distance a deck needs its distance to every other, so all decks take quadratic time. Probe decks get their
+exact silhouette against all decks, a bounded block of them per pass. With a `max_error` of 0 every deck is a probe.
+Otherwise they are drawn at random: silhouettes lie between -1 and 1, so 1 / `max_error` squared probes keep the
+standard error of their mean within `max_error`, however many decks there are. The error reached, which is usually a
+fifth of that and zero where all decks were drawn, comes with every mean.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,11 +19,14 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from deckloom.ml.arrays import Block, Blocks, row_slices, squared_distances, take
+from deckloom.ml.arrays import Block, Blocks, map_vectors, row_slices, squared_distances
 from deckloom.ml.vectors import draw_from
 
 MAX_ERROR = 0.01
+PROBES_PER_PASS = 16_384
 
 # A squared distance below this is the matrix product's rounding error between equal vectors.
 _ZERO = 1e-11
@@ -41,14 +48,49 @@ class Grouping:
         return np.eye(self.groups)[self.of_block(block)] * block["decks"][:, None]
 
 
+def with_squared_silhouettes(rows: DataFrame, vector: Column, group: str) -> DataFrame:
+    """Add own_mean, next_group, next_mean and silhouette to materialized rows with an integer `group`.
+
+    The means are of squared distances: to the other rows of a row's group, and to those of the nearest other group.
+    Such a mean is the squared distance to the group's centre plus the group's variance, so no two rows ever meet.
+    A row alone in its group has no own_mean and the silhouette 0. With only one group, the other three are null.
+    """
+    components = rows.select(group, F.posexplode(vector)).groupBy(group, "pos")
+    moments = sorted(components.agg(F.count("*"), F.avg("col"), F.var_pop("col")).collect())
+    moments = np.array(moments or [[0] * 5], np.float64)
+    numbers, _, sizes, centers, variances = moments.T.reshape(5, len(np.unique(moments[:, 0])), -1)
+    numbers, sizes = numbers[:, 0], sizes[:, 0]
+
+    def measure(batch: np.ndarray) -> np.ndarray:
+        own, features = np.searchsorted(numbers, batch[:, 0]), batch[:, 1:]
+        means = np.column_stack([np.square(features - center).sum(axis=1) for center in centers])
+        means += variances.sum(axis=1)
+        means[means < _ZERO] = 0
+        is_own = own[:, None] == np.arange(len(numbers))
+        others = np.where(is_own, np.inf, means)
+        return np.column_stack([sizes[own], means[is_own], numbers[others.argmin(axis=1)], others.min(axis=1)])
+
+    has_others = len(numbers) > 1
+    measured = rows.withColumn("_found", map_vectors(measure, F.array_prepend(vector, F.col(group).cast("double"))))
+    return measured.selectExpr(
+        "* EXCEPT (_found)",
+        "try_divide(_found[1] * _found[0], _found[0] - 1) AS own_mean",
+        f"if({has_others}, int(_found[2]), NULL) AS next_group",
+        f"if({has_others}, _found[3], NULL) AS next_mean",
+    ).withColumn(
+        "silhouette",
+        F.expr(f"if({has_others}, coalesce(try_divide(next_mean - own_mean, greatest(next_mean, own_mean)), 0), NULL)"),
+    )
+
+
 def overall(vectors: Blocks, decks: int, groupings: Sequence[Grouping], max_error: float = MAX_ERROR) -> list[Estimate]:
     """The mean silhouette under each grouping of `distinct_vectors`; None for one group or only lone decks."""
     if not decks:
         return [Estimate()] * len(groupings)
-    probed = draw_from(vectors, lambda block: 1 / (max_error**2 * decks))
+    chance = 1 / max(max_error**2 * decks, 1)
     return [
-        _estimate(values, probed) if 1 < np.count_nonzero(sizes) < decks else Estimate()
-        for sizes, values in _silhouettes(vectors, probed, groupings)
+        _estimate(sums.sum(axis=0)) if 1 < np.count_nonzero(sizes) < decks else Estimate()
+        for sizes, sums in _probe(vectors, groupings, lambda block: chance, chance * decks)
     ]
 
 
@@ -58,18 +100,30 @@ def per_group(vectors: Blocks, grouping: Grouping, max_error: float = MAX_ERROR)
     occupied = [] if sizes is None else np.flatnonzero(sizes).tolist()
     if len(occupied) < 2:
         return {group: (int(sizes[group]), Estimate()) for group in occupied}
-    probed = draw_from(vectors, lambda block: 1 / (max_error**2 * sizes[grouping.of_block(block)]))
-    ((_, values),) = _silhouettes(vectors, probed, [grouping])
-    own = grouping.of_block(probed)
-    estimates = (_estimate(values[own == group], take(probed, own == group)) for group in occupied)
-    return {group: (int(sizes[group]), estimate) for group, estimate in zip(occupied, estimates)}
-
-
-def _estimate(values: np.ndarray, probed: Block) -> Estimate:
+    chances = 1 / np.maximum(max_error**2 * sizes, 1)
+    ((_, sums),) = _probe(vectors, [grouping], lambda block: chances[grouping.of_block(block)], chances @ sizes)
+    return {group: (int(sizes[group]), _estimate(sums[group])) for group in occupied}
+
+
+def _probe(
+    vectors: Blocks, groupings: Sequence[Grouping], chance: Callable[[Block], np.ndarray | float], probes: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each grouping, its groups' sizes and the sums over their probes that `_estimate` needs."""
+    passes, totals = math.ceil(probes / PROBES_PER_PASS), [np.zeros((grouping.groups, 5)) for grouping in groupings]
+    for part in range(passes):
+        probed = draw_from(vectors, chance, part, passes)
+        decks, spread = probed["decks"], (1 - probed["chance"]) * probed["decks"] ** 2
+        scored = _silhouettes(vectors, probed, groupings)
+        for grouping, sums, (_, values) in zip(groupings, totals, scored):
+            terms = np.column_stack([decks, decks * values, spread, spread * values, spread * values**2])
+            np.add.at(sums, grouping.of_block(probed), terms)
+    return [(sizes, sums) for (sizes, _), sums in zip(scored, totals)]
+
+
+def _estimate(sums: np.ndarray) -> Estimate:
     """The weighted mean of independently drawn probes, with the standard error that their chances imply."""
-    shares = probed["decks"] / probed["decks"].sum()
-    mean = shares @ values
-    return Estimate(float(mean), float(np.sqrt((1 - probed["chance"]) @ np.square(shares * (values - mean)))))
+    decks, mean = sums[0], sums[1] / sums[0]
+    return Estimate(float(mean), float(math.sqrt(max(sums[2:] @ [mean**2, -2 * mean, 1], 0)) / decks))
 
 
 def _silhouettes(vectors: Blocks, probed: Block, groupings: Sequence[Grouping]) -> list[tuple[np.ndarray, np.ndarray]]:

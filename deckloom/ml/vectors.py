@@ -24,12 +24,13 @@ def distinct_vectors(decks: DataFrame, encoding: Encoding, *columns: str, seed:
         yield blocks
 
 
-def draw_from(vectors: Blocks, chance_per_deck: Callable[[Block], np.ndarray | float]) -> Block:
-    """Collect a random part of `distinct_vectors`, each row with its `chance` and the `decks` it now stands for."""
+def draw_from(vectors: Blocks, chance_per_deck: Callable[[Block], np.ndarray | float], part: int, parts: int) -> Block:
+    """Collect one of so many parts of a random draw, each row with its `chance` and the `decks` it now stands for."""
 
     def draw(block: Block) -> list[Block]:
         chances = np.minimum(block["decks"] * chance_per_deck(block), 1.0)
-        return [take({**block, "decks": block["decks"] / chances, "chance": chances}, block["draw"] < chances)]
+        is_drawn = np.floor(block["draw"] / chances * parts) == part
+        return [take({**block, "decks": block["decks"] / chances, "chance": chances}, is_drawn)]
 
     drawn = concatenate(vectors.sum(draw))
     return take(drawn, drawn["draw"].argsort())

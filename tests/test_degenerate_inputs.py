@@ -1,5 +1,7 @@
 """Jobs finish, with sensible results, on empty tables and on decks that are all alike."""
 
+from functools import partial
+
 import pytest
 
 from deckloom.plans import classify, crawl, explore, features, neural, warehouse, winrate
@@ -28,10 +30,13 @@ def alike_dir(spark, tmp_path_factory):
         crawl.crawl_fetch_queue,
         features.features_encode_new_decks,
         classify.archetype_tag_unlabeled,
+        classify.archetype_extended_model,
+        classify.archetype_cross_validation,
         classify.logistic_top_features,
         neural.archetype_neural_net,
         winrate.winrate_top_coefficients,
         explore.kmeans_deck_clusters,
+        explore.kmeans_deck_silhouettes,
         explore.deck_neighbors,
     ],
 )
@@ -66,5 +71,6 @@ def test_equal_decks_have_no_variance_one_cluster_and_no_separation(spark, alike
 
 def test_equal_decks_get_equal_predictions(spark, alike_dir):
     assert {row.predicted for row in winrate.winrate_knn(spark, alike_dir).where("split = 'test'").collect()} == {0.5}
-    for job in (classify.archetype_logistic_poly, classify.archetype_rbf_svm):
+    ensembles = (partial(classify.archetype_random_forest, trees=5), partial(classify.archetype_boosted_trees, steps=2))
+    for job in (classify.archetype_logistic_poly, classify.archetype_rbf_svm, *ensembles):
         assert len({row.predicted for row in job(spark, alike_dir).collect()}) == 1
