@@ -24,6 +24,7 @@ from deckloom.plans import (
     names,
     neural,
     quality,
+    refresh,
     stats,
     tags,
     warehouse,
@@ -38,7 +39,7 @@ from deckloom.streaming import decks as deck_streams
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(imports, crawl, catalog, names, decks, tags, stats, quality, warehouse),
+    *(imports, crawl, catalog, names, decks, tags, stats, quality, warehouse, refresh),
     *(features, classify, neural, winrate, explore, workflows, crawl_streams, deck_streams),
 )
 _DATASET_JOBS = (

@@ -1,4 +1,4 @@
-"""Picking one row per key. Both picks are aggregates, so a hot key shrinks before it is shuffled."""
+"""Picking and comparing rows by key. All of it is done by aggregates, so a hot key shrinks before it is shuffled."""
 
 from __future__ import annotations
 
@@ -18,6 +18,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick("max_by", rows, key, order)
 
 
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The distinct keys whose rows, repeats included, are not the same in two tables."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    return signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0").select(key).distinct()
+
+
 def _pick(aggregate: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     columns = rows.columns
     values = ", ".join(f"`{name}`" for name in columns if name not in key)

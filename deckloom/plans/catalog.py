@@ -73,12 +73,16 @@ def card_keywords_load(spark: SparkSession, input_dir: str, output_dir: str | No
 def card_load_rejects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log what the card load cannot take: entries without an oracle id, unknown subtypes and unknown keywords."""
     dump, term_lists = read_input(spark, input_dir, "card_dump"), read_input(spark, input_dir, "term_lists")
+    return log_rejects(Store(spark, output_dir), dump, term_lists)
+
+
+def log_rejects(store: Store, dump: DataFrame, term_lists: DataFrame) -> DataFrame:
     rejects = materialize(catalog.rejects(dump, vocabulary.types(term_lists), vocabulary.keywords(term_lists)))
     logs = {}
     for reason, log in REJECT_LOGS.items():
         shown = ("value", "card_name" if reason == "skipped_card" else "occurrences")
         logs[log] = rejects.where(F.col("reason") == reason).select(*shown).orderBy("value")
-    Store(spark, output_dir).log_all(logs)
+    store.log_all(logs)
     return rejects
 
 

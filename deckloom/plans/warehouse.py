@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckloom.operators import catalog, cleaning, decks, labels, stats
+from deckloom.operators import catalog, cleaning, decks, documents, labels, stats
 from deckloom.operators.constraints import violations
 from deckloom.plans import catalog as catalog_jobs
 from deckloom.plans import datasets, schema
@@ -21,6 +21,13 @@ from deckloom.sources.store import Store
 INPUTS = ("term_lists", "card_dump", "image_files", "scraped_decks", "name_lists", "tag_mappings", "archetypes")
 # Curators map phrases to tags before they list those tags, so this link is reported but may be broken.
 TOLERATED_RULES = ("deck_archetypes.archetype_name in archetypes",)
+# What a warehouse was built from, as far as a refresh needs it.
+STAGED_DUMP = "staging/card_dump"
+STAGED_DOCUMENTS = "staging/documents"
+STAGED_LISTS = "staging/list_digests"
+STAGED_NAMES = "staging/resolved_names"
+STAGED_DECKS = "staging/decks"
+STAGED_SKIPS = "staging/skipped_decks"
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +59,7 @@ def warehouse_rebuild(spark: SparkSession, input_dir: str, output_dir: str | Non
         in_parallel(partial(run_once, step) for step in stage)
     fatal = validate(store)
     store.report("rebuild", this_run)
-    if fatal:
-        raise ValueError(f"the warehouse breaks these rules: {', '.join(fatal)}")
+    require_sound(fatal)
 
     counts = (store.read(table).select(F.lit(table), F.count("*")) for table in schema.TABLES)
     return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
@@ -70,36 +76,43 @@ def load_cards(store: Store, input_dir: str) -> None:
     keyed = {"cards": catalog.cards(entries), "card_faces": faces, "card_printings": catalog.printings(entries)}
     details = (catalog_jobs.card_load_rejects, catalog_jobs.card_types_load, catalog_jobs.card_keywords_load)
     detail_loads = (partial(job, store.spark, input_dir, store.root) for job in details)
-    in_parallel([partial(_replace, store, keyed), *detail_loads])
+    staging = partial(store.replace, STAGED_DUMP, sent_entries(store.spark, input_dir))
+    in_parallel([partial(_replace, store, keyed), *detail_loads, staging])
 
 
 def load_decks(store: Store, input_dir: str) -> None:
-    """Load the kept decks. Their formats and phrases are staged, so that later steps need not parse again."""
-    load = datasets.deck_load(store.spark, input_dir, datasets.kept_decks(store.spark, input_dir))
+    """Load the kept decks. The parsed documents are staged, so that neither later steps nor a refresh parse again."""
+    current = documents.current_fetches(read_input(store.spark, input_dir, "scraped_decks"))
+    parsed, dictionaries = in_parallel(
+        [
+            partial(store.replace, STAGED_DOCUMENTS, staged_documents(current)),
+            partial(datasets.dictionaries, store.spark, input_dir),
+        ]
+    )
+    load = decks.load(kept_decks(parsed, dictionaries.name_lists), dictionaries)
     in_parallel(
         [
             partial(_replace, store, load.tables()),
-            partial(store.replace, "staging/decks", load.decks.select("deck_id", "url", "formats", "phrase")),
+            partial(store.replace_all, staged_load(load) | {STAGED_LISTS: list_digests(store.spark, input_dir)}),
             partial(store.log_all, load.logs()),
         ]
     )
 
 
 def load_deck_stats(store: Store, input_dir: str) -> None:
-    first_faces = store.read("card_faces").where("face_index = 0").select("card_id", "type_line")
-    weights = stats.card_weights(catalog.traits(store.read("cards").join(first_faces, "card_id", "left")))
+    weights = stats.card_weights(stored_traits(store))
     _replace(store, {"deck_stats": stats.deck_stats(store.read("deck_cards_maindeck"), weights)})
 
 
 def load_deck_tags(store: Store, input_dir: str) -> None:
     mappings = read_input(store.spark, input_dir, "tag_mappings")
-    phrased = store.read("staging/decks").where("phrase IS NOT NULL")
+    phrased = store.read(STAGED_DECKS).where("phrase IS NOT NULL")
     _replace(store, {"deck_archetypes": labels.tags_of(phrased, mappings)})
     log_unmatched(store, labels.with_is_mapped(phrased, mappings))
 
 
 def load_deck_formats(store: Store, input_dir: str) -> None:
-    played = cleaning.deck_formats(store.read("staging/decks"))
+    played = cleaning.deck_formats(store.read(STAGED_DECKS))
     _replace(store, {"formats": played.select("format_name").distinct(), "deck_formats": played})
 
 
@@ -116,5 +129,46 @@ def validate(store: Store) -> list[str]:
     return sorted(set(broken) - set(TOLERATED_RULES))
 
 
+def require_sound(fatal_rules: list[str]) -> None:
+    if fatal_rules:
+        raise ValueError(f"the warehouse breaks these rules: {', '.join(fatal_rules)}")
+
+
+def sent_entries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The card dump with a digest of each entry as it was sent, by which a dump that is sent again is recognized."""
+    return read_input(spark, input_dir, "card_dump").withColumn("sent_as", F.sha2(F.to_json(F.struct("*")), 256))
+
+
+def list_digests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """(list, digest) of the hand-kept tables whose change can affect any deck."""
+    digests = (
+        read_input(spark, input_dir, table).selectExpr(f"'{table}' AS list", "sum(1BD * xxhash64(to_json(struct(*))))")
+        for table in ("name_lists", "tag_mappings")
+    )
+    return reduce(DataFrame.union, digests).toDF("list", "digest")
+
+
+def staged_documents(current_fetches: DataFrame) -> DataFrame:
+    return documents.parse(current_fetches).select("url", *documents.FETCH_ORDER, "state", *documents.DECK_FIELDS)
+
+
+def kept_decks(staged: DataFrame, name_lists: DataFrame) -> DataFrame:
+    return cleaning.kept(staged.where("state = 'ok'").drop("state", "fetched_at"), name_lists)
+
+
+def staged_load(load: decks.DeckLoad) -> dict[str, DataFrame]:
+    cards_digest = "sha2(to_json(cards), 256) AS cards_digest"
+    return {
+        STAGED_DECKS: load.decks.selectExpr("deck_id", "url", "fetch_id", cards_digest, "formats", "phrase"),
+        STAGED_SKIPS: load.skipped.select("url", "name"),
+        STAGED_NAMES: load.resolved_names,
+    }
+
+
+def stored_traits(store: Store) -> DataFrame:
+    first_faces = store.read("card_faces").where("face_index = 0").select("card_id", "type_line")
+    return catalog.traits(store.read("cards").join(first_faces, "card_id", "left"))
+
+
 def _replace(store: Store, tables: Mapping[str, DataFrame]) -> None:
     store.replace_all({name: schema.conform(name, rows) for name, rows in tables.items()})
