@@ -162,7 +162,7 @@ def _save_results(store: Store, deck_pages: DataFrame, wanted: DataFrame, instal
     """Read the pages with the wanted ids and append their results. Returns the pages that could not be read.
 
     An instalment is a range of page ids, which lets its scan skip most files. Pages are parsed where they lie, and
-    only their records are joined.
+    only their records are joined. Each instalment is saved before the next is read.
     """
     shares = [part / instalments for part in range(1, instalments)]
     wanted, found = materialize_with(wanted, cuts=F.percentile_approx("page_id", [0.0, *shares]))
@@ -180,4 +180,4 @@ def _save_results(store: Store, deck_pages: DataFrame, wanted: DataFrame, instal
         return pages.error_pages(results)
 
     ranges = pairwise([*sorted(set(found["cuts"] or [0])), None])
-    return reduce(DataFrame.union, in_parallel(partial(save, *bounds) for bounds in ranges))
+    return reduce(DataFrame.union, [save(*bounds) for bounds in ranges])

@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from deckloom.functions.html import Selector, anchors_in_page, texts_in_page
-from deckloom.operators import documents
+from deckloom.operators import documents, pages
 from deckloom.plans import crawl
 from deckloom.sources import json_files
 from deckloom.sources.store import Store
@@ -127,6 +128,20 @@ def test_stopped_crawl_resumes_without_redoing_saved_links(spark, odd_dir, store
     assert set(results.values()) == {1} and set(done) <= set(results)
 
 
+def test_crawl_stopped_while_parsing_keeps_its_earlier_instalments(spark, odd_dir, store, monkeypatch):
+    read_decks, saved_before = pages.read_decks, []
+
+    def fail_in_the_second_instalment(rows):
+        saved_before.append(store.read("crawl_results").where("outcome != 'earlier'").count())
+        broken = F.raise_error(F.concat(F.lit("stopped at "), "url")).cast("string")
+        return read_decks(rows.withColumn("html", broken) if len(saved_before) == 2 else rows)
+
+    monkeypatch.setattr(pages, "read_decks", fail_in_the_second_instalment)
+    with pytest.raises(Exception, match="stopped at"):
+        crawl.crawl_round(spark, odd_dir, store.root)
+    assert saved_before == [0, store.read("crawl_results").where("outcome != 'earlier'").count()] != [0, 0]
+
+
 def test_frontier_merge_adds_only_unknown_links(spark, input_dir, store):
     harvested = Counter((row["site"], row["link"]) for row in brute_force.harvested_links(input_dir))
     links = input_rows(input_dir, "deck_links")
