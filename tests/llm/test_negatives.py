@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deckloom.llm import jobs
 from deckloom.llm.gnat import Gnat
 from deckloom.llm.negatives import ScoreIndex, mine_hard_negatives
+from tests.llm import corpora
 
 
 def triples(rows, spacing=50):
@@ -15,7 +16,7 @@ def triples(rows, spacing=50):
     usable = {}
     for row in rows:
         values = row["embedding"]
-        if None not in (row["vec_id"], row["label"], values) and all(x is not None and math.isfinite(x) for x in values):
+        if None not in (row["vec_id"], row["label"], values, *(values or ())) and all(map(math.isfinite, values)):
             entry = (row["label"], [math.floor(256 * float(np.float32(x))) for x in values])
             if sum(x * x for x in entry[1]) < 9e18:
                 usable[row["vec_id"]] = max(entry, usable.get(row["vec_id"], entry))
@@ -25,7 +26,8 @@ def triples(rows, spacing=50):
             scores = {other: math.sumprod(vector[: len(own)], own[: len(vector)]) for other, (_, own) in usable.items()}
             ranked = sorted(scores.keys() - {anchor}, key=lambda other: (-scores[other], other))
             for positive in [other for other in ranked if usable[other][0] == label][:5]:
-                fitting = (other for other in ranked if 50 * scores[positive] <= 100 * scores[other] <= 95 * scores[positive])
+                lowest, highest = 50 * scores[positive], 95 * scores[positive]
+                fitting = (other for other in ranked if lowest <= 100 * scores[other] <= highest)
                 for rank, negative in enumerate([other for other in fitting if usable[other][0] != label][:3], 1):
                     result.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
     return sorted(result)
@@ -57,7 +59,7 @@ def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
     vectors += [None, [None, 1], [math.nan, 1], [math.inf, 1], [3e30, 1]]
     rows = [{"vec_id": at, "embedding": vector, "label": at // 2 % 2} for at, vector in enumerate(vectors)]
     rows += [rows[1], rows[2] | {"label": 0}, rows[2] | {"vec_id": None}, rows[2] | {"vec_id": 99, "label": None}]
-    table = pa.Table.from_pylist(rows, pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}))
+    table = pa.Table.from_pylist(rows, pa.schema(corpora.SCHEMAS["embeddings"]))
     assert sorted(mine_hard_negatives(spark.createDataFrame(table), F.lit(True)).collect()) == triples(rows, 1) != []
 
 
