@@ -1,4 +1,4 @@
-"""Flattening one HTML page into blocks of text, each with a few figures about itself and where it stood."""
+"""Flattening one HTML page into blocks of text, each with a few figures about itself and its surroundings."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from typing import NamedTuple
 from deckloom.functions.html import attribute_values, split_markup
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
-_PROSE = {"p", "li", "dd", "dt", "blockquote", "pre", "figcaption", "caption", "td", "th"}
-_FURNITURE = {"nav", "aside", "header", "footer", "menu", "dialog"}
-_BREAKING = {*_HEADINGS, *_PROSE, *_FURNITURE} | set(
-    "html body main article section div form fieldset legend ul ol dl table thead tbody tfoot tr figure details "
+_PROSE = {"p", "blockquote", "pre", "figcaption", "caption"}
+_ITEMS = {"li", "dd", "dt", "td", "th"}
+_FURNITURE = {"nav", "aside", "header", "footer", "menu", "dialog", "form"}
+_BREAKING = {*_HEADINGS, *_PROSE, *_ITEMS, *_FURNITURE} | set(
+    "html body main article section div fieldset legend ul ol dl table thead tbody tfoot tr figure details "
     "summary address center hgroup hr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -22,91 +23,148 @@ _UNSEEN = set("title noscript template svg select textarea button iframe object
 # Elements whose end tag may be omitted, with the start tags that then end them. Any breaking tag ends a paragraph.
 _ENDED_BY = {"p": _BREAKING, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+# Elements that arrange blocks without setting them apart from those around them.
+_ARRANGING = set("ul ol dl li dd blockquote figure table thead tbody tfoot tr hgroup".split())
 
-# Words in a class, id or role that mark an element as furniture, as an article, or as the page's main part.
-_FURNITURE_NAMES = set(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_NAMES = {"article", "post", "entry", "story"}
-_MAIN_NAMES = {"main", "content"}
+# Words of a class or id that usually name furniture. Like the tags, they give the tree a feature and decide nothing.
+_FURNITURE_NAMES = set("ad ads advert advertisement comment comments cookie footer menu nav notice sidebar".split())
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# Thai, Lao, kana and Chinese characters. They are written without spaces, and two count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 
-SCHEMA = "text string, words long, link_density double, heading long, prose boolean, sentence boolean, placement long"
-# Where a block lies: in furniture, outside the part marked as the article, outside the element with the most text on
-# a page without such a mark, on a page with no structure at all, inside that element, and inside the article.
-IN_FURNITURE, BESIDE_ARTICLE, BESIDE_DENSEST, ON_FLAT_PAGE, IN_DENSEST, IN_ARTICLE = range(6)
+SCHEMA = """text string, words long, link_density double, heading long, prose boolean, item boolean,
+    sentence boolean, sibling_words long, sibling_link_density double, first_sibling_heading long,
+    title_sibling_words long, after_title boolean, levels_up long, levels_down long, in_article boolean,
+    leaves_article boolean, furniture_tag boolean, furniture_name boolean"""
 
 
 class Block(NamedTuple):
+    """A block's siblings are the other blocks directly in its container. `link_density` is a share of characters.
+
+    The way from the page's title to a block goes `levels_up` and then `levels_down`. On the way up it may leave an
+    article, and on the way down it may enter a tag or a name that is common for furniture.
+    """
+
     text: str
     words: int
     link_density: float
     heading: int
     prose: bool
+    item: bool
     sentence: bool
-    placement: int
+    sibling_words: int = 0
+    sibling_link_density: float = 0.0
+    first_sibling_heading: int = 0
+    title_sibling_words: int = 0
+    after_title: bool = False
+    levels_up: int = 0
+    levels_down: int = 0
+    in_article: bool = False
+    leaves_article: bool = False
+    furniture_tag: bool = False
+    furniture_name: bool = False
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An element that can hold blocks. `rank` is 2 for an article and 1 for a main part; totals include descendants."""
+    """An element that can hold blocks. `around` is the container that it lies in."""
 
     tag: str
-    parent: _Element | None = None
+    around: _Element | None = None
     unseen: bool = False
-    furniture: bool = False
-    rank: int = 0
-    words: int = 0
-    blocks: int = 0
-    has_title: bool = False
-    has_article: bool = False
-    in_densest: bool = False
+    is_article: bool = False
+    in_article: bool = False
+    has_furniture_name: bool = False
+
+
+class _Way(NamedTuple):
+    up: int = 0
+    down: int = 0
+    leaves_article: bool = False
+    furniture_tag: bool = False
+    furniture_name: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text between breaking tags, in page order, decoded and with its white space collapsed."""
     texts, elements = _scan(html)
-    _settle_furniture(texts, elements)
-    content = [entry for entry in texts if not entry[2].furniture]
-    rank, densest = _settle_ranks(content, elements), _mark_densest(content, elements)
-
-    def placement(element: _Element) -> int:
-        if element.furniture:
-            # An article's title often stands in a header of its own.
-            return IN_ARTICLE if element.tag == "h1" and element.rank == rank > 0 else IN_FURNITURE
-        if rank:
-            return IN_ARTICLE if element.rank == rank else BESIDE_ARTICLE
-        if densest.tag in ("", "html", "body"):
-            return ON_FLAT_PAGE
-        return IN_DENSEST if element.in_densest else BESIDE_DENSEST
-
-    return [
-        Block(
-            " ".join(words),
-            len(words),
-            linked / len(words),
-            _HEADINGS.get(element.tag, 0),
-            element.tag in _PROSE,
-            words[-1].rstrip("\"'”»)").endswith(tuple(".!?…。")),
-            placement(element),
+    if not texts:
+        return []
+    blocks, owners = [_measure(*text) for text in texts], [owner for _, _, owner in texts]
+    words, linked, first = Counter(), Counter(), {}
+    for block, owner in zip(blocks, owners):
+        words[owner.around] += block.words
+        linked[owner.around] += block.words * block.link_density
+        first.setdefault(owner.around, block)
+    title = _title(blocks, owners)
+    ways = _ways(owners[title], elements)
+
+    def in_context(at: int, block: Block, owner: _Element) -> Block:
+        others, way = words[owner.around] - block.words, ways[owner]
+        return block._replace(
+            sibling_words=others,
+            sibling_link_density=(linked[owner.around] - block.words * block.link_density) / max(others, 1),
+            first_sibling_heading=first[owner.around].heading,
+            title_sibling_words=words[owners[title].around] - blocks[title].words,
+            after_title=at >= title,
+            levels_up=way.up,
+            levels_down=way.down,
+            in_article=owner.in_article,
+            leaves_article=way.leaves_article,
+            furniture_tag=way.furniture_tag,
+            furniture_name=way.furniture_name,
         )
-        for words, linked, element in texts
-    ]
+
+    return list(map(in_context, range(len(blocks)), blocks, owners))
+
+
+def _measure(words: list[str], linked_characters: int, owner: _Element) -> Block:
+    text = " ".join(words)
+    size = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+    is_sentence = text.rstrip("\"'”»)").endswith(tuple(".!?…。！？"))
+    link_density = linked_characters / (len(text) - len(words) + 1)
+    kind = (_HEADINGS.get(owner.tag, 0), owner.tag in _PROSE, owner.tag in _ITEMS)
+    return Block(text, size, link_density, *kind, is_sentence)
+
+
+def _title(blocks: list[Block], owners: list[_Element]) -> int:
+    """Where the page starts: at its highest heading that text follows, else at its article or first longer block."""
+
+    def rank(at: int) -> tuple:
+        block = blocks[at]
+        following = blocks[at + 1 : at + 3] if block.heading in (1, 2) else ()
+        if any(other.link_density < 0.5 and (other.prose or other.words > 15) for other in following):
+            return block.link_density > 0.5, block.heading, not owners[at].in_article
+        return 2, not owners[at].in_article, not owners[at].in_article and block.words < longest / 2
+
+    longest = max(block.words for block in blocks)
+    return min(range(len(blocks)), key=rank)
+
+
+def _ways(title: _Element, elements: list[_Element]) -> dict[_Element, _Way]:
+    """How every element is reached from the title's container."""
+    ways, element, has_left = {}, title.around or title, False
+    while element:
+        ways[element] = _Way(len(ways), 0, has_left)
+        element, has_left = element.around, has_left or element.is_article
+    for element in elements:
+        if element not in ways:
+            up, down, has_left, by_tag, by_name = ways[element.around]
+            by_tag |= element.tag in _FURNITURE
+            ways[element] = _Way(up, down + 1, has_left, by_tag, by_name or element.has_furniture_name)
+    return ways
 
 
 def _scan(html: str) -> tuple[list[tuple[list[str], int, _Element]], list[_Element]]:
-    """Each block as (words, how many are in links, innermost element), and all elements, parents first."""
+    """Each block as (words, how many characters are in links, innermost element), and all elements, parents first."""
     stack, depth = [_Element("")], Counter()
     elements, texts, pieces, linked, in_link = stack.copy(), [], [], 0, False
     for text, tag, is_end, attributes in [*split_markup(html), ("", "html", True, "")]:
         if text and not stack[-1].unseen:
             pieces.append(unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text)
-            linked += len(pieces[-1].split()) if in_link else 0
+            linked += sum(map(len, pieces[-1].split())) if in_link else 0
             owner = stack[-1]
         if is_end:
             closed = None
@@ -118,7 +176,7 @@ def _scan(html: str) -> tuple[list[tuple[list[str], int, _Element]], list[_Eleme
                 depth[stack.pop().tag] -= 1
         if tag in _BREAKING and (tag == "html" or not stack[-1].unseen):
             if words := "".join(pieces).split():
-                texts.append((words, min(linked, len(words)), owner))
+                texts.append((words, linked, owner))
                 in_link = False
             pieces, linked = [], 0
         elif tag == "br":
@@ -137,55 +195,13 @@ def _scan(html: str) -> tuple[list[tuple[list[str], int, _Element]], list[_Eleme
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     values = attribute_values(attributes) if attributes and tag not in ("html", "body") else {}
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    labels = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    names = {tag, *map(str.lower, _NAME.findall(labels))}
-    furniture = tag in _FURNITURE or tag == "form" or (tag not in _HEADINGS and bool(names & _FURNITURE_NAMES))
-    rank = 0 if tag in _HEADINGS or tag == "p" else 2 if names & _ARTICLE_NAMES else 1 if names & _MAIN_NAMES else 0
-    return _Element(tag, parent, parent.unseen or hidden or tag in _UNSEEN, furniture, rank)
-
-
-def _add_up(texts: list, elements: list[_Element]) -> int:
-    """Set every element's totals from the given blocks, and return the page's number of words outside links."""
-    for element in elements:
-        element.words = element.blocks = 0
-    for words, linked, element in texts:
-        element.words += len(words) - linked
-        element.blocks += 1
-        element.has_title |= element.tag == "h1"
-    for element in reversed(elements[1:]):
-        element.has_article |= element.tag == "main" or (element.tag == "article" and element.has_title)
-        element.parent.words += element.words
-        element.parent.blocks += element.blocks
-        element.parent.has_title |= element.has_title
-        element.parent.has_article |= element.has_article
-    return elements[0].words
-
-
-def _settle_furniture(texts: list, elements: list[_Element]) -> None:
-    """Pass the mark down, except from a form or a class such as 'with-sidebar' that wraps the article itself."""
-    total = _add_up(texts, elements)
-    for element in elements[1:]:
-        holds_story = element.has_title and element.words >= max(total / 3, 20) and element.tag not in _FURNITURE
-        element.furniture = element.parent.furniture or (element.furniture and not (element.has_article or holds_story))
-
-
-def _settle_ranks(content: list, elements: list[_Element]) -> int:
-    """Pass ranks down from the elements that hold the title or much of the text, and return the highest."""
-    total = _add_up(content, elements)
-    for element in elements[1:]:
-        counts = not element.furniture and (element.has_article or element.words >= max(total / 4, 1))
-        element.rank = max(element.parent.rank, element.rank if counts else 0)
-    return max(element.rank for element in elements)
-
-
-def _mark_densest(content: list, elements: list[_Element]) -> _Element:
-    """Find the element whose own blocks, and those of children with a single block, have the most words."""
-    scores = Counter({elements[0]: 0})
-    for words, linked, element in content:
-        while element.blocks < 2 and element.parent:
-            element = element.parent
-        scores[element] += (len(words) - linked) * (3 if element.has_title else 1)
-    densest = scores.most_common(1)[0][0]
-    for element in elements:
-        element.in_densest = element is densest or bool(element.parent and element.parent.in_densest)
-    return densest
+    names = map(str.lower, _NAME.findall(f"{values.get('class', '')} {values.get('id', '')}")) if values else ()
+    is_arranged, is_article = parent.tag in _ARRANGING, tag in ("article", "main") or values.get("role") == "main"
+    return _Element(
+        tag,
+        parent.around if is_arranged else parent,
+        parent.unseen or hidden or tag in _UNSEEN,
+        is_article,
+        is_article or parent.in_article,
+        not _FURNITURE_NAMES.isdisjoint(names) or (is_arranged and parent.has_furniture_name),
+    )

@@ -1,12 +1,13 @@
 """The main text of web pages, by classifying flat text blocks with a decision tree.
 
-The tree sees each block's word count and link density, those of the blocks before and after it, and what the markup
-says about its place. Only splitting a page runs in Python. The tree runs as SQL on the page's array of blocks, so
-nothing is shuffled.
+The tree sees each block's word count and link density, those of the blocks before, after and beside it, and a few
+plain facts about its tags. No rule judges a block; only the tree does. Splitting a page runs in Python. The tree runs
+as SQL on the page's array of blocks, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,15 +20,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from deckloom.functions.draws import SEED
 from deckloom.llm.batches import text_chunks
-from deckloom.llm.blocks import SCHEMA, text_blocks
+from deckloom.llm.blocks import SCHEMA, Block, text_blocks
 from deckloom.llm.corpus import let, restore_row, whole_row
 from deckloom.llm.trees import tree_sql
 from deckloom.operators.reuse import materialize
 
-_OWN = ("words", "link_density", "heading", "prose", "sentence", "placement")
-_OF_NEIGHBOURS = ("words", "link_density", "placement")
+_OF_NEIGHBOURS = ("words", "link_density", "heading", "levels_down")
 # The features of `blocks[at]`. At the ends of a page, the missing neighbour counts as zeros.
-FEATURES = {name: f"double(blocks[at].{name})" for name in _OWN} | {
+FEATURES = {name: f"double(blocks[at].{name})" for name in Block._fields[1:]} | {
     f"{side}_{name}": f"double(coalesce(get(blocks, {place}).{name}, 0))"
     for side, place in (("previous", "at - 1"), ("next", "at + 1"))
     for name in _OF_NEIGHBOURS
@@ -45,7 +45,8 @@ class TextExtractor:
         """Add `text` to every row: the main blocks of its whole `html`, in page order, joined by two line feeds.
 
         A null or empty page, and one with nothing but furniture, gets an empty text. Broken markup is read as far
-        as it goes. Rows are handled on their own, so repeats and nulls in other columns have no effect.
+        as it goes. Rows are handled on their own, so repeats and nulls in other columns have no effect, and an empty
+        table stays empty. A page of any length is read whole by one task. Only a column named `text` is replaced.
         """
         main = let(f"array_join(filter(blocks, (block, at) -> {self.tree} = 1).text, '\\n\\n')", blocks="found")
         return restore_row(pages.select(whole_row(), page_blocks("html").alias("found")), text=main)
@@ -72,13 +73,15 @@ def block_table(pages: DataFrame) -> DataFrame:
     return blocks.selectExpr(f"inline(transform(blocks, (block, at) -> named_struct('text', block.text, {fields})))")
 
 
-def fit_extractor(labelled_blocks: DataFrame, depth: int = 10, min_leaf_blocks: int = 5) -> TextExtractor:
+def fit_extractor(
+    labelled_blocks: DataFrame, depth: int = 14, min_leaf_blocks: int = 3, features: Sequence[str] = tuple(FEATURES)
+) -> TextExtractor:
     """Train on a `block_table` with a boolean `is_main`. Unlabelled blocks are ignored; with none, all text is kept."""
     examples = labelled_blocks.where("is_main IS NOT NULL").select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("is_main").cast("int").alias("label")
+        array_to_vector(F.array(*features)).alias("features"), F.col("is_main").cast("int").alias("label")
     )
     examples = materialize(examples)
     if examples.isEmpty():
         return TextExtractor("1")
     learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf_blocks, impurity="entropy", seed=SEED)
-    return TextExtractor(tree_sql(learner.fit(examples), list(FEATURES.values())))
+    return TextExtractor(tree_sql(learner.fit(examples), [FEATURES[name] for name in features]))

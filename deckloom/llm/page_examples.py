@@ -19,69 +19,109 @@ _MAIN, _OTHER = "story", "chrome"
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "header": "header", "footer": "footer", "article": "article"}
 
 
-def starter_blocks(spark: SparkSession, pages: int = 300, seed: int = SEED) -> DataFrame:
-    """The blocks of made-up pages with `is_main`, in the shape that `fit_extractor` takes."""
+def starter_pages(spark: SparkSession, pages: int, seed: int = SEED) -> DataFrame:
     draw = random.Random(seed)
-    html = pa.table({"html": [_PageWriter(draw).page() for _ in range(pages)]})
-    return block_table(spark.createDataFrame(html).coalesce(1)).withColumn("is_main", F.col("text").contains(_MAIN))
+    return spark.createDataFrame(pa.table({"html": [_PageWriter(draw).page() for _ in range(pages)]})).coalesce(1)
+
+
+def starter_blocks(spark: SparkSession, pages: int = 1000, seed: int = SEED) -> DataFrame:
+    """The blocks of made-up pages with `is_main`, in the shape that `fit_extractor` takes."""
+    return block_table(starter_pages(spark, pages, seed)).withColumn("is_main", F.col("text").contains(_MAIN))
 
 
 class _PageWriter:
     def __init__(self, draw: random.Random):
         self.draw = draw
         self.style = draw.choice(("semantic", "semantic", "named", "anonymous", "flat"))
+        self.longest = draw.choice((28, 60, 150))
 
     def page(self) -> str:
-        header = self.part("header", f"<h1>{self.link(_OTHER, 1, 3)}</h1>{self.line(2, 8)}")
-        notice = self.part("notice", f"<div>{self.words(_OTHER, 8, 24)} {self.link(_OTHER, 2, 4)}</div>")
-        sidebar = self.part("sidebar", f"<h3>{self.words(_OTHER, 1, 3, 0)}</h3>{self.links(2, 9)}{self.chatter()}")
-        footer = self.part("footer", self.maybe(self.links(1, 2)) + self.line(3, 14) + self.maybe(self.chatter()))
-        remarks = (self.part("comment", self.line(2, 6) + self.chatter()) for _ in range(self.draw.randint(1, 3)))
+        linked_name = f"<h1>{self.link(_OTHER, 1, 3)}</h1>{self.maybe(self.line(2, 8))}"
+        plain_name = f"<h1>{self.words(_OTHER, 1, 3, 0)}</h1>{self.links(1, 2)}"
+        header = self.part("header", self.draw.choice((linked_name, plain_name)))
+        consent = f"<div>{self.words(_OTHER, 8, 24)} {self.link(_OTHER, 2, 4)}</div>"
+        notice = self.part("notice", self.draw.choice((consent, self.chatter())))
+        teasers = f"<h3>{self.words(_OTHER, 1, 3, 0)}</h3>{self.links(2, 9)}"
+        sidebars = (self.part("sidebar", teasers + self.chatter(3)), self.form() + self.aside("sidebar"))
+        imprint = self.maybe(self.links(1, 2)) + self.line(3, 14) + self.maybe(self.chatter())
+        footer = self.part("footer", self.draw.choice((imprint, self.words(_OTHER, 2, 20))))
         top = self.maybe(notice) + self.maybe(header) + self.maybe(self.part("menu", self.links(1, 2)), 0.85)
-        bottom = self.maybe(self.part("comments", "".join(remarks))) + self.maybe(sidebar) + self.maybe(footer, 0.85)
-        return f"<html><body>{top}{self.maybe(self.advert())}{self.article()}{bottom}</body></html>"
+        bottom = self.maybe(self.comments()) + self.maybe(self.draw.choice(sidebars)) + self.maybe(footer, 0.85)
+        bottom += self.maybe(self.chatter(), 0.2 * (self.style == "semantic"))
+        return f"<html><body>{top}{self.maybe(self.advert())}{self.article()}{self.maybe(bottom, 0.85)}</body></html>"
 
     def article(self) -> str:
-        title = f"<h1>{self.words(_MAIN, 1, 14, 0.2)}</h1>"
-        body = self.paragraph(12) + "".join(self.passage() for _ in range(self.draw.randint(0, 10)))
-        if self.style in ("anonymous", "flat"):
-            return self.part("article", title + body)
-        body = self.passage() + self.maybe(body, 0.8)
-        headed = f"<header>{title}{self.maybe(self.line(2, 6))}</header>"
-        layouts = (("", title + body), ("", headed + body), (title, body + self.paragraph(30)), ("", body))
-        above, inside = self.draw.choices(layouts, (5, 2, 1, 1))[0]
-        return above + self.part("article", inside)
+        level = self.draw.choice((1, 1, 1, 2))
+        title = f"<h{level}>{self.words(_MAIN, 1, self.draw.choice((6, 16)), 0.3)}</h{level}>"
+        body = self.paragraph(12) + "".join(self.passage() for _ in range(self.draw.randint(1, 6)))
+        if self.style == "flat":
+            return title + body
+        more = "".join(self.paragraph(12) for _ in range(self.draw.randint(1, 3)))
+        longest, lines = self.draw.choice(((3, 1), (3, 20), (11, 2), (11, 8), (None, 1), (None, 2)))
+        brief = "".join(self.paragraph(1, longest) for _ in range(lines))
+        implied_title = "" if self.style == "semantic" else title
+        section = f"<section><h2>{self.words(_MAIN, 1, 6, 0)}</h2>{more}</section>"
+        layouts = {
+            self.part("article", title + self.maybe(brief) + body): 5,
+            self.part("article", self.draw.choice((title, implied_title)) + brief): 3,
+            self.part("article", f"<header>{title}{self.maybe(self.line(2, 6))}</header>{body}"): 1,
+            self.part("article", f"{title}<div>{body}</div>"): 1,
+            self.part("article", title + body + section + self.maybe(section)): 2,
+            self.part("article", title + body + self.draw.choice((self.aside("comments"), self.comments()))): 3,
+            self.part("article", implied_title + body): 1,
+            f"<div>{title}{self.part('article', body)}</div>": 1,
+            f"<div>{title}{body}</div><div>{self.paragraph(12)}{more}</div>": 3,
+        }
+        return self.draw.choices(list(layouts), list(layouts.values()))[0]
 
     def passage(self) -> str:
+        mostly_linked = f"{self.words(_MAIN, 0, 5, 0)} {self.link(_MAIN, 5, 25)}{self.words(_MAIN, 0, 2)}"
         passages = {
             self.paragraph(12): 8,
             self.paragraph(1, 11) + self.paragraph(12) * (self.style == "flat"): 5,
-            f"<h2>{self.words(_MAIN, 1, 8, 0)}</h2>{self.paragraph(12)}": 2,
-            f"<p>{self.words(_MAIN, 5, 30, 0)} {self.link(_MAIN, 1, 6)} {self.words(_MAIN, 1, 20)}</p>": 3,
+            f"<h2>{self.words(_MAIN, 1, 8, 0)}</h2>{self.paragraph(12)}": 3,
+            f"<p>{self.words(_MAIN, 5, 30, 0)} {self.link(_MAIN, 1, 6)} {self.words(_MAIN, 1, 20)}</p>": 2,
+            f"<p>{mostly_linked}</p>": 3,
             f"<ul>{''.join(f'<li>{self.words(_MAIN, 1, 14, 0.3)}' for _ in range(3))}</ul>{self.paragraph(12)}": 1,
             f"<div>{self.words(_MAIN, 25 if self.style == 'flat' else 1, 60)}</div>": 2,
-            f"{self.paragraph(30)}<div>{self.words(_MAIN, 1, 14, 0.4)}</div>{self.paragraph(30)}": 2,
-            f"<p>{self.words(_OTHER, 1, 2, 0)} {self.link(_OTHER, 5, 10)}</p>{self.paragraph(12)}": 1,
-            self.advert() + self.paragraph(12): 1,
+            f"{self.paragraph(25)}<div>{self.words(_MAIN, 1, 14, 0.4)}</div>{self.paragraph(25)}": 3,
+            self.advert() + self.maybe(self.paragraph(12)): 1,
+            self.form(): 1,
         }
         return self.draw.choices(list(passages), list(passages.values()))[0]
 
+    def comments(self) -> str:
+        remarks = [self.part("comment", self.line(2, 6) + self.chatter(3)) for _ in range(self.draw.randint(1, 3))]
+        return self.draw.choice((self.part("comments", "".join(remarks)), remarks[0], self.aside("comments")))
+
+    def form(self) -> str:
+        return f"<form>{self.words(_OTHER, 1, 6, 0)}</form>"
+
+    def aside(self, name: str) -> str:
+        """Nothing but prose. Where there is much of it, something says that it is not the article going on."""
+        if self.style in ("anonymous", "flat") or self.draw.random() < 0.5:
+            return self.part(name, self.chatter())
+        wrappers = (f"<div id={name}>{{}}</div>", f"<div id={name}><article>{{}}</article></div>", "<aside>{}</aside>")
+        return self.draw.choice(wrappers).format(self.chatter(6))
+
     def part(self, name: str, content: str) -> str:
         if self.style == "semantic" and name in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[name]}>{content}</{_SEMANTIC_TAGS[name]}>"
-        unnamed = self.style == "anonymous" or (name not in ("article", "advert") and self.draw.random() < 0.3)
+        unnamed = self.style == "anonymous" or self.draw.random() < 0.4
         return content if self.style == "flat" else f"<div class='{'' if unnamed else name}'>{content}</div>"
 
     def advert(self) -> str:
-        marked = self.style in ("semantic", "named")
-        return self.part("advert", self.line(1, 40) if marked else f"<div>{self.link(_OTHER, 3, 12)}</div>")
+        if self.style in ("anonymous", "flat"):
+            return self.part("advert", f"<div>{self.link(_OTHER, 3, 12)}</div>")
+        return f"<div class=advert>{self.draw.choice((self.words(_OTHER, 1, 40), self.chatter()))}</div>"
 
-    def chatter(self) -> str:
+    def chatter(self, most: int = 1) -> str:
         """Prose that is not the article. On a flat page nothing could tell it apart, so there it is a short line."""
-        return self.line(2, 9) if self.style == "flat" else f"<p>{self.words(_OTHER, 5, 45)}</p>"
+        paragraphs = (f"<p>{self.words(_OTHER, 3, 45)}</p>" for _ in range(self.draw.choice((1, 1, 1, most))))
+        return self.line(2, 9) if self.style == "flat" else "".join(paragraphs)
 
-    def paragraph(self, least: int, most: int = 150) -> str:
-        return f"<p>{self.words(_MAIN, least, most)}</p>"
+    def paragraph(self, least: int, most: int | None = None) -> str:
+        return f"<p>{self.words(_MAIN, least, most or self.longest)}</p>"
 
     def line(self, least: int, most: int) -> str:
         return f"<div>{self.words(_OTHER, least, most, 0.4)}</div>"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from deckloom.llm import jobs
 from deckloom.llm.blocks import text_blocks
-from deckloom.llm.extraction import fit_extractor
-from deckloom.llm.page_examples import starter_blocks
+from deckloom.llm.extraction import FEATURES, fit_extractor
+from deckloom.llm.page_examples import starter_blocks, starter_pages
+from deckloom.operators.reuse import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents
 
@@ -34,6 +35,19 @@ LAYOUTS = (
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/i>Imprint</a> | <a href=/p>Privacy</a></table>",
     f"<body>{MENU}{STORY}<div><a href=/n>Next story</a></div><div>© 2024 Daily</div>",
 )
+REPORT = "the full report of the water board on the spring floods of the last century"
+CHINESE = "河水整夜上涨，到了早晨，老磨坊周围的低地已经变成了一片{}，村里没有人记得水位曾经这么高。"
+# Pages whose names, links or division could mislead, each with the blocks that follow the story in its article.
+MISLEADING = {
+    f"{MENU}<article class='post tag-social-media'>{STORY.replace('h1', 'h2')}<p>{FIRST}</p></article>": [FIRST],
+    f"{MENU}<article class='post has-comments'>{STORY}</article>": [],
+    f"<article>{STORY}<section id=related-work><h2>Others</h2><p>{FIRST}</p></section></article>": ["Others", FIRST],
+    f"<article>{STORY}<section id=side-effects><h2>Harm</h2><p>{SECOND}</p></section></article>": ["Harm", SECOND],
+    f"<div>{MENU}</div><div>{STORY}</div><div><p>{FIRST}</p><p>{SECOND}</p></div>": [FIRST, SECOND],
+    f"<article>{STORY}<p>See <a href=/r>{REPORT}</a>.</p><p>{FIRST}</p></article>": [f"See {REPORT}.", FIRST],
+    f"<article>{STORY}<p>{CHINESE.format('<a href=/h>湖泊</a>')}</p></article>": [CHINESE.format("湖泊")],
+    f"{MENU}<main>{STORY}<div id=disqus_thread>{CHATTER}</div></main>": [],
+}
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +76,27 @@ def test_hand_written_layouts(spark, extractor):
     assert extractor.extract(pages.limit(0)).collect() == []
 
 
+def test_misleading_pages_keep_their_whole_article_and_nothing_else(spark, extractor):
+    extracted = extractor.extract(documents(spark, list(MISLEADING)).toDF("page_id", "html"))
+    expected = ["\n\n".join([STORY_TEXT, *following]) for following in MISLEADING.values()]
+    assert [row.text for row in sorted(extracted.collect())] == expected
+
+
+def test_held_out_blocks_are_judged_worse_without_their_neighbours(spark):
+    training, unseen = materialize(starter_blocks(spark)), starter_pages(spark, 300, seed=1).cache()
+
+    def errors(features):
+        """The made-up pages use one word for all main text, so each block's label can be read off it."""
+        pages, wrong = fit_extractor(training, features=features).extract(unseen).collect(), []
+        for page in pages:
+            kept = page.text.split("\n\n")
+            wrong += [(block.text in kept) != ("story" in block.text) for block in text_blocks(page.html)]
+        return sum(wrong) / len(wrong)
+
+    alone = [name for name in FEATURES if not re.search("previous|next|sibling", name)]
+    assert 1.5 * errors(list(FEATURES)) < min(errors(alone), 0.03)
+
+
 def test_without_telling_markup_a_short_line_is_judged_by_its_neighbours(spark, extractor):
     line, story = "<div>Then it rained</div>", f"<p>{FIRST} {SECOND}</p>"
     pages = documents(spark, [MENU + story + line + story, story + MENU + line + MENU]).toDF("page_id", "html")
@@ -85,8 +120,8 @@ def test_blocks(html, texts):
     assert [block.text for block in text_blocks(html)] == texts
 
 
-def test_link_density_counts_words():
-    assert text_blocks("<p>one <a href=x>two three</a> <a name=y>four</a></p>")[0][1:3] == (4, 0.5)
+def test_link_density_counts_characters():
+    assert text_blocks("<p>one <a href=x>two three</a> <a name=y>four</a></p>")[0][1:3] == (4, 8 / 15)
 
 
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div hidden>", "</div>", "<a href>", "<svg>", "</html>", "<", "x "])))
