@@ -10,9 +10,10 @@ counts by its density, since one rude word in a long report says less than three
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +36,27 @@ _TALLIES = ("density", "holders")
 # This much ridge per unit of lasso keeps Newton steps finite where a word separates the classes.
 _RIDGE_SHARE = 0.1
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ChainSettings:
     """How a chain is trained.
 
-    At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh the `max_terms`
-    terms that are most typical of its category. Their log-likelihood ratio must reach `min_evidence` in all, and
-    `min_evidence_per_text` for each text that holds them, which keeps function words out of a large sample's model.
-    It is fitted by `sweeps` passes of coordinate descent, with a lasso of strength `penalty` on the summed log loss.
+    At most `max_training_documents` labelled documents, drawn by hash, are used. A model may weigh every term that
+    is typical of its category: its log-likelihood ratio must reach `min_evidence` in all, and `min_evidence_per_text`
+    for each text that holds it, which keeps function words out of a large sample's model. A lasso of strength
+    `penalty` on the summed log loss then chooses among them. A fit ends once no weight's slope exceeds `tolerance`,
+    or with a warning after `max_steps`.
     """
 
     max_training_documents: int = 20_000
     folds: int = 3
-    max_terms: int = 1_000
     min_evidence: float = 6.0
     min_evidence_per_text: float = 0.01
     penalty: float = 0.1
-    sweeps: int = 25
+    tolerance: float = 1e-3
+    max_steps: int = 500
     seed: int = SEED
 
 
@@ -90,7 +94,8 @@ class ClassifierChain:
         """Add `p_<category>` for every category to every row, from its whole text and without a shuffle.
 
         A null text is scored like an empty one. Rows are scored on their own, so repeats and other nulls have no
-        effect.
+        effect, and an empty table stays empty. A text of any length is split whole by one task. Other columns stay,
+        unless they are named like a result.
         """
         scored = docs.select(whole_row(), self._probabilities("text").alias("chances"))
         return restore_row(scored, **{f"p_{name}": f"chances[{at}]" for at, name in enumerate(self.links)})
@@ -175,7 +180,7 @@ def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings
             {_total("holders", positive + negative)} AS texts)"""
     evidence = f"{_log_likelihood_ratio('yes', 'no')} + {_log_likelihood_ratio('yes_without', 'no_without')}"
     sums = (F.array(*(F.sum(F.col(name)[cell]) for cell in range(len(cells)))).alias(name) for name in _TALLIES)
-    telling = materialize(
+    telling = (
         examples.mapInArrow(partial(_tally_terms, cells), "term string, density array<float>, holders array<int>")
         .groupBy("term")
         .agg(*sums)
@@ -183,16 +188,11 @@ def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings
         .selectExpr("position", "left_out", "term", "texts", f"if(yes > rate * (yes + no), {evidence}, 0) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
         .where(F.col("evidence") >= settings.min_evidence_per_text * F.col("texts"))
-        .repartition(len(fits))
-    )
-    strongest = (
-        telling.where(f"position = {position} AND left_out = {left_out}")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
-        for position, left_out in fits
     )
-    chosen = sorted(reduce(DataFrame.union, strongest).collect(), key=lambda row: (-row.evidence, row.term))
-    return {fit: [row.term for row in chosen if (row.position, row.left_out) == fit] for fit in fits}
+    chosen = {fit: [] for fit in fits}
+    for position, left_out, term in sorted(telling.select("position", "left_out", "term").collect()):
+        chosen[position, left_out].append(term)
+    return chosen
 
 
 def _total(tally: str, cells: list[int]) -> str:
@@ -252,44 +252,89 @@ def _fit_link(
     figures, term_weights = np.column_stack([features.shape, *earlier]), np.zeros(vocabulary)
     if not ((labels == 0).any() and (labels == 1).any()):
         return CategoryModel(term_weights, np.eye(figures.shape[1])[0] * (50 if (labels == 1).any() else -50))
-    rows, used = np.flatnonzero(labels >= 0), np.flatnonzero(labels[features.texts] >= 0)
-    used = used[np.argsort(features.terms[used], kind="stable")]
-    entries = np.split(used, np.cumsum(np.bincount(features.terms[used], minlength=vocabulary)))
+    is_known = labels >= 0
+    used = is_known[features.texts] & np.isin(features.terms, terms)
     # Centred figures do not fight with the constant, which is the first of them.
-    centres = np.append(0, figures[rows, 1:].mean(axis=0))
-    columns = [(rows, values) for values in (figures[rows] - centres).T]
-    columns += [(features.texts[entries[term]], features.densities[entries[term]]) for term in terms]
-    figure_weights, term_weights[terms] = np.split(_descend(columns, labels, settings), [len(centres)])
+    centres = np.append(0, figures[is_known, 1:].mean(axis=0))
+    rows, columns = np.indices(figures[is_known].shape)
+    design = _Design(
+        np.append(rows, (is_known.cumsum() - 1)[features.texts[used]]),
+        np.append(columns, len(centres) + np.searchsorted(terms, features.terms[used])),
+        np.append(figures[is_known] - centres, features.densities[used]),
+        (len(rows), len(centres) + len(terms)),
+    )
+    figure_weights, term_weights[terms] = np.split(_minimize(design, labels[is_known], settings), [len(centres)])
     figure_weights[0] -= figure_weights @ centres
     return CategoryModel(term_weights, figure_weights)
 
 
-def _descend(columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings: ChainSettings) -> np.ndarray:
-    """Coordinate descent by damped Newton steps with soft thresholding. A column is its rows and their values.
+@dataclass(frozen=True)
+class _Design:
+    """A matrix of texts by weights, as the triples of its non-zero entries."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+
+    def column_sums(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns, self.values**power * per_row[self.rows], self.shape[1])
 
-    Among correlated columns a sweep only creeps along a valley, so its move is doubled for as long as that helps.
+    def only(self, is_kept: np.ndarray) -> _Design:
+        own = is_kept[self.columns]
+        columns = (is_kept.cumsum() - 1)[self.columns[own]]
+        return _Design(self.rows[own], columns, self.values[own], (self.shape[0], np.count_nonzero(is_kept)))
+
+
+def _minimize(design: _Design, labels: np.ndarray, settings: ChainSettings) -> np.ndarray:
+    """Orthant-wise Newton steps (Byrd et al., "A family of second-order methods for convex l1-regularized
+    optimization", 2016). A weight that would change its sign stops at zero, and steps are damped while they overshoot.
     """
-    weights, odds, ridge = np.zeros(len(columns)), np.zeros(len(labels)), settings.penalty * _RIDGE_SHARE
-
-    def loss(weights: np.ndarray, odds: np.ndarray) -> float:
-        penalties = settings.penalty * np.abs(weights) + ridge * weights**2 / 2
-        return np.logaddexp(0, np.where(labels == 1, -odds, odds)).sum() + penalties.sum()
-
-    for _ in range(settings.sweeps):
-        old_weights, old_odds = weights.copy(), odds.copy()
-        for at, (rows, values) in enumerate(columns):
-            chances = _sigmoid(odds[rows])
-            curvature = values**2 @ (chances * (1 - chances))
-            pull = curvature * weights[at] + values @ (labels[rows] - chances)
-            target = np.sign(pull) * max(abs(pull) - settings.penalty, 0) / (curvature + ridge)
-            step = min(max(target - weights[at], -1), 1)
-            weights[at] += step
-            odds[rows] += step * values
-        while loss(2 * weights - old_weights, 2 * odds - old_odds) < loss(weights, odds):
-            weights, odds = 2 * weights - old_weights, 2 * odds - old_odds
+    lasso, ridge = settings.penalty, settings.penalty * _RIDGE_SHARE
+
+    def loss(weights: np.ndarray) -> float:
+        penalties = lasso * np.abs(weights) + ridge * weights**2 / 2
+        return np.logaddexp(0, (1 - 2 * labels) * design.times(weights)).sum() + penalties.sum()
+
+    weights, damping = np.zeros(design.shape[1]), 1.0
+    for _ in range(settings.max_steps):
+        chances = _sigmoid(design.times(weights))
+        smooth = design.column_sums(chances - labels) + ridge * weights
+        slopes = smooth + np.where(weights == 0, -smooth.clip(-lasso, lasso), lasso * np.sign(weights))
+        if np.abs(slopes).max() <= settings.tolerance:
+            return weights
+        signs = np.sign(np.where(weights == 0, -slopes, weights))
+        free, spreads, step = design.only(signs != 0), chances * (1 - chances), np.zeros(len(weights))
+        curvature = partial(_curvature_times, free, spreads, ridge + damping)
+        step[signs != 0] = _solve(curvature, slopes[signs != 0], free.column_sums(spreads, 2) + ridge + damping)
+        before, length = loss(weights), 1.0
+        while loss(trial := signs * (signs * (weights - length * step)).clip(min=0)) > before:
+            length /= 2
+        weights, damping = trial, damping / 2 if length == 1 else max(damping, ridge) * 4
+    logger.warning("a toxicity model did not converge in %d steps", settings.max_steps)
     return weights
 
 
+def _curvature_times(design: _Design, spreads: np.ndarray, ridge: float, direction: np.ndarray) -> np.ndarray:
+    return design.column_sums(spreads * design.times(direction)) + ridge * direction
+
+
+def _solve(matrix_times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, until a tenth of the target is left."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    size = first_size = residual @ direction
+    while size > first_size / 100:
+        image = matrix_times(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, previous = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / previous * direction
+    return solution
+
+
 def _features(texts: pa.Array, vocabulary: list[str]) -> _Features:
     """The figures of shape are a constant and the logarithms of length and word length."""
     words, codes, lengths = _split(texts)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from deckloom.functions.draws import SEED, shuffle_key
 from deckloom.llm import jobs
 from deckloom.llm.corpus import bounded_sample, read_table
 from deckloom.llm.toxicity import ChainSettings, fit_chain
@@ -72,12 +73,61 @@ def test_later_links_do_not_trust_what_an_earlier_one_merely_memorised(spark):
     draw = random.Random(8)
     texts, noise = [" ".join(filler(draw, 40)) for _ in range(600)], [draw.randrange(2) for _ in range(600)]
     docs = documents(spark, texts)
-    chain = fit_chain(docs, labelled(spark, a=noise, b=noise), ["a", "b"], ChainSettings(min_evidence=1, max_terms=150))
+    chain = fit_chain(docs, labelled(spark, a=noise, b=noise), ["a", "b"], ChainSettings(min_evidence=1))
     in_sample = chain.predict(docs).collect()
     assert np.mean([(row.p_a > 0.5) == noise[row.doc_id] for row in in_sample]) > 0.85
     assert chain.links["b"].figure_weights[-1] < 1
 
 
+def dense_link(inputs, labels):
+    """A logistic model with a lasso of 0.1 and a ridge of 0.01, fitted by accelerated proximal descent."""
+    size = 1 / (np.linalg.norm(inputs, 2) ** 2 / 4 + 0.01)
+    momentum = (1 - (0.01 * size) ** 0.5) / (1 + (0.01 * size) ** 0.5)
+    weights = ahead = np.zeros(inputs.shape[1])
+    for _ in range(6000):
+        moved = ahead - size * (inputs.T @ (1 / (1 + np.exp(-inputs @ ahead)) - labels) + 0.01 * ahead)
+        moved -= moved.clip(-0.1 * size, 0.1 * size)
+        weights, ahead = moved, moved + momentum * (moved - weights)
+    return lambda asked: 1 / (1 + np.exp(-asked @ weights))
+
+
+def test_chain_of_over_a_thousand_terms_equals_a_dense_converged_one(spark, caplog):
+    # The words are made up for the test, and too short to have stems. Each is drawn mostly by one kind of text.
+    draw = np.random.default_rng(2)
+    first, words = draw.random(200) < 0.5, np.array([chr(0x4E00 + number) for number in range(1800)])
+    second = first ^ (draw.random(200) < 0.2)
+    counts = draw.poisson(np.where((np.arange(1800) < 1400) == first[:, None], 0.025, 0.002))
+    docs = documents(spark, [" ".join(words.repeat(own)) for own in counts])
+    labels, settings = labelled(spark, a=first, b=second), {"min_evidence": 1e-9, "min_evidence_per_text": 0}
+    chain = fit_chain(docs, labels, ["a", "b"], ChainSettings(tolerance=1e-6, **settings))
+
+    folds = np.array(sorted(docs.select("doc_id", F.pmod(shuffle_key(SEED, "fold", "text"), 3)).collect()))[:, 1]
+    lengths = counts.sum(axis=1)
+    densities = np.round(64 * np.log2(1 + 200 * counts / (lengths[:, None] + 100))) / 64
+
+    def typical(truth, known):
+        rate = (truth[known].sum() + 0.5) / (known.sum() + 1)
+        return densities[known & truth].sum(axis=0) > rate * densities[known].sum(axis=0)
+
+    def fitted(truth, known, *earlier):
+        def inputs(*chances):
+            figures, centres = np.column_stack([np.log1p(lengths), *chances]), [np.log1p(lengths), *earlier]
+            return np.column_stack([np.ones(200), figures - np.mean(centres, axis=1, where=known), own])
+
+        own = densities[:, typical(truth, known)]
+        link = dense_link(inputs(*earlier)[known], truth[known])
+        return lambda *chances: link(inputs(*chances))
+
+    out_of_fold = np.choose(folds, [fitted(first, folds != fold)() for fold in range(3)])
+    p_first = fitted(first, folds >= 0)()
+    expected = np.column_stack([p_first, fitted(second, folds >= 0, out_of_fold)(p_first)])
+    assert typical(first, folds >= 0).sum() > 1000 and set(words[typical(first, folds >= 0)]) <= set(chain.vocabulary)
+    np.testing.assert_allclose([row[2:] for row in sorted(chain.predict(docs).collect())], expected, atol=1e-3)
+    assert "did not converge" not in caplog.text
+    fit_chain(docs, labels, ["a"], ChainSettings(max_steps=1, **settings))
+    assert "did not converge in 1 steps" in caplog.text
+
+
 def test_report_covers_odd_rows(spark, corpus, corpus_dir):
     result = jobs.toxicity_report(spark, corpus_dir).collect()
     assert sorted(map(str, (row.doc_id for row in result))) == sorted(str(doc["doc_id"]) for doc in corpus["documents"])
