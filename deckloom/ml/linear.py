@@ -88,18 +88,19 @@ class Logistic(ArrayModel):
 def newton(objective: Callable[[np.ndarray], tuple], weights: np.ndarray, tolerance: float) -> np.ndarray:
     """Minimize a convex loss from its (value, gradient, curvature), until a step promises under `tolerance` of it.
 
-    A step that overshoots is halved. Rows of weights that do not interact may each have their own curvature matrix.
+    A step that overshoots is cut to a third, and later ones grow back gradually. Rows of weights that do not interact
+    may each have their own curvature matrix.
     """
-    step, best_loss = np.zeros_like(weights), np.inf
+    step, length, best_loss = np.zeros_like(weights), 1.0, np.inf
     for _ in range(MAX_NEWTON_PASSES):
-        loss, gradient, curvature = objective(weights - step)
+        loss, gradient, curvature = objective(trial := weights - length * step)
         if loss > best_loss:
-            step /= 2
+            length /= 3
             continue
-        weights, best_loss = weights - step, loss
+        weights, best_loss, length = trial, loss, min(1.4 * length, 1.0)
         step = np.linalg.solve(curvature, gradient[..., None])[..., 0]
         if (gradient * step).sum() <= tolerance * loss:
-            return weights - step
+            return weights - length * step
     raise RuntimeError(f"the model did not converge in {MAX_NEWTON_PASSES} passes")
 
 

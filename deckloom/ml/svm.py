@@ -22,7 +22,7 @@ from deckloom.ml.sparse import Examples, SparseRows
 FREQUENCIES = 512
 COST = 3.0
 # The loss is quadratic this far on both sides of the hinge's corner. A wide rounding finds the start for a narrow one.
-_ROUNDINGS = {1.0: 1e-2, 0.25: 1e-4}
+_ROUNDINGS = {1.0: 0.1, 0.25: 3e-3}
 # A shard answers with a matrix per class over all pairs of features, so it should not be tiny.
 _LEAST_SHARD_DECKS = 8_000
 _DIRECT_PARTIALS = 8
@@ -46,9 +46,11 @@ class KernelSvm(ArrayModel):
             mean, mean_square = sums / (examples.count * examples.width)
             gamma = 1 / (examples.width * (mean_square - mean**2) or 1)
             drawn = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (examples.width, frequencies))
-            drawn, weights = drawn.astype(np.float32), np.zeros((examples.classes, 2 * frequencies + 1))
+            drawn, start = drawn.astype(np.float32), np.zeros((examples.classes, 2 * frequencies + 1))
             for rounding, tolerance in _ROUNDINGS.items():
-                weights = newton(partial(_objective, blocks, drawn, cost, rounding), weights, tolerance)
+                # Decks gather at the margin where the loss ends, so the start is scaled to keep them there.
+                weights = newton(partial(_objective, blocks, drawn, cost, rounding), start * (1 + rounding), tolerance)
+                start = weights / (1 + rounding)
         return cls(drawn, weights)
 
     def scores(self, features: SparseRows) -> np.ndarray:

@@ -159,7 +159,8 @@ class Store:
 
     def _write_changed(self, name: str, change: Change) -> _Output:
         old, key = self._extensible(name, change.rows), list(change.key)
-        new = self._write_table(name, change.rows)
+        columns = StructType.fromJson(old.schema).names
+        new = self._write_table(name, change.rows.select(columns))
         if change.present is not None:
             keys = change.present.select(key)
         else:
@@ -168,7 +169,7 @@ class Store:
         holding, others = self._divide(old, keys)
         if holding:
             remaining = self._scan(old._replace(folders=holding)).join(keys, key, "left_anti")
-            others += self._write_table(name, remaining).folders
+            others += self._write_table(name, remaining.select(columns)).folders
         return old._replace(folders=others + new.folders)
 
     def _divide(self, table: _Output, keys: DataFrame) -> tuple[list[str], list[str]]:
