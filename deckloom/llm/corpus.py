@@ -37,6 +37,11 @@ def restore_row(rows: DataFrame, /, **results: Column | str) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in (kept | added).items()))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A lower-case name, with as many underscores appended as keep it apart from the rows' columns."""
+    return free_name(rows, f"{name}_") if name in map(str.lower, rows.columns) else name
+
+
 def let(body: str, /, **bindings: str) -> str:
     """SQL that evaluates each binding once, in order. Catalyst would inline it into lambdas, once per element."""
     for name, value in reversed(bindings.items()):

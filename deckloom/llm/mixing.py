@@ -8,25 +8,23 @@ earlier ranges plus a running sum within its own, and the source is cut where th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED, uniform
-from deckloom.llm.corpus import restore_row, whole_row
+from deckloom.llm.corpus import free_name, restore_row, whole_row
 from deckloom.operators.partitions import shuffle_partitions, with_row_index
-from deckloom.operators.reuse import materialize
+from deckloom.operators.reuse import materialize, once
+from deckloom.operators.skew import Lookup
+
+Weights = Mapping[str | None, float] | Sequence[float]
 
 _RANGES_PER_PARTITION = 4
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
-    share: float = 1.0,
-    max_epochs: int = 3,
-    seed: int = SEED,
-) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = SEED) -> DataFrame:
     """Add to every row its size in words, its source's size and target, and `taken`, the words that the mix takes.
 
     `weights` names the weight of each `source` (others get none), or is a pattern that repeats over the sources in
@@ -36,7 +34,41 @@ def plan_mix(
     A source's `taken` adds up to its rounded target: all its documents for each full epoch, then documents in the
     order of their keys, the last one cut. Words lie between ASCII white space; null and empty texts have none.
     Repeated rows each count, and are interchangeable at the cut. The result does not depend on partitioning.
+    A text of any length counts whole, an empty table stays empty, and only columns named like a result are replaced.
     """
+    planned = _take_in_order(*_ranges(docs, weights, share, max_epochs, seed))
+    return restore_row(planned, size="size", source_size="source_size", target="target", taken="taken")
+
+
+def expand_mix(plan: DataFrame) -> DataFrame:
+    """The mixed corpus of a plan: a row for each `epoch` (from 0) that takes a document, with its words in `taken`.
+
+    The text at a source's cut ends after its last taken word. Documents of which nothing is taken have no row.
+    """
+    return _copies(plan.select(whole_row(), "size", "taken"), "taken", "epoch")
+
+
+def mix_corpus(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = SEED
+) -> DataFrame:
+    """The rows of `expand_mix` after `plan_mix`, without the planning columns and without shuffling the corpus.
+
+    Only the one range that holds a source's cut has to be sorted; those before and after it are decided where they
+    lie. No column is replaced: if `taken` or `epoch` exists already, the added one gets a trailing underscore.
+    """
+    keyed, starts = _ranges(docs, weights, share, max_epochs, seed)
+    rest = F.expr("try_mod(bigint(round(target)), source_size)")
+    cuts = Lookup.of(starts.where(rest.between(F.col("range_start"), F.expr("range_start + range_size - 1"))))
+    placed = replace(cuts, rows=cuts.rows.withColumnRenamed("range", "cut")).join(keyed, "origin", F.col("draw"))
+    epochs = F.expr("bigint(round(target)) DIV source_size + int(range < cut) AS epochs")
+    beside = placed.where("range != cut").select("row", epochs, once(F.col("size")).alias("size"))
+    beside = beside.selectExpr("row", "size", "epochs * size AS taken")
+    inside = _take_in_order(placed.where("range = cut").select(keyed.columns), cuts.rows).select(beside.columns)
+    return _copies(beside.union(inside), free_name(docs, "taken"), free_name(docs, "epoch"))
+
+
+def _ranges(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their key, range and size, and each range with its prefix sum and its source's target."""
     range_count = _RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     keyed = docs.select(
         whole_row(),
@@ -50,6 +82,10 @@ def plan_mix(
     starts = ranges.join(_targets(materialize(sources), share, max_epochs), "origin").withColumn(
         "range_start", F.sum("range_size").over(Window.partitionBy("origin").orderBy("range")) - F.col("range_size")
     )
+    return keyed, starts
+
+
+def _take_in_order(keyed: DataFrame, starts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("origin", "range").orderBy("draw", "tiebreak").rowsBetween(Window.unboundedPreceding, 0)
     placed = keyed.join(starts.hint("shuffle_hash"), ["origin", "range"]).withColumns(
         {
@@ -58,23 +94,17 @@ def plan_mix(
         }
     )
     last_epoch = "least(size, greatest(budget % source_size - start, 0))"
-    taken = f"if(size = 0, 0, (budget DIV source_size) * size + {last_epoch})"
-    return restore_row(placed, size="size", source_size="source_size", target="target", taken=taken)
+    return placed.withColumn("taken", F.expr(f"if(size = 0, 0, (budget DIV source_size) * size + {last_epoch})"))
 
 
-def expand_mix(plan: DataFrame) -> DataFrame:
-    """The mixed corpus of a plan: a row for each `epoch` (from 0) that takes a document, with its words in `taken`.
-
-    The text at a source's cut ends after its last taken word. Documents of which nothing is taken have no row.
-    """
-    copies = plan.select(
-        whole_row(), F.expr("explode(if(taken > 0, sequence(0, int((taken - 1) DIV size)), NULL)) AS epoch")
-    ).withColumn("words", F.expr("least(row.size, row.taken - epoch * row.size)"))
+def _copies(planned: DataFrame, taken: str, epoch: str) -> DataFrame:
+    copies = planned.selectExpr("*", "explode(if(taken > 0, sequence(0, int((taken - 1) DIV size)), NULL)) AS epoch")
+    copies = copies.withColumn("words", F.expr("least(size, taken - epoch * size)"))
     cut = r"regexp_extract(row.text, concat(r'^(?:\s*+\S++){', words, '}+'), 0)"
-    return restore_row(copies, text=f"if(words = row.size, row.text, {cut})", taken="words", epoch="epoch")
+    return restore_row(copies, text=f"if(words = size, row.text, {cut})", **{taken: "words", epoch: "epoch"})
 
 
-def _weigh(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.when(F.col("origin.source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))

@@ -23,7 +23,7 @@ from deckloom.functions.draws import SEED, uniform
 from deckloom.llm.batches import as_lists, flat_values
 from deckloom.llm.components import label_groups, unite
 from deckloom.llm.corpus import document_key, restore_row, whole_row
-from deckloom.operators.reuse import materialize, materialize_with
+from deckloom.operators.reuse import as_lookup, materialize, materialize_with
 
 SHINGLE_SEED = 42
 SHARD_SIZE = 16_384
@@ -56,7 +56,8 @@ def simhash_groups(
 
     Documents whose fingerprints differ in at most `max_distance` bits are linked, and component_id is the smallest
     doc_id reachable, or null if all are null. Null and empty texts link with each other. The leader is the document
-    with that id; among several, that with the smallest text hash. Repeated rows get equal results.
+    with that id; among several, that with the smallest text hash. Repeated rows get equal results. A text of any
+    length is hashed whole by one task, other columns are ignored, and an empty table gives no rows.
     """
     members = materialize(
         docs.select(
@@ -84,10 +85,17 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each group of `simhash_groups`: its leader, once even if that row is repeated."""
-    leaders = simhash_groups(docs, shingle_words, max_distance).where("is_leader").select("key").distinct()
-    rows = docs.select(document_key(), whole_row()).join(leaders.hint("shuffle_hash"), "key", "left_semi")
-    return restore_row(rows.dropDuplicates(["key"]))
+    """Exactly one row of each group of `simhash_groups`: its leader, once even if that row is repeated.
+
+    The keys to drop are broadcast if their measured size allows, and then only repeated leaders are shuffled.
+    """
+    rows = docs.select(document_key(), whole_row())
+    copies = simhash_groups(docs, shingle_words, max_distance).groupBy("key", "is_leader").count()
+    surplus = as_lookup(copies.where("NOT is_leader OR count > 1").drop("count"))
+    kept, repeated = rows.join(surplus, "key", "left_anti"), surplus.where("is_leader")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return restore_row(kept)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2, shard_size: int = SHARD_SIZE) -> DataFrame:

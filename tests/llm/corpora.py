@@ -18,6 +18,7 @@ SCHEMAS = {
 }
 # Every table also gets these columns, which are named like the operators' working columns and results.
 CLASHING = ("row", "key", "count", "hash", "node", "words", "size", "score", "spans", "N_LINES", "keep", "a.b")
+CLASHING += ("source_size", "target")
 
 FOOTER = "All rights are reserved by the people of Exampleton."
 PASSAGE = " ".join(f"leak{number}" for number in range(20))

@@ -34,6 +34,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row.n_chars == len(row.text) and row.taken == len(words_of(row.text)) for row in mix)
     assert abs(sum(row.taken for row in mix) - sum(len(words_of(row.text)) for row in final)) <= 5
     assert max(row.epoch for row in mix) == 2
+    assert {row[name] for row in mix for name in CLASHING} == {"own"}
 
 
 def test_empty_tables(spark, empty_corpus_dir):
