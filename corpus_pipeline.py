@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input folder, from which
 it takes labels or the benchmark. All but the last return the columns that they were given. An empty table gives an
-empty result, and other columns pass through whatever their names.
+empty result, every stage reads the longest text whole, and other columns pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from deckloom.llm.contamination import drop_contaminated
 from deckloom.llm.corpus import read_table
 from deckloom.llm.jobs import SOURCE_WEIGHTS, TOXICITY_THRESHOLD, toxicity_chain
 from deckloom.llm.lines import dedup_lines
-from deckloom.llm.mixing import expand_mix, plan_mix
+from deckloom.llm.mixing import mix_corpus
 from deckloom.llm.simhash import drop_near_duplicates
 from deckloom.sources.folders import new_run_folder
 
@@ -41,7 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document and epoch of the weighted mix. Null is a source, and texts without words are not taken."""
-    return _recount(expand_mix(plan_mix(docs, SOURCE_WEIGHTS)))
+    return _recount(mix_corpus(docs, SOURCE_WEIGHTS))
 
 
 STAGES = [
