@@ -15,9 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckloom.functions.draws import SEED
 from deckloom.llm.batches import split_words
 from deckloom.operators.partitions import shuffle_partitions
 from deckloom.operators.reuse import materialize, short_lived_shuffles
@@ -28,6 +30,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PAD = "."
 _FOLDING = bytes.maketrans(PIECE_ENDS + b"\t", _PAD.encode() * len(PIECE_ENDS) + b" ")
 _BLOCK_BYTES = 2**21
+# The share of the texts whose windows place the borders between partitions. It has no effect on any count.
+_RANGE_SAMPLE = 0.02
 
 
 def mine_collocations(
@@ -59,9 +63,12 @@ def count_phrases(
     occurrences count. The phrase without words has the number of all words of its language.
     """
     texts = docs.selectExpr("coalesce(string(lang), 'und') AS lang", "binary(text) AS text").dropna()
-    windows = texts.mapInArrow(partial(_count_windows, max_words, block_bytes), "lang string, window string, n long")
+    windows, sample = (
+        own.mapInArrow(partial(_count_windows, max_words, block_bytes), "lang string, window string, n long")
+        for own in (texts, texts.sample(_RANGE_SAMPLE, SEED))
+    )
     leads = [f"word_{offset}" for offset in range(max_words)]
-    padded = _without_rare_endings(windows, max_words, min_count).selectExpr(
+    padded = _without_rare_endings(windows, sample, max_words, min_count).selectExpr(
         "lang", "n", *(f"coalesce(get(split(window, ' '), {at}), '{_PAD}') AS {name}" for at, name in enumerate(leads))
     )
     return (
@@ -149,7 +156,7 @@ def _block_windows(block: bytes, following: bytes, size: int) -> tuple[pa.Array,
     return pc.binary_join_element_wise(*map(vocabulary.take, columns), " "), counts
 
 
-def _without_rare_endings(windows: DataFrame, size: int, min_count: int) -> DataFrame:
+def _without_rare_endings(windows: DataFrame, sample: DataFrame, size: int, min_count: int) -> DataFrame:
     """Total counts of the windows, each cut where its prefix is certainly rare. No frequent phrase's count changes.
 
     Most windows of real text occur once, and the ROLLUP would shuffle each of their prefixes only to discard it. So
@@ -159,13 +166,23 @@ def _without_rare_endings(windows: DataFrame, size: int, min_count: int) -> Data
     bits = 64 // size
     field = "shiftleft(shiftrightunsigned(xxhash64(lang, substring_index(window, ' ', {})), {}), {})".format
     key = F.expr(" | ".join(field(length, 64 - bits, bits * (size - length)) for length in range(1, size + 1)))
-    ordered = windows.repartitionByRange(key).withColumn("key", key).sortWithinPartitions("key")
+    ordered = _partition_by_range(windows, sample, key).withColumn("key", key).sortWithinPartitions("key")
     measured = ordered.mapInArrow(
         partial(_frequent_lengths, size, bits, min_count), "lang string, window string, n long, length int"
     )
     return measured.groupBy("lang", F.expr("substring_index(window, ' ', length) AS window")).agg(F.expr("sum(n) AS n"))
 
 
+def _partition_by_range(rows: DataFrame, sample: DataFrame, key: Column) -> DataFrame:
+    """Like `repartitionByRange`, which would form all windows twice in order to sample them."""
+    partitions, position = shuffle_partitions(rows.sparkSession), key.cast("double").alias("position")
+    shares = [part / partitions for part in range(1, partitions)]
+    borders = sorted(set(sample.select(position).approxQuantile("position", shares, 0.1 / partitions) or [0.0]))
+    ranges = Bucketizer(splits=[-np.inf, *borders, np.inf], inputCol="position", outputCol="range")
+    numbered = ranges.transform(rows.select("*", position)).select(*rows.columns, F.expr("int(range) AS range"))
+    return numbered.repartitionById(len(borders) + 1, "range").drop("range")
+
+
 def _frequent_lengths(
     size: int, bits: int, min_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
