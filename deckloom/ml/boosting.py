@@ -36,7 +36,6 @@ _QUANTUM = 2.0**-20
 class BoostedTrees(ArrayModel):
     """One complete binary tree per step and class. Node n has the children 2n + 1 and, above its threshold, 2n + 2."""
 
-    priors: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
@@ -45,10 +44,8 @@ class BoostedTrees(ArrayModel):
     def fit(cls, examples: Examples, steps: int = BOOSTING_STEPS, seed: int = SEED) -> BoostedTrees:
         """Grow the trees in `steps` + 4 passes. Until then, their thresholds are in the units of `Bins.of`."""
         bins, shape = Bins.fit(examples, seed), (steps, examples.classes, 2**DEPTH - 1)
+        trees, cached = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros((*shape[:2], 2**DEPTH))), 0
         with examples.blocks(_LEAST_SHARD_DECKS, bins.of) as blocks:
-            priors = np.log(blocks.sum(lambda block: np.bincount(block["target"], minlength=shape[1])) / examples.count)
-            trees = cls(priors, np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros((*shape[:2], 2**DEPTH)))
-            cached = 0
             for number in range(steps + DEPTH - 1):
                 growing = range(max(number - DEPTH + 1, 0), min(number + 1, steps))
                 if growing.start - cached == _STEPS_PER_CACHING:
@@ -66,11 +63,10 @@ class BoostedTrees(ArrayModel):
     def scores(self, features: SparseRows) -> np.ndarray:
         """The class probabilities."""
         margins = np.vstack([self._margins(features[rows]) for rows in row_slices(len(features))])
-        return np.exp(log_softmax(self.priors + margins))
+        return np.exp(log_softmax(margins))
 
     def _steps(self, start: int, stop: int) -> BoostedTrees:
-        own = (array[start:stop].copy() for array in (self.features, self.thresholds, self.leaves))
-        return BoostedTrees(self.priors, *own)
+        return BoostedTrees(*(array[start:stop].copy() for array in (self.features, self.thresholds, self.leaves)))
 
     def _walk(self, rows: SparseRows) -> np.ndarray:
         """The leaf of every step, class and row. A node without a split sends all rows to the left."""
@@ -112,7 +108,7 @@ def _loss_drop(sums: np.ndarray) -> np.ndarray:
 
 
 def _with_margins(finished: BoostedTrees, block: Block) -> Block:
-    return {**block, "margins": block.get("margins", finished.priors) + finished._margins(SparseRows.of(block))}
+    return {**block, "margins": block.get("margins", 0) + finished._margins(SparseRows.of(block))}
 
 
 def _histograms(bins: Bins, finished: BoostedTrees, unfinished: BoostedTrees, levels: list[int], block: Block) -> tuple:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +47,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listed_file_names(files: DataFrame, more_than: int) -> DataFrame | None:
+    """The `file_name`s in the listing that Spark holds of a source, if it has more than so many. None enters Python."""
+    spark, uris = files.sparkSession, files._jdf.inputFiles()
+    if len(uris) <= more_than:
+        return None
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    listed = spark._jsparkSession.createDataset(sequence, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B'))"
+    return DataFrame(listed, spark).selectExpr(f"{name} AS file_name")
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file such as a manifest."""
     system, path = _locate(spark, file)

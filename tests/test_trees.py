@@ -99,7 +99,7 @@ def test_boosting_takes_newton_steps_on_best_splits_in_about_one_job_per_step(sp
     model = BoostedTrees.fit(examples, steps=12)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) <= 12 + 4 + 8
 
-    margins, truth = np.tile(np.log(np.bincount(TARGETS) / 900), (900, 1)), np.eye(3)[TARGETS]
+    margins, truth = np.zeros((900, 3)), np.eye(3)[TARGETS]
     for step, trees in enumerate(zip(model.features, model.thresholds, model.leaves)):
         chances = dense.softmax(margins)
         for target, (features, thresholds, leaves) in enumerate(zip(*trees)):
