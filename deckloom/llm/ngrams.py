@@ -7,6 +7,7 @@ the counts for that purpose.
 The counts cover every training token and are never gathered or pruned. Documents are packed into blocks, and each
 block sends its distinct n-gram hashes, with its own counts, to the shards that own their ranges. A shard adds them up
 and answers every block in the order asked. So a frequent n-gram costs one entry per block, not one per occurrence.
+Where shards are many, messages pass through relays, so that their number grows with the corpus and not with its square.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from deckloom.operators.reuse import materialize, materialize_with, short_lived_
 
 BLOCK_BYTES = 6 * 2**20
 SHARD_TOKENS = 1_000_000
+FAN_OUT = 512
 # A document's role: counted while the weights are learned, counted only afterwards, or never counted.
 _RETAINED, _DELETED, _UNCOUNTED = range(3)
 # Contexts are bucketed by the number of binary digits of their count.
@@ -79,6 +81,7 @@ def score_documents(
     seed: int = SEED,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Learn from the rows where `train` is true, and score every row.
 
@@ -89,7 +92,8 @@ def score_documents(
 
     Repeated rows are counted each time, and a null doc_id is only carried along. Without training rows both scores
     are 0, and without deleted ones all weights are a half. `block_bytes` and `shard_tokens` bound the memory of a
-    task and have no effect on results.
+    task, and `fan_out` the messages of a block or relay; none has any effect on results. A text longer than a block
+    is one by itself. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     deleted = uniform(seed, "deleted interpolation", "doc_id", "text") < deleted_share
@@ -105,7 +109,7 @@ def score_documents(
         documents=F.array(*(F.expr(f"coalesce(sum(if(role = {role}, size(doc_ids), 0)), 0)") for role in range(3))),
     )
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, sum(sizes["tokens"]) // shard_tokens, 2)
-    answers, vocabulary = _count(blocks, order, shards)
+    answers, vocabulary = _count(blocks, order, shards, fan_out)
     retained = _Totals(sizes["tokens"][_RETAINED], sizes["documents"][_RETAINED], vocabulary)
     trained = _Totals(sum(sizes["tokens"][:_UNCOUNTED]), sum(sizes["documents"][:_UNCOUNTED]), vocabulary)
     weights = _learn_weights(blocks, answers, retained, order)
@@ -142,60 +146,102 @@ def _grams(block: dict) -> Iterator[np.ndarray]:
         grams = extend_hash(_previous(grams, starts, _START), words)
 
 
-def _count(blocks: DataFrame, order: int, shards: int) -> tuple[DataFrame, int]:
-    """The shards' answers to all blocks, and the number of distinct training tokens.
+def _count(blocks: DataFrame, order: int, shards: int, fan_out: int) -> tuple[DataFrame, int]:
+    """The answers to all blocks, and the number of distinct training tokens.
 
     The orders take turns, so that only one of them has shuffle files at a time.
     """
-    answers, types = [], []
+    answers, types, span = [], [], 1
+    while span * fan_out < shards:
+        span *= fan_out
     with short_lived_shuffles(blocks.sparkSession):
         for length in range(1, order + 1):
-            requests = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, shards), _REQUESTS)
-            answered, found = materialize_with(
-                requests.groupBy("shard").applyInArrow(_answer, _ANSWERS), types=F.expr("coalesce(sum(types), 0)")
-            )
+            requests = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, shards, span), _REQUESTS)
+            answered = _route(requests, shards, span, fan_out)
+            answered, found = materialize_with(answered, types=F.expr("coalesce(sum(types), 0)"))
             answers.append(answered.withColumn("length", F.lit(length)))
             types.append(found["types"])
     return reduce(DataFrame.union, answers), types[0]
 
 
-def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(requests: DataFrame, shards: int, span: int, fan_out: int) -> DataFrame:
+    """Answer requests that each cover `span` shards. A relay merges some of them and asks on as a block would."""
+    if span == 1:
+        return requests.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+
+    def merge(own: pa.Table) -> pa.Table:
+        hashes, counts, _ = _asked(own)
+        hashes, slots = np.unique(hashes, return_inverse=True)
+        sender = {"block": own["relay"][0].as_py(), "role": own["role"][0].as_py()}
+        return pa.table(_requests(sender, hashes, np.bincount(slots, counts), shards, span // fan_out))
+
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        (hashes, _, sizes), answers = _asked(own), answers.sort_by("shard")
+        retained = _joined(answers["retained"]) if own["role"][0].as_py() == _DELETED else None
+        slots = np.unique(hashes, return_inverse=True)[1]
+        return _replies(own, slots, sizes, _joined(answers["counts"]), retained, pc.sum(answers["types"]).as_py())
+
+    relay = F.xxhash64("shard", "role", F.pmod(F.xxhash64("block"), span))
+    relays = materialize(requests.withColumn("relay", relay)).groupBy("relay")
+    answers = materialize(_route(relays.applyInArrow(merge, _REQUESTS), shards, span // fan_out, fan_out))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _ask(length: int, shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         hashes, counts = np.unique(next(islice(_grams(block), length - 1, None)), return_counts=True)
-        owners = hashes // np.uint64(2**64 // shards + 1)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": int(owners[run.start]), "block": block["block"], "role": block["role"]}
-                | {"steps": _pack(np.diff(hashes[run], prepend=np.uint64(0))), "counts": _pack(counts[run])}
-                for run in runs(owners)
-            ]
-        )
+        yield _requests(block, hashes, counts, shards, span)
+
+
+def _requests(sender: dict, hashes: np.ndarray, counts: np.ndarray, shards: int, span: int) -> pa.RecordBatch:
+    """Sorted hashes and their counts, as one message for every `span` shards."""
+    owners = hashes // np.uint64(2**64 // shards + 1) // np.uint64(span)
+    return pa.RecordBatch.from_pylist(
+        [
+            {"shard": int(owners[run.start]), "block": sender["block"], "role": sender["role"]}
+            | {"steps": _pack(np.diff(hashes[run], prepend=np.uint64(0))), "counts": _pack(counts[run])}
+            for run in runs(owners)
+        ]
+    )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Each request's training counts; for deleted blocks also the counts without any deleted document."""
+def _asked(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The hashes and counts of all requests in turn, and how many each has."""
     hashes = [np.cumsum(_unpack(steps)) for steps in requests["steps"].to_pylist()]
-    counts = np.concatenate([_unpack(counts) for counts in requests["counts"].to_pylist()])
-    slots, _ = pd.factorize(np.concatenate(hashes))
-    sizes, roles = [len(asked) for asked in hashes], requests["role"].to_numpy()
+    return np.concatenate(hashes), _joined(requests["counts"]), list(map(len, hashes))
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    (hashes, counts, sizes), roles = _asked(requests), requests["role"].to_numpy()
+    slots, _ = pd.factorize(hashes)
     totals = np.bincount(slots, counts * np.repeat(roles != _UNCOUNTED, sizes))
     retained = np.bincount(slots, counts * np.repeat(roles == _RETAINED, sizes))
-    asked = np.split(slots, np.cumsum(sizes)[:-1])
+    return _replies(requests, slots, sizes, totals, retained, int(np.count_nonzero(totals)))
+
+
+def _replies(
+    requests: pa.Table, slots: np.ndarray, sizes: list[int], totals: np.ndarray, retained: np.ndarray | None, types: int
+) -> pa.Table:
+    """Each request's training counts; for deleted blocks also the counts without any deleted document."""
+    asked, roles = np.split(slots, np.cumsum(sizes)[:-1]), requests["role"].to_numpy()
     held_out = [_pack(retained[own]) if role == _DELETED else b"" for own, role in zip(asked, roles)]
     return pa.table(
         {name: requests[name] for name in ("shard", "block", "role")}
         | {"counts": [_pack(totals[own]) for own in asked], "retained": held_out}
-        | {"types": [int(np.count_nonzero(totals))] + [0] * (len(asked) - 1)}
+        | {"types": [types] + [0] * (len(asked) - 1)}
     )
 
 
+def _joined(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpack(values) for values in packed.to_pylist()])
+
+
 def _token_counts(block: dict, answers: pa.Table, column: str) -> list[np.ndarray]:
     """For each order, the corpus count of the n-gram that ends at each token of a block."""
     answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
     counts = []
     for run, grams in zip(runs(answers["length"].to_numpy()), _grams(block)):
-        by_hash = np.concatenate([_unpack(packed) for packed in answers[column][run].to_pylist()])
-        counts.append(by_hash[np.unique(grams, return_inverse=True)[1]])
+        counts.append(_joined(answers[column][run])[np.unique(grams, return_inverse=True)[1]])
     return counts
 
 
