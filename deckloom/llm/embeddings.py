@@ -6,15 +6,16 @@ spanning links instead of pairs. The tables take turns, so only one shuffled cop
 
 A crowded cell is cut into blocks, and each two blocks meet in a task of their own. Crowds are mostly near copies. All
 vectors within half the linking angle of a crowd's centre, its core, are linked by the triangle inequality, so they
-are only compared with outsiders.
+are only compared with outsiders. Vectors that merely share a direction crowd cells too, and there further polytopes
+divide them, with more tables to keep the recall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ MAX_CORES = 256
 _MIN_BLOCK_SIZE = 128
 _PAIRS_AT_ONCE = 2**20
 _NO_CORE = -1
+_TRIAL_TABLES = 4
 _USABLE = """forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x != 0)"""
 _DIGEST = "named_struct('high', xxhash64(embedding), 'low', xxhash64(1, embedding))"
 
@@ -55,16 +57,21 @@ def embedding_groups(
     reachable, or null if all are null. A row is kept if that is its own id.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and neither do
-    vectors of different lengths. Repeated rows link with each other and get equal results.
+    vectors of different lengths. Repeated rows link with each other and get equal results. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     rows = vectors.selectExpr("vec_id", f"if({_USABLE}, embedding, NULL) AS embedding")
     count = rows.count()
-    hashing = CrossPolytopeHash.tuned(count / cell_size, threshold, recall, probes, seed)
+    tuned = partial(CrossPolytopeHash.tuned, count / cell_size, threshold, recall, probes, seed)
+    hashing = tuned()
     block_size = max(4 * count >> hashing.cell_bits, _MIN_BLOCK_SIZE)
     usable = rows.select("embedding").where("embedding IS NOT NULL")
     with short_lived_shuffles(vectors.sparkSession):
         centres = _crowd_centres(usable, hashing, block_size)
-        nodes = _signed_nodes(usable, hashing, _core(centres, threshold))
+        core = _core(centres, threshold)
+        if centres:
+            hashing = cheapest_hashing(usable.where(core == _NO_CORE), tuned, block_size)
+        nodes = _signed_nodes(usable, hashing, core)
         crowded = _crowded_cells(nodes, block_size)
         found = [_search_table(nodes, crowded, table, probes, threshold) for table in range(hashing.tables)]
     cored = nodes.where(F.col("core") != _NO_CORE).select("node", "core", "copies")
@@ -89,6 +96,24 @@ def embedding_groups(
     )
 
 
+def cheapest_hashing(loose: DataFrame, tuned: Callable[..., CrossPolytopeHash], block_size: int) -> CrossPolytopeHash:
+    """Add polytopes for as long as the block pairs that they save outweigh the tables that recall then needs."""
+    best = tuned()
+    shuffled = best.tables * copies_per_table(loose, best, block_size)
+    while (finer := tuned(best.extra + 1)).tables < shuffled:
+        if (trial := finer.tables * copies_per_table(loose, finer, block_size)) >= shuffled:
+            break
+        best, shuffled = finer, trial
+    return best
+
+
+def copies_per_table(vectors: DataFrame, hashing: CrossPolytopeHash, block_size: int) -> float:
+    """How many block pairs of one table a distinct `embedding` takes part in, on average."""
+    cells = F.explode(_signature(replace(hashing, tables=_TRIAL_TABLES))["cells"]).alias("cell")
+    sizes = vectors.select(F.xxhash64("embedding"), cells).distinct().groupBy("cell").count()
+    return sizes.selectExpr(f"coalesce(sum(count * ceil(count / {block_size})) / sum(count), 1)").first()[0]
+
+
 def _signed_nodes(usable: DataFrame, hashing: CrossPolytopeHash, core: Column) -> DataFrame:
     """The distinct vectors, numbered, with their number of copies, their core and their signatures."""
     distinct = usable.groupBy("embedding").agg(F.count("*").alias("copies"))

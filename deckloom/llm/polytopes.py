@@ -12,6 +12,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from deckloom.llm.batches import extend_hash
+
 COORDINATES = 64
 _FULL_BITS = 7
 _TUNING_PAIRS = 4_000
@@ -36,20 +38,26 @@ class Signatures:
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """`tables` independent tables of 2 ** `cell_bits` cells."""
+    """`tables` independent tables of 2 ** `cell_bits` cells.
+
+    Each `extra` polytope is hashed into the cell number. That scatters the vectors of a crowded cell over all cells.
+    """
 
     cell_bits: int
     tables: int
     probes: int
     seed: int
+    extra: int = 0
 
     @classmethod
-    def tuned(cls, cells: float, threshold: float, recall: float, probes: int, seed: int) -> CrossPolytopeHash:
+    def tuned(
+        cls, cells: float, threshold: float, recall: float, probes: int, seed: int, extra: int = 0
+    ) -> CrossPolytopeHash:
         """At least so many cells, and enough tables to find a pair exactly at the threshold with chance `recall`.
 
         One table's chance is measured on simulated pairs, since after a rotation it depends only on their angle.
         """
-        single = cls(max(math.ceil(math.log2(max(cells, 1))), _FULL_BITS), 1, probes, seed)
+        single = cls(max(math.ceil(math.log2(max(cells, 1))), _FULL_BITS), 1, probes, seed, extra)
         first, noise = np.random.default_rng(seed).standard_normal((2, _TUNING_PAIRS, single._coordinates))
         second = threshold * first + math.sqrt(1 - threshold**2) * noise
         left, right = np.arange(2 * _TUNING_PAIRS).reshape(2, -1)
@@ -69,13 +77,16 @@ class CrossPolytopeHash:
 
     @property
     def _coordinates(self) -> int:
-        return self.tables * (len(self._leading_bits) + 1) * COORDINATES
+        return self.tables * (len(self._leading_bits) + self.extra + 1) * COORDINATES
 
     def _read(self, rotated: np.ndarray, length: int) -> Signatures:
-        polytopes = rotated.reshape(len(rotated), self.tables, len(self._leading_bits) + 1, COORDINATES)
-        cells = length * self.tables + np.arange(self.tables)
+        polytopes = rotated.reshape(len(rotated), self.tables, len(self._leading_bits) + self.extra + 1, COORDINATES)
+        cells = 0
         for number, bits in enumerate(self._leading_bits):
             cells = (cells << bits) + _nearest_vertices(polytopes[:, :, number, : 2 ** (bits - 1)], 1)[..., 0]
+        for vertices in _nearest_vertices(polytopes[:, :, -1 - self.extra : -1], 1)[..., 0].transpose(2, 0, 1):
+            cells = extend_hash(cells.astype(np.uint64), vertices.astype(np.uint64)).astype(np.int64)
+        cells = cells % 2**self.cell_bits + (length * self.tables + np.arange(self.tables)) * 2**self.cell_bits
         return Signatures(cells, _nearest_vertices(polytopes[:, :, -1], self.probes).astype(np.int8))
 
 

@@ -1,12 +1,13 @@
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from deckloom.llm import jobs
-from deckloom.llm.embeddings import embedding_groups
+from deckloom.llm.embeddings import cheapest_hashing, copies_per_table, embedding_groups
 from deckloom.llm.polytopes import CrossPolytopeHash, rotate
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import smallest_reachable
@@ -65,6 +66,19 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert linked <= set(range(1000)) and len(linked) >= 980
 
 
+def test_a_shared_direction_keeps_copies_per_table_level_over_a_tenfold_growth_and_keeps_recall(spark):
+    random, tuned = np.random.default_rng(6), partial(CrossPolytopeHash.tuned, 1024, 0.95, 0.99, 4, 1)
+    for count in (2_000, 20_000):
+        vectors = turned(np.repeat(units(np.ones((1, 64))), count, axis=0), math.sqrt(0.75), random)
+        rows = frame(spark, list(vectors))
+        hashing = cheapest_hashing(rows, tuned, 128)
+        assert hashing.extra > 0 and copies_per_table(rows, hashing, 128) < 2.5
+        signed = hashing.sign(np.vstack([vectors[:500], turned(vectors[:500], 0.95, random)]))
+        found = [signed.meet(*np.arange(1000).reshape(2, -1), table) for table in range(hashing.tables)]
+        assert np.any(found, axis=0).mean() >= 0.95
+    assert copies_per_table(rows, tuned(), 128) > 8
+
+
 @pytest.mark.parametrize("cells, length", [(1, 64), (5_000, 64), (5_000, 300), (1_000_000, 64)])
 def test_tuning_keeps_recall_as_cells_multiply(cells, length):
     random = np.random.default_rng(4)
