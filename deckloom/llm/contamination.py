@@ -74,6 +74,8 @@ def measure_contamination(index: DataFrame, passages: DataFrame, words_per_hit:
 
     n_hit counts the words inside exact matches, n_near those inside any match, and item_ids lists the items matched
     exactly, in order. A document is contaminated if it has hits, and at least one in every `words_per_hit` words.
+    A null or empty text has no words, and one longer than a segment is indexed whole in a single one. Other columns
+    of the documents are ignored, whatever their names, and an empty table gives no rows.
     """
 
     def covered(spans: str) -> str:

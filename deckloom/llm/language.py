@@ -102,7 +102,8 @@ class LanguageIdentifier:
         `language` is `best_language`, or 'und' if the whole text fits even that one much worse than held-out texts
         of it did. A null text, one without a letter, and any text under an identifier without languages get 'und'
         twice, confidence 0 and a null cross-entropy. Ties go to the first language by name. Rows are scored on
-        their own, so repeats and nulls in other columns have no effect.
+        their own, so repeats and nulls in other columns have no effect, and an empty table stays empty. A text of any
+        length is scored whole by one task. Other columns stay, unless they are named like a result.
         """
 
         @F.arrow_udf("best_language string, language string, confidence double, cross_entropy double")

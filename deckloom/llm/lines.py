@@ -17,7 +17,11 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5, counts: bool = True) -> DataFrame:
-    """Every row with its repeated lines taken out of `text`: `keep_bitmaps`, then `apply_bitmaps`."""
+    """Every row with its repeated lines taken out of `text`: `keep_bitmaps`, then `apply_bitmaps`.
+
+    Every line of a text of any length counts, and an empty table stays empty. Other columns stay, unless they are
+    named like a result.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents), counts)
 
 

@@ -139,7 +139,8 @@ class PiiDetector:
         email address, IPv4 with parts up to 255, 13 to 19 digits that pass Luhn, and a plus sign with 9 to 15 digits.
         They always stay. Another selected span stays unless a selected one contains it.
 
-        A null or empty text has no spans. Rows are handled on their own, so repeats and other nulls have no effect.
+        A null or empty text has no spans. Rows are handled on their own, so repeats and other nulls have no effect,
+        and an empty table stays empty. A text of any length is searched whole. Only a column named `spans` is replaced.
         """
         return restore_row(self._with_spans(docs), spans="spans")
 

@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -38,6 +40,23 @@ def test_model_is_interpolated_kneser_ney_and_sums_to_one():
     assert np.exp2(-model.bits(everything)).sum() == pytest.approx(1, rel=1e-5)
 
 
+def test_choice_is_the_lowest_plain_cross_entropy_and_ties_go_to_the_first_name(spark):
+    def trigrams(text):
+        padded = "\0 " + " ".join(re.findall("[a-zäöü]+", text.lower())) + " "
+        return [padded[at : at + 3] for at in range(len(padded) - 2)]
+
+    english, german = "the cat sat on the mat and the rat ate the hat", "die katze sitzt auf der matte und er übt"
+    counts = {name: Counter(trigrams(text)) for name, text in (("de", german), ("en", english), ("en2", english))}
+    models = {key: CharacterModel.estimate(code_points(own), np.array([*own.values()])) for key, own in counts.items()}
+    texts = ["The rat, the CAT!", "Übt die Katze?", "matte 42 mat", "x"]
+    for row in LanguageIdentifier(3, models, {}).identify(documents(spark, texts)).collect():
+        bits = {
+            name: np.mean([-math.log2(plain_kneser_ney(own, gram)) for gram in trigrams(row.text)])
+            for name, own in counts.items()
+        }
+        assert (row.best_language, row.cross_entropy) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
+
+
 def test_report_covers_odd_rows(spark, corpus, corpus_dir):
     result = jobs.language_report(spark, corpus_dir).collect()
     assert Counter((row.doc_id, row.held_out, row.lang_pred == "und") for row in result) == Counter(

@@ -6,7 +6,7 @@ from deckloom.llm import jobs
 from deckloom.llm.corpus import read_table
 from deckloom.llm.lines import dedup_lines, keep_bitmaps
 from tests.helpers import assert_same_rows, final_plan
-from tests.llm.corpora import FOOTER, ascii_lower, documents
+from tests.llm.corpora import FOOTER, ascii_lower, documents, sha256
 
 
 def brute_force(docs):
@@ -29,6 +29,8 @@ def test_texts_match_brute_force_and_other_columns_survive(spark, corpus, corpus
     result = dedup_lines(read_table(spark, corpus_dir, "documents"))
     expected = [row | {"key": "own", "a.b": "own"} for row in brute_force(corpus["documents"])]
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_dropped", "key", "`a.b`"), expected)
+    digests = [row | {"kept_sha256": sha256(row.pop("text") or "")} for row in brute_force(corpus["documents"])]
+    assert_same_rows(jobs.repeated_line_report(spark, corpus_dir), digests)
 
 
 def test_report_matches_its_sql_and_runs_no_python(spark, sample_dir):
