@@ -22,9 +22,9 @@ from deckloom.ml.arrays import from_matrix, row_slices, shard, to_numpy
 from deckloom.ml.bins import Bins
 from deckloom.ml.gini import LEAF, Cells, Draw, Sapling
 from deckloom.ml.sparse import Examples, SparseRows
-from deckloom.operators.blocks import stream_past, to_all_blocks
+from deckloom.operators.blocks import split_hot_blocks, stream_past, to_all_blocks
 from deckloom.operators.partitions import pin_partitions
-from deckloom.operators.reuse import materialize
+from deckloom.operators.reuse import materialize, materialize_with
 from deckloom.session import in_parallel
 from deckloom.sources.folders import new_run_folder
 
@@ -95,23 +95,28 @@ class Forest:
 
     def with_scores(self, rows: DataFrame, features: str, scores: str) -> DataFrame:
         """Add the mean class shares in the leaves that each row falls into."""
+        # A thicket is as many subtrees as a grove has tops.
         groves, thickets, classes = self.pieces.selectExpr(
             f"max(tree) DIV {GROVE_TREES} + 1",
             f"ceil(count_if(root > 0) / {GROVE_TREES})",
             f"max(size(leaf_decks) DIV nullif(size(lefts) - size(array_remove(lefts, {LEAF})), 0))",
         ).first()
-        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        asked = rows.select("_row", F.unwrap_udt(features).alias("vector"))
+        rows, found = materialize_with(rows.withColumn("_row", F.monotonically_increasing_id()), count=F.count("*"))
+        asked, shards = rows.select("_row", F.unwrap_udt(features).alias("vector")), found["count"] // _SHARD_DECKS + 1
         visit = partial(stream_past, meet=partial(_vote, classes), schema=_VOTES)
 
-        tops = self.pieces.where("root = 0").drop("gains").withColumn("block", F.expr(f"tree DIV {GROVE_TREES}"))
-        votes = visit(tops, asked.withColumn("block", F.expr(to_all_blocks(groves))), blocks=groves)
+        # A task has one grove and one shard of the rows.
+        tops = self.pieces.where("root = 0").drop("gains").withColumn("grove", F.expr(f"tree DIV {GROVE_TREES}"))
+        dealt = asked.withColumn("shard", F.pmod(F.xxhash64("_row"), shards))
+        sides = (tops.withColumn("shard", to_all_blocks(shards)), dealt.withColumn("grove", to_all_blocks(groves)))
+        block = F.col("shard") * groves + F.col("grove")
+        votes = visit(*(side.withColumn("block", block) for side in sides), blocks=shards * groves)
         if thickets:
             votes, block = materialize(votes), F.pmod(F.xxhash64("link"), thickets)
             subtrees = self.pieces.where("root > 0").drop("gains").withColumn("link", F.expr(f"tree * {2**32} + root"))
             onward = votes.join(asked, "_row").select("_row", "vector", F.explode("links").alias("link"))
-            sides = (side.withColumn("block", block) for side in (subtrees, onward))
-            votes = votes.union(visit(*sides, blocks=thickets))
+            sides = split_hot_blocks(*(side.withColumn("block", block) for side in (subtrees, onward)), F.col("_row"))
+            votes = votes.union(visit(*sides))
         summed = votes.groupBy("_row").agg(_summed("votes", classes))
         shares = F.expr("transform(votes, own -> own / aggregate(votes, 0L, (total, vote) -> total + vote))")
         return rows.join(summed.select("_row", shares.alias(scores)), "_row").drop("_row")

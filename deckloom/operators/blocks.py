@@ -9,32 +9,51 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckloom.operators.partitions import shuffle_partitions
+from deckloom.operators.skew import SLICES_PER_PARTITION, heavy_keys
 
 Meeting = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
-def stream_past(held: DataFrame, passing: DataFrame, meet: Meeting, schema: str, blocks: int) -> DataFrame:
+def stream_past(
+    held: DataFrame, passing: DataFrame, meet: Meeting, schema: str, blocks: int | None = None
+) -> DataFrame:
     """For each `block` number that both sides have, the rows that `meet(held_rows, passing_batches)` yields.
 
     A task holds the `held` rows of one block at a time, so the caller must bound those. The `passing` rows come in
-    batches and may be arbitrarily many. Blocks are numbered from 0 and dealt out to the tasks in turn.
+    batches and may be arbitrarily many. Blocks are dealt out to the tasks in the order of their numbers, and
+    knowing how many `blocks` there are saves idle tasks.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("block").cast("int"), F.struct(*rows.drop("block").columns).alias(name))
+        return rows.select(F.col("block").cast("long"), F.struct(*rows.drop("block").columns).alias(name))
 
     both = side(held, "held").unionByName(side(passing, "passing"), allowMissingColumns=True)
-    dealt = both.repartitionById(max(1, min(blocks, shuffle_partitions(held.sparkSession))), "block")
+    tasks = shuffle_partitions(held.sparkSession)
+    tasks = min(tasks, blocks or tasks)
+    dealt = both.repartitionById(tasks, F.pmod("block", tasks).cast("int"))
     return dealt.sortWithinPartitions("block", F.isnull("held")).mapInArrow(partial(_meet_in_turn, meet), schema)
 
 
-def to_all_blocks(blocks: int) -> str:
-    """SQL that repeats a row once for each of so many blocks."""
-    return f"explode(sequence(0, {max(blocks, 1) - 1}))"
+def split_hot_blocks(held: DataFrame, passing: DataFrame, spread_by: Column) -> tuple[DataFrame, DataFrame]:
+    """Renumber both sides so that a block with many of the passing rows becomes several, each with its held rows."""
+    heavy = heavy_keys(passing, "block").withColumnRenamed("heavy_key", "block")
+    slices, stride = F.coalesce("slices", F.lit(1)), SLICES_PER_PARTITION * shuffle_partitions(held.sparkSession) + 1
+
+    def renumbered(rows: DataFrame, own_slice: Column) -> DataFrame:
+        sliced = rows.join(heavy, "block", "left").withColumn("slice", own_slice)
+        return sliced.withColumn("block", F.col("block").cast("long") * stride + F.col("slice")).drop("slice", "slices")
+
+    every_slice, one_slice = F.explode(F.sequence(F.lit(0), slices - 1)), F.pmod(F.xxhash64(spread_by), slices)
+    return renumbered(held, every_slice), renumbered(passing, one_slice)
+
+
+def to_all_blocks(blocks: int) -> Column:
+    """Repeat a row once for each of so many blocks."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
 def _meet_in_turn(meet: Meeting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +70,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, s
     """Cut the batches wherever the block or the side changes."""
     for batch in batches:
         blocks, is_held = batch["block"].to_numpy(), batch["held"].is_valid().to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.diff(2 * blocks.astype(np.int64) + is_held, prepend=-1))
+        starts = np.flatnonzero(np.diff(2 * blocks + is_held, prepend=-1))
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             side = "held" if is_held[start] else "passing"
             yield (blocks[start], side), pa.RecordBatch.from_struct_array(batch[side][start:end])

@@ -73,10 +73,10 @@ class NameSearch:
         shelves = self.size // self.shelf_bytes + 1
         # A few shelves would leave most tasks idle, so each is copied for several slices of the probes.
         slices = -(-shuffle_partitions(probes.sparkSession) // shelves)
-        shelved = self.names.selectExpr("*", f"{to_all_blocks(slices)} AS slice").selectExpr(
+        shelved = self.names.withColumn("slice", to_all_blocks(slices)).selectExpr(
             "text", "entry", f"pmod(xxhash64(text), {shelves}) * {slices} + slice AS block"
         )
-        asked = probes.selectExpr("probe", f"{to_all_blocks(shelves)} AS shelf").selectExpr(
+        asked = probes.withColumn("shelf", to_all_blocks(shelves)).selectExpr(
             "probe", f"shelf * {slices} + pmod(xxhash64(probe), {slices}) AS block"
         )
         schema = f"probe string, entry {dict(self.names.dtypes)['entry']}"

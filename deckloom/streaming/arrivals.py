@@ -69,13 +69,14 @@ class Arrivals:
         """Apply a batch's changes. `seen_before` has those of their keys that the stream's state knew already.
 
         While the tables are just as this stream's previous batch left them, no other key can be in them, and none is
-        looked for. A batch of only new keys then reads nothing. After another job's write, all are looked for.
+        looked for. A batch of only new keys then reads nothing. Once that is in doubt, all keys are looked for.
         """
 
         def contents() -> str | None:
             folders = [path for name in changes if store.has(name) for path in store.folders(name)]
-            return hashlib.sha256(repr(folders).encode()).hexdigest() if folders else None
+            return hashlib.sha256(repr((stream, folders)).encode()).hexdigest() if folders else None
 
+        stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = f"streams/{next(iter(changes))}"
         left = store.read_report(mark) if store.has(f"reports/{mark}") else {"batch_id": -1, "contents": None}
         is_own = seen_before is not None and left["contents"] == contents()

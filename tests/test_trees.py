@@ -55,7 +55,7 @@ def test_every_split_is_the_best_on_its_feature_and_no_leaf_could_be_split():
         members[left], members[left + 1] = rows[column <= bins.tops[cut]], rows[column > bins.tops[cut]]
 
 
-def test_trees_split_by_spark_equal_those_grown_in_one_task_and_a_plain_walk(examples):
+def test_trees_split_by_spark_equal_those_grown_in_one_task_and_a_plain_walk(examples, monkeypatch):
     whole, divided = Forest.fit(examples, trees=3), Forest.fit(examples, trees=3, subtree_rows=200)
     pieces = {(piece.tree, piece.root): piece for piece in divided.pieces.collect()}
     assert whole.pieces.count() == 3 and len(pieces) >= 9
@@ -70,6 +70,7 @@ def test_trees_split_by_spark_equal_those_grown_in_one_task_and_a_plain_walk(exa
         return decks / decks.sum()
 
     walked = np.mean([[shares(vector, tree) for tree in range(3)] for vector in VECTORS], axis=1)
+    monkeypatch.setattr("deckloom.ml.forest._SHARD_DECKS", 400)
     np.testing.assert_allclose(scores_of(divided, examples), walked, atol=1e-9)
     np.testing.assert_allclose(scores_of(whole, examples), walked, atol=1e-9)
     np.testing.assert_allclose(divided.importances(9), whole.importances(9))
