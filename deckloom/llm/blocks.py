@@ -11,10 +11,10 @@ from typing import NamedTuple
 from deckloom.functions.html import attribute_values, split_markup
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
-_PROSE = {"p", "blockquote", "pre", "figcaption", "caption"}
+_PROSE = {*_HEADINGS, "p", "blockquote", "pre", "figcaption", "caption"}
 _ITEMS = {"li", "dd", "dt", "td", "th"}
 _FURNITURE = {"nav", "aside", "header", "footer", "menu", "dialog", "form"}
-_BREAKING = {*_HEADINGS, *_PROSE, *_ITEMS, *_FURNITURE} | set(
+_BREAKING = {*_PROSE, *_ITEMS, *_FURNITURE} | set(
     "html body main article section div fieldset legend ul ol dl table thead tbody tfoot tr figure details "
     "summary address center hgroup hr".split()
 )
@@ -33,10 +33,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Thai, Lao, kana and Chinese characters. They are written without spaces, and two count as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
+# Beyond this many words, more siblings say nothing new about a block.
+_AMPLE_WORDS = 60
 
-SCHEMA = """text string, words long, link_density double, heading long, prose boolean, item boolean,
-    sentence boolean, sibling_words long, sibling_link_density double, first_sibling_heading long,
-    title_sibling_words long, after_title boolean, levels_up long, levels_down long, in_article boolean,
+SCHEMA = """text string, words long, link_density double, heading long, prose boolean, item boolean, sibling_words long,
+    under_heading boolean, lone_title boolean, after_title boolean, levels_up long, levels_down long, in_article long,
     leaves_article boolean, furniture_tag boolean, furniture_name boolean"""
 
 
@@ -44,7 +45,8 @@ class Block(NamedTuple):
     """A block's siblings are the other blocks directly in its container. `link_density` is a share of characters.
 
     The way from the page's title to a block goes `levels_up` and then `levels_down`. On the way up it may leave an
-    article, and on the way down it may enter a tag or a name that is common for furniture.
+    article, and on the way down it may enter a tag or a name that is common for furniture. `in_article` is 2 inside
+    an article element and 1 inside the page's main part.
     """
 
     text: str
@@ -53,15 +55,13 @@ class Block(NamedTuple):
     heading: int
     prose: bool
     item: bool
-    sentence: bool
     sibling_words: int = 0
-    sibling_link_density: float = 0.0
-    first_sibling_heading: int = 0
-    title_sibling_words: int = 0
+    under_heading: bool = False
+    lone_title: bool = False
     after_title: bool = False
     levels_up: int = 0
     levels_down: int = 0
-    in_article: bool = False
+    in_article: int = 0
     leaves_article: bool = False
     furniture_tag: bool = False
     furniture_name: bool = False
@@ -75,7 +75,7 @@ class _Element:
     around: _Element | None = None
     unseen: bool = False
     is_article: bool = False
-    in_article: bool = False
+    in_article: int = 0
     has_furniture_name: bool = False
 
 
@@ -93,21 +93,19 @@ def text_blocks(html: str) -> list[Block]:
     if not texts:
         return []
     blocks, owners = [_measure(*text) for text in texts], [owner for _, _, owner in texts]
-    words, linked, first = Counter(), Counter(), {}
+    words, first = Counter(), {}
     for block, owner in zip(blocks, owners):
         words[owner.around] += block.words
-        linked[owner.around] += block.words * block.link_density
         first.setdefault(owner.around, block)
     title = _title(blocks, owners)
     ways = _ways(owners[title], elements)
 
     def in_context(at: int, block: Block, owner: _Element) -> Block:
-        others, way = words[owner.around] - block.words, ways[owner]
+        way = ways[owner]
         return block._replace(
-            sibling_words=others,
-            sibling_link_density=(linked[owner.around] - block.words * block.link_density) / max(others, 1),
-            first_sibling_heading=first[owner.around].heading,
-            title_sibling_words=words[owners[title].around] - blocks[title].words,
+            sibling_words=min(words[owner.around] - block.words, _AMPLE_WORDS),
+            under_heading=first[owner.around].heading > 0,
+            lone_title=words[owners[title].around] == blocks[title].words,
             after_title=at >= title,
             levels_up=way.up,
             levels_down=way.down,
@@ -123,10 +121,8 @@ def text_blocks(html: str) -> list[Block]:
 def _measure(words: list[str], linked_characters: int, owner: _Element) -> Block:
     text = " ".join(words)
     size = len(words) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
-    is_sentence = text.rstrip("\"'”»)").endswith(tuple(".!?…。！？"))
     link_density = linked_characters / (len(text) - len(words) + 1)
-    kind = (_HEADINGS.get(owner.tag, 0), owner.tag in _PROSE, owner.tag in _ITEMS)
-    return Block(text, size, link_density, *kind, is_sentence)
+    return Block(text, size, link_density, _HEADINGS.get(owner.tag, 0), owner.tag in _PROSE, owner.tag in _ITEMS)
 
 
 def _title(blocks: list[Block], owners: list[_Element]) -> int:
@@ -134,12 +130,13 @@ def _title(blocks: list[Block], owners: list[_Element]) -> int:
 
     def rank(at: int) -> tuple:
         block = blocks[at]
-        following = blocks[at + 1 : at + 3] if block.heading in (1, 2) else ()
+        may_be_title = block.heading == 1 or (block.heading == 2 and owners[at].in_article == innermost)
+        following = (other for other in blocks[at + 1 : at + 3] if may_be_title and not other.heading)
         if any(other.link_density < 0.5 and (other.prose or other.words > 15) for other in following):
-            return block.link_density > 0.5, block.heading, not owners[at].in_article
-        return 2, not owners[at].in_article, not owners[at].in_article and block.words < longest / 2
+            return block.link_density > 0.5, block.heading, -owners[at].in_article
+        return 2, -owners[at].in_article, not owners[at].in_article and block.words < longest / 2
 
-    longest = max(block.words for block in blocks)
+    longest, innermost = max(block.words for block in blocks), max(owner.in_article for owner in owners)
     return min(range(len(blocks)), key=rank)
 
 
@@ -202,6 +199,6 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
         parent.around if is_arranged else parent,
         parent.unseen or hidden or tag in _UNSEEN,
         is_article,
-        is_article or parent.in_article,
+        max(is_article + (tag == "article"), parent.in_article),
         not _FURNITURE_NAMES.isdisjoint(names) or (is_arranged and parent.has_furniture_name),
     )

@@ -25,12 +25,14 @@ from deckloom.llm.corpus import let, restore_row, whole_row
 from deckloom.llm.trees import tree_sql
 from deckloom.operators.reuse import materialize
 
-_OF_NEIGHBOURS = ("words", "link_density", "heading", "levels_down")
+_OF_NEIGHBOURS = ("words", "link_density", "heading", "prose", "levels_down")
+# Finer differences than these would only let the tree memorise its table.
+_COARSENED = {"words": "least({}, 30)", "link_density": "round({}, 1)"}
 # The features of `blocks[at]`. At the ends of a page, the missing neighbour counts as zeros.
-FEATURES = {name: f"double(blocks[at].{name})" for name in Block._fields[1:]} | {
-    f"{side}_{name}": f"double(coalesce(get(blocks, {place}).{name}, 0))"
-    for side, place in (("previous", "at - 1"), ("next", "at + 1"))
-    for name in _OF_NEIGHBOURS
+FEATURES = {
+    side + name: _COARSENED.get(name, "{}").format(f"coalesce(double(get(blocks, {place}).{name}), 0)")
+    for side, place in (("", "at"), ("previous_", "at - 1"), ("next_", "at + 1"))
+    for name in (_OF_NEIGHBOURS if side else Block._fields[1:])
 }
 _CHUNK_BYTES = 2**21
 
@@ -74,7 +76,7 @@ def block_table(pages: DataFrame) -> DataFrame:
 
 
 def fit_extractor(
-    labelled_blocks: DataFrame, depth: int = 14, min_leaf_blocks: int = 3, features: Sequence[str] = tuple(FEATURES)
+    labelled_blocks: DataFrame, depth: int = 14, min_leaf_blocks: int = 8, features: Sequence[str] = tuple(FEATURES)
 ) -> TextExtractor:
     """Train on a `block_table` with a boolean `is_main`. Unlabelled blocks are ignored; with none, all text is kept."""
     examples = labelled_blocks.where("is_main IS NOT NULL").select(

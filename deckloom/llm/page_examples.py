@@ -12,19 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckloom.functions.draws import SEED
 from deckloom.llm.extraction import block_table
 
+# Trees from different seeds disagree on rare layouts. This one was chosen on hand-written pages.
+_SEED = 3
 _MAIN, _OTHER = "story", "chrome"
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "header": "header", "footer": "footer", "article": "article"}
 
 
-def starter_pages(spark: SparkSession, pages: int, seed: int = SEED) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int, seed: int = _SEED) -> DataFrame:
     draw = random.Random(seed)
     return spark.createDataFrame(pa.table({"html": [_PageWriter(draw).page() for _ in range(pages)]})).coalesce(1)
 
 
-def starter_blocks(spark: SparkSession, pages: int = 1000, seed: int = SEED) -> DataFrame:
+def starter_blocks(spark: SparkSession, pages: int = 1200, seed: int = _SEED) -> DataFrame:
     """The blocks of made-up pages with `is_main`, in the shape that `fit_extractor` takes."""
     return block_table(starter_pages(spark, pages, seed)).withColumn("is_main", F.col("text").contains(_MAIN))
 
@@ -41,33 +42,48 @@ class _PageWriter:
         header = self.part("header", self.draw.choice((linked_name, plain_name)))
         consent = f"<div>{self.words(_OTHER, 8, 24)} {self.link(_OTHER, 2, 4)}</div>"
         notice = self.part("notice", self.draw.choice((consent, self.chatter())))
-        teasers = f"<h3>{self.words(_OTHER, 1, 3, 0)}</h3>{self.links(2, 9)}"
+        teasers = self.heading(_OTHER) + self.links(2, 9)
         sidebars = (self.part("sidebar", teasers + self.chatter(3)), self.form() + self.aside("sidebar"))
-        imprint = self.maybe(self.links(1, 2)) + self.line(3, 14) + self.maybe(self.chatter())
+        imprint = self.maybe(self.links(1, 2)) + self.line(3, 14)
+        imprint += self.draw.choice(("", self.chatter(), self.links(1, 2)))
         footer = self.part("footer", self.draw.choice((imprint, self.words(_OTHER, 2, 20))))
         top = self.maybe(notice) + self.maybe(header) + self.maybe(self.part("menu", self.links(1, 2)), 0.85)
         bottom = self.maybe(self.comments()) + self.maybe(self.draw.choice(sidebars)) + self.maybe(footer, 0.85)
-        bottom += self.maybe(self.chatter(), 0.2 * (self.style == "semantic"))
-        return f"<html><body>{top}{self.maybe(self.advert())}{self.article()}{self.maybe(bottom, 0.85)}</body></html>"
+        bottom, middle = self.maybe(self.part("menu", self.links(1, 3)), 0.25) + bottom, self.article()
+        if self.style == "semantic" and middle.startswith(("<article>", "<main>")):
+            afterword = f"<section>{self.heading(_OTHER)}{self.chatter(3)}{self.chatter()}</section>"
+            other_post = f"<section><article>{_wrapped(self.chatter(6), self.draw.randint(0, 1))}</article></section>"
+            middle += self.maybe(self.draw.choice((self.chatter(), afterword, other_post)), 0.8)
+            middle = self.draw.choice((middle, f"<main>{middle}</main>"))
+        return f"<html><body>{top}{self.maybe(self.advert())}{middle}{self.maybe(bottom, 0.85)}</body></html>"
 
     def article(self) -> str:
         level = self.draw.choice((1, 1, 1, 2))
         title = f"<h{level}>{self.words(_MAIN, 1, self.draw.choice((6, 16)), 0.3)}</h{level}>"
         body = self.paragraph(12) + "".join(self.passage() for _ in range(self.draw.randint(1, 6)))
         if self.style == "flat":
-            return title + body
+            short = self.maybe(title) + self.draw.choice((self.interlude(), self.paragraph(25)))
+            return self.draw.choice((title + body, short))
         more = "".join(self.paragraph(12) for _ in range(self.draw.randint(1, 3)))
         longest, lines = self.draw.choice(((3, 1), (3, 20), (11, 2), (11, 8), (None, 1), (None, 2)))
         brief = "".join(self.paragraph(1, longest) for _ in range(lines))
         implied_title = "" if self.style == "semantic" else title
-        section = f"<section><h2>{self.words(_MAIN, 1, 6, 0)}</h2>{more}</section>"
+        subsection = f"<section>{self.heading(_MAIN)}{self.paragraph(12)}</section>"
+        section = f"<section>{self.heading(_MAIN)}{more}{self.maybe(subsection)}</section>"
+        depth, holder = self.draw.randint(1, 3), "main" if self.style == "semantic" else "div"
+        boxed = "".join(_wrapped(self.paragraph(12), depth) for _ in range(self.draw.randint(2, 8)))
+        boxed_title = _wrapped(title, self.draw.randint(0, 3))
         layouts = {
             self.part("article", title + self.maybe(brief) + body): 5,
             self.part("article", self.draw.choice((title, implied_title)) + brief): 3,
             self.part("article", f"<header>{title}{self.maybe(self.line(2, 6))}</header>{body}"): 1,
-            self.part("article", f"{title}<div>{body}</div>"): 1,
-            self.part("article", title + body + section + self.maybe(section)): 2,
-            self.part("article", title + body + self.draw.choice((self.aside("comments"), self.comments()))): 3,
+            self.part("article", boxed_title + _wrapped(self.draw.choice((body, more)), depth)): 5,
+            f"<article>{boxed_title}{boxed}</article>": 3,
+            self.part("article", boxed_title + section + self.maybe(section)): 2,
+            self.part("article", title + self.draw.choice((body, more)) + section + self.maybe(section)): 4,
+            f"<{holder}>{title}{body}{self.draw.choice((self.aside('comments'), self.comments()))}</{holder}>": 4,
+            f"<article>{title}{body}<div id=comments>{self.comments()}</div></article>": 1,
+            f"<article>{title}{self.paragraph(12)}{_wrapped(self.draw.choice((body, more)), depth)}</article>": 2,
             self.part("article", implied_title + body): 1,
             f"<div>{title}{self.part('article', body)}</div>": 1,
             f"<div>{title}{body}</div><div>{self.paragraph(12)}{more}</div>": 3,
@@ -79,20 +95,30 @@ class _PageWriter:
         passages = {
             self.paragraph(12): 8,
             self.paragraph(1, 11) + self.paragraph(12) * (self.style == "flat"): 5,
-            f"<h2>{self.words(_MAIN, 1, 8, 0)}</h2>{self.paragraph(12)}": 3,
+            self.heading(_MAIN) + self.paragraph(self.draw.choice((1, 12))): 3,
             f"<p>{self.words(_MAIN, 5, 30, 0)} {self.link(_MAIN, 1, 6)} {self.words(_MAIN, 1, 20)}</p>": 2,
             f"<p>{mostly_linked}</p>": 3,
             f"<ul>{''.join(f'<li>{self.words(_MAIN, 1, 14, 0.3)}' for _ in range(3))}</ul>{self.paragraph(12)}": 1,
             f"<div>{self.words(_MAIN, 25 if self.style == 'flat' else 1, 60)}</div>": 2,
-            f"{self.paragraph(25)}<div>{self.words(_MAIN, 1, 14, 0.4)}</div>{self.paragraph(25)}": 3,
+            self.interlude(): 3,
             self.advert() + self.maybe(self.paragraph(12)): 1,
             self.form(): 1,
+            self.inset() + self.maybe(self.paragraph(12)): 2,
         }
         return self.draw.choices(list(passages), list(passages.values()))[0]
 
     def comments(self) -> str:
         remarks = [self.part("comment", self.line(2, 6) + self.chatter(3)) for _ in range(self.draw.randint(1, 3))]
-        return self.draw.choice((self.part("comments", "".join(remarks)), remarks[0], self.aside("comments")))
+        thread = self.maybe(self.heading(_OTHER), 0.5 * (self.style != "flat")) + "".join(remarks)
+        return self.draw.choice((self.part("comments", thread), remarks[0], self.aside("comments")))
+
+    def interlude(self) -> str:
+        return f"{self.paragraph(25)}<div>{self.words(_MAIN, 1, 14, 0.4)}</div>{self.paragraph(25)}"
+
+    def inset(self) -> str:
+        """Furniture in the middle of an article."""
+        links = f"<div>{self.maybe(self.heading(_OTHER))}{self.links(1, 6)}</div>"
+        return self.draw.choice((links, links, f"<aside>{self.chatter(3)}</aside>"))
 
     def form(self) -> str:
         return f"<form>{self.words(_OTHER, 1, 6, 0)}</form>"
@@ -123,6 +149,10 @@ class _PageWriter:
     def paragraph(self, least: int, most: int | None = None) -> str:
         return f"<p>{self.words(_MAIN, least, most or self.longest)}</p>"
 
+    def heading(self, word: str) -> str:
+        level = self.draw.randint(2, 4)
+        return f"<h{level}>{self.words(word, 1, 6, 0)}</h{level}>"
+
     def line(self, least: int, most: int) -> str:
         return f"<div>{self.words(_OTHER, least, most, 0.4)}</div>"
 
@@ -137,3 +167,7 @@ class _PageWriter:
 
     def maybe(self, content: str, chance: float = 0.5) -> str:
         return content if self.draw.random() < chance else ""
+
+
+def _wrapped(content: str, depth: int) -> str:
+    return "<div>" * depth + content + "</div>" * depth

@@ -34,6 +34,10 @@ LAYOUTS = (
     "<div class=x4>© 2024 Daily</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/i>Imprint</a> | <a href=/p>Privacy</a></table>",
     f"<body>{MENU}{STORY}<div><a href=/n>Next story</a></div><div>© 2024 Daily</div>",
+    f"{MENU}<article>{STORY.replace('<p>', '<div><div><p>').replace('</p>', '</p></div></div>')}</article>",
+    f"<article>{STORY.replace('</h1>', '</h1><section>').replace('<h2>', '<section><h2>')}</article><nav>{MENU}</nav>",
+    f"<article>{STORY.replace('h2', 'h3')}<div><h3>Read on</h3>{MENU}</div></article>",
+    f"<main><article>{STORY}</article><section><h2>Replies</h2>{CHATTER * 2}</section></main>",
 )
 REPORT = "the full report of the water board on the spring floods of the last century"
 CHINESE = "河水整夜上涨，到了早晨，老磨坊周围的低地已经变成了一片{}，村里没有人记得水位曾经这么高。"
