@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckloom.llm.corpus import ascii_lower, document_key, let, restore_row, whole_row
-from deckloom.operators.reuse import materialize, once
+from deckloom.operators.reuse import materialize, materialize_measured, once
 from deckloom.operators.skew import heavy_keys
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -25,6 +25,20 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5, co
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents), counts)
 
 
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
+    """`dedup_lines` without the counts, for a corpus that is written back.
+
+    If the hashed keys of the documents that lose a line are few enough to broadcast, only those documents are shuffled.
+    """
+    bitmaps = materialize(keep_bitmaps(docs, min_chars, min_documents))
+    marks, is_small = materialize_measured(bitmaps.select(F.xxhash64("key").alias("mark")))
+    if not is_small:
+        return apply_bitmaps(docs, bitmaps, counts=False)
+    rows = docs.select(document_key(), whole_row()).withColumn("mark", F.xxhash64("key"))
+    changing, others = (restore_row(rows.join(F.broadcast(marks), "mark", how)) for how in ("left_semi", "left_anti"))
+    return apply_bitmaps(changing, bitmaps, counts=False).union(others)
+
+
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
     """(key, keep) for each document that loses a line.
 

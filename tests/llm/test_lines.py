@@ -1,11 +1,14 @@
 from collections import defaultdict
 
 import duckdb
+import pytest
 
 from deckloom.llm import jobs
 from deckloom.llm.corpus import read_table
-from deckloom.llm.lines import dedup_lines, keep_bitmaps
-from tests.helpers import assert_same_rows, final_plan
+from deckloom.llm.lines import dedup_lines, drop_repeated_lines, keep_bitmaps
+from deckloom.operators.reuse import BROADCAST_LIMIT_SETTING
+from deckloom.session import overridden
+from tests.helpers import assert_same_rows, final_plan, pick
 from tests.llm.corpora import FOOTER, ascii_lower, documents, sha256
 
 
@@ -33,6 +36,15 @@ def test_texts_match_brute_force_and_other_columns_survive(spark, corpus, corpus
     assert_same_rows(jobs.repeated_line_report(spark, corpus_dir), digests)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "-1"])
+def test_shuffling_only_the_changing_documents_gives_the_same_texts(spark, corpus, corpus_dir, broadcast_limit):
+    docs = read_table(spark, corpus_dir, "documents")
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        result = drop_repeated_lines(docs)
+    assert result.columns == docs.columns
+    assert_same_rows(result.select("doc_id", "text"), pick(brute_force(corpus["documents"]), "doc_id", "text"))
+
+
 def test_report_matches_its_sql_and_runs_no_python(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
