@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deckloom.llm.contamination import drop_contaminated
 from deckloom.llm.corpus import read_table
 from deckloom.llm.jobs import SOURCE_WEIGHTS, TOXICITY_THRESHOLD, toxicity_chain
-from deckloom.llm.lines import dedup_lines
+from deckloom.llm.lines import drop_repeated_lines
 from deckloom.llm.mixing import mix_corpus
 from deckloom.llm.simhash import drop_near_duplicates
 from deckloom.sources.folders import new_run_folder
@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out long lines that five or more documents share. Every row stays, even if its text is null or emptied."""
-    return _recount(dedup_lines(docs, counts=False))
+    return _recount(drop_repeated_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
