@@ -9,9 +9,10 @@ shard's task grows the rest.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,15 @@ from deckloom.llm.batches import as_lists, flat_values
 from deckloom.llm.components import label_groups, unite
 from deckloom.llm.corpus import document_key, restore_row, whole_row
 from deckloom.operators.reuse import as_lookup, materialize, materialize_with
+from deckloom.operators.skew import Lookup
 
 SHINGLE_SEED = 42
 SHARD_SIZE = 16_384
-# The top of the tree is fitted on this many sampled fingerprints per shard, and on about this many at most. Beyond
-# that, shards grow instead of multiplying. The sample decides only how even they are, never which pairs are found.
+# A tree is fitted on this many sampled fingerprints per shard, and on about this many at most. Beyond that, its shards
+# get trees of their own. Samples decide only how even the shards are, never which pairs are found.
 SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 262_144
+_LEAF = (0, 0, 0)
 _LEAF_SIZE = 256
 _VANTAGE_TRIALS = 4
 
@@ -135,29 +138,87 @@ def _best_cut(points: np.ndarray, overlap: int, random: np.random.Generator) ->
 def _overlapping_shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> GroupedData:
     """Every distinct fingerprint, in arrays called `points`, grouped by the leaves of the tree's top."""
     points, found = materialize_with(fingerprints.toDF("point").distinct(), count=F.count("*"))
-    rate = min(SAMPLE_PER_SHARD / shard_size, MAX_SAMPLE / max(found["count"], 1))
-    sample = np.sort(points.where(uniform(SEED, "vantage", "point") < rate).toArrow()["point"].to_numpy())
-    random, numbers = np.random.default_rng(SEED), count()
-
-    def grow(sample: np.ndarray) -> tuple | int:
-        cut = _best_cut(sample, max_distance, random) if len(sample) > SAMPLE_PER_SHARD else None
-        return (cut, *map(grow, cut.branches(sample))) if cut else next(numbers)
-
-    def descend(node: tuple | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        if isinstance(node, int):
-            yield node, points
-            return
-        for child, branch in zip(node[1:], node[0].branches(points)):
-            if len(branch):
-                yield from descend(child, branch)
+    full_rate = SAMPLE_PER_SHARD / shard_size
+    rate = min(full_rate, MAX_SAMPLE / max(found["count"], 1))
+    sample = points.where(uniform(SEED, "vantage", "point") < rate).toArrow()["point"].to_numpy()
+    tree = _grow_tree(sample, max_distance)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards, parts = zip(*descend(tree, batch["point"].to_numpy()))
-            yield pa.record_batch({"shard": shards, "points": as_lists(np.concatenate(parts), list(map(len, parts)))})
+            yield pa.record_batch(_descend(tree, max_distance, batch["point"].to_numpy()))
 
-    tree = grow(sample)
-    return points.mapInArrow(route, "shard long, points array<long>").groupBy("shard")
+    shards = points.mapInArrow(route, "shard long, points array<long>")
+    return (_divide_large(shards, max_distance, shard_size) if rate < full_rate else shards).groupBy("shard")
+
+
+def _divide_large(shards: DataFrame, overlap: int, shard_size: int, level: int = 1) -> DataFrame:
+    """Divide every shard of over twice the size by a tree that an executor fits on a sample of it.
+
+    A shard descends its tree in slices, so no task holds it whole. Where the sample was again too thin, another level
+    follows. Only a crowd so dense that no cut saves any comparisons stays as large as it is.
+    """
+
+    def fit(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        tree = _grow_tree(sample["point"].to_numpy(), overlap)
+        return pa.table({"shard": [key[0]], "size": [key[1]], "tree": as_lists(tree.ravel(), [tree.size])})
+
+    def route(part: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(part):
+            return pa.table({})
+        tree = flat_values(fitted["tree"]).reshape(-1, 3) if len(fitted) else np.array([_LEAF])
+        dealt = _descend(tree, overlap, part["point"].to_numpy())
+        parent = part.take(np.zeros(len(dealt["shard"]), int))
+        return pa.table(dealt | {"parent": parent["shard"], "size": parent["size"]})
+
+    shards = materialize(shards)
+    sizes = Lookup.of(shards.groupBy("shard").agg(F.sum(F.size("points")).alias("size")))
+    is_large, full_rate = F.col("size") > 2 * shard_size, F.lit(SAMPLE_PER_SHARD / shard_size)
+    if sizes.rows.where(is_large).isEmpty():
+        return shards
+    rate, slices = F.least(full_rate, MAX_SAMPLE / F.col("size")), F.ceil(F.col("size") / MAX_SAMPLE)
+    sized = sizes.join(shards, "shard", F.col("points"))
+    points = sized.where(is_large).select("shard", "size", F.explode("points").alias("point"))
+    samples = points.where(uniform(SEED, f"vantage {level}", "point") < rate).groupBy("shard", "size")
+    trees = samples.applyInArrow(fit, "shard long, size long, tree array<long>")
+    divided = materialize(
+        points.withColumn("slice", F.pmod(F.xxhash64("point"), slices))
+        .groupBy("shard", "slice")
+        .cogroup(trees.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy("shard", "slice"))
+        .applyInArrow(route, "shard long, points array<long>, parent long, size long")
+    )
+    # Node 0 is the root, so the points that end there were not cut at all.
+    is_open, renamed = (rate < full_rate) & (F.col("shard") > 0), F.xxhash64("parent", "shard").alias("shard")
+    deeper = _divide_large(divided.where(is_open).select(renamed, "points"), overlap, shard_size, level + 1)
+    settled = divided.where(~is_open).select(renamed, "points")
+    return sized.where(~is_large).select("shard", "points").union(settled).union(deeper)
+
+
+def _grow_tree(sample: np.ndarray, overlap: int) -> np.ndarray:
+    """A row of (vantage, radius, inner child) per node, level by level. The outer child follows the inner one."""
+    random, pending, nodes = np.random.default_rng(SEED), deque([np.sort(sample)]), []
+    while pending:
+        part = pending.popleft()
+        if len(part) > SAMPLE_PER_SHARD and (cut := _best_cut(part, overlap, random)):
+            nodes.append((cut.vantage, cut.radius, len(nodes) + len(pending) + 1))
+            pending.extend(cut.branches(part))
+        else:
+            nodes.append(_LEAF)
+    return np.array(nodes, np.int64)
+
+
+def _descend(tree: np.ndarray, overlap: int, points: np.ndarray) -> dict[str, pa.Array]:
+    """The leaves that some points reach, as `shard`, each with its `points`."""
+    pending, leaves = [(0, points)], {}
+    while pending:
+        node, part = pending.pop()
+        vantage, radius, inner = tree[node]
+        if inner:
+            branches = _Cut(vantage, int(radius), overlap).branches(part)
+            pending.extend((child, branch) for child, branch in enumerate(branches, int(inner)) if len(branch))
+        else:
+            leaves[node] = part
+    parts = list(leaves.values())
+    return {"shard": pa.array(list(leaves)), "points": as_lists(np.concatenate(parts), list(map(len, parts)))}
 
 
 def _close_pairs(points: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:

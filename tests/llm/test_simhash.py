@@ -1,3 +1,4 @@
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from deckloom.llm import jobs
+from deckloom.llm import jobs, simhash
 from deckloom.llm.components import connected_components
 from deckloom.llm.simhash import close_fingerprints, fingerprint, simhash_groups
 from tests.helpers import assert_same_rows
@@ -63,6 +64,27 @@ def test_overlapping_shards_find_exactly_the_close_pairs(spark, max_distance):
     assert sorted(map(tuple, found.collect())) == sorted(zip(signed[left], signed[right], distances[left, right]))
 
 
+def test_shards_stay_small_and_lose_no_pair_when_the_corpus_outgrows_the_sample(spark, monkeypatch):
+    # One tree is now good for 900 fingerprints, so 9,000 need three levels of them.
+    monkeypatch.setattr(simhash, "MAX_SAMPLE", 192)
+    random = np.random.default_rng(2)
+    points = random.integers(0, 2**64, 6000, np.uint64)
+    flips = np.uint64(1) << random.integers(0, 64, (2, 3000), np.uint64)
+    points = np.unique(np.concatenate([points, points[:3000] ^ flips[0] ^ flips[1]]))
+    signed = points.view(np.int64)
+    table = spark.createDataFrame(pa.table({"fingerprint": signed}))
+
+    grouped = simhash._overlapping_shards(table, 2, 300).agg(F.flatten(F.collect_list("points")))
+    shards_of = defaultdict(set)
+    for shard, members in grouped.collect():
+        assert len(members) == len(set(members)) <= 600
+        for member in members:
+            shards_of[member].add(shard)
+    assert set(shards_of) == set(signed)
+    for point, own in zip(points, signed):
+        assert all(shards_of[own] & shards_of[other] for other in signed[np.bitwise_count(points ^ point) <= 2])
+
+
 def test_components_of_a_long_chain_and_a_star_scattered_over_tasks(spark):
     links = spark.range(3000).selectExpr("id AS left", "if(id < 1999, id + 1, if(id = 1999, id, 5000)) AS right")
     roots = dict(connected_components(links.repartition(7)).collect())
