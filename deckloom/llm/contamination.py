@@ -11,6 +11,7 @@ Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from deckloom.llm.batches import ASCII_SYMBOLS, as_lists, chunks, flat_values, offsets_of, split_words, text_chunks
 from deckloom.llm.corpus import ascii_lower, document_key, restore_row, whole_row
 from deckloom.operators.reuse import as_lookup, materialize
+from deckloom.operators.skew import Lookup
 from deckloom.sources.folders import new_run_folder
 
 SEGMENT_BYTES = 8 * 2**20
@@ -31,6 +33,22 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CANDIDATES_AT_ONCE = 500_000
 
 
+@dataclass(frozen=True)
+class Passages:
+    """Matching stretches of documents as `spans` (key, start, end, exact, item_set), and `items` (item_set, item_id).
+
+    One window, such as an instruction, may stand in every item of a benchmark. So a span does not list its items, but
+    names their set by a hash.
+    """
+
+    spans: DataFrame
+    items: DataFrame
+
+    def by_item(self) -> DataFrame:
+        """(key, start, end, exact, item_id) for every span and each of its items."""
+        return Lookup.of(self.items).join(self.spans, "item_set", F.col("key"), "inner").drop("item_set")
+
+
 def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Write the postings of every word to a new folder, by default a shared one, and return the stored table.
 
@@ -44,8 +62,8 @@ def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int =
     return docs.sparkSession.read.schema(schema).parquet(folder)
 
 
-def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 2) -> DataFrame:
-    """(key, start, end, exact, item_ids): the stretches of documents' words that match windows of benchmark items.
+def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 2) -> Passages:
+    """The stretches of documents' words that match windows of benchmark items.
 
     A window is `window` consecutive words of an item's `text`; a shorter item is one window, and one without words
     has none. A match is exact if the words stand in sequence. It is a proximity match if each lies within `slop`
@@ -59,17 +77,20 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 13, slop
     )
     lists = index.join(as_lookup(words.select("term").distinct()), "term", "left_semi")
     sizes = materialize(lists.select("segment", "term", "count"))
-    windows = _rarest_first_windows(words, sizes.groupBy("term").agg(F.sum("count").alias("frequency")), window)
-    probes = sizes.join(as_lookup(windows), "term").select("segment", "terms", "offsets", "item_ids", "item_set")
+    owners = materialize(_rarest_first_windows(words, sizes, window))
+    windows = owners.groupBy("window").agg(F.expr("bit_xor(xxhash64(item_id)) AS item_set"))
+    windows = Lookup.of(windows.withColumn("term", F.expr("window.terms[0]")))
+    probes = windows.join(sizes, "term", F.col("segment"), "inner").select("segment", "window.*", "item_set")
     postings = lists.unionByName(index.where("term IS NULL AND count > 0"))
-    key, items = _type_of(index, "key"), _type_of(windows, "item_ids")
-    return postings.groupBy("segment").cogroup(probes.groupBy("segment")).applyInArrow(
+    spans = postings.groupBy("segment").cogroup(probes.groupBy("segment")).applyInArrow(
         lambda segment, probes: _search(segment, probes, slop),
-        f"key {key}, start long, end long, exact boolean, item_ids {items}",
+        f"key {_type_of(index, 'key')}, start long, end long, exact boolean, item_set long",
     )
+    items = windows.join(owners.where("item_id IS NOT NULL"), "window", F.col("item_id"), "inner")
+    return Passages(materialize(spans), items.select("item_set", "item_id").distinct())
 
 
-def measure_contamination(index: DataFrame, passages: DataFrame, words_per_hit: int = 20) -> DataFrame:
+def measure_contamination(index: DataFrame, passages: Passages, words_per_hit: int = 20) -> DataFrame:
     """(key, doc_id, n_words, n_hit, n_near, item_ids, contaminated) for every indexed row, repeats included.
 
     n_hit counts the words inside exact matches, n_near those inside any match, and item_ids lists the items matched
@@ -77,36 +98,42 @@ def measure_contamination(index: DataFrame, passages: DataFrame, words_per_hit:
     A null or empty text has no words, and one longer than a segment is indexed whole in a single one. Other columns
     of the documents are ignored, whatever their names, and an empty table gives no rows.
     """
+    matched = passages.spans.where("exact").select("key", "item_set").distinct()
+    named = Lookup.of(passages.items).join(matched, "item_set", F.col("key"), "inner")
+    listed = named.groupBy("key").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    return _coverage(index, passages.spans, words_per_hit).join(listed, "key", "left").selectExpr(
+        "key", "key.doc_id", "n_words", "n_hit", "n_near", "nvl(item_ids, array()) AS item_ids", "contaminated"
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
+    """The rows that `measure_contamination` does not call contaminated, unchanged."""
+    index = build_index(docs)
+    measured = _coverage(index, find_passages(index, benchmark, window, slop=0).spans, words_per_hit)
+    contaminated = as_lookup(measured.where("contaminated").select("key").distinct())
+    return restore_row(docs.select(document_key(), whole_row()).join(contaminated, "key", "left_anti"))
 
+
+def _coverage(index: DataFrame, matches: DataFrame, words_per_hit: int) -> DataFrame:
     def covered(spans: str) -> str:
         return f"""aggregate(sort_array(collect_set({spans})), named_struct('words', 0L, 'end', 0L),
             (seen, span) -> named_struct(
                 'words', seen.words + greatest(span.end - greatest(span.start, seen.end), 0),
                 'end', greatest(span.end, seen.end))).words"""
 
-    found = passages.groupBy("key").agg(
+    found = matches.groupBy("key").agg(
         F.expr(f"{covered('if(exact, struct(start, `end`), NULL)')} AS n_hit"),
         F.expr(f"{covered('struct(start, `end`)')} AS n_near"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(if(exact, item_ids, NULL))))) AS item_ids"),
     )
     return (
         index.where("term IS NULL")
-        .select("key", "count")
+        .selectExpr("key", "count AS n_words")
         .join(found, "key", "left")
         .fillna(0, ["n_hit", "n_near"])
-        .selectExpr("key", "key.doc_id", "count AS n_words", "n_hit", "n_near", "nvl(item_ids, array()) AS item_ids")
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
-    """The rows that `measure_contamination` does not call contaminated, unchanged."""
-    index = build_index(docs)
-    measured = measure_contamination(index, find_passages(index, benchmark, window, slop=0), words_per_hit)
-    contaminated = as_lookup(measured.where("contaminated").select("key").distinct())
-    return restore_row(docs.select(document_key(), whole_row()).join(contaminated, "key", "left_anti"))
-
-
 def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], segment_bytes))
     for segment, docs in zip(count(TaskContext.get().partitionId() << 32), pieces):
@@ -124,8 +151,9 @@ def _index_segments(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.record_batch([segments, *columns], ["segment", "term", "count", "gaps", "key"])
 
 
-def _rarest_first_windows(words: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
-    """The distinct windows whose terms all occur in the corpus, each with its terms and offsets from rare to common."""
+def _rarest_first_windows(words: DataFrame, sizes: DataFrame, window: int) -> DataFrame:
+    """Each distinct item_id and `window` whose terms all occur, with its terms and offsets from rare to common."""
+    frequencies = sizes.groupBy("term").agg(F.sum("count").alias("frequency"))
     items = (
         words.join(frequencies, "term", "left")
         .groupBy("item_id", "text_hash")
@@ -137,9 +165,8 @@ def _rarest_first_windows(words: DataFrame, frequencies: DataFrame, window: int)
     return (
         items.selectExpr("item_id", windows)
         .where("slots[0].frequency > 0")
-        .groupBy(F.expr("slots.term AS terms"), F.expr("slots.shift AS offsets"))
-        .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
-        .withColumns({"term": F.expr("terms[0]"), "item_set": F.xxhash64("item_ids")})
+        .selectExpr("item_id", "named_struct('terms', slots.term, 'offsets', slots.shift) AS window")
+        .distinct()
     )
 
 
@@ -188,8 +215,7 @@ def _search(postings: pa.Table, probes: pa.Table, slop: int) -> pa.Table:
         found = _merge_spans(np.hstack([found, segment.match(possible[chunk], terms, offsets, slop)]), item_sets)
     window, exact, doc, start, end = found
     spans = {"start": start, "end": end, "exact": exact.astype(bool)}
-    item_ids = probes["item_ids"].take(window).cast(pa.list_(probes["item_ids"].type.value_type))
-    return pa.table({"key": segment.keys.take(doc)} | spans | {"item_ids": item_ids})
+    return pa.table({"key": segment.keys.take(doc)} | spans | {"item_set": item_sets[window]})
 
 
 def _merge_spans(matches: np.ndarray, item_sets: np.ndarray) -> np.ndarray:

@@ -60,14 +60,24 @@ def test_a_stored_index_gives_exact_and_proximity_spans(spark, tmp_path):
     texts = ["x x a b c d x", "a b X c d", "a c b d", "a b", "c d", "a b x x x x c d", "d c b a x b c d"]
     build_index(documents(spark, texts).coalesce(1), str(tmp_path / "index"))
     passages = find_passages(spark.read.parquet(str(tmp_path / "index")), benchmark(spark, ["a b c d"]), slop=1)
-    assert sorted((row.key.doc_id, row.start, row.end, row.exact, row.item_ids) for row in passages.collect()) == [
-        (0, 2, 6, True, [0]),
-        (1, 0, 4, False, [0]),
-        (2, 0, 4, False, [0]),
-        (6, 3, 7, False, [0]),
+    assert sorted((row.key.doc_id, *row[1:]) for row in passages.by_item().collect()) == [
+        (0, 2, 6, True, 0),
+        (1, 0, 4, False, 0),
+        (2, 0, 4, False, 0),
+        (6, 3, 7, False, 0),
     ]
 
 
+def test_an_instruction_in_every_item_makes_one_span_and_names_them_all(spark):
+    items = [f"choose the best answer q{number}" for number in range(3000)]
+    texts = ["choose the best answer", "so choose the best answer q7", "the best answer q8", "the best"]
+    index = build_index(documents(spark, texts), segment_bytes=20)
+    passages = find_passages(index, benchmark(spark, items), window=4, slop=0)
+    assert sorted(row.key.doc_id for row in passages.spans.collect()) == [0, 1, 1, 2]
+    found = {row.doc_id: row.item_ids for row in measure_contamination(index, passages).collect()}
+    assert found == {0: list(range(3000)), 1: list(range(3000)), 2: [8], 3: []}
+
+
 def test_empty_corpus_and_empty_benchmark(spark, empty_corpus_dir):
     assert jobs.contamination_report(spark, empty_corpus_dir).collect() == []
     index = build_index(documents(spark, ["a b", None]))
