@@ -1,25 +1,21 @@
-"""Penalized linear models, solved from gradients and curvature that the executors sum up.
+"""Penalized logistic regression, solved from gradients and curvature that the executors sum up.
 
-Ridge regression takes one pass over the data. Logistic regression takes about ten Newton steps, where a
-first-order solver needs hundreds of passes on the strongly correlated polynomial terms. Vectors too wide for a
-curvature matrix go to Spark ML's sparse L-BFGS, which reaches the same optimum. Intercepts are not penalized; they are
-the last column of a model's weights.
+It takes about ten Newton steps, where a first-order solver needs hundreds of passes on the strongly correlated
+polynomial terms. Vectors too wide for a curvature matrix go to Spark ML's sparse L-BFGS, which reaches the same
+optimum. Intercepts are not penalized; they are the last column of a model's weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
-from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
 
-from deckloom.ml.arrays import Block, as_blocks, log_softmax, take
-from deckloom.ml.metrics import r_squared
+from deckloom.ml.arrays import Block, log_softmax
 from deckloom.ml.models import ArrayModel
 from deckloom.ml.sparse import Examples, SparseRows
 
@@ -30,24 +26,6 @@ _LEAST_WIDE_SHARD_DECKS = 8_000
 _TOLERANCE = 1e-9
 
 
-@dataclass(frozen=True)
-class Ridge:
-    weights: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame, width: int, penalty: float = 1.0) -> Ridge:
-        """Minimize the summed squared error of `target` plus `penalty` times the sum of squared weights."""
-        with as_blocks(rows) as blocks:
-            sums = blocks.sum(_normal_equations)
-        if sums is None:
-            return cls(np.full((1, width + 1), np.nan))
-        gram, moments = sums
-        return cls(np.linalg.solve(gram + np.diag(_penalties(width, penalty)), moments)[None])
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return _with_ones(features) @ self.weights.T
-
-
 @dataclass(frozen=True)
 class Logistic(ArrayModel):
     """A multinomial model with one row of weights per class."""
@@ -104,48 +82,6 @@ def newton(objective: Callable[[np.ndarray], tuple], weights: np.ndarray, tolera
     raise RuntimeError(f"the model did not converge in {MAX_NEWTON_PASSES} passes")
 
 
-def cross_validate_ridge(
-    rows: DataFrame, folds: int, widths: Sequence[int], indicators: int, bounds: tuple[float, float]
-) -> list[list[float | None]]:
-    """For ridge models on the first so many features, the R2 of bounded predictions on each `fold`, in two passes.
-
-    A fold's model is solved from the other folds' sums. All features after the `indicators` count as standardized on
-    those folds alone, which is the same as penalizing each weight by its feature's variance there.
-    """
-
-    def per_fold(function: Callable[[int, Block], Any], block: Block) -> tuple:
-        return tuple(function(fold, take(block, block["fold"] == fold)) for fold in range(folds))
-
-    def solve(fold: int, width: int) -> np.ndarray:
-        gram, moments = (sum(part for other, part in enumerate(parts) if other != fold) for parts in zip(*sums))
-        squares, means = gram.diagonal() / gram[-1, -1], gram[-1] / gram[-1, -1]
-        varies = (np.arange(len(gram)) >= indicators) & (squares - means**2 > 1e-12 * squares)
-        system = gram + np.diag(np.where(varies, squares - means**2, 1) * _penalties(len(gram) - 1, 1.0))
-        used, weights = [*range(width), -1], np.zeros(len(gram))
-        weights[used] = np.linalg.solve(system[np.ix_(used, used)], moments[used])
-        return weights
-
-    def squared_errors(fold: int, block: Block) -> np.ndarray:
-        predicted = (_with_ones(block["features"]) @ models[fold].T).clip(*bounds)
-        return np.square(predicted - block["target"][:, None]).sum(axis=0) / max(sizes[fold], 1)
-
-    with as_blocks(rows) as blocks:
-        sums = blocks.sum(partial(per_fold, lambda _, block: _normal_equations(block)))
-        sizes = [gram[-1, -1] for gram, _ in sums or ()]
-        if np.count_nonzero(sizes) < 2:
-            return [[None] * folds for _ in widths]
-        # The last model of each fold predicts that fold's mean, and so gives the total that R2 compares with.
-        means = [np.append(np.zeros(len(gram) - 1), moments[-1] / max(gram[-1, -1], 1)) for gram, moments in sums]
-        models = [np.array([*(solve(fold, width) for width in widths), means[fold]]) for fold in range(folds)]
-        errors = blocks.sum(partial(per_fold, squared_errors))
-    return [[r_squared(own[at], own[-1], size) for own, size in zip(errors, sizes)] for at in range(len(widths))]
-
-
-def _normal_equations(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    inputs = _with_ones(block["features"])
-    return inputs.T @ inputs, inputs.T @ block["target"]
-
-
 def _cross_entropy_terms(weights: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
     """A block's loss, gradient and Hessian. The Hessian is a sum of one weighted Gram matrix per pair of classes."""
     inputs, truth = _with_ones(SparseRows.of(block).dense()), np.eye(len(weights))[block["target"]]

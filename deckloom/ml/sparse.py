@@ -88,13 +88,21 @@ class Examples:
     def blocks(
         self, least: int = MIN_SHARD_ROWS, convert: Callable[[SparseRows], SparseRows] | None = None
     ) -> AbstractContextManager[Blocks]:
-        """Cached blocks with `target` and what `SparseRows.of` needs, in shards of at least `least` rows."""
+        """The `sparse_blocks`, in shards of at least `least` rows."""
+        return sparse_blocks(self.sharded(least).select("features", "target"), convert)
 
-        def as_block(batch: pa.RecordBatch) -> Block:
-            features = SparseRows.from_arrow(batch["features"])
-            return {**vars(convert(features) if convert else features), "target": batch["target"].to_numpy()}
 
-        return as_blocks(self.sharded(least).select(F.unwrap_udt("features").alias("features"), "target"), as_block)
+def sparse_blocks(
+    rows: DataFrame, convert: Callable[[SparseRows], SparseRows] | None = None
+) -> AbstractContextManager[Blocks]:
+    """Cached blocks with what `SparseRows.of` needs for the vector `features`, and with the other, numeric columns."""
+    others = [name for name in rows.columns if name != "features"]
+
+    def as_block(batch: pa.RecordBatch) -> Block:
+        features = SparseRows.from_arrow(batch["features"])
+        return vars(convert(features) if convert else features) | {name: batch[name].to_numpy() for name in others}
+
+    return as_blocks(rows.select(F.unwrap_udt("features").alias("features"), *others), as_block)
 
 
 def map_sparse(function: Callable[[SparseRows], np.ndarray], vectors: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""The encoding and the classifiers as Spark ML stages, so that they can share a `Pipeline` with steps of your own.
+"""The encoding, classifiers and win-rate models as Spark ML stages, which can share a `Pipeline` with your own steps.
 
 All stages save and load the Spark ML way. What a stage has learned goes into Parquet beside its metadata.
 """
@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 
 from deckloom.functions.draws import SEED
 from deckloom.ml.boosting import BOOSTING_STEPS, BoostedTrees
-from deckloom.ml.encoding import Encoding
+from deckloom.ml.encoding import FEATURES, Encoding
 from deckloom.ml.forest import FOREST_TREES, SUBTREE_ROWS, Forest
 from deckloom.ml.linear import Logistic
 from deckloom.ml.models import Scorer
+from deckloom.ml.neighbors import nearest
 from deckloom.ml.network import Network
+from deckloom.ml.ridge import PENALTY, Ridge
 from deckloom.ml.sparse import Examples
 from deckloom.ml.svm import COST, FREQUENCIES, KernelSvm
+from deckloom.ml.winrate import clip
 from deckloom.operators.labels import CLASSES
 
 PROBABILITY_COLUMNS = tuple(f"p_{name.lower()}" for name in CLASSES)
+RATE_BOUNDS = (0.0, 1.0)
+NEIGHBORS = 11
 
 _SCORERS = {scorer.__name__: scorer for scorer in (Logistic, Forest, BoostedTrees, KernelSvm, Network)}
 
@@ -38,6 +43,11 @@ def _param(name: str, doc: str, convert: Any = TypeConverters.toInt) -> Param:
     return Param(Params._dummy(), name, doc, convert)
 
 
+def _width(rows: DataFrame, vectors: str) -> int:
+    declared = rows.schema[vectors].metadata.get("ml_attr", {}).get("num_attrs")
+    return declared or rows.select(vectors).first()[0].size
+
+
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its params as keywords."""
 
@@ -146,8 +156,7 @@ class ArchetypeEstimator(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPred
         features, label = self.getFeaturesCol(), F.col(self.getLabelCol())
         sizes = dict(dataset.where(label.isin(*CLASSES)).groupBy(label).count().collect())
         classes = [name for name in CLASSES if name in sizes] or [CLASSES[0]]
-        declared = dataset.schema[features].metadata.get("ml_attr", {}).get("num_attrs")
-        width = declared or dataset.select(features).first()[0].size
+        width = _width(dataset, features)
         if len(classes) < 2:
             scorer = Logistic(np.zeros((1, width + 1)))
         else:
@@ -191,6 +200,85 @@ class KernelEstimator(ArchetypeEstimator):
     _SCORER, _DEFAULTS = KernelSvm, {"cost": COST, "frequencies": FREQUENCIES, "seed": SEED}
 
 
+class RidgeModel(_FittedStage, Model, HasFeaturesCol, HasPredictionCol):
+    """Adds the predicted win rate, within `RATE_BOUNDS`. It is null if there was nothing to learn from."""
+
+    _DEFAULTS: ClassVar = {"predictionCol": "predicted"}
+
+    def __init__(self, ridge: Ridge | None = None, **params: Any) -> None:
+        super().__init__(**params)
+        self.ridge = ridge
+
+    def save_data(self, spark: SparkSession, folder: str) -> None:
+        self.ridge.save(spark, folder)
+
+    def load_data(self, spark: SparkSession, folder: str) -> None:
+        self.ridge = Ridge.load(spark, folder)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if np.isnan(self.ridge.weights).any():
+            return dataset.withColumn(self.getPredictionCol(), F.expr("double(NULL)"))
+        scored = self.ridge.with_scores(dataset, self.getFeaturesCol(), "_scores")
+        return scored.withColumn(self.getPredictionCol(), clip(F.col("_scores")[0], *RATE_BOUNDS)).drop("_scores")
+
+
+class RidgeEstimator(_Stage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
+    """Learns win rates from any vector column, passing over rows without one; see `Ridge`."""
+
+    penalty = _param("penalty", "the factor of the sum of squared weights", TypeConverters.toFloat)
+    _DEFAULTS: ClassVar = {"penalty": PENALTY, "labelCol": "wr", "predictionCol": "predicted"}
+
+    def _fit(self, dataset: DataFrame) -> RidgeModel:
+        features, rate = self.getFeaturesCol(), F.col(self.getLabelCol()).cast("double")
+        rows = dataset.select(F.col(features).alias("features"), rate.alias("target")).dropna(subset="target")
+        return self._copyValues(RidgeModel(Ridge.fit(rows, _width(dataset, features), self.getOrDefault("penalty"))))
+
+
+class _NeighborParams(HasPredictionCol):
+    neighbors = _param("neighbors", "the number of similar decks whose win rates are averaged")
+
+
+class NeighborModel(_FittedStage, Model, _NeighborParams):
+    """Adds the mean win rate of the most similar rated decks, weighted by inverse distance, to decks with unique ids.
+
+    Neighbours with the deck's own features would weigh infinitely, so where there are some, only they count. The rated
+    decks are the model, and stay a table when it is saved and loaded.
+    """
+
+    _DEFAULTS: ClassVar = {"neighbors": NEIGHBORS, "predictionCol": "predicted"}
+
+    def __init__(self, encoding: Encoding | None = None, rated: DataFrame | None = None, **params: Any) -> None:
+        super().__init__(**params)
+        self.encoding, self.rated = encoding, rated
+
+    def save_data(self, spark: SparkSession, folder: str) -> None:
+        self.encoding.save(spark, f"{folder}/encoding")
+        self.rated.write.parquet(f"{folder}/decks")
+
+    def load_data(self, spark: SparkSession, folder: str) -> None:
+        self.encoding, self.rated = Encoding.load(spark, f"{folder}/encoding"), spark.read.parquet(f"{folder}/decks")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        estimate = F.expr(
+            """coalesce(avg(neighbor_wr) FILTER (WHERE distance = 0),
+                        sum(try_divide(neighbor_wr, distance)) / sum(try_divide(1, distance)))"""
+        )
+        found = nearest(dataset, self.rated, self.encoding, self.getOrDefault("neighbors"))
+        estimates = found.groupBy("deck_id").agg(clip(estimate, *RATE_BOUNDS).alias(self.getPredictionCol()))
+        return dataset.drop(self.getPredictionCol()).join(estimates, "deck_id", "left")
+
+
+class NeighborEstimator(_Stage, Estimator, HasLabelCol, _NeighborParams):
+    """Keeps the decks that have a win rate, with an encoding of their features to measure distances in."""
+
+    _DEFAULTS: ClassVar = {"neighbors": NEIGHBORS, "labelCol": "wr", "predictionCol": "predicted"}
+
+    def _fit(self, dataset: DataFrame) -> NeighborModel:
+        rate = F.col(self.getLabelCol()).cast("double").alias("neighbor_wr")
+        rated = dataset.select("deck_id", *FEATURES, rate).dropna(subset="neighbor_wr")
+        return self._copyValues(NeighborModel(Encoding.fit(rated), rated))
+
+
 class MacroF1Evaluator(_Stage, Evaluator, HasLabelCol, HasPredictionCol):
     """The mean F1 of the classes that occur as label or prediction, or 0 without rows that have both.
 

@@ -57,9 +57,9 @@ def logistic(vectors, labels):
     return weights[:-1], weights[-1]
 
 
-def ridge(vectors, targets):
+def ridge(vectors, targets, penalty=1.0):
     centred = vectors - vectors.mean(axis=0)
-    weights = np.linalg.solve(centred.T @ centred + np.eye(vectors.shape[1]), centred.T @ targets)
+    weights = np.linalg.solve(centred.T @ centred + penalty * np.eye(vectors.shape[1]), centred.T @ targets)
     return weights, targets.mean() - vectors.mean(axis=0) @ weights
 
 

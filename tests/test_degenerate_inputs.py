@@ -35,6 +35,8 @@ def alike_dir(spark, tmp_path_factory):
         classify.logistic_top_features,
         neural.archetype_neural_net,
         winrate.winrate_top_coefficients,
+        winrate.winrate_card_effects,
+        winrate.winrate_predict,
         explore.kmeans_deck_clusters,
         explore.kmeans_deck_silhouettes,
         explore.deck_neighbors,
