@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,30 +68,42 @@ class Arrivals:
     ) -> None:
         """Apply a batch's changes. `seen_before` has those of their keys that the stream's state knew already.
 
-        While the tables are just as this stream's previous batch left them, no other key can be in them, and none is
-        looked for. A batch of only new keys then reads nothing. Once that is in doubt, all keys are looked for.
+        A change with another key says the same by its own `present`. As long as the batch `follows_on`, no other key
+        is looked for, so a batch of only new keys reads nothing. Once that is in doubt, all keys are looked for.
         """
+        tables, last = list(changes), _last_batch(store, list(changes))
+        is_own = seen_before is not None and last is not None
 
-        def contents() -> str | None:
-            folders = [path for name in changes if store.has(name) for path in store.folders(name)]
-            return hashlib.sha256(repr((stream, folders)).encode()).hexdigest() if folders else None
-
-        stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = f"streams/{next(iter(changes))}"
-        left = store.read_report(mark) if store.has(f"reports/{mark}") else {"batch_id": -1, "contents": None}
-        is_own = seen_before is not None and left["contents"] == contents()
-        if is_own and left["batch_id"] < batch_id:
-            changes = {name: replace(change, present=seen_before) for name, change in changes.items()}
-        store.upsert_all(changes)
+        def present(change: Change) -> DataFrame | None:
+            known = seen_before if change.present is None else change.present
+            return known if is_own and last < batch_id else None
+
+        store.upsert_all({name: replace(change, present=present(change)) for name, change in changes.items()})
         if batch_id > 0 and batch_id % self.compact_every == 0:
             store.replace_all({name: store.read(name) for name in changes})
         if is_own:
-            store.report(mark, {"batch_id": batch_id, "contents": contents()})
+            store.report(f"streams/{tables[0]}", {"batch_id": batch_id, "contents": _contents(store, tables)})
 
 
 NEW_INPUT_FILES = Arrivals()
 
 
+def follows_on(store: Store, tables: Sequence[str], batch_id: int) -> bool:
+    """Whether the tables are as this stream's previous batch left them, and so hold only keys that its state knows."""
+    last = _last_batch(store, tables)
+    return last is not None and last < batch_id
+
+
+def with_arrival_marks(per_url: DataFrame, fetches: DataFrame) -> DataFrame:
+    """To a streaming aggregate that counts each url's fetches as `so_far`, add a row that takes off each new fetch."""
+    return per_url.unionByName(fetches.selectExpr("url", "-1L AS so_far"), allowMissingColumns=True)
+
+
+def urls_seen_before(batch: DataFrame) -> DataFrame:
+    """Of a batch `with_arrival_marks`, the urls that an earlier batch had too."""
+    return materialize(batch.groupBy("url").agg(F.sum("so_far").alias("earlier")).where("earlier > 0").select("url"))
+
+
 def with_newest_versions(fetches: DataFrame) -> DataFrame:
     """Mix into a stream of fetches, for each url in a batch, a row that names its `newest` fetch so far.
 
@@ -116,3 +128,16 @@ def current_in_batch(batch: DataFrame) -> DataFrame:
         .where("arrived.version = newest")
         .select("url", "newest.*", "arrived.doc", "seen_before")
     )
+
+
+def _last_batch(store: Store, tables: Sequence[str]) -> int | None:
+    """The batch of the running stream that left the tables as they are: -1 if they are new, None if none did."""
+    mark = f"streams/{tables[0]}"
+    left = store.read_report(mark) if store.has(f"reports/{mark}") else {"batch_id": -1, "contents": None}
+    return left["batch_id"] if left["contents"] == _contents(store, tables) else None
+
+
+def _contents(store: Store, tables: Sequence[str]) -> str | None:
+    stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    folders = [path for name in tables if store.has(name) for path in store.folders(name)]
+    return hashlib.sha256(repr((stream, folders)).encode()).hexdigest() if folders else None

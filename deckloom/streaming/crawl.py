@@ -9,7 +9,10 @@ from deckloom.operators import documents, labels, pages
 from deckloom.operators.reuse import materialize
 from deckloom.sources.inputs import read_input
 from deckloom.sources.store import Change, Store
-from deckloom.streaming.arrivals import NEW_INPUT_FILES, Arrivals
+from deckloom.streaming.arrivals import NEW_INPUT_FILES, Arrivals, follows_on, urls_seen_before, with_arrival_marks
+
+_RESULT_TABLES = ("page_results", "error_pages")
+_PHRASE_TABLES = ("url_phrases", "phrase_counts")
 
 
 def stream_crawl_results(
@@ -18,27 +21,30 @@ def stream_crawl_results(
     """Turn arriving deck pages into crawl results, keeping the newest result and the number of attempts per url.
 
     A newer failed fetch replaces a deck by an empty result. A page that cannot be read counts as an attempt,
-    is added to `error_pages` and gives no result. The stream's state holds only page ids, and a url's row notes the
-    last batch that it includes, so a replayed batch adds nothing.
+    is added to `error_pages` and gives no result. The stream's state holds page ids and a count per url, so a batch of
+    new urls reads no table. A url's row notes the last batch that it includes, so a replayed batch adds nothing.
     """
-    store = Store(spark, output_dir)
-    records = pages.read_decks(arrivals.read(spark, input_dir, "site_pages"))
+    store, fetches = Store(spark, output_dir), pages.deck_pages(arrivals.read(spark, input_dir, "site_pages"))
+    results = pages.as_results(pages.read_decks(fetches)).dropDuplicates(["page_id"])
+    history = with_arrival_marks(fetches.groupBy("url").agg(F.count("*").alias("so_far")), fetches)
     result = [*pages.PAGE_ORDER, "state", "name", "main_copies", "side_copies", "doc"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tries = batch.selectExpr("url", *result, "1L AS attempts", "bigint(NULL) AS batch_id")
+        arrived, stored = batch.where("so_far IS NULL"), _stored_urls(store, _RESULT_TABLES, batch, batch_id)
+        tries = arrived.selectExpr("url", *result, "1L AS attempts", "bigint(NULL) AS batch_id")
+        stored = stored.join(arrived, "url", "left_semi")
         if store.has("page_results"):
-            tries = tries.unionByName(store.rows_of("page_results", batch.select("url").distinct()))
+            tries = tries.unionByName(store.rows_of("page_results", stored))
         per_url = tries.groupBy("url").agg(
             F.expr(f"max(struct(state != 'error' AS is_readable, struct({', '.join(result)}) AS result)) AS newest"),
             F.expr(f"coalesce(sum(attempts) FILTER (WHERE batch_id = {batch_id}), sum(attempts)) AS attempts"),
         )
         changed = materialize(per_url.selectExpr("url", "newest.result.*", "attempts", f"{batch_id}L AS batch_id"))
-        errors = batch.where("state = 'error'").select("page_id", "url")
-        changes = {"page_results": Change(changed, ["url"]), "error_pages": Change(errors, ["page_id"])}
-        arrivals.upsert(store, batch_id, changes)
+        errors = arrived.where("state = 'error'").select("page_id", "url")
+        changes = (Change(changed, ["url"]), Change(errors, ["page_id"], present=errors.limit(0)))
+        arrivals.upsert(store, batch_id, dict(zip(_RESULT_TABLES, changes)), stored)
 
-    arrivals.drain(pages.as_results(records).dropDuplicates(["page_id"]), store, "page_results", apply)
+    arrivals.drain(results.unionByName(history, allowMissingColumns=True), store, "page_results", apply)
     return store.read("page_results").where("state != 'error'").drop("fetched_at", "doc", "batch_id")
 
 
@@ -49,23 +55,32 @@ def stream_phrase_counts(
 
     Each url counts for the phrase of its newest document, so a newer one withdraws the earlier phrase. A batch
     only adds its +1 and -1 to the counts. They change together with the urls' phrases, so a replay cancels out.
+    The earlier phrase is looked up only for urls that the stream's state has seen before.
     """
     store, mappings = Store(spark, output_dir), read_input(spark, input_dir, "tag_mappings")
-    parsed = documents.parse(arrivals.read(spark, input_dir, "scraped_decks"))
-    per_url = parsed.groupBy("url").agg(F.max_by("phrase", F.struct(*documents.FETCH_ORDER)).alias("phrase"))
+    fetches = arrivals.read(spark, input_dir, "scraped_decks")
+    newest = F.max_by("phrase", F.struct(*documents.FETCH_ORDER)).alias("phrase")
+    per_url = documents.parse(fetches).groupBy("url").agg(newest, F.count("*").alias("so_far"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.selectExpr("phrase", "1L AS decks")
+        current, stored = batch.where("so_far > 0").drop("so_far"), _stored_urls(store, _PHRASE_TABLES, batch, batch_id)
+        counts = current.selectExpr("phrase", "1L AS decks")
         if store.has("url_phrases"):
-            counts = counts.union(store.rows_of("url_phrases", batch.select("url")).selectExpr("phrase", "-1L"))
+            counts = counts.union(store.rows_of("url_phrases", stored).selectExpr("phrase", "-1L"))
             counts = added_up(counts)
             counts = counts.union(store.rows_of("phrase_counts", counts.select("phrase")).select("phrase", "decks"))
         counts = added_up(counts)
-        changed = Change(labels.with_is_mapped(counts.where("decks > 0"), mappings), ["phrase"], removed=counts)
-        arrivals.upsert(store, batch_id, {"url_phrases": Change(batch, ["url"]), "phrase_counts": changed})
+        kept = labels.with_is_mapped(counts.where("decks > 0"), mappings)
+        changes = (Change(current, ["url"]), Change(kept, ["phrase"], removed=counts, present=counts))
+        arrivals.upsert(store, batch_id, dict(zip(_PHRASE_TABLES, changes)), stored)
 
     def added_up(counts: DataFrame) -> DataFrame:
         return materialize(counts.dropna().groupBy("phrase").agg(F.sum("decks").alias("decks")))
 
-    arrivals.drain(per_url, store, "phrase_counts", apply)
+    arrivals.drain(with_arrival_marks(per_url, fetches), store, "phrase_counts", apply)
     return store.read("phrase_counts")
+
+
+def _stored_urls(store: Store, tables: tuple[str, ...], batch: DataFrame, batch_id: int) -> DataFrame:
+    """The urls of a batch that the tables may hold already. In a replay, that is all of them."""
+    return urls_seen_before(batch) if follows_on(store, tables, batch_id) else batch.select("url").distinct()

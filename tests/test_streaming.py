@@ -150,6 +150,33 @@ def test_phrase_counts(run_with_restart, source_dir):
     assert_same_rows(run_with_restart(crawl.stream_phrase_counts, "scraped_decks"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "history"),
+    [
+        (crawl.stream_crawl_results, "site_pages", ["page_results", "error_pages"]),
+        (crawl.stream_phrase_counts, "scraped_decks", ["url_phrases"]),
+    ],
+)
+def test_batch_of_new_urls_reads_no_history(spark, tiny_dir, store, tmp_path, job, table, history):
+    def arrive(parity):
+        own = [row for row in rows if urls.index(row["url"]) % 2 == parity]
+        pq.write_table(arrow_table(table, own), folder / f"{parity}.parquet")
+        job(spark, tiny_dir, store.root, arrivals=Arrivals(str(folder)))
+
+    rows = [row for row in input_rows(tiny_dir, table) if row.get("kind") != "listing"]
+    urls, folder = sorted({row["url"] for row in rows}), tmp_path / "arrivals"
+    folder.mkdir()
+    arrive(0)
+    # The history is made unreadable for the test, so a batch that opened any of it would fail.
+    files = {file: file.read_bytes() for name in history for file in stored_files(store, name)}
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    arrive(1)
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert sorted(url for (url,) in store.read(history[0]).select("url").collect()) == urls
+
+
 def test_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "site_pages.parquet").mkdir()
     assert crawl.stream_crawl_results(spark, str(tmp_path)).collect() == []
