@@ -14,7 +14,7 @@ from tests.llm.corpora import documents
 from tests.llm.test_pii import standard_spans
 
 VALUES = [
-    *("jo@example.com", "renée@example.fr", "jo [at] example [dot] org", "kim at example dot net", "id at example.org"),
+    *("jo@example.com", "renée@example.fr", "jo [at] example [dot] org", "jo at example dot net", "id at example.org"),
     *("10.0.0.1", "192.0.2[.]7", "300.1.2.900", "2001:db8::8a2e:370", "12:30:45"),
     *("4111111111111111", "4111111111111112", "4111.1111.1111.1111", "3782 822463 10005"),
     *("+1 (212) 555-0143", "(212) 555-0142", "2125550142", "030 1234 5678", "2024-05-17", "1 250 000"),
