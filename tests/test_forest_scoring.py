@@ -31,3 +31,11 @@ def test_decks_are_not_shuffled_once_per_tree(divided, examples, monkeypatch):
     monkeypatch.setattr(forest, "stream_past", counted)
     np.testing.assert_allclose(scores_of(divided, examples).sum(axis=1), np.ones(900))
     assert divided.pieces.where("root > 0").count() >= 6 and sum(shuffled) == 2
+
+
+def test_saved_trees_that_outgrow_a_task_give_the_same_scores(spark, divided, examples, tmp_path, monkeypatch):
+    expected = scores_of(divided, examples)
+    divided.save(spark, str(tmp_path / "forest"))
+    monkeypatch.setattr(forest, "_GROVE_NODES", 100)
+    assert divided.pieces.selectExpr("sum(size(lefts))").first()[0] > 3 * 200
+    np.testing.assert_array_equal(scores_of(forest.Forest.load(spark, str(tmp_path / "forest")), examples), expected)
