@@ -53,9 +53,10 @@ class BoostedTrees(ArrayModel):
                     cached = growing.start
                 levels = [number - step for step in growing]
                 finished, unfinished = trees._steps(cached, growing.start), trees._steps(growing.start, growing.stop)
-                summed = blocks.sum(partial(_histograms, bins, finished, unfinished, levels))
-                for step, level, (histograms, totals) in zip(growing, levels, summed):
-                    trees._deepen(step, level, bins, histograms, totals)
+                histograms = partial(_histograms, bins, finished, unfinished, levels)
+                deepened = blocks.conclude(histograms, partial(_deepened, bins, unfinished, levels))
+                for whole, part in zip((trees.features, trees.thresholds, trees.leaves), deepened):
+                    whole[growing.start : growing.stop] = part
         is_split = np.isfinite(trees.thresholds)
         cuts = bins.zeros[trees.features] + np.where(is_split, trees.thresholds, 0).astype(np.int64)
         return replace(trees, thresholds=np.where(is_split, bins.tops[cuts], np.inf))
@@ -103,6 +104,14 @@ class BoostedTrees(ArrayModel):
             self.leaves[step] = -LEARNING_RATE * gradient / (curvature + _LEAF_PENALTY)
 
 
+def _deepened(bins: Bins, unfinished: BoostedTrees, levels: list[int], sums: tuple) -> tuple[np.ndarray, ...]:
+    """The arrays of the unfinished trees with one more level: a few kilobytes, from megabytes of histograms."""
+    trees = unfinished._steps(0, len(levels))
+    for step, (level, (histograms, totals)) in enumerate(zip(levels, sums)):
+        trees._deepen(step, level, bins, histograms, totals)
+    return trees.features, trees.thresholds, trees.leaves
+
+
 def _loss_drop(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _LEAF_PENALTY)
 

@@ -53,3 +53,10 @@ def test_a_wide_logistic_model_collects_steps_and_no_curvature(spark, collected)
     examples = random_examples(spark, 2_000, 200)
     model = Logistic.fit(examples, penalty=20)
     assert max(collected) < 20_000 and accuracy(model, examples) > 0.9
+
+
+def test_boosting_collects_trees_and_no_histograms(spark, collected, monkeypatch):
+    monkeypatch.setattr("deckloom.ml.boosting._LEAST_SHARD_DECKS", 400)
+    examples = random_examples(spark, 900, 4)
+    model = BoostedTrees.fit(examples, steps=2)
+    assert max(collected) < 20_000 and accuracy(model, examples) > 0.8
