@@ -60,3 +60,13 @@ def test_boosting_collects_trees_and_no_histograms(spark, collected, monkeypatch
     examples = random_examples(spark, 900, 4)
     model = BoostedTrees.fit(examples, steps=2)
     assert max(collected) < 20_000 and accuracy(model, examples) > 0.8
+
+
+def test_networks_send_one_result_per_task_and_train_on_the_same_shards(spark):
+    columns = ("array(sin(deck_id), cos(deck_id)) AS features", "deck_id % 3 AS target", "deck_id % 9 > 0 AS is_train")
+    decks, recipes = spark.range(500).toDF("deck_id"), [network.Recipe((4,), max_epochs=2, batch_size=4)]
+    dealt, apart = network.deal(decks, 500, 20), shard(decks, 500, size=20)
+    assert (dealt.rdd.getNumPartitions(), apart.rdd.getNumPartitions()) == (13, 25)
+    assert dealt.collect() == apart.withColumn("shard", F.spark_partition_id()).collect()
+    (actual,), (expected,) = (network.train(rows.selectExpr("*", *columns), 2, 3, recipes) for rows in (dealt, apart))
+    np.testing.assert_allclose(actual.best.parameters, expected.best.parameters, atol=1e-6)
