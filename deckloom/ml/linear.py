@@ -56,7 +56,8 @@ class Logistic(ArrayModel):
             return _cross_entropy_terms(weights.reshape(classes, -1), block)
 
         with examples.blocks() as blocks:
-            return cls(newton(blocks, terms, objective, np.zeros(len(penalties)), _TOLERANCE).reshape(classes, -1))
+            weights = newton(blocks, terms, objective, np.zeros(len(penalties)), _TOLERANCE, _DIRECT_ENTRIES)
+        return cls(weights.reshape(classes, -1))
 
     def scores(self, features: SparseRows) -> np.ndarray:
         """The class probabilities."""
@@ -68,12 +69,17 @@ class Logistic(ArrayModel):
 
 
 def newton(
-    blocks: Blocks, terms: Callable[..., tuple], objective: Callable[..., tuple], weights: np.ndarray, tolerance: float
+    blocks: Blocks,
+    terms: Callable[..., tuple],
+    objective: Callable[..., tuple],
+    weights: np.ndarray,
+    tolerance: float,
+    direct_entries: int = 0,
 ) -> np.ndarray:
     """Minimize a convex loss until a step promises under `tolerance` of it.
 
     `objective(weights, *sums)` makes its (value, gradient, curvature) from the sums of `terms(weights, block)`. Unless
-    the curvature is small, a task solves for the step and only that step reaches the driver.
+    the shards' curvatures stay within `direct_entries`, a task solves for the step and only that reaches the driver.
 
     A step that overshoots is cut to a third, and later ones grow back gradually. Rows of weights that do not interact
     may each have their own curvature matrix.
@@ -83,7 +89,7 @@ def newton(
         loss, gradient, curvature = objective(trial, *sums)
         return None if loss > best_loss else (loss, gradient, np.linalg.solve(curvature, gradient[..., None])[..., 0])
 
-    is_small = blocks.shards * weights.size * weights.shape[-1] <= _DIRECT_ENTRIES
+    is_small = blocks.shards * weights.size * weights.shape[-1] <= direct_entries
     step, length, best_loss = np.zeros_like(weights), 1.0, np.inf
     for _ in range(MAX_NEWTON_PASSES):
         trial = weights - length * step

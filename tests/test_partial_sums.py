@@ -70,3 +70,10 @@ def test_networks_send_one_result_per_task_and_train_on_the_same_shards(spark):
     assert dealt.collect() == apart.withColumn("shard", F.spark_partition_id()).collect()
     (actual,), (expected,) = (network.train(rows.selectExpr("*", *columns), 2, 3, recipes) for rows in (dealt, apart))
     np.testing.assert_allclose(actual.best.parameters, expected.best.parameters, atol=1e-6)
+
+
+def test_the_kernel_machine_collects_steps_and_no_curvature(spark, collected, monkeypatch):
+    monkeypatch.setattr("deckloom.ml.svm._LEAST_SHARD_DECKS", 400)
+    examples = random_examples(spark, 900, 4)
+    model = KernelSvm.fit(examples, frequencies=64)
+    assert max(collected) < 20_000 and accuracy(model, examples) > 0.9
