@@ -6,15 +6,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from deckloom.ml.arrays import Block, as_blocks
 from deckloom.ml.encoding import Encoding
-from deckloom.operators.reuse import cached
-from deckloom.session import in_parallel
 
 # Loadings that agree to this many decimals tie, and the earlier position wins.
 TIE_DECIMALS = 9
@@ -32,21 +27,21 @@ class Components:
     def fit(cls, decks: DataFrame, encoding: Encoding) -> Components:
         """Decompose the covariance matrix, which the executors sum up and whose size depends on the width alone.
 
+        That takes one pass, in which only a batch of decks at a time is widened to vectors and none is stored.
         An eigenvector's sign is arbitrary, so each is turned to make its largest absolute loading positive.
         """
         width = len(encoding.names)
         if encoding.decks < 2:
             return cls(np.zeros(width), np.zeros((width, width)), None)
-        with cached(decks.select(array_to_vector(encoding.vector()).alias("features"))) as vectors:
-            summary = vectors.select(Summarizer.metrics("mean", "min", "max").summary(F.col("features")))
-            model, ((mean, lowest, highest),) = in_parallel(
-                [partial(PCA(k=width, inputCol="features").fit, vectors), summary.first]
-            )
-        loadings = model.pc.toArray().T
+        packed = decks.select(encoding.packed())
+        origin = encoding.unpack(np.array(packed.first()))[0]
+        with as_blocks(packed, is_reused=False) as blocks:
+            count, total, products = blocks.sum(partial(_moments, encoding, origin))
+        _, variances, loadings = np.linalg.svd(products - np.outer(total, total) / count)
         largest = np.abs(loadings).round(TIE_DECIMALS).argmax(axis=1)
         signs = np.sign(loadings[np.arange(width), largest])
-        ratios = None if lowest == highest else model.explainedVariance.toArray()
-        return cls(mean.toArray(), loadings * signs[:, None], ratios)
+        ratios = variances / variances.sum() if products.any() else None
+        return cls(origin + total / count, loadings * signs[:, None], ratios)
 
     def scores(self, encoding: Encoding, components: int = 2) -> list[Column]:
         """`pc1`, `pc2` and so on: the projections of a deck's centred vector."""
@@ -69,3 +64,9 @@ class Components:
             for number, loading in enumerate(self.loadings[:components], 1)
             for place, position in enumerate(np.argsort(-loading.round(TIE_DECIMALS), kind="stable")[:top], 1)
         ]
+
+
+def _moments(encoding: Encoding, origin: np.ndarray, block: Block) -> tuple[int, np.ndarray, np.ndarray]:
+    """Measuring from one of the decks keeps the sums small, and exactly zero if all decks are equal."""
+    offsets = encoding.unpack(block["packed"]) - origin
+    return len(offsets), offsets.sum(axis=0), offsets.T @ offsets

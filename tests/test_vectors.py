@@ -36,3 +36,13 @@ def test_cluster_sums_come_from_packed_vectors_and_ties_go_to_the_first_centre(t
         members = np.eye(len(centers))[np.square(features[:, None] - centers).sum(axis=2).argmin(axis=1)]
         np.testing.assert_array_equal(sizes, members.sum(axis=0))
         np.testing.assert_allclose(sums, members.T @ features, atol=1e-9)
+
+
+def test_components_are_found_without_caching_any_vector(tribal, monkeypatch):
+    decks, encoding, features = tribal
+    for owner in (DataFrame, RDD):
+        monkeypatch.setattr(owner, "persist", lambda *_: pytest.fail("vectors were cached"))
+    components = Components.fit(decks, encoding)
+    variances = np.linalg.eigvalsh(np.cov(features.T))[::-1]
+    np.testing.assert_allclose(components.mean, features.mean(axis=0), atol=1e-12)
+    np.testing.assert_allclose(components.ratios, variances / variances.sum(), atol=1e-12)
