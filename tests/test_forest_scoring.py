@@ -39,3 +39,18 @@ def test_saved_trees_that_outgrow_a_task_give_the_same_scores(spark, divided, ex
     monkeypatch.setattr(forest, "_GROVE_NODES", 100)
     assert divided.pieces.selectExpr("sum(size(lefts))").first()[0] > 3 * 200
     np.testing.assert_array_equal(scores_of(forest.Forest.load(spark, str(tmp_path / "forest")), examples), expected)
+
+
+def test_the_passes_over_large_nodes_do_not_draw_their_bootstraps_again(examples, monkeypatch):
+    tally_level = forest._Nursery._tally_level
+
+    class Watched(forest._Nursery):
+        def _tally_level(self, tops, batches):
+            # Under another salt, only a kept draw can give the same trees.
+            salted = (batch.set_column(0, "salt", pa.array([0] * len(batch))) for batch in batches)
+            return tally_level(self, tops, salted)
+
+    expected = sorted(forest.Forest.fit(examples, trees=1, subtree_rows=300).pieces.collect())
+    monkeypatch.setattr(forest, "_Nursery", Watched)
+    assert len(expected) > 2
+    assert sorted(forest.Forest.fit(examples, trees=1, subtree_rows=300).pieces.collect()) == expected
