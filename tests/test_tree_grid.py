@@ -20,3 +20,24 @@ def test_common_features_leave_the_entries_and_the_tree_stays_the_same(common):
     for name in ("lefts", "cuts", "tallies"):
         np.testing.assert_array_equal(getattr(actual, name), getattr(expected, name))
     np.testing.assert_array_equal(actual.locate(gridded), expected.locate(listed))
+
+
+@pytest.mark.parametrize("copies", [1, 2**22])
+def test_a_finished_tree_is_assembled_once_and_equals_one_split_level_by_level(copies, monkeypatch):
+    bins = Bins(np.arange(9).repeat(6), np.tile(np.arange(-2, 4) + 0.5, 9), np.arange(9) * 6 + 2)
+    vectors, rows = np.unique(VECTORS, axis=0, return_index=True)
+    owners, features = np.nonzero(vectors)
+    decks = np.where(rows == 0, copies, 1 + rows % 3)
+    draw = Draw(owners, bins.zeros[features] + vectors[owners, features].astype(int), TARGETS[rows], decks)
+    draw = draw.with_grid(bins, np.array([0, 1]))
+    expected, actual = (Sapling(bins, (1,), draw.total(3)) for _ in range(2))
+
+    stacked, vstack = [], np.vstack
+    monkeypatch.setattr(np, "vstack", lambda parts: stacked.append(sum(map(len, parts))) or vstack(parts))
+    actual.finish(draw)
+    assert sum(stacked) == len(actual.lefts)
+
+    while expected.is_open().any():
+        expected.split(expected.best_splits(expected.cells(draw, expected.locate(draw), expected.is_open())))
+    for name in ("paths", "cuts", "tallies", "levels"):
+        np.testing.assert_array_equal(*(getattr(tree, name)[tree.paths.argsort()] for tree in (actual, expected)))
