@@ -46,3 +46,13 @@ def test_components_are_found_without_caching_any_vector(tribal, monkeypatch):
     variances = np.linalg.eigvalsh(np.cov(features.T))[::-1]
     np.testing.assert_allclose(components.mean, features.mean(axis=0), atol=1e-12)
     np.testing.assert_allclose(components.ratios, variances / variances.sum(), atol=1e-12)
+
+
+def test_a_large_set_of_centres_needs_no_matrix_of_members(tribal, monkeypatch):
+    *_, features = tribal
+    monkeypatch.setattr(kmeans, "_first_minima", lambda _: pytest.fail("every deck was marked for every centre"))
+    decks = 1.0 + np.arange(len(features)) % 3
+    ((sizes, sums),) = kmeans._cluster_sums([features[:200]], {"features": features, "decks": decks})
+    members = np.eye(200)[np.square(features[:, None] - features[:200]).sum(axis=2).argmin(axis=1)] * decks[:, None]
+    np.testing.assert_array_equal(sizes, members.sum(axis=0))
+    np.testing.assert_allclose(sums, members.T @ features, atol=1e-9)
