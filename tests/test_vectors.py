@@ -14,6 +14,7 @@ from deckloom.ml.pca import Components
 from deckloom.ml.vectors import distinct_vectors
 from deckloom.operators.reuse import materialize
 from deckloom.operators.stats import NUMERIC_FEATURES
+from deckloom.plans import explore
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,13 @@ def test_a_large_set_of_centres_needs_no_matrix_of_members(tribal, monkeypatch):
     members = np.eye(200)[np.square(features[:, None] - features[:200]).sum(axis=2).argmin(axis=1)] * decks[:, None]
     np.testing.assert_array_equal(sizes, members.sum(axis=0))
     np.testing.assert_allclose(sums, members.T @ features, atol=1e-9)
+
+
+def test_decks_get_their_clusters_without_spark_building_their_full_vectors(tribal, monkeypatch):
+    decks, encoding, features = tribal
+    monkeypatch.setattr(Encoding, "vector", lambda _: pytest.fail("full vectors were built"))
+    monkeypatch.setattr(kmeans, "fit", lambda *_, seed: {3: kmeans.Clustering(features[:3], features[:3])})
+    found = explore.with_clusters(decks, encoding, 3, seed=1).select("cluster", "sq_distance").toPandas()
+    squares = np.square(features[:, None] - features[:3]).sum(axis=2)
+    np.testing.assert_array_equal(found.cluster, squares.argmin(axis=1))
+    np.testing.assert_allclose(found.sq_distance, squares.min(axis=1), atol=1e-9)
